@@ -37,9 +37,9 @@ def is_finite(name: str) -> str:
     return f"abs({as_double(name)}) < double('inf')"
 
 
-def finite(name: str, otherwise: float | None = None) -> str:
-    """The column as a double, with ``otherwise`` in place of every missing value."""
-    return f"IF({is_finite(name)}, {as_double(name)}, {number(otherwise)})"
+def finite(name: str) -> str:
+    """The column as a double, with null for every missing value."""
+    return f"IF({is_finite(name)}, {as_double(name)}, NULL)"
 
 
 def present(field: StructField) -> str:

@@ -43,7 +43,8 @@ def fit_forest(
     """Fit a forest to rows without gaps. The result takes the named columns and adds ``output``.
 
     Bootstrap draws follow the order of rows, so these are first laid out by their unique ``key``.
-    A partition that is rebuilt after an executor is lost then gets the same draws again.
+    A partition that is rebuilt after an executor is lost then gets the same draws again. Within a
+    partition they go by target, so that neighbours update the same nodes while these are in cache.
     """
     rows = select(df, [key, *features, target])
     n_rows = rows.count()
@@ -53,7 +54,8 @@ def fit_forest(
     n_tasks = max(
         min(n_cores, n_rows // _FEWEST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK)
     )
-    laid_out = rows.repartition(n_tasks, column(key)).sortWithinPartitions(column(key))
+    spread = rows.repartition(n_tasks, column(key))
+    laid_out = spread.sortWithinPartitions(column(target), column(key))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestRegressor(
@@ -64,6 +66,7 @@ def fit_forest(
         maxBins=settings.n_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
+        cacheNodeIds=True,
     )
     return PipelineModel([assembler, forest.fit(assembler.transform(laid_out))])
 

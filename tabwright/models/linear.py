@@ -6,7 +6,8 @@ features, which MLlib does not. The factors of ten folds give all ten fits, unde
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from abc import abstractmethod
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple, Self
@@ -128,9 +129,29 @@ class WeightedSum(Step):
         rows = [(term, coefficient, self.n_rows) for term, coefficient in terms]
         return small_table(spark, rows, "term string, coefficient double, n_rows bigint")
 
-    def _weighted_sum(self) -> str:
-        terms = (f"{sql.number(c)} * {sql.finite(name)}" for name, c in self.coefficients.items())
-        return " + ".join([sql.number(self.intercept), *terms])
+    @staticmethod
+    def transform_by_fold(df: DataFrame, models: Sequence["WeightedSum"]) -> DataFrame:
+        """Apply to each row the model whose place in ``models`` is the row's fold."""
+
+        def by_fold(numbers: Iterable[float]) -> str:
+            return f"{sql.array(map(sql.number, numbers))}[{FOLD}]"
+
+        first = models[0]
+        slopes = {name: by_fold(m.coefficients[name] for m in models) for name in first.coefficients}
+        return first._apply(df, slopes, by_fold(m.intercept for m in models))
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        slopes = {name: sql.number(slope) for name, slope in self.coefficients.items()}
+        return self._apply(df, slopes, sql.number(self.intercept))
+
+    def _apply(self, df: DataFrame, slopes: Mapping[str, str], intercept: str) -> DataFrame:
+        terms = [intercept, *(f"{slope} * {sql.as_double(name)}" for name, slope in slopes.items())]
+        summed = with_expressions(df, {"_sum": " + ".join(terms)})
+        return with_expressions(summed, self._outputs(sql.finite("_sum"))).drop("_sum")
+
+    @abstractmethod
+    def _outputs(self, weighted_sum: str) -> dict[str, str]:
+        """The columns that the model makes of the sum."""
 
 
 @dataclass
@@ -178,8 +199,8 @@ class LinearModel(WeightedSum):
         slopes, intercept = scatter.solve(penalty)
         return cls(dict(zip(features, slopes.tolist())), intercept, scatter.n, output)
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        return with_expressions(df, {self.output: self._weighted_sum()})
+    def _outputs(self, weighted_sum: str) -> dict[str, str]:
+        return {self.output: weighted_sum}
 
 
 def ridge_curve(

@@ -1,7 +1,7 @@
 """Maximum-likelihood logistic regression in a handful of scans.
 
 On a few correlated features, MLlib's quasi-Newton solver takes a hundred scans or more per fit.
-Newton's method takes about seven, and each scan advances the models of all folds at once.
+Newton's method takes about five, and each scan advances the models of all folds at once.
 """
 
 from collections.abc import Iterable, Sequence
@@ -56,6 +56,22 @@ class Curvature(NamedTuple):
         balanced = self.hessian / np.outer(scale, scale)
         return -np.linalg.lstsq(balanced, self.gradient / scale, rcond=1e-13)[0] / scale
 
+    def discriminant(self) -> np.ndarray:
+        """From the origin, the step to the linear discriminant, which lies near the optimum.
+
+        At the origin the Newton step is the least-squares fit of the labels. Dividing that by its
+        residual variance, and centring it between the classes, gives the discriminant.
+        """
+        step = self.newton_step()
+        share = 0.5 - self.gradient[-1] / self.n
+        residual = (1 + self.gradient @ step / self.n) / 4
+        if not (0 < share < 1 and residual > _SEPARATED):
+            return step
+        explained = 1 - residual / (share * (1 - share))
+        point = step / (4 * residual)
+        point[-1] += (0.5 - share) * (1 - explained) / residual + np.log(share / (1 - share))
+        return point
+
 
 @dataclass
 class _Descent:
@@ -72,7 +88,7 @@ class _Descent:
         self.n_rows = trial.n
         if trial.loss <= self.loss:
             self.point, self.loss = self.point + self.step, trial.loss
-            self.step = trial.newton_step()
+            self.step = trial.newton_step() if self.point.any() else trial.discriminant()
         else:
             self.step = self.step / 2
         settled = np.all(np.abs(self.step) <= _LAST_STEP * np.maximum(1, np.abs(self.point)))
@@ -151,6 +167,8 @@ class LogisticModel(WeightedSum):
         table = super().coefficient_table(spark)
         return with_expressions(table, {"log_loss": sql.number(self.log_loss)})
 
-    def _transform(self, df: DataFrame) -> DataFrame:
-        scored = with_expressions(df, {"probability": f"1 / (1 + exp(-({self._weighted_sum()})))"})
-        return with_expressions(scored, {"prediction": f"double(probability > {sql.number(0.5)})"})
+    def _outputs(self, weighted_sum: str) -> dict[str, str]:
+        return {
+            "probability": f"1 / (1 + exp(-{weighted_sum}))",
+            "prediction": f"double({weighted_sum} > 0)",
+        }

@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegralType
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column, with_expressions
-from tabwright.operators.ordering import running_totals
+from tabwright.operators.ordering import Slices
 from tabwright.operators.ranks import RankedColumns
 from tabwright.operators.steps import Step
 
@@ -85,7 +85,8 @@ def with_folds(
     )
     if stratify_by is not None:
         fold = f"IF({sql.present(df.schema[stratify_by])} IS NULL, NULL, {fold})"
-    ranked = running_totals(df, [column(key)], [] if stratify_by is None else [stratify_by])
+    classes = [] if stratify_by is None else [stratify_by]
+    ranked = Slices(df, [column(key)], classes).running_totals(weight=F.lit(1))
     return with_expressions(ranked, {output: fold}).drop("_slice", "_before", "_total")
 
 

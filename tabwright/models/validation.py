@@ -1,15 +1,14 @@
 """Cross-validation and validation curves for any MLlib estimator.
 
 MLlib's ``CrossValidator`` draws folds at random and reports one metric on held-out rows. Here folds
-are consecutive and can be stratified, several metrics share the fits, training rows can be scored
-too, and all the fitted models are applied in a single scan.
+are consecutive and can be stratified, several metrics share the fits, and training rows can be
+scored too.
 """
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
-from itertools import product
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.ml import Estimator, Transformer
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import UnfitData
 from tabwright.functions import sql
-from tabwright.functions.frames import column, small_table
+from tabwright.functions.frames import column, small_table, stack
+from tabwright.models.linear import WeightedSum
 from tabwright.models.metrics import area_under_roc, classification_scores, regression_scores
 from tabwright.models.splits import FOLD, with_folds
 from tabwright.operators.steps import StepEstimator
@@ -60,7 +60,7 @@ def cross_validate(
     """One row per ``metric`` with its ``mean_score`` over the held-out folds, weighted equally."""
     _check_known(metrics)
     with folds.assigned(df) as rows:
-        models = fit_per_fold(rows, [estimator], folds.n_folds)
+        (models,) = _fit_per_fold(rows, estimator, [{}], folds.n_folds)
         means = _mean_scores(held_out_predictions(rows, models, folds.label), [], metrics)
     report = [(metric, means[metric,]) for metric in metrics]
     return small_table(df.sparkSession, report, "metric string, mean_score double")
@@ -79,22 +79,14 @@ def validation_curve(
     Where ``train_score`` keeps rising and ``validation_score`` doesn't, the model overfits.
     """
     _check_known([metric])
-    variants = [estimator.copy({estimator.getParam(parameter): value}) for value in values]
+    variants = [{estimator.getParam(parameter): value} for value in values]
     with folds.assigned(df) as rows:
         n_rows = rows.count()
-        models = fit_per_fold(rows, variants, folds.n_folds)
-        outputs = sql.array(f"_output_{i}" for i in range(len(models)))
-        scored = _with_outputs(rows, models).selectExpr(
-            f"{sql.quote(folds.label)} AS actual", FOLD, f"posexplode({outputs}) AS (model, output)"
+        scored = (
+            _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
+            for i, models in enumerate(_fit_per_fold(rows, estimator, variants, folds.n_folds))
         )
-        scored = scored.selectExpr(
-            f"model DIV {folds.n_folds} AS variant",
-            f"model % {folds.n_folds} = {FOLD} AS held_out",
-            f"model % {folds.n_folds} AS {FOLD}",
-            "actual",
-            "output.*",
-        )
-        means = _mean_scores(scored, ["variant", "held_out"], [metric])
+        means = _mean_scores(reduce(DataFrame.union, scored), ["variant", "held_out"], [metric])
 
     curve = small_table(
         df.sparkSession,
@@ -104,67 +96,80 @@ def validation_curve(
     return curve.withColumn("value", F.lit(list(values))[F.col("value")])
 
 
-def fit_per_fold(
-    rows: DataFrame, estimators: Sequence[Estimator], n_folds: int
-) -> list[Transformer]:
-    """For each estimator in turn, its models that leave out fold 0, 1 and so on.
+def held_out_predictions(rows: DataFrame, models: Sequence[Transformer], label: str) -> DataFrame:
+    """Each row's fold, ``actual``, ``prediction`` and ``score`` by the model that did not see it."""
+    if isinstance(models[0], WeightedSum):
+        applied = WeightedSum.transform_by_fold(rows, models)
+    else:
+        parts = (model.transform(rows.where(F.col(FOLD) == i)) for i, model in enumerate(models))
+        applied = reduce(DataFrame.union, parts)
+    return applied.select(FOLD, column(label).alias("actual"), "prediction", _score(applied))
+
+
+def _fit_per_fold(
+    rows: DataFrame, estimator: Estimator, variants: Sequence[dict], n_folds: int
+) -> list[list[Transformer]]:
+    """For each variant of the estimator's parameters, the models that leave out fold 0, 1, ...
 
     The library's own models fit all folds from shared scans. Others are fitted side by side.
     """
-    spark = rows.sparkSession
-    if all(isinstance(e, StepEstimator) and hasattr(e.step_type, "fit_folds") for e in estimators):
-        fits = [partial(e.step_type.fit_folds, rows, n_folds, **e.options()) for e in estimators]
-        return [model for models in concurrently(spark, lambda fit: fit(), fits) for model in models]
-    training = [rows.where(F.col(FOLD) != fold) for fold in range(n_folds)]
-    return concurrently(spark, lambda job: job[0].fit(job[1]), product(estimators, training))
 
+    def all_folds_of(variant: dict) -> list[Transformer]:
+        return estimator.step_type.fit_folds(rows, n_folds, **estimator.copy(variant).options())
 
-def held_out_predictions(rows: DataFrame, models: Sequence[Transformer], label: str) -> DataFrame:
-    """Each row's fold, ``actual``, ``prediction`` and ``score`` by the model that did not see it."""
-    cases = " ".join(f"WHEN {fold} THEN _output_{fold}" for fold in range(len(models)))
-    chosen = _with_outputs(rows, models).selectExpr(
-        FOLD, f"{sql.quote(label)} AS actual", f"CASE {FOLD} {cases} END AS output"
-    )
-    return chosen.select(FOLD, "actual", "output.*")
+    def all_variants_of(fold: int) -> dict[int, Transformer]:
+        return dict(estimator.fitMultiple(rows.where(F.col(FOLD) != fold), variants))
+
+    spark = rows.sparkSession
+    if isinstance(estimator, StepEstimator) and hasattr(estimator.step_type, "fit_folds"):
+        return concurrently(spark, *(partial(all_folds_of, variant) for variant in variants))
+    by_fold = concurrently(spark, *(partial(all_variants_of, fold) for fold in range(n_folds)))
+    return [[models[i] for models in by_fold] for i in range(len(variants))]
 
 
-def _with_outputs(rows: DataFrame, models: Sequence[Transformer]) -> DataFrame:
-    """Add model i's prediction and score as the struct ``_output_<i>``."""
-    kept = [sql.quote(name) for name in rows.columns]
-    for i, model in enumerate(models):
+def _predictions_of_all(rows: DataFrame, models: Sequence[Transformer], label: str) -> DataFrame:
+    """Every row as each fold's model sees it, from one scan; ``held_out`` marks its own fold."""
+    kept, outputs = [sql.quote(name) for name in rows.columns], []
+    for model in models:
         applied = model.transform(rows)
-        output = F.struct("prediction", _score(applied).alias("score")).alias(f"_output_{i}")
-        kept.append(f"_output_{i}")
-        rows = applied.select("*", output).selectExpr(*kept)
-    return rows
+        output = F.struct("prediction", _score(applied)).alias(f"_output_{len(outputs)}")
+        rows = applied.select(*kept, *outputs, output)
+        outputs.append(rows.columns[-1])
+    stacked = stack(rows, outputs, keep=[FOLD, label])
+    return stacked.selectExpr(
+        f"_index AS {FOLD}",
+        f"_index = {FOLD} AS held_out",
+        f"{sql.quote(label)} AS actual",
+        "_value.*",
+    )
 
 
 def _score(applied: DataFrame) -> Column:
     """How strongly a model leans to class 1: by its chance, its margin or else its prediction."""
-    for name in ("probability", "rawPrediction"):
-        if name in applied.columns:
-            per_class = isinstance(applied.schema[name].dataType, VectorUDT)
-            return vector_to_array(F.col(name))[1] if per_class else F.col(name)
-    return F.col("prediction")
+    name = next(n for n in ("probability", "rawPrediction", "prediction") if n in applied.columns)
+    per_class = isinstance(applied.schema[name].dataType, VectorUDT)
+    return (vector_to_array(F.col(name))[1] if per_class else F.col(name)).alias("score")
 
 
 def _mean_scores(
     scored: DataFrame, by: Sequence[str], metrics: Sequence[str]
 ) -> dict[tuple, float | None]:
     """Means over the folds, keyed by metric and then ``by``; None if any fold has no score."""
+
+    def means_of(per_fold: DataFrame) -> dict[tuple, float | None]:
+        wanted = [metric for metric in metrics if metric in per_fold.columns]
+        means = [F.expr(f"IF(every({m} IS NOT NULL), avg({m}), NULL) AS {m}") for m in wanted]
+        rows = per_fold.groupBy(*by).agg(*means).collect() if wanted else []
+        return {(metric, *row[: len(by)]): row[metric] for row in rows for metric in wanted}
+
     keys = [*by, FOLD]
-    per_fold = [
+    tables = [
         classification_scores(scored, "actual", "prediction", keys),
         regression_scores(scored, "actual", "prediction", keys, finite_r2=False),
         area_under_roc(scored, "actual", "score", keys).withColumnRenamed("auc", "roc_auc"),
     ]
-    means = {}
-    for table in per_fold:
-        if wanted := [metric for metric in metrics if metric in table.columns]:
-            averages = (F.expr(f"IF(every({m} IS NOT NULL), avg({m}), NULL) AS {m}") for m in wanted)
-            for row in table.groupBy(*by).agg(*averages).collect():
-                means |= {(metric, *row[: len(by)]): row[metric] for metric in wanted}
-    return means
+    parts = concurrently(scored.sparkSession, *(partial(means_of, table) for table in tables))
+    return {key: mean for part in parts for key, mean in part.items()}
 
 
 def _check_known(metrics: Sequence[str]) -> None:

@@ -1,12 +1,13 @@
 """Label encoding: a value's rank among its column's distinct values, however many there are."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.operators.ordering import running_totals
+from tabwright.operators.ordering import Slices
 from tabwright.session import checkpointed, concurrently
 
 BROADCAST_BYTES = 32 * 1024**2
@@ -26,7 +27,7 @@ def with_label_codes(
     A column's codes are broadcast if they measure at most ``broadcast_bytes``. Otherwise they are
     joined by a shuffle in which no frequent value, and no gap, can pile up in one task.
     """
-    tables = concurrently(df.sparkSession, lambda name: _code_table(df, name), columns)
+    tables = concurrently(df.sparkSession, *(partial(_code_table, df, name) for name in columns))
     for name, (codes, n_rows, n_bytes) in zip(columns, tables):
         keyed = df.withColumn("_value", F.expr(sql.present(df.schema[name])))
         if n_bytes <= broadcast_bytes:
@@ -44,8 +45,7 @@ def _code_table(df: DataFrame, name: str) -> tuple[DataFrame, int, int]:
     n_rows, n_bytes = counts.selectExpr(
         "sum(count)", f"sum(octet_length(string(_value)) + {_ENTRY_BYTES})"
     ).first()
-    ranked = running_totals(counts, [F.col("_value")])
-    return ranked.selectExpr("_value", "_before AS _code", "count"), n_rows or 0, n_bytes or 0
+    return Slices(counts, [F.col("_value")]).numbered("_code"), n_rows or 0, n_bytes or 0
 
 
 def _join_around_hot_values(keyed: DataFrame, codes: DataFrame, n_rows: int) -> DataFrame:

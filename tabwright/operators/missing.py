@@ -87,7 +87,10 @@ class MeanImputer(Step):
         return cls(means)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        filled = {name: sql.finite(name, otherwise=mean) for name, mean in self.means.items()}
+        filled = {
+            name: f"coalesce(double({sql.present(df.schema[name])}), {sql.number(mean)})"
+            for name, mean in self.means.items()
+        }
         return with_expressions(df, filled)
 
 

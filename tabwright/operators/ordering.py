@@ -1,12 +1,13 @@
 """Positions and running totals over a whole table, and its first and last rows.
 
 A window without partitions runs in one task, and a window by class puts a whole class in one.
-Instead, rows are cut into slices of consecutive keys. A window runs inside each slice, and the
-totals of the earlier slices are added to it.
+Instead, rows are cut into slices of consecutive keys. Each task counts within its own slice, and
+the totals of the earlier slices are added to that.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,68 +16,116 @@ from pyspark.sql.types import ArrayType
 from tabwright.functions import sql
 from tabwright.functions.frames import column
 
-ROWS_PER_SLICE = 2_000_000
+FEWEST_ROWS_PER_SLICE = 100
+MOST_ROWS_PER_SLICE = 2_000_000
 MOST_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 
+# The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
+_PLACE_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
 
-def running_totals(
-    df: DataFrame,
-    order_by: Sequence[Column],
-    group_by: Sequence[str] = (),
-    weight: Column | None = None,
-) -> DataFrame:
-    """Add ``_before``, the weight of the group's earlier rows, and ``_total``, that of all of them.
 
-    Rows weigh 1 by default, which makes ``_before`` a 0-based position. ``order_by`` ascends and
-    must be unique within a group. The added ``_slice`` numbers runs of rows of similar length.
+class Slices:
+    """A table cut into ``n_slices`` runs of similar length, by ``group_by`` and then ``order_by``.
+
+    ``rows`` is the table with the added ``_slice``. The order ascends and must be unique within a
+    group. The borders come from a sample, but only the balance depends on it. They are fixed in the
+    plan, so a task that is run again puts every row into the same slice.
     """
-    weight = F.lit(1) if weight is None else weight
-    groups = [column(name) for name in group_by]
-    sliced, n_slices = _with_slice(df, [*groups, *order_by])
-
-    # Only a group that reaches across a border needs totals from other slices. A slice has two
-    # borders, so this table has at most 2 * MOST_SLICES rows however many groups there are.
-    across = Window.partitionBy(*groups).orderBy("_slice")
-    borders = (
-        sliced.groupBy("_slice", *groups)
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            "_slice",
-            *groups,
-            sum_before(F.col("_weight"), across).alias("_offset"),
-            _sum_of_all(F.col("_weight"), across).alias("_group_total"),
-            "_weight",
+
+    def __init__(
+        self, df: DataFrame, order_by: Sequence[Column], group_by: Sequence[str] = ()
+    ) -> None:
+        self._order_by, self._group_by = order_by, group_by
+        keys = [*map(column, group_by), *order_by]
+        rows = df.withColumn("_key", F.struct(*(key.alias(f"k{i}") for i, key in enumerate(keys))))
+        borders = _sample_borders(rows.select("_key"))
+        self.n_slices = len(borders) + 1
+
+        # A binary search for the number of borders below the key, one projection per halving.
+        table = F.from_json(F.lit(f"[{','.join(borders)}]"), ArrayType(rows.schema["_key"].dataType))
+        rows, below = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
+        for step in (2**power for power in reversed(range(len(borders).bit_length()))):
+            passes = F.get(table, below + (step - 1)) < F.col("_key")
+            rows = rows.withColumn("_slice", F.when(passes, below + step).otherwise(below))
+        self.rows = rows.drop("_key")
+
+    def numbered(self, output: str) -> DataFrame:
+        """The table in sorted order, with each row's position from 0."""
+        sizes = dict(self.rows.groupBy("_slice").count().collect()) if self.n_slices > 1 else {}
+        starts = accumulate((sizes.get(i, 0) for i in range(self.n_slices - 1)), initial=0)
+        position = f"{sql.array(f'{start}L' for start in starts)}[_slice] + {_PLACE_IN_PARTITION}"
+        in_order = self._one_per_task().sortWithinPartitions(
+            *map(column, self._group_by), *self._order_by
+        )
+        return in_order.withColumn(output, F.expr(position)).drop("_slice")
+
+    def running_totals(self, weight: Column) -> DataFrame:
+        """Add ``_before``, the weight of the group's earlier rows, and ``_total``, that of all."""
+        groups = [column(name) for name in self._group_by]
+
+        # Only a group that reaches across a border needs totals from other slices. A slice has two
+        # borders, so this table has at most 2 * MOST_SLICES rows however many groups there are.
+        across = Window.partitionBy(*groups).orderBy("_slice")
+        carried = (
+            self.rows.groupBy("_slice", *groups)
+            .agg(F.sum(weight).alias("_weight"))
+            .withColumn("_offset", sum_before(F.col("_weight"), across))
+            .withColumn("_group_total", _sum_of_all(F.col("_weight"), across))
+            .where("_weight < _group_total")
+            .drop("_weight")
+        )
+
+        within = Window.partitionBy("_slice", *groups).orderBy(*self._order_by)
+        local = self._one_per_task().withColumns(
+            {"_before": sum_before(weight, within), "_total": _sum_of_all(weight, within)}
         )
-        .where("_weight < _group_total")
-        .drop("_weight")
-    )
-
-    within = Window.partitionBy("_slice", *groups).orderBy(*order_by)
-    local = sliced.repartitionById(n_slices, "_slice").withColumns(
-        {"_before": sum_before(weight, within), "_total": _sum_of_all(weight, within)}
-    )
-    totals = {
-        "_before": F.expr("_before + coalesce(_offset, 0)"),
-        "_total": F.expr("coalesce(_group_total, _total)"),
-    }
-    joined = join_by_slice(local, F.broadcast(borders), group_by)
-    return joined.withColumns(totals).drop("_offset", "_group_total")
-
-
-def join_by_slice(df: DataFrame, figures: DataFrame, group_by: Sequence[str]) -> DataFrame:
-    """Attach figures per group and ``_slice``; the slice keeps a large group from piling up."""
-    keys = ["_slice", *group_by]
-    copies = [f"_key_{i}" for i in range(len(keys))]
-    same = [column(key).eqNullSafe(F.col(copy)) for key, copy in zip(keys, copies)]
-    return df.join(figures.withColumnsRenamed(dict(zip(keys, copies))), same, "left").drop(*copies)
+        return (
+            self.attach(F.broadcast(carried), to=local)
+            .withColumn("_before", F.expr("_before + coalesce(_offset, 0)"))
+            .withColumn("_total", F.expr("coalesce(_group_total, _total)"))
+            .drop("_offset", "_group_total")
+        )
+
+    def attach(self, figures: DataFrame, to: DataFrame) -> DataFrame:
+        """Join figures per group and ``_slice``; the slice keeps a large group from piling up."""
+        keys = {key: f"_key_{i}" for i, key in enumerate(["_slice", *self._group_by])}
+        same = [column(key).eqNullSafe(F.col(copy)) for key, copy in keys.items()]
+        return to.join(figures.withColumnsRenamed(keys), same, "left").drop(*keys.values())
+
+    def _one_per_task(self) -> DataFrame:
+        return self.rows.repartitionById(self.n_slices, "_slice")
+
+
+def _sample_borders(keys: DataFrame) -> list[str]:
+    """Keys that cut the table into a slice per core, or more if it is large, as ascending JSON."""
+    n_rows = keys.count()
+    n_cores = keys.sparkSession.sparkContext.defaultParallelism
+    to_fill_cores = min(n_cores, n_rows // FEWEST_ROWS_PER_SLICE)
+    n_slices = min(MOST_SLICES, max(to_fill_cores, math.ceil(n_rows / MOST_ROWS_PER_SLICE)))
+    if n_slices < 2:
+        return []
+    sampled = keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
+    in_order = sampled.repartition(1).sortWithinPartitions("_key")
+    sample = [text for (text,) in in_order.select(F.to_json("_key")).collect()]
+    return [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]
+
+
+def sum_before(weight: Column, window: WindowSpec) -> Column:
+    """The weight of the earlier rows of an ordered window."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+
+
+def _sum_of_all(weight: Column, window: WindowSpec) -> Column:
+    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(weight).over(everything)
 
 
 def with_position(df: DataFrame, by: str, key: str, output: str = "row_no") -> DataFrame:
     """Sort by a column, gaps last and ties by the unique ``key``, and number the rows from 0."""
     value = F.expr(sql.present(df.schema[by]))
-    ranked = running_totals(df, [value.isNull(), value, column(key)])
-    return ranked.withColumn(output, F.col("_before")).drop("_slice", "_before", "_total")
+    return Slices(df, [value.isNull(), value, column(key)]).numbered(output)
 
 
 def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
@@ -93,41 +142,3 @@ def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """Both ends of the table, told apart by ``side``."""
     first = head(df, key, n).select(F.lit("head").alias("side"), "*")
     return first.unionByName(tail(df, key, n).select(F.lit("tail").alias("side"), "*"))
-
-
-def sum_before(weight: Column, window: WindowSpec) -> Column:
-    """The weight of the earlier rows of an ordered window."""
-    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
-    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-
-
-def _sum_of_all(weight: Column, window: WindowSpec) -> Column:
-    everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return F.sum(weight).over(everything)
-
-
-def _with_slice(df: DataFrame, keys: Sequence[Column]) -> tuple[DataFrame, int]:
-    """Add ``_slice``, which never falls as the keys rise, and say how many slices there are.
-
-    The borders come from a sample, but only the balance depends on it. They are fixed in the plan,
-    so a task that is run again puts every row into the same slice.
-    """
-    keyed = df.withColumn("_key", F.struct(*(key.alias(f"k{i}") for i, key in enumerate(keys))))
-    n_rows = df.count()
-    n_cores = df.sparkSession.sparkContext.defaultParallelism
-    n_slices = min(MOST_SLICES, max(n_cores, math.ceil(n_rows / ROWS_PER_SLICE)))
-
-    n_samples = n_slices * _SAMPLES_PER_SLICE
-    sampled = keyed.select("_key").sample(min(1.0, n_samples / max(1, n_rows)), seed=0)
-    in_order = sampled.repartition(1).sortWithinPartitions("_key")
-    sample = [text for (text,) in in_order.select(F.to_json("_key")).collect()]
-    borders = [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]
-
-    table = F.from_json(F.lit(f"[{','.join(borders)}]"), ArrayType(keyed.schema["_key"].dataType))
-    halving_steps = F.lit([2**power for power in reversed(range(n_slices.bit_length()))])
-    borders_below = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda n, step: F.when(F.get(table, n + step - 1) < F.col("_key"), n + step).otherwise(n),
-    )
-    return keyed.withColumn("_slice", borders_below).drop("_key"), n_slices

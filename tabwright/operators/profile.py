@@ -2,15 +2,17 @@
 
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, IntegralType, LongType, StructField
+from pyspark.sql.types import AtomicType, DecimalType, IntegralType, LongType
 
 from tabwright.functions import sql
-from tabwright.functions.frames import number_at, small_table, stack, text_at
+from tabwright.functions.frames import small_table, stack, text_at
 from tabwright.operators.projection import numeric_columns
 from tabwright.operators.quantiles import Summaries, Summary, summarize
+from tabwright.session import concurrently
 
 # The quantiles of the short description, of the table overview and of the numeric summary.
 QUARTILES = (0.25, 0.5, 0.75)
@@ -58,19 +60,38 @@ def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tallies.groupBy("column_name").agg(F.sum("n").alias("n_distinct"))
 
 
+def distinct_by_column(df: DataFrame, columns: Sequence[str], summaries: Summaries) -> dict[str, int]:
+    """The exact distinct counts, scanning only the columns that ``summaries`` leave open."""
+
+    def is_known(name: str) -> bool:
+        summary = summaries.get(name)
+        if summary is None or summary.n_distinct is None:
+            return False
+        # Summaries see doubles, in which long decimals and huge integers can coincide.
+        small = not summary.n or max(-summary.low, summary.high) < 2**53
+        return small and not isinstance(df.schema[name].dataType, DecimalType)
+
+    counts = {name: summaries[name].n_distinct for name in columns if is_known(name)}
+    still_open = [name for name in columns if name not in counts]
+    return counts | dict(count_distinct(df, still_open).collect())
+
+
 def estimate_distinct(df: DataFrame, columns: Sequence[str], precision: int = 15) -> DataFrame:
     """Each column's exact ``n_values`` and an ``estimate`` of the distinct ones, without a shuffle.
 
     A HyperLogLog sketch of ``2 ** precision`` registers has a standard error of
     ``1.04 / sqrt(2 ** precision)``, 0.6% by default, and counts a few dozen values one by one.
     """
-
-    def figures(field: StructField) -> str:
-        value = sql.present(field)
-        sketch = f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {precision})"
-        return f"struct(count({value}) AS n_values, hll_sketch_estimate({sketch}) AS estimate)"
-
-    totals = df.selectExpr(f"{sql.array(figures(df.schema[name]) for name in columns)} AS _figures")
+    values = [sql.present(df.schema[name]) for name in columns]
+    hashes = df.selectExpr(
+        *(f"IF({value} IS NULL, NULL, xxhash64({value})) AS h{i}" for i, value in enumerate(values))
+    )
+    figures = sql.array(
+        f"struct(count({name}) AS n_values, "
+        f"hll_sketch_estimate(hll_sketch_agg({name}, {precision})) AS estimate)"
+        for name in hashes.columns
+    )
+    totals = hashes.selectExpr(f"{figures} AS _figures")
     return totals.selectExpr("posexplode(_figures) AS (_index, _value)").select(
         text_at(columns).alias("column_name"), "_value.*"
     )
@@ -87,11 +108,10 @@ def summary_table(
     spark: SparkSession, summaries: Summaries, probabilities: Sequence[float]
 ) -> DataFrame:
     """The table of ``describe`` for summaries that are at hand."""
-    figures = ", ".join(f"{sql.quote(name)} double" for name in _figure_names(probabilities))
     return small_table(
         spark,
         [(name, each.n, *_figures(each, probabilities)) for name, each in summaries.items()],
-        f"column_name string, n_values bigint, {figures}",
+        f"column_name string, n_values bigint, {_figure_schema(probabilities)}",
     )
 
 
@@ -118,22 +138,30 @@ def profile(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
     """
     measures = numeric_columns(df) if measures is None else measures
     summaries = summarize(df, measures, OVERVIEW_QUANTILES)
-    blank = Summary(0, dict.fromkeys(OVERVIEW_QUANTILES))
-    by_column = [_figures(summaries.get(name, blank), OVERVIEW_QUANTILES) for name in df.columns]
-    figures = [
-        number_at(values, "column_no - 1").alias(name)
-        for name, values in zip(_figure_names(OVERVIEW_QUANTILES), zip(*by_column))
-    ]
     flat = [field.name for field in df.schema if isinstance(field.dataType, AtomicType)]
-    return (
-        column_info(df)
-        .join(count_distinct(df, flat), "column_name", "left")
-        .select("column_name", "column_no", "data_type", "n_rows", "n_null", "n_distinct", *figures)
+    others = [field for field in df.schema if field.name not in summaries]
+    counts = df.selectExpr("count(*)", *(f"count({sql.present(field)})" for field in others))
+    n_distinct, (n_rows, *n_values) = concurrently(
+        df.sparkSession, partial(distinct_by_column, df, flat, summaries), counts.first
+    )
+    for field, n in zip(others, n_values):
+        summaries[field.name] = Summary(n, None, dict.fromkeys(OVERVIEW_QUANTILES))
+
+    def row(column_no: int, name: str, data_type: str) -> tuple:
+        facts = (name, column_no, data_type, n_rows, n_rows - summaries[name].n, n_distinct.get(name))
+        return *facts, *_figures(summaries[name], OVERVIEW_QUANTILES)
+
+    return small_table(
+        df.sparkSession,
+        [row(column_no, *column) for column_no, column in enumerate(df.dtypes, start=1)],
+        "column_name string, column_no int, data_type string, n_rows bigint, n_null bigint, "
+        f"n_distinct bigint, {_figure_schema(OVERVIEW_QUANTILES)}",
     )
 
 
-def _figure_names(probabilities: Sequence[float]) -> list[str]:
-    return ["mean", "std", "min_value", *(f"p{100 * p:g}" for p in probabilities), "max_value"]
+def _figure_schema(probabilities: Sequence[float]) -> str:
+    names = ["mean", "std", "min_value", *(f"p{100 * p:g}" for p in probabilities), "max_value"]
+    return ", ".join(f"{sql.quote(name)} double" for name in names)
 
 
 def _figures(summary: Summary, probabilities: Sequence[float]) -> list[float | None]:

@@ -40,7 +40,7 @@ def cast_columns(df: DataFrame, columns: Sequence[str], data_type: str) -> DataF
 
 def nulls_for_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into doubles that hold null in place of NaN and the infinities."""
-    return with_expressions(df, {name: sql.finite(name) for name in columns})
+    return with_expressions(df, {name: f"double({sql.present(df.schema[name])})" for name in columns})
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,6 +54,16 @@ def features_and_target(df: DataFrame, key: str, target: str) -> DataFrame:
     return select(nulls_for_missing(df, names), [key, *names]).withColumnRenamed(target, "target")
 
 
+@dataclass
+class Drop(Step):
+    """Removes columns."""
+
+    columns: list[str]
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        return df.drop(*self.columns)
+
+
 @dataclass
 class Ratio(Step):
     """Adds the true quotient of two columns; null where the divisor is 0."""

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column
-from tabwright.operators.ordering import join_by_slice, running_totals
+from tabwright.operators.ordering import Slices
 from tabwright.operators.ranks import RankedColumns
 from tabwright.session import checkpointed
 
@@ -21,9 +22,14 @@ CHEAP_RANK_ERROR = 0.001
 
 @dataclass(frozen=True)
 class Summary:
-    """One numeric column's figures. Without values, every figure but ``n`` is None."""
+    """One numeric column's figures. Without values, the extremes, moments and quantiles are None.
+
+    ``n_distinct`` is known only if the scans happened to tell all values apart, as they do for
+    small whole numbers.
+    """
 
     n: int
+    n_distinct: int | None
     quantiles: dict[float, float | None]
     low: float | None = None
     high: float | None = None
@@ -33,7 +39,9 @@ class Summary:
     @property
     def sample_std(self) -> float | None:
         """The standard deviation with divisor ``n - 1``."""
-        return self.population_std * math.sqrt(self.n / (self.n - 1)) if self.n > 1 else None
+        if self.population_std is None or self.n < 2:
+            return None
+        return self.population_std * math.sqrt(self.n / (self.n - 1))
 
 
 type Summaries = Mapping[str, Summary]
@@ -57,12 +65,13 @@ def summarize(
 def _pool(cells: pd.DataFrame, quantiles: dict[float, float | None]) -> Summary:
     """Pool the cells' moments. A constant column gets exactly its value and a spread of 0."""
     if cells.empty:
-        return Summary(0, quantiles)
+        return Summary(0, 0, quantiles)
     n, means, variances = (cells[field].to_numpy() for field in ("n", "mean", "variance"))
     low, high = float(cells["low"].iat[0]), float(cells["high"].iat[-1])
     mean = float(np.clip(np.average(means, weights=n), low, high))
     variance = np.average(variances + (means - mean) ** 2, weights=n) if low < high else 0.0
-    return Summary(int(n.sum()), quantiles, low, high, mean, math.sqrt(variance))
+    n_distinct = len(cells) if cells["low"].equals(cells["high"]) else None
+    return Summary(int(n.sum()), n_distinct, quantiles, low, high, mean, math.sqrt(variance))
 
 
 def values_with_group_quantiles(
@@ -79,19 +88,22 @@ def values_with_group_quantiles(
     counts = df.groupBy(*groups, F.expr(sql.finite(name)).alias(name)).agg(
         F.expr(f"count_if({sql.is_finite(name)}) AS n")
     )
-    ranked = running_totals(checkpointed(counts), [column(name)], group_by, weight=F.col("n"))
+    slices = Slices(checkpointed(counts), [column(name)], group_by)
 
     def value_at(rank: str) -> str:
         return f"max(IF({rank} >= _before AND {rank} < _before + n, {sql.quote(name)}, NULL))"
 
     def quantile(probability: float) -> str:
-        at = f"{probability}BD * (_total - 1)"
-        below, above = value_at(f"floor({at})"), value_at(f"ceil({at})")
-        return f"{below} + ({above} - {below}) * max(double({at} % 1))"
+        part, whole = Fraction(str(probability)).limit_denominator(10**6).as_integer_ratio()
+        scaled = f"(_total - 1) * {part}"
+        below = value_at(f"{scaled} DIV {whole}")
+        above = value_at(f"({scaled} + {whole - 1}) DIV {whole}")
+        return f"{below} + ({above} - {below}) * (max({scaled}) % {whole} / {whole})"
 
+    ranked = slices.running_totals(weight=F.col("n"))
     per_group = ranked.groupBy(*groups).agg(
         F.sequence(F.min("_slice"), F.max("_slice")).alias("_slice"),
         *(F.expr(quantile(p)).alias(output) for output, p in quantiles.items()),
     )
     per_slice = per_group.withColumn("_slice", F.explode("_slice"))
-    return join_by_slice(ranked, per_slice, group_by).drop("_slice", "_before", "_total")
+    return slices.attach(per_slice, to=slices.rows).drop("_slice")

@@ -65,12 +65,11 @@ class RankedColumns:
     """Numeric columns that can be read by rank, as if each were sorted and had no gaps.
 
     ``cells[name]`` holds a column's cells in ascending order, with the count ``n``, the ends
-    ``low`` and ``high``, and the unweighted ``mean`` and ``variance`` of each.
+    ``low`` and ``high``, and the ``mean`` and ``variance`` of each.
 
     Args:
         df: The rows, which must be the same on every scan.
         columns: The columns to rank.
-        weight: A column that says how many rows each row stands for.
         value_type: ``bigint`` keeps keys and hashes exact beyond the 53 bits of a double.
         one_cell: Start with one cell per column; cheapest if no inner rank will be asked for.
     """
@@ -80,11 +79,10 @@ class RankedColumns:
         df: DataFrame,
         columns: Sequence[str],
         *,
-        weight: str | None = None,
         value_type: str = "double",
         one_cell: bool = False,
     ) -> None:
-        self._df, self._weight, self._value_type = df, weight, value_type
+        self._df, self._value_type = df, value_type
         values = self._stack(columns)
         if one_cell:
             self.cells = self._count(values, columns)
@@ -96,19 +94,20 @@ class RankedColumns:
         return int(self.cells[column]["n"].sum())
 
     def quantiles(
-        self, probabilities: Sequence[float], rank_error: float = 0.0
+        self, probabilities: Sequence[float], rank_error: float = 0.0, among: range | None = None
     ) -> dict[str, dict[float, float | None]]:
         """Each column's quantiles, interpolated linearly at 0-based position ``p * (n - 1)``.
 
         Positions are exact fractions, so that 0.6 of five steps is the third value and no blend.
-        A column without values has None throughout.
+        ``among`` narrows the values to a run of ranks. Without values, every quantile is None.
         """
         if not all(0 <= p <= 1 for p in probabilities):
             raise ValueError(f"probabilities must lie between 0 and 1: {probabilities}")
+        runs = {name: range(self.count(name)) if among is None else among for name in self.cells}
         positions = {
-            name: {p: Fraction(str(p)) * (n - 1) for p in probabilities}
-            for name in self.cells
-            if (n := self.count(name))
+            name: {p: run.start + Fraction(str(p)) * (len(run) - 1) for p in probabilities}
+            for name, run in runs.items()
+            if run
         }
         ranks = {
             name: {whole(at) for at in wanted.values() for whole in (math.floor, math.ceil)}
@@ -141,6 +140,18 @@ class RankedColumns:
                 return {(name, rank): cell.nearest(rank) for (name, rank), cell in found.items()}
             self._cut(too_wide)
 
+    def ranks_between(self, column: str, low: float, high: float) -> range:
+        """The run of ranks whose values lie from ``low`` to ``high``."""
+        while True:
+            cells = self.cells[column]
+            start = int(cells["n"][cells["high"] < low].sum())
+            stop = int(cells["n"][cells["low"] <= high].sum())
+            ends = {self._cell_at(column, rank) for rank in (start, stop - 1) if start < stop}
+            straddling = {cell for cell in ends if cell.low < low or cell.high > high}
+            if not straddling:
+                return range(start, stop)
+            self._cut(straddling)
+
     def _cell_at(self, name: str, rank: int) -> _Cell:
         cells = self.cells[name]
         at = cells["n"].to_numpy().cumsum().searchsorted(rank, side="right")
@@ -170,8 +181,7 @@ class RankedColumns:
 
     def _stack(self, columns: Sequence[str]) -> DataFrame:
         values = (f"CAST({sql.quote(name)} AS {self._value_type})" for name in columns)
-        stacked = stack(self._df, values, keep=[self._weight] if self._weight else [])
-        return stacked.where(sql.is_finite("_value"))
+        return stack(self._df, values).where(sql.is_finite("_value"))
 
     def _count(
         self, values: DataFrame, columns: Sequence[str], *cell_keys: str
@@ -179,7 +189,7 @@ class RankedColumns:
         if not columns:
             return {}
         figures = [
-            f"sum({sql.quote(self._weight)}) AS n" if self._weight else "count(*) AS n",
+            "count(*) AS n",
             "min(_value) AS low",
             "max(_value) AS high",
             "avg(_value) AS mean",

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
 
+from tabwright.functions import sql
 from tabwright.functions.frames import small_table
-from tabwright.operators.profile import count_distinct, estimate_distinct
+from tabwright.operators.profile import count_distinct
 
 
 class Role(StrEnum):
@@ -44,21 +45,28 @@ class RoleRule:
 def infer_roles(df: DataFrame, rule: RoleRule = RoleRule()) -> dict[str, Role]:
     """Every column's role, in table order, exact even on a threshold.
 
-    A sketch of a handful of values cannot report twice as many, so a column whose estimate is past
-    double the threshold is settled. Only the others, whose values are few, are counted exactly.
+    A cheap lower bound on the distinct values settles the columns that have many. Only the others,
+    whose values are few, are then counted exactly.
     """
     types = {field.name: field.dataType for field in df.schema}
-    n_distinct = dict.fromkeys(types, 0)
+    at_least = dict.fromkeys(types, 0)
 
     def unsettled() -> list[str]:
-        return [name for name, n in n_distinct.items() if rule.role(types[name], n) in CATEGORY_ROLES]
+        return [name for name, n in at_least.items() if rule.role(types[name], n) in CATEGORY_ROLES]
 
     if names := unsettled():
-        estimates = estimate_distinct(df, names, precision=12).collect()
-        n_distinct |= {row.column_name: row.estimate // 2 for row in estimates}
+        bounds = df.selectExpr(*(_fewest_distinct(df.schema[name]) for name in names))
+        at_least |= zip(names, bounds.first())
     if names := unsettled():
-        n_distinct |= dict(count_distinct(df, names).collect())
-    return {name: rule.role(types[name], n) for name, n in n_distinct.items()}
+        at_least |= count_distinct(df, names).collect()
+    return {name: rule.role(types[name], n) for name, n in at_least.items()}
+
+
+def _fewest_distinct(field: StructField) -> str:
+    """Each value sets one of 64 bits by its hash, so no more bits are set than there are values."""
+    value = sql.present(field)
+    bit = f"shiftleft(bigint({value} IS NOT NULL), hash({value}))"
+    return f"coalesce(bit_count(bit_or({bit})), 0)"
 
 
 def having_role(roles: Mapping[str, Role], *wanted: Role) -> list[str]:

@@ -17,7 +17,7 @@ from tabwright.operators.steps import Step
 class Standardizer(Step):
     """Maps each column to ``(x - mean) / std``, with the population deviation.
 
-    A column that was constant is only centred, so it becomes 0. Gaps stay gaps.
+    A column that was constant is only centred, so it becomes 0. Gaps stay as they are.
     """
 
     means: dict[str, float | None]
@@ -35,8 +35,8 @@ class Standardizer(Step):
         )
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        scaled = {
-            name: f"({sql.finite(name)} - {sql.number(mean)}) / {sql.number(self.deviations[name])}"
-            for name, mean in self.means.items()
-        }
-        return with_expressions(df, scaled)
+        def scaled(name: str) -> str:
+            centred = f"{sql.as_double(name)} - {sql.number(self.means[name])}"
+            return f"({centred}) * {sql.number(1 / self.deviations[name])}"
+
+        return with_expressions(df, {name: scaled(name) for name in self.means})

@@ -3,9 +3,11 @@
 import dataclasses
 import inspect
 import json
+import pkgutil
+from collections.abc import Sequence
 from typing import Any, Self
 
-from pyspark.ml import Estimator, Transformer
+from pyspark.ml import Estimator, Pipeline, Transformer
 from pyspark.ml.param import Param
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from tabwright.sources import files
 
 # Where MLlib looks for a saved stage's class, which lets ``PipelineModel.load`` restore a step.
 _METADATA = "metadata/part-00000"
+_STATE = "fittedState"
 
 
 @dataclasses.dataclass
@@ -59,14 +62,31 @@ class StepEstimator(Estimator):
         return self.step_type.fit(dataset, **self.options())
 
 
+@dataclasses.dataclass
+class Chain(Step):
+    """Steps applied in turn. Unlike a ``PipelineModel``, it is saved and loaded without a job."""
+
+    steps: list[Step]
+
+    @classmethod
+    def fit(cls, df: DataFrame, stages: Sequence[Step | StepEstimator]) -> Self:
+        """Fit each stage to the rows as the earlier stages leave them."""
+        return cls(Pipeline(stages=list(stages)).fit(df).stages)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for step in self.steps:
+            df = step.transform(df)
+        return df
+
+
 class _StepWriter(MLWriter):
     def __init__(self, step: Step) -> None:
         super().__init__()
         self.step = step
 
     def saveImpl(self, path: str) -> None:
-        saved = {"class": _class_name(type(self.step)), "state": dataclasses.asdict(self.step)}
-        files.write_text(self.sparkSession, f"{path}/{_METADATA}", json.dumps(saved))
+        text = json.dumps(self.step, default=_to_json, ensure_ascii=False)
+        files.write_text(self.sparkSession, f"{path}/{_METADATA}", text)
 
 
 class _StepReader(MLReader):
@@ -75,11 +95,22 @@ class _StepReader(MLReader):
         self.step_type = step_type
 
     def load(self, path: str) -> Step:
-        saved = json.loads(files.read_text(self.sparkSession, f"{path}/{_METADATA}"))
-        if saved["class"] != _class_name(self.step_type):
-            raise TypeError(f"{path} holds a {saved['class']}, not a {self.step_type.__name__}")
-        return self.step_type(**saved["state"])
+        text = files.read_text(self.sparkSession, f"{path}/{_METADATA}")
+        step = json.loads(text, object_hook=_from_json)
+        if not isinstance(step, self.step_type):
+            raise TypeError(f"{path} holds no {self.step_type.__name__}")
+        return step
+
+
+def _to_json(step: Step) -> dict:
+    state = {field.name: getattr(step, field.name) for field in dataclasses.fields(step)}
+    return {"class": f"{type(step).__module__}.{type(step).__name__}", _STATE: state}
 
 
-def _class_name(step_type: type[Step]) -> str:
-    return f"{step_type.__module__}.{step_type.__name__}"
+def _from_json(saved: dict) -> Step | dict:
+    if _STATE not in saved:
+        return saved
+    step_type = pkgutil.resolve_name(saved["class"])
+    if not issubclass(step_type, Step):
+        raise TypeError(f"{saved['class']} is not a step")
+    return step_type(**saved[_STATE])

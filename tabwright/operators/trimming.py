@@ -4,6 +4,7 @@ The survivors are never written between steps. They stay one flat filter on the
 reads only the columns it needs and the plan does not deepen.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 from tabwright.functions import sql
 from tabwright.functions.frames import small_table
 from tabwright.operators.outliers import DEFAULT_RULE, QUARTILE_RULE, Limits, OutlierRule
+from tabwright.operators.quantiles import summarize
 from tabwright.operators.ranks import RankedColumns
-from tabwright.session import checkpointed
 
 _LOG = (
     "step_no int, column_name string, low_limit double, up_limit double, "
@@ -33,44 +34,40 @@ def trim_in_turn(
     df: DataFrame, columns: Sequence[str], rule: OutlierRule = DEFAULT_RULE
 ) -> Trimmed:
     """Remove the outliers of one column after the other."""
-    steps: list[tuple[str, Limits]] = []
-    for name in columns:
-        quantiles = RankedColumns(_surviving(df, steps), [name]).quantiles(rule.probabilities)
-        steps.append((name, rule.limits(quantiles[name])))
-
-    cases = " ".join(f"WHEN {pair.outside(name)} THEN {i}" for i, (name, pair) in enumerate(steps))
-    removed_at = dict(df.groupBy(F.expr(f"CASE {cases} END")).count().collect())
+    survivors, fitted, removals = df, [], {}
+    for step_no, name in enumerate(columns, start=1):
+        summary = summarize(survivors, [name], rule.probabilities)[name]
+        limits = rule.limits(summary.quantiles)
+        fitted.append((step_no, name, limits))
+        if limits.excludes(summary.low) or limits.excludes(summary.high):
+            removals[step_no] = limits.outside(name)
+            survivors = df.where(f"({' OR '.join(removals.values())}) IS NOT TRUE")
+
+    steps = [f"IF({outside}, {step_no}, NULL)" for step_no, outside in removals.items()]
+    removed_at = dict(df.groupBy(F.expr(f"coalesce({', '.join([*steps, '0'])})")).count().collect())
     log, n_left = [], sum(removed_at.values())
-    for i, (name, limits) in enumerate(steps):
-        n_left -= removed_at.get(i, 0)
-        log.append((i + 1, name, *limits, removed_at.get(i, 0), n_left))
-    return Trimmed(_surviving(df, steps), small_table(df.sparkSession, log, _LOG))
+    for step_no, name, limits in fitted:
+        n_left -= removed_at.get(step_no, 0)
+        log.append((step_no, name, *limits, removed_at.get(step_no, 0), n_left))
+    return Trimmed(survivors, small_table(df.sparkSession, log, _LOG))
 
 
 def trim_until_stable(df: DataFrame, name: str, rule: OutlierRule = QUARTILE_RULE) -> Trimmed:
     """Remove one column's outliers again and again, until a step finds none.
 
-    The steps work on the column's value counts, which are taken from the table once.
+    What is left is always a run of the sorted values, so the column is ranked once for all steps.
     """
-    counts = checkpointed(df.groupBy(F.expr(sql.finite(name)).alias("value")).count())
-    n_left = counts.agg(F.sum("count")).first()[0] or 0
-    ranked = RankedColumns(counts, ["value"], weight="count")
-    kept, log = Limits(-float("inf"), float("inf")), []
+    ranked = RankedColumns(df, [name])
+    left = range(ranked.count(name))
+    n_missing = df.count() - len(left)
+    kept, log = Limits(-math.inf, math.inf), []
     while True:
-        quantiles = ranked.quantiles([0, *rule.probabilities, 1])["value"]
-        limits = rule.limits(quantiles)
-        if not (limits.excludes(quantiles[0]) or limits.excludes(quantiles[1])):
-            log.append((len(log) + 1, name, *limits, 0, n_left))
-            return Trimmed(_surviving(df, [(name, kept)]), small_table(df.sparkSession, log, _LOG))
-
-        kept = Limits(max(kept.low, limits.low), min(kept.up, limits.up))
-        n_before = ranked.count("value")
-        ranked = RankedColumns(_surviving(counts, [("value", kept)]), ["value"], weight="count")
-        n_removed = n_before - ranked.count("value")
-        n_left -= n_removed
-        log.append((len(log) + 1, name, *limits, n_removed, n_left))
-
-
-def _surviving(df: DataFrame, steps: Sequence[tuple[str, Limits]]) -> DataFrame:
-    inside = (f"{limits.outside(name)} IS NOT TRUE" for name, limits in steps)
-    return df.where(" AND ".join(inside) or "true")
+        n_before = len(left)
+        limits = rule.limits(ranked.quantiles(rule.probabilities, among=left)[name])
+        if left:
+            kept = Limits(max(kept.low, limits.low), min(kept.up, limits.up))
+            left = ranked.ranks_between(name, *kept)
+        log.append((len(log) + 1, name, *limits, n_before - len(left), n_missing + len(left)))
+        if len(left) == n_before:
+            survivors = df.where(f"{kept.outside(name)} IS NOT TRUE")
+            return Trimmed(survivors, small_table(df.sparkSession, log, _LOG))

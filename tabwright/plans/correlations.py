@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators import correlation
+from tabwright.operators.steps import Chain
 from tabwright.plans import recipes
 from tabwright.sources.tables import COUNTS, measures, read_table
 
@@ -16,7 +17,7 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaned_salary_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each count with salary, once salaries are clipped and all gaps are filled."""
     seasons = read_table(spark, data_dir, "player_seasons")
-    cleaned = recipes.cleaning().fit(seasons).transform(seasons)
+    cleaned = Chain.fit(seasons, recipes.cleaning()).transform(seasons)
     return correlation.correlate_with_target(cleaned, COUNTS, "salary").drop("n_pairs")
 
 

@@ -1,10 +1,10 @@
 """Turning categories into numbers that a model can read."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder, RareEncoder
 from tabwright.operators.labels import with_label_codes
+from tabwright.operators.steps import Chain
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import read_table
 
@@ -60,17 +60,15 @@ def encode_new_seasons(
     table ``encoded_updates``.
     """
     columns = ["division", "field_position", "agency"]
-    recipe = Pipeline(
-        stages=[
-            RareEncoder.estimator(columns=columns, min_share=0.01),
-            OneHotEncoder.estimator(columns=columns, flag_gaps=True),
-        ]
-    )
-    fitted = recipe.fit(read_table(spark, data_dir, "player_seasons"))
+    recipe = [
+        RareEncoder.estimator(columns=columns, min_share=0.01),
+        OneHotEncoder.estimator(columns=columns, flag_gaps=True),
+    ]
+    fitted = Chain.fit(read_table(spark, data_dir, "player_seasons"), recipe)
     updates = read_table(spark, data_dir, "season_updates")
     with publish(spark, output_dir) as output:
         encoders = output.save("encoders", fitted)
         output.write("encoded_updates", encoders.transform(updates.distinct()))
-    rare, one_hot = encoders.stages
+    rare, one_hot = encoders.steps
     merged = rare.transform(updates).select("update_id", *columns).distinct()
     return one_hot.set_indicators(merged, keep=["update_id"]).drop("indicator_no")

@@ -48,11 +48,11 @@ def explore_seasons(spark: SparkSession, input_dir: str, output_dir: str | None
 def exploration_reports(seasons: DataFrame) -> dict[str, DataFrame]:
     """The reports that describe season records before any cleaning, by name."""
     spark = seasons.sparkSession
-    n_distinct = dict(profile.count_distinct(seasons, SEASON_COLUMNS).collect())
+    summaries = summarize(seasons, COUNTS_AND_SALARY, profile.SUMMARY_QUANTILES + profile.QUARTILES)
+    n_distinct = profile.distinct_by_column(seasons, SEASON_COLUMNS, summaries)
     roles = {f.name: RoleRule().role(f.dataType, n_distinct[f.name]) for f in SEASON_SCHEMA}
     predictor_roles = {name: role for name, role in roles.items() if name != "salary"}
     numeric = having_role(roles, Role.NUMERIC)
-    summaries = summarize(seasons, COUNTS_AND_SALARY, profile.SUMMARY_QUANTILES + profile.QUARTILES)
     boxes, points = distributions.box_plots(seasons, numeric, ["file_id"], summaries)
     return {
         "roles": small_table(

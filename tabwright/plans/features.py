@@ -63,4 +63,5 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every measure of the splits table on one scale, with mean 0 and deviation 1."""
     splits = read_table(spark, data_dir, "batting_splits")
     scaler = Standardizer.fit(splits, measures(splits))
-    return scaler.transform(splits).select("record_id", *scaler.means)
+    scaled = scaler.transform(projection.nulls_for_missing(splits, measures(splits)))
+    return scaled.select("record_id", *scaler.means)

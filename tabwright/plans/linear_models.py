@@ -1,6 +1,5 @@
 """Linear models of salary, and the logistic model of being an all-star."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.models.linear import LinearModel
@@ -9,7 +8,9 @@ from tabwright.models.metrics import fit_line, regression_scores
 from tabwright.models.splits import Holdout
 from tabwright.operators.encoding import OneHotEncoder, RareEncoder
 from tabwright.operators.missing import MeanImputer
+from tabwright.operators.steps import Chain
 from tabwright.plans import recipes, samples
+from tabwright.session import WIDE_TABLE_SETTINGS, unless_set
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import CATEGORIES, COUNTS, COUNTS_AND_SALARY, SPLIT_COUNTS, read_table
 
@@ -35,16 +36,15 @@ def linear_fit_encoded(
     """
     seasons = read_table(spark, data_dir, "player_seasons")
     rows = samples.paid(seasons).select("record_id", "salary", *COUNTS, *CATEGORIES)
-    recipe = Pipeline(
-        stages=[
-            MeanImputer.estimator(columns=COUNTS, require_values=True),
-            RareEncoder.estimator(columns=CATEGORIES, min_share=0.01),
-            OneHotEncoder.estimator(columns=CATEGORIES),
-        ]
-    )
-    encoded = recipe.fit(rows).transform(rows)
+    recipe = [
+        MeanImputer.estimator(columns=COUNTS, require_values=True),
+        RareEncoder.estimator(columns=CATEGORIES, min_share=0.01),
+        OneHotEncoder.estimator(columns=CATEGORIES),
+    ]
+    encoded = Chain.fit(rows, recipe).transform(rows)
     _, target, *features = encoded.columns
-    model = LinearModel.fit(encoded, features, target, output="fitted_salary")
+    with unless_set(spark, WIDE_TABLE_SETTINGS):
+        model = LinearModel.fit(encoded, features, target, output="fitted_salary")
     with publish(spark, output_dir) as output:
         output.write("coefficients", model.coefficient_table(spark))
     return model.transform(encoded).select("record_id", "salary", "fitted_salary")
@@ -83,7 +83,7 @@ def score_new_seasons(
     regression = LinearModel.estimator(
         features=recipes.MODEL_FEATURES, target="salary", output="predicted_salary"
     )
-    fitted = Pipeline(stages=[*recipes.model_input().getStages(), regression]).fit(history)
+    fitted = Chain.fit(history, [*recipes.model_input(), regression])
     with publish(spark, output_dir) as output:
         model = output.save("model", fitted)
         scored = model.transform(read_table(spark, data_dir, "season_updates"))

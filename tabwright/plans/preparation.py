@@ -1,18 +1,16 @@
 """Whole preparations, from raw tables to cleaned ones and to model features."""
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.frames import stack_numbers, text_at
-from tabwright.operators.correlation import RedundantColumns
-from tabwright.operators.encoding import OneHotEncoder
-from tabwright.operators.missing import MeanImputer, gap_table
+from tabwright.operators.automatic import fit_by_roles
+from tabwright.operators.missing import gap_table
 from tabwright.operators.ordering import with_position
-from tabwright.operators.outliers import OutlierLimits, count_outliers
-from tabwright.operators.roles import CATEGORY_ROLES, Role, having_role, infer_roles
-from tabwright.operators.scaling import Standardizer
+from tabwright.operators.outliers import count_outliers
+from tabwright.operators.steps import Chain
 from tabwright.plans import recipes
+from tabwright.session import WIDE_TABLE_SETTINGS, unless_set
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS_AND_SALARY, SEASON_COLUMNS, read_table
 
@@ -23,8 +21,8 @@ def clean_seasons(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Publishes ``seasons``, and what was found beforehand as ``salary_limits`` and ``gaps``.
     """
     seasons = read_table(spark, data_dir, "player_seasons").select("record_id", *SEASON_COLUMNS)
-    cleaning = recipes.cleaning().fit(seasons)
-    clipping, _ = cleaning.stages
+    cleaning = Chain.fit(seasons, recipes.cleaning())
+    clipping, _ = cleaning.steps
     ordered = with_position(seasons, "salary", "record_id")
     tables = {
         "seasons": cleaning.transform(ordered).select("record_id", "row_no", *SEASON_COLUMNS),
@@ -41,7 +39,7 @@ def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None
     Publishes ``features``.
     """
     seasons = read_table(spark, data_dir, "player_seasons").select("record_id", *SEASON_COLUMNS)
-    preparation = recipes.feature_table().fit(seasons)
+    preparation = Chain.fit(seasons, recipes.feature_table())
     with publish(spark, output_dir) as output:
         return output.write("features", preparation.transform(seasons))
 
@@ -54,7 +52,7 @@ def prepare_new_seasons(
     Publishes the ``preparation``, and applies the stored copy as a later job would.
     """
     history = read_table(spark, data_dir, "player_seasons").select(*COUNTS_AND_SALARY)
-    fitted = recipes.feature_table().fit(history)
+    fitted = Chain.fit(history, recipes.feature_table())
     with publish(spark, output_dir) as output:
         preparation = output.save("preparation", fitted)
     updates = read_table(spark, data_dir, "season_updates").select("update_id", *COUNTS_AND_SALARY)
@@ -64,30 +62,14 @@ def prepare_new_seasons(
 def prepare_by_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make the splits table model-ready, choosing each column's treatment from its role alone.
 
-    Quantities are capped, filled, thinned out and scaled; categories are one-hot encoded; the rest
-    is dropped. Returns one row per record and feature. Publishes the wide table as ``features``.
+    Returns one row per record and feature. Publishes the wide table as ``features``, and the fitted
+    ``preparation``.
     """
     splits = read_table(spark, data_dir, "batting_splits")
-    roles = infer_roles(splits.drop("record_id", "salary"))
-    quantities, categories = having_role(roles, Role.NUMERIC), having_role(roles, *CATEGORY_ROLES)
-    usable = splits.select("record_id", *quantities, *categories)
-
-    cleaning = Pipeline(
-        stages=[
-            OutlierLimits.estimator(columns=quantities),
-            MeanImputer.estimator(columns=quantities),
-            RedundantColumns.estimator(columns=quantities),
-        ]
-    )
-    cleaned = cleaning.fit(usable).transform(usable)
-    encoding = Pipeline(
-        stages=[
-            Standardizer.estimator(columns=[name for name in quantities if name in cleaned.columns]),
-            OneHotEncoder.estimator(columns=categories),
-        ]
-    )
-    with publish(spark, output_dir) as output:
-        wide = output.write("features", encoding.fit(cleaned).transform(cleaned))
+    predictors = splits.drop("salary")
+    with unless_set(spark, WIDE_TABLE_SETTINGS), publish(spark, output_dir) as output:
+        preparation = fit_by_roles(predictors.drop("record_id"))
+        wide = output.write("features", output.save("preparation", preparation).transform(predictors))
 
     _, *features = wide.columns
     return stack_numbers(wide, features, keep=["record_id"]).select(

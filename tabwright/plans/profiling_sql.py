@@ -41,6 +41,7 @@ def _salary_histogram(value: str, n_bins: int) -> str:
 
 
 TABLE_PROFILE = f"""
+    SELECT * REPLACE (if(data_type LIKE '%<%', NULL, n_distinct) AS n_distinct)
     FROM {column_facts("batting_splits")} LEFT JOIN (
         SELECT column_name, {figures([5, 25, 50, 75, 95, 99])} FROM {SPLIT_VALUES} GROUP BY ALL
     ) USING (column_name)

@@ -1,12 +1,11 @@
-"""How season records become model features. Each recipe is an unfitted MLlib ``Pipeline``."""
-
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+"""How season records become model features. A recipe is a list of stages for ``Chain.fit``."""
 
 from tabwright.operators.binning import QuantileBins
 from tabwright.operators.missing import MeanImputer
 from tabwright.operators.outliers import NON_NEGATIVE_QUARTILE_RULE, OutlierLimits
 from tabwright.operators.projection import Product, Ratio
 from tabwright.operators.scaling import Standardizer
+from tabwright.operators.steps import Chain, Step, StepEstimator
 from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY
 
 QUANTITIES = (*COUNTS, "hm_run_ratio", "stat_product")
@@ -15,49 +14,41 @@ MODEL_FEATURES = (*QUANTITIES, "tier")
 # The Turkish names of the five performance tiers, from poor to excellent.
 TIER_LABELS = ("kötü_oyuncu", "vasat_oyuncu", "ortalama_oyuncu", "iyi_oyuncu", "mükemmel_oyuncu")
 
+type Recipe = list[Step | StepEstimator]
+
 
-def derived_features() -> PipelineModel:
-    """Adds home runs per at-bat and a product that rewards all-round play. Needs no fitting."""
+def derived_features() -> Chain:
+    """Adds home runs per at-bat and a product that rewards versatile play. Needs no fitting."""
     ratio = Ratio("hm_run", "at_bat", output="hm_run_ratio")
     product = Product(["hm_run", "walks", "c_hm_run", "put_outs"], output="stat_product")
-    return PipelineModel([ratio, product])
+    return Chain([ratio, product])
 
 
-def tiers(**options) -> Estimator:
+def tiers(**options) -> StepEstimator:
     """Adds ``tier``, the quintile of the product; ``options`` are those of ``QuantileBins.fit``."""
     return QuantileBins.estimator(column="stat_product", output="tier", n_bins=5, **options)
 
 
-def cleaning(require_values: bool = False) -> Pipeline:
+def cleaning(require_values: bool = False) -> Recipe:
     """Clip the salaries, and only then fill gaps, so that outliers don't pull the mean."""
-    return Pipeline(
-        stages=[
-            OutlierLimits.estimator(columns=["salary"], rule=NON_NEGATIVE_QUARTILE_RULE),
-            MeanImputer.estimator(columns=COUNTS_AND_SALARY, require_values=require_values),
-        ]
-    )
+    return [
+        OutlierLimits.estimator(columns=["salary"], rule=NON_NEGATIVE_QUARTILE_RULE),
+        MeanImputer.estimator(columns=COUNTS_AND_SALARY, require_values=require_values),
+    ]
 
 
-def feature_table() -> Pipeline:
+def feature_table() -> Recipe:
     """Features for analysis: an undefined ratio stays null, and few-valued counts stay unscaled."""
-    return Pipeline(
-        stages=[
-            *cleaning().getStages(),
-            *derived_features().stages,
-            tiers(),
-            Standardizer.estimator(columns=QUANTITIES, skip_categories=True),
-        ]
-    )
+    scaling = Standardizer.estimator(columns=QUANTITIES, skip_categories=True)
+    return [*cleaning(), derived_features(), tiers(), scaling]
 
 
-def model_input() -> Pipeline:
+def model_input() -> Recipe:
     """Features for a model: all of ``MODEL_FEATURES`` get a value, or the data is refused."""
-    return Pipeline(
-        stages=[
-            *cleaning(require_values=True).getStages(),
-            *derived_features().stages,
-            MeanImputer.estimator(columns=["hm_run_ratio"], require_values=True),
-            tiers(),
-            Standardizer.estimator(columns=QUANTITIES),
-        ]
-    )
+    fill_ratio = MeanImputer.estimator(columns=["hm_run_ratio"], require_values=True)
+    return [*cleaning(require_values=True), derived_features(), fill_ratio, tiers()]
+
+
+def scaled_model_input() -> Recipe:
+    """The same on one scale. That changes no prediction, but makes coefficients comparable."""
+    return [*model_input(), Standardizer.estimator(columns=QUANTITIES)]

@@ -1,6 +1,7 @@
 """From season records to two competing salary models and their hold-out errors."""
 
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml import PipelineModel
@@ -14,11 +15,13 @@ from tabwright.models.splits import Holdout
 from tabwright.operators.correlation import correlate_with_target
 from tabwright.operators.missing import gap_table
 from tabwright.operators.outliers import compare_rules
+from tabwright.operators.steps import Chain
 from tabwright.plans import recipes, samples
 from tabwright.plans.exploration import exploration_reports
 from tabwright.plans.outliers import SALARY_RULES
+from tabwright.session import concurrently
 from tabwright.sources import exports
-from tabwright.sources.outputs import publish
+from tabwright.sources.outputs import Version, publish
 from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY, SEASON_COLUMNS, read_table
 
 
@@ -32,10 +35,9 @@ class SalaryModels:
     @classmethod
     def fit(cls, prepared: DataFrame, key: str) -> Self:
         features = recipes.MODEL_FEATURES
-        return cls(
-            LinearModel.fit(prepared, features, "salary", output="linear_prediction"),
-            fit_forest(prepared, key, features, "salary", output="forest_prediction"),
-        )
+        linear = partial(LinearModel.fit, prepared, features, "salary", output="linear_prediction")
+        forest = partial(fit_forest, prepared, key, features, "salary", output="forest_prediction")
+        return cls(*concurrently(prepared.sparkSession, linear, forest))
 
     def predict(self, prepared: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns, the prepared salary as ``target``, and both predictions."""
@@ -66,28 +68,41 @@ def salary_study(spark: SparkSession, input_dir: str, output_dir: str | None = N
         # Exported lines have no key. The one given here is fixed for good by the write.
         keyed = exports.typed_rows(lines).withColumn("row_id", F.monotonically_increasing_id())
         loaded = output.write_all({"seasons": keyed, "quarantine": exports.quarantined_lines(lines)})
-        seasons = loaded["seasons"]
+        _, scores = concurrently(
+            spark,
+            partial(_publish_findings, loaded["seasons"], output),
+            partial(_publish_models, loaded["seasons"], output),
+        )
+    return scores
 
-        prepared = recipes.model_input().fit(seasons).transform(seasons)
-        holdout = Holdout.fit(seasons, "row_id")
-        train, test = holdout.split(prepared)
-        models = SalaryModels.fit(train, "row_id")
-        predictions = output.write("predictions", models.predict(test, "row_id"))
 
-        scores = models.scores(predictions).selectExpr(
-            "model", f"{holdout.n_train}L AS n_train", "n_rows AS n_test", "mse", "rmse", "mae", "r2"
-        )
-        reports = {
+def _publish_findings(seasons: DataFrame, output: Version) -> None:
+    output.write_all(
+        {
             **exploration_reports(seasons),
             "salary_limits": compare_rules(seasons, "salary", SALARY_RULES),
             "gaps": gap_table(seasons.select(*SEASON_COLUMNS)),
-            "salary_correlations": correlate_with_target(prepared, COUNTS, "salary"),
-            "coefficients": models.linear.coefficient_table(spark),
-            "importances": importance_table(spark, models.forest, top=20),
-            "fit_line": fit_line(predictions, "target", "linear_prediction"),
-            "scores": scores,
         }
-        return output.write_all(reports)["scores"]
+    )
+
+
+def _publish_models(seasons: DataFrame, output: Version) -> DataFrame:
+    prepared = Chain.fit(seasons, recipes.scaled_model_input()).transform(seasons)
+    holdout = Holdout.fit(seasons, "row_id")
+    train, test = holdout.split(prepared)
+    models = SalaryModels.fit(train, "row_id")
+    predictions = output.write("predictions", models.predict(test, "row_id"))
+    scores = models.scores(predictions).selectExpr(
+        "model", f"{holdout.n_train}L AS n_train", "n_rows AS n_test", "mse", "rmse", "mae", "r2"
+    )
+    reports = {
+        "salary_correlations": correlate_with_target(prepared, COUNTS, "salary"),
+        "coefficients": models.linear.coefficient_table(output.spark),
+        "importances": importance_table(output.spark, models.forest, top=20),
+        "fit_line": fit_line(predictions, "target", "linear_prediction"),
+        "scores": scores,
+    }
+    return output.write_all(reports)["scores"]
 
 
 def train_salary_models(
@@ -102,7 +117,7 @@ def train_salary_models(
     seasons = read_table(spark, data_dir, "player_seasons")
     rows = samples.paid(seasons).selectExpr("record_id", *COUNTS_AND_SALARY, "salary AS raw_salary")
     marked = Holdout.fit(rows, "record_id").transform(rows)
-    preparation = recipes.model_input().fit(marked.where("NOT is_test"))
+    preparation = Chain.fit(marked.where("NOT is_test"), recipes.scaled_model_input())
     prepared = preparation.transform(marked)
     models = SalaryModels.fit(prepared.where("NOT is_test"), "record_id")
 

@@ -2,7 +2,6 @@
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tabwright.models.linear import LinearModel, ridge_curve
 from tabwright.models.logistic import LogisticModel
 from tabwright.models.metrics import regression_scores
 from tabwright.models.splits import Holdout, with_folds
+from tabwright.models.tree import ShareTree
 from tabwright.plans import samples
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS, read_table
@@ -57,12 +57,8 @@ def cross_validate_classifier(
 
 
 def validation_curve_tree_depth(spark: SparkSession, data_dir: str, n_folds: int = 10) -> DataFrame:
-    """Trace training and validation AUC as a decision tree for all-stars deepens.
-
-    A regression tree on the 0/1 label splits just as a Gini tree does and predicts its leaf's share
-    of all-stars. MLlib's classifier would merge sibling leaves that share a majority class.
-    """
-    tree = DecisionTreeRegressor(seed=42)
+    """Trace training and validation AUC as a decision tree for all-stars deepens."""
+    tree = ShareTree(seed=42)
     folds = validation.Folds("record_id", "label", n_folds)
     curve = validation.validation_curve(
         _labelled(spark, data_dir, tree), tree, "maxDepth", TREE_DEPTHS, folds, metric="roc_auc"

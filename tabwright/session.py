@@ -2,25 +2,28 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# The JVM never compiles a method longer than this, so a very wide stage is better off split up.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SETTINGS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column operation triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
-CONCURRENT_JOBS = 8
+CONCURRENT_JOBS = 10
 
 
 def build_session(
@@ -31,20 +34,31 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those that the session has chosen itself."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tabwright-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return folder.rstrip("/")
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,9 +67,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives any executor."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
+
+    Parquet is read back several times faster than Spark's own checkpoint, and column by column.
+    """
+    path = fresh_folder(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
@@ -70,8 +88,8 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently[T, R](spark: SparkSession, job: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run an independent Spark job per item side by side, so that no job's tail idles cores."""
+def concurrently[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """Run independent pieces of work side by side, so that no job's tail leaves cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
 from pyspark.ml.util import MLWritable
@@ -48,8 +49,8 @@ class Version:
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         """Store several tables side by side."""
-        stored = concurrently(self.spark, lambda name: self.write(name, tables[name]), tables)
-        return dict(zip(tables, stored))
+        writes = (partial(self.write, name, df) for name, df in tables.items())
+        return dict(zip(tables, concurrently(self.spark, *writes)))
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """One of the version's tables."""

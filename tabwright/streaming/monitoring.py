@@ -1,6 +1,5 @@
 """Watching the feeds: a running profile, outlier alerts, predicted pay and daily errors."""
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +10,7 @@ from tabwright.models.metrics import regression_aggregates
 from tabwright.operators.missing import MeanImputer
 from tabwright.operators.outliers import OutlierLimits
 from tabwright.operators.projection import complete_rows
+from tabwright.operators.steps import Chain
 from tabwright.plans import samples
 from tabwright.sources.outputs import OutputFolder
 from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY, read_table
@@ -79,17 +79,16 @@ def stream_score_salaries(
     Appends to the table ``predictions``.
     """
 
-    def fit() -> PipelineModel:
+    def fit() -> Chain:
         stages = [
             MeanImputer.estimator(columns=COUNTS, require_values=True),
             LinearModel.estimator(features=COUNTS, target="salary", output="predicted_salary"),
         ]
-        history = samples.paid(read_table(spark, data_dir, "player_seasons"))
-        return Pipeline(stages=stages).fit(history)
+        return Chain.fit(samples.paid(read_table(spark, data_dir, "player_seasons")), stages)
 
     folder = OutputFolder.at(spark, output_dir)
     predictions = (
-        fitted_once(folder, PipelineModel, fit)
+        fitted_once(folder, Chain, fit)
         .transform(table_stream(spark, data_dir, "season_updates", pace))
         .select("update_id", "record_id", "predicted_salary")
         .dropDuplicates(["update_id"])

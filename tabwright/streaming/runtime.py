@@ -7,10 +7,20 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tabwright.session import unless_set
 from tabwright.sources.files import escape_glob
 from tabwright.sources.outputs import OutputFolder, Version
 from tabwright.sources.tables import read_table
 
+# The ids seen so far outgrow the executors' heaps, so they are kept on their disks. Each batch
+# sends only its changes to the checkpoint.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -83,7 +93,8 @@ def fitted_once[M: MLWritable](folder: OutputFolder, kind: type[M], fit: Callabl
 def _run(writer: DataStreamWriter, folder: OutputFolder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder.path}/checkpoint")
-    query = writer.start()
+    with unless_set(folder.spark, STATE_SETTINGS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -6,7 +6,37 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from tabwright.sources.outputs import OutputFolder
+
+
+def table(spark: SparkSession, **columns) -> DataFrame:
+    """A small table with an ``id`` from 0. A column of nothing but None holds doubles."""
+    arrays = {name: pa.array(column) for name, column in columns.items()}
+    typed = {name: a.cast(pa.float64()) if a.type == pa.null() else a for name, a in arrays.items()}
+    ids = pa.array(range(len(next(iter(typed.values())))), pa.int64())
+    return spark.createDataFrame(pa.table({"id": ids, **typed}))
+
+
+def published(spark: SparkSession, folder: Path, name: str) -> DataFrame:
+    """A table of the newest complete version in a job's output folder."""
+    return OutputFolder(spark, str(folder)).latest().read(name)
+
+
+def least_squares(features, target, penalty: float = 0.0) -> tuple[np.ndarray, float]:
+    """The minimum-norm slopes and the intercept, by NumPy on all the rows."""
+    x, y = np.asarray(features, float), np.asarray(target, float)
+    stacked = np.vstack([x - x.mean(axis=0), np.sqrt(penalty) * np.eye(x.shape[1])])
+    slopes = np.linalg.lstsq(stacked, np.pad(y - y.mean(), (0, x.shape[1])))[0]
+    return slopes, y.mean() - x.mean(axis=0) @ slopes
+
+
+def fitted_values(features: pd.DataFrame, target: pd.Series, new: pd.DataFrame) -> pd.Series:
+    """Least-squares predictions for ``new`` rows, on scaled features for the sake of precision."""
+    scale = features.std().replace(0, 1)
+    slopes, intercept = least_squares(features / scale, target)
+    return (new[features.columns] / scale) @ slopes + intercept
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
