@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.sources.outputs import OutputFolder
+from tabwright.sources.tables import COUNTS
 
 
 def table(spark: SparkSession, **columns) -> DataFrame:
@@ -50,7 +51,8 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
     """A table in pandas, with NaN for the infinities too."""
-    return pd.read_parquet(f"{data_dir}/{name}.parquet").replace([np.inf, -np.inf], np.nan)
+    frame = pd.read_parquet(f"{data_dir}/{name}.parquet")
+    return frame.assign(**frame.select_dtypes(float).replace([np.inf, -np.inf], np.nan))
 
 
 def to_pandas(df: DataFrame, index: str | list[str] | None = None) -> pd.DataFrame:
@@ -79,3 +81,32 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
             np.testing.assert_allclose(mine, theirs, rtol=1e-9, atol=1e-9, err_msg=field.name)
         else:
             assert mine.to_pylist() == theirs.to_pylist(), field.name
+
+
+def prepared_in_pandas(history: pd.DataFrame, rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.Series]:
+    """The 19 unscaled model features and the cleaned salary of ``rows``, fitted on ``history``."""
+    counts = list(COUNTS)
+    a, b = history["salary"].quantile([0.25, 0.75])
+    limits = max(0, a - 1.5 * (b - a)), b + 1.5 * (b - a)
+
+    def derived(records: pd.DataFrame) -> pd.DataFrame:
+        x = records[counts].astype(float).fillna(history[counts].mean())
+        return x.assign(
+            hm_run_ratio=x["hm_run"] / x["at_bat"].replace(0, np.nan),
+            stat_product=x["hm_run"] * x["walks"] * x["c_hm_run"] * x["put_outs"],
+        )
+
+    known = derived(history)
+    features = derived(rows).fillna(known.mean())
+    edges = known["stat_product"].quantile([0.2, 0.4, 0.6, 0.8])
+    features["tier"] = edges.searchsorted(features["stat_product"])
+    return features, rows["salary"].clip(*limits).fillna(history["salary"].clip(*limits).mean())
+
+
+def write_exports(data_dir: str, folder: Path, which: slice = slice(None)) -> str:
+    """Write the CSV files that ``season_lines`` archives, or some of them."""
+    folder.mkdir(exist_ok=True)
+    lines = pd.read_parquet(f"{data_dir}/season_lines.parquet").sort_values("line_no")
+    for file_id, texts in list(lines.groupby("file_id")["line_text"])[which]:
+        (folder / f"export-{file_id}.csv").write_text("\n".join(texts) + "\n", encoding="utf-8")
+    return str(folder)
