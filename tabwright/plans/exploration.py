@@ -21,7 +21,7 @@ def explore_seasons(spark: SparkSession, input_dir: str, output_dir: str | None
     ``seasons``, which spares every report a parse of its own, and all ``exploration_reports``.
     """
     with publish(spark, output_dir) as output:
-        seasons = output.write("seasons", exports.typed_rows(exports.read_lines(spark, input_dir)))
+        seasons = output.write("seasons", exports.typed_rows(exports.read_lines(spark.read, input_dir)))
         reports = output.write_all(exploration_reports(seasons))
 
     figures = reports["summaries"].withColumnsRenamed(

@@ -15,7 +15,7 @@ def load_season_files(
 
     Publishes ``seasons`` and ``quarantine``.
     """
-    lines = exports.read_lines(spark, input_dir)
+    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
         stored = output.write_all(
             {"seasons": exports.typed_rows(lines), "quarantine": exports.quarantined_lines(lines)}

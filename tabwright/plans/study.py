@@ -63,7 +63,7 @@ def salary_study(spark: SparkSession, input_dir: str, output_dir: str | None = N
     and ``salary_correlations``; and ``coefficients``, ``importances``, ``predictions``,
     ``fit_line`` and ``scores``.
     """
-    lines = exports.read_lines(spark, input_dir)
+    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
         # Exported lines have no key. The one given here is fixed for good by the write.
         keyed = exports.typed_rows(lines).withColumn("row_id", F.monotonically_increasing_id())

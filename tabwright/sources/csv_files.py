@@ -1,6 +1,7 @@
 """CSV files of any layout: missing-value tokens, and types inferred from all the values."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,51 +9,59 @@ from pyspark.sql import functions as F
 from tabwright.functions import sql
 from tabwright.functions.frames import column, stack
 
-# The fields that mean "no value", in any column.
-MISSING_TOKENS = ("NA", "N/A", "")
+# The fields that common tools write for "no value".
+MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
 
-# Number formats. Eighteen digits always fit a bigint.
-INTEGER = r"-?[0-9]{1,18}"
-PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]+)?"
-ANY_DECIMAL = r"[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?"
 
+@dataclass(frozen=True)
+class FieldFormat:
+    """Which fields mean "no value", and the patterns of whole and of other numbers."""
 
-def null_if_missing(text: Column, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
-    """A field's text, or null if it is one of the tokens."""
-    return F.when(~text.isin(*tokens), text)
+    missing: tuple[str, ...] = MISSING_TOKENS
+    integer: str = r"[-+]?[0-9]+"
+    decimal: str = r"[-+]?(?i:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[-+]?[0-9]+)?|inf|infinity)"
 
+    def value(self, text: Column) -> Column:
+        """A field's text, or null if it is missing."""
+        return F.when(~text.isin(*self.missing), text)
 
-def infer_types(
-    fields: DataFrame, text: str, by: Sequence[str], decimal: str = PLAIN_DECIMAL
-) -> DataFrame:
-    """For each group of fields, the narrowest ``inferred_type`` that holds all of its values.
+    def infer_types(self, fields: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
+        """For each group of fields, the narrowest ``inferred_type`` that holds all of its values.
 
-    That is ``bigint``, ``double`` or ``string``. A group with nothing but nulls is ``double``.
-    """
-    value = column(text)
-    width = (
-        F.when(value.rlike(rf"\A{INTEGER}\z"), 0)
-        .when(value.rlike(rf"\A{decimal}\z"), 1)
-        .when(value.isNotNull(), 2)
-    )
-    widest = F.lit(["bigint", "double", "string"])[F.coalesce(F.max(width), F.lit(1))]
-    return fields.groupBy(*map(column, by)).agg(
-        widest.alias("inferred_type"),
-        F.count(value).alias("n_values"),
-        F.count_if(value.isNull()).alias("n_missing"),
-    )
+        That is ``bigint``, ``double`` or ``string``. A group with nothing but gaps is ``double``.
+        """
+        field = column(text)
+        width = (
+            F.when(self.value(field).isNull(), None)
+            .when(field.rlike(rf"\A{self.integer}\z") & field.try_cast("bigint").isNotNull(), 0)
+            .when(field.rlike(rf"\A{self.decimal}\z"), 1)
+            .otherwise(2)
+        )
+        widest = F.lit(["bigint", "double", "string"])[F.coalesce(F.max("_width"), F.lit(1))]
+        return (
+            fields.withColumn("_width", width)
+            .groupBy(*map(column, by))
+            .agg(
+                widest.alias("inferred_type"),
+                F.expr("count(_width) AS n_values"),
+                F.expr("count(*) - count(_width) AS n_missing"),
+            )
+        )
 
 
 def read_csv(
-    spark: SparkSession, path: str, missing: Sequence[str] = MISSING_TOKENS, **options: str
+    spark: SparkSession, path: str, fields: FieldFormat = FieldFormat(), **options: str
 ) -> DataFrame:
     """Read CSV files that have a header, with ``options`` for Spark's reader.
 
     Spark's own inference knows one token for null, so a second would turn numbers into strings.
     """
     raw = spark.read.options(header=True, **options).csv(path)
-    texts = raw.select(*(null_if_missing(column(name), missing).alias(name) for name in raw.columns))
-    fields = stack(texts, map(sql.quote, texts.columns))
-    inferred = infer_types(fields, "_value", ["_index"], ANY_DECIMAL).collect()
-    types = {texts.columns[row["_index"]]: row.inferred_type for row in inferred}
-    return texts.select(*(column(name).cast(types.get(name, "double")) for name in texts.columns))
+    inferred = fields.infer_types(stack(raw, map(sql.quote, raw.columns)), "_value", ["_index"])
+    types = dict(inferred.select("_index", "inferred_type").collect())
+    return raw.select(
+        *(
+            fields.value(column(name)).cast(types.get(index, "double")).alias(name)
+            for index, name in enumerate(raw.columns)
+        )
+    )

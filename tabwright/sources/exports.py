@@ -9,53 +9,55 @@ An export is a file in the input folder, or a sub-folder that holds the parts of
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType
 
-from tabwright.sources.csv_files import (
-    INTEGER,
-    MISSING_TOKENS,
-    PLAIN_DECIMAL,
-    infer_types,
-    null_if_missing,
-)
+from tabwright.sources.csv_files import FieldFormat
 from tabwright.sources.files import qualified
 from tabwright.sources.tables import SEASON_SCHEMA
 
-# How a header line begins.
+# How a header line begins, and how fields are written. Eighteen digits always fit a bigint.
 HEADER_START = "AtBat,"
+FIELDS = FieldFormat(
+    missing=("NA", "N/A", ""), integer=r"-?[0-9]{1,18}", decimal=r"-?[0-9]{1,18}(?:\.[0-9]+)?"
+)
+
+# The 7 of "export-7.csv" or "file_id=7". Only after "=" is a hyphen a minus.
+_FILE_NUMBER = "(?:(?<==)-)?[0-9]+"
 
-_MISSING = "|".join(map(re.escape, MISSING_TOKENS))
+_MISSING = "|".join(map(re.escape, FIELDS.missing))
 _FIELD_PATTERNS = {
-    LongType(): f"(?:{INTEGER}|{_MISSING})",
-    DoubleType(): f"(?:{PLAIN_DECIMAL}|{_MISSING})",
+    LongType(): f"(?:{FIELDS.integer}|{_MISSING})",
+    DoubleType(): f"(?:{FIELDS.decimal}|{_MISSING})",
     StringType(): "[^,]*+",
 }
 _WELL_FORMED = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in SEASON_SCHEMA) + r"\z"
 
 
-def read_lines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every line of the exports in a folder; see ``label_lines``."""
-    return label_lines(spark.read.option("recursiveFileLookup", True).text(input_dir), input_dir)
+def read_lines(reader: DataFrameReader | DataStreamReader, input_dir: str) -> DataFrame:
+    """Each ``line_text`` in a folder, as a table or a stream, with its origin and ``status``.
 
-
-def label_lines(text: DataFrame, input_dir: str) -> DataFrame:
-    """Tell each ``line_text`` of a text source its ``export``, ``file_id`` and ``status``.
-
-    ``file_id`` is the first number in the export's name, if any. ``status`` is ``skipped`` for
-    headers and empty lines, ``loaded`` for well-formed ones and ``quarantined`` for the rest.
+    ``export`` is the export's name and ``file_id`` the first number in it, if any. ``status`` is
+    ``skipped`` for headers and empty lines, ``loaded`` for well-formed ones and ``quarantined`` for
+    the rest. A line ends with LF or CR LF; a stray CR elsewhere is part of it.
     """
+    text = reader.text(input_dir, lineSep="\n", recursiveFileLookup=True)
     depth = len(qualified(text.sparkSession, input_dir).split("/"))
     export = F.substring_index(F.substring_index("_metadata.file_path", "/", depth + 1), "/", -1)
-    line = F.col("value")
+    lines = text.select(
+        export.alias("export"),
+        F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text"),
+    )
+    line = F.col("line_text")
     status = (
         F.when((line == "") | line.startswith(HEADER_START), "skipped")
         .when(line.rlike(_WELL_FORMED), "loaded")
         .otherwise("quarantined")
     )
-    lines = text.select(export.alias("export"), line.alias("line_text"), status.alias("status"))
-    return lines.withColumn("file_id", F.regexp_extract("export", "[0-9]+", 0).try_cast("bigint"))
+    file_id = F.regexp_extract("export", _FILE_NUMBER, 0)
+    return lines.withColumns({"file_id": file_id.try_cast("bigint"), "status": status})
 
 
 def typed_rows(lines: DataFrame) -> DataFrame:
@@ -93,13 +95,9 @@ def field_types(lines: DataFrame) -> DataFrame:
     fields = (
         records.where(F.size(_fields()) == len(SEASON_SCHEMA))
         .select("file_id", F.posexplode(_fields()).alias("position", "text"))
-        .select(
-            "file_id",
-            F.expr("position + 1 AS field_no"),
-            null_if_missing(F.col("text")).alias("text"),
-        )
+        .withColumn("field_no", F.col("position") + 1)
     )
-    return infer_types(fields, "text", ["file_id", "field_no"])
+    return FIELDS.infer_types(fields, "text", ["file_id", "field_no"])
 
 
 def _fields() -> Column:
@@ -107,5 +105,5 @@ def _fields() -> Column:
 
 
 def _typed(fields: Column, name: str) -> Column:
-    text = null_if_missing(F.get(fields, SEASON_SCHEMA.names.index(name)))
+    text = FIELDS.value(F.get(fields, SEASON_SCHEMA.names.index(name)))
     return text.try_cast(SEASON_SCHEMA[name].dataType).alias(name)

@@ -93,11 +93,16 @@ class OutputFolder:
 
     def latest(self) -> Version:
         """The newest complete version."""
-        return self._some_versions()[-1]
+        if versions := self.versions():
+            return versions[-1]
+        raise FileNotFoundError(f"no complete output in {self.path}")
 
-    def read_all(self, name: str) -> DataFrame:
-        """A table that a stream appends to, one version per batch."""
-        return read_across(self._some_versions(), name)
+    def read_all(self, name: str, schema: StructType | None = None) -> DataFrame:
+        """A table that a stream appends to. Given its schema, it can be read while still empty."""
+        versions = self.versions()
+        if schema and not versions:
+            return self.spark.createDataFrame([], schema)
+        return read_across(versions or [self.latest()], name, schema)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
@@ -108,11 +113,6 @@ class OutputFolder:
         yield version
         files.write_text(self.spark, version.path_of(_MARKER), "")
 
-    def _some_versions(self) -> list[Version]:
-        if versions := self.versions():
-            return versions
-        raise FileNotFoundError(f"no complete output in {self.path}")
-
 
 def publish(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[Version]:
     """Open the next version of a job's output folder."""

@@ -29,10 +29,10 @@ def stream_load_season_files(
             )
 
     folder = OutputFolder.at(spark, output_dir)
-    text = file_reader(spark, pace).option("recursiveFileLookup", True).text(input_dir)
-    publish_batches(exports.label_lines(text, input_dir), folder, load, pace)
+    arriving = exports.read_lines(file_reader(spark, pace), input_dir)
+    publish_batches(arriving, folder, load, pace)
     return (
-        folder.read_all("tally")
+        folder.read_all("tally", exports.line_tally(arriving).schema)
         .groupBy("file_id")
         .agg(
             F.sum("n_skipped").alias("n_skipped"),

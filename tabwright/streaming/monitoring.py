@@ -20,6 +20,7 @@ from tabwright.streaming.runtime import (
     fitted_once,
     keep_current,
     table_stream,
+    without_copies,
 )
 
 
@@ -31,7 +32,7 @@ def stream_column_profile(
     Each update counts once. Publishes the ``profile`` after every batch.
     """
     updates = table_stream(spark, data_dir, "season_updates", pace)
-    unique = updates.select("update_id", *COUNTS_AND_SALARY).dropDuplicates(["update_id"])
+    unique = without_copies(updates.select("update_id", *COUNTS_AND_SALARY), ["update_id"])
     running = (
         stack_numbers(unique, COUNTS_AND_SALARY)
         .groupBy(text_at(COUNTS_AND_SALARY).alias("column_name"))
@@ -66,9 +67,9 @@ def stream_outlier_alerts(
         fitted_once(folder, OutlierLimits, fit)
         .outlying_values(updates, keep=["update_id", "record_id"])
         .select("update_id", "column_name", "record_id", "observed", "low_limit", "up_limit")
-        .dropDuplicates(["update_id", "column_name"])
     )
-    return append_to_table(alerts, folder, "alerts", pace)
+    new_alerts = without_copies(alerts, ["update_id", "column_name"])
+    return append_to_table(new_alerts, folder, "alerts", pace)
 
 
 def stream_score_salaries(
@@ -91,9 +92,8 @@ def stream_score_salaries(
         fitted_once(folder, Chain, fit)
         .transform(table_stream(spark, data_dir, "season_updates", pace))
         .select("update_id", "record_id", "predicted_salary")
-        .dropDuplicates(["update_id"])
     )
-    return append_to_table(predictions, folder, "predictions", pace)
+    return append_to_table(without_copies(predictions, ["update_id"]), folder, "predictions", pace)
 
 
 def stream_daily_errors(
@@ -105,10 +105,10 @@ def stream_daily_errors(
     """
     reports = table_stream(spark, data_dir, "scout_reports", pace)
     utc_day = "date_from_unix_date(int(floor(unix_micros(written_at) / 86400e6))) AS report_day"
+    usable = complete_rows(reports, ["written_at", "salary", "salary_estimate"])
+    dated = usable.selectExpr("report_id", utc_day, "salary", "salary_estimate")
     days = (
-        complete_rows(reports, ["written_at", "salary", "salary_estimate"])
-        .selectExpr("report_id", utc_day, "salary", "salary_estimate")
-        .dropDuplicates(["report_id"])
+        without_copies(dated, ["report_id"])
         .groupBy("report_day")
         .agg(*regression_aggregates("salary", "salary_estimate"))
         .selectExpr("report_day", "n_rows AS n_reports", "mse", "rmse", "mae")

@@ -1,8 +1,9 @@
 """Sources, sinks and triggers that the streaming jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -46,6 +47,20 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, pace: Pace) -> D
     return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
 
 
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Pass each row once, however late its copies come. Rows with the same key must be equal.
+
+    Streaming deduplication shuffles every row, so a message that is redelivered in a flood would
+    swamp one task. Each Arrow batch is therefore rid of its own copies first.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 def append_to_table(stream: DataFrame, folder: OutputFolder, name: str, pace: Pace) -> DataFrame:
     """Append a stream's rows to a Parquet table exactly once, and return that table."""
     path = f"{folder.path}/{name}"

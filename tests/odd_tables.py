@@ -33,6 +33,7 @@ ODD_LINES = [
     *(GOOD_LINE.replace(",100,", pay) for pay in (",1.,", ",.5,", ",NaN,", ",-0.0,", ",007.50,")),
     GOOD_LINE.replace("N,E", '"N,E"'),
     GOOD_LINE.replace("N,E", " n ,NA"),
+    GOOD_LINE.replace("N,E", "N\rx,E"),
     GOOD_LINE + ",",
     GOOD_LINE + " ",
     "," * 19,
