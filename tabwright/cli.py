@@ -19,7 +19,7 @@ _JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "input_dir"])
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions in ``plans`` and ``streaming`` that take a session and an input folder."""
+    """The functions in ``plans`` and ``streaming`` that take a session and an input folder."""
     modules = (
         importlib.import_module(found.name)
         for package in (plans, streaming)
@@ -77,6 +77,6 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
         command.add_argument("output", nargs="?", help="the folder to publish results in")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         if "pace" in accepted:
-            command.add_argument("--interval", help="keep running, e.g. with a batch per '1 minute'")
+            command.add_argument("--interval", help="keep running, at e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
     return parser

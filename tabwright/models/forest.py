@@ -71,7 +71,9 @@ def fit_forest(
     return PipelineModel([assembler, forest.fit(assembler.transform(laid_out))])
 
 
-def importance_table(spark: SparkSession, model: PipelineModel, top: int | None = None) -> DataFrame:
+def importance_table(
+    spark: SparkSession, model: PipelineModel, top: int | None = None
+) -> DataFrame:
     """Each feature's share of the error that the trees remove, in order of ``place``.
 
     ``top`` keeps only the first so many, whose shares then add up to less than 1.

@@ -72,7 +72,7 @@ class Scatter(NamedTuple):
         return self._make([n, self.mean + gap * (other.n / n), np.linalg.qr(stacked, mode="r")])
 
     def solve(self, penalty: float = 0.0) -> tuple[np.ndarray, float]:
-        """The slopes and intercept that minimize squared error plus ``penalty`` * squared slopes."""
+        """The slopes and intercept of least squared error plus ``penalty`` * squared slopes."""
         features, target = self.root[:, :-1], self.root[:, -1]
         if penalty:
             features = np.vstack([features, math.sqrt(penalty) * np.eye(features.shape[1])])
@@ -99,7 +99,7 @@ def complete(block: np.ndarray) -> np.ndarray:
 
 
 def _shortest_solution(features: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The rank is judged on scaled features, since counts and their products differ a billionfold.
+    """The rank is decided on scaled features, since counts and their products differ a billionfold.
 
     The solution is then shortened along the directions that change no prediction, in raw units.
     """
@@ -136,9 +136,9 @@ class WeightedSum(Step):
         def by_fold(numbers: Iterable[float]) -> str:
             return f"{sql.array(map(sql.number, numbers))}[{FOLD}]"
 
-        first = models[0]
-        slopes = {name: by_fold(m.coefficients[name] for m in models) for name in first.coefficients}
-        return first._apply(df, slopes, by_fold(m.intercept for m in models))
+        features = models[0].coefficients
+        slopes = {name: by_fold(model.coefficients[name] for model in models) for name in features}
+        return models[0]._apply(df, slopes, by_fold(model.intercept for model in models))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         slopes = {name: sql.number(slope) for name, slope in self.coefficients.items()}
@@ -225,4 +225,5 @@ def ridge_curve(
     for penalty in penalties:
         fits = [rows.solve(penalty) for rows in training]
         curve.append((float(penalty), mean_r2(training, fits), mean_r2(held_out, fits)))
-    return small_table(df.sparkSession, curve, "alpha double, train_r2 double, validation_r2 double")
+    schema = "alpha double, train_r2 double, validation_r2 double"
+    return small_table(df.sparkSession, curve, schema)

@@ -6,13 +6,14 @@ on its own; without it there is always exactly one row.
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column, small_table
 from tabwright.operators.ordering import sum_before
-from tabwright.operators.ranks import with_cell
+from tabwright.operators.ranks import cell_of
 
 
 def regression_aggregates(actual: str, predicted: str) -> list[Column]:
@@ -108,26 +109,28 @@ def estimate_area_under_roc(
 ) -> DataFrame:
     """The area to within ``tolerance``, from class counts in a bounded number of score cells.
 
-    Only pairs inside one cell are uncertain, and they are counted. Should they be too many for the
-    tolerance, the exact area is computed instead.
+    Pairs inside one cell are taken for ties. Where that could cost more than the tolerance, the
+    most crowded cells, and only those, are ranked exactly.
     """
-    scored = df.where(sql.is_finite(score)).withColumn("_score", F.expr(sql.as_double(score)))
-    counted = with_cell(scored, "_score").groupBy("_cell")
-    counted = counted.agg(
-        F.min("_score").alias("low"), F.max("_score").alias("high"), *_class_counts(truth, score)
+    scored = df.where(sql.is_finite(score)).withColumn("_cell", cell_of(score))
+    is_mixed = F.expr(sql.varies(sql.quote(score))).alias("is_mixed")
+    counted = scored.groupBy("_cell").agg(
+        F.min(column(score)).alias("low"), is_mixed, *_class_counts(truth, score)
     )
-    cells = counted.toArrow().to_pandas().sort_values("low")
-    n_positive, n_negative = int(cells["n_positive"].sum()), int(cells["n_negative"].sum())
-
-    auc = None
-    if n_pairs := float(n_positive * n_negative):
-        positives, negatives = cells["n_positive"].astype(float), cells["n_negative"].astype(float)
-        tied = positives * negatives / 2
-        if tied[cells["low"] < cells["high"]].sum() > tolerance * n_pairs:
-            return area_under_roc(df, truth, score)
-        auc = float((positives * negatives.cumsum() - tied).sum() / n_pairs)
-    schema = "n_positive bigint, n_negative bigint, auc double"
-    return small_table(df.sparkSession, [(n_positive, n_negative, auc)], schema)
+    cells = counted.toArrow().to_pandas().set_index("_cell").sort_values("low")
+    positives, negatives = cells["n_positive"].astype(float), cells["n_negative"].astype(float)
+    n_pairs, pairs_inside = positives.sum() * negatives.sum(), positives * negatives
+
+    share_won = pd.Series(0.5, index=cells.index)
+    doubt = (pairs_inside[cells["is_mixed"]] / 2).sort_values().cumsum()
+    if crowded := [(cell,) for cell in doubt.index[doubt > tolerance * n_pairs]]:
+        keys = F.broadcast(small_table(df.sparkSession, crowded, "_cell bigint"))
+        exact = area_under_roc(scored.join(keys, "_cell"), truth, score, by=["_cell"])
+        share_won.update(dict(exact.select("_cell", "auc").collect()))
+
+    won = positives @ (negatives.cumsum() - negatives) + pairs_inside @ share_won
+    row = int(positives.sum()), int(negatives.sum()), float(won / n_pairs) if n_pairs else None
+    return small_table(df.sparkSession, [row], "n_positive bigint, n_negative bigint, auc double")
 
 
 def _class_counts(truth: str, score: str) -> list[Column]:

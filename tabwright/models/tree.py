@@ -49,7 +49,8 @@ def cut_back(tree: DecisionTreeRegressionModel, depth: int) -> Transformer:
         n_leaves = node.numDescendants() // 2 + 1
         if levels == 0 or n_leaves == 1:
             return [node.prediction()] * n_leaves
-        return leaf_values(node.leftChild(), levels - 1) + leaf_values(node.rightChild(), levels - 1)
+        children = node.leftChild(), node.rightChild()
+        return [value for child in children for value in leaf_values(child, levels - 1)]
 
     values = leaf_values(tree._java_obj.rootNode(), depth)
     find_leaf = tree.copy({tree.leafCol: "leaf", tree.predictionCol: ""})

@@ -20,10 +20,8 @@ def fit_by_roles(predictors: DataFrame) -> Chain:
     """
     roles = infer_roles(predictors)
     quantities = having_role(roles, Role.NUMERIC)
-    cleaning = Chain.fit(
-        predictors,
-        [step.estimator(columns=quantities) for step in (OutlierLimits, MeanImputer, RedundantColumns)],
-    )
+    steps = (OutlierLimits, MeanImputer, RedundantColumns)
+    cleaning = Chain.fit(predictors, [step.estimator(columns=quantities) for step in steps])
     cleaned = cleaning.transform(predictors)
     return Chain(
         [

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.frames import text_at, with_expressions
-from tabwright.operators.quantiles import summarize
+from tabwright.operators.quantiles import find_quantiles
 from tabwright.operators.steps import Step
 
 
@@ -45,13 +45,11 @@ class QuantileBins(Step):
         """
         if labels is not None and len(labels) != n_bins:
             raise ValueError(f"{n_bins} bins need {n_bins} labels, not {len(labels)}")
-        inner = [Fraction(i, n_bins) for i in range(1, n_bins)]
-        summary = summarize(df, [column], inner, rank_error)[column]
-        edges = [summary.quantiles[p] for p in inner]
-        all_edges = [summary.low, *edges, summary.high]
-        if summary.n and not allow_empty_bins and len(set(all_edges)) < len(all_edges):
-            raise UnfitData(f"the bin edges of {column} repeat: {all_edges}")
-        return cls(column, output, edges, labels and list(labels))
+        shares = [Fraction(i, n_bins) for i in range(n_bins + 1)]
+        edges = list(find_quantiles(df, [column], shares, rank_error)[column].values())
+        if None not in edges and len(set(edges)) < len(edges) and not allow_empty_bins:
+            raise UnfitData(f"the bin edges of {column} repeat: {edges}")
+        return cls(column, output, edges[1:-1], labels and list(labels))
 
     def _transform(self, df: DataFrame) -> DataFrame:
         value = sql.finite(self.column)

@@ -27,7 +27,7 @@ _CANCELLATION = 1e-4
 def correlate_with_target(
     df: DataFrame, columns: Sequence[str], target: str, threshold: float = STRONG
 ) -> DataFrame:
-    """Each other column's ``n_pairs`` and ``correlation`` with the target, and if it ``is_high``."""
+    """Each other column's ``n_pairs`` and ``correlation`` with the target, and ``is_high``."""
     columns = [name for name in columns if name != target]
     with_target = df.withColumn("_target", F.expr(sql.finite(target)))
     pairs = stack_numbers(with_target, columns, keep=["_target"]).dropna()

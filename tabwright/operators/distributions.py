@@ -9,7 +9,7 @@ from tabwright.functions import sql
 from tabwright.functions.frames import number_at, stack_numbers, text_at, with_every_index
 from tabwright.operators.outliers import QUARTILE_RULE, OutlierLimits
 from tabwright.operators.profile import QUARTILES
-from tabwright.operators.quantiles import Summaries, summarize
+from tabwright.operators.quantiles import Summaries, find_quantiles, summarize
 
 
 def histograms(
@@ -51,7 +51,7 @@ def histograms(
 
 
 def log_histograms(df: DataFrame, columns: Sequence[str], n_bins: int = 50) -> DataFrame:
-    """Histograms of ``ln(1 + x)``, which shows a skewed column's shape. Values up to -1 drop out."""
+    """Histograms of ``ln(1 + x)``, for skewed columns. Values up to -1 drop out."""
     logs = df.selectExpr(*(f"log1p({sql.finite(name)}) AS {sql.quote(name)}" for name in columns))
     return histograms(logs, columns, n_bins)
 
@@ -67,9 +67,12 @@ def box_plots(
     A whisker ends at the furthest value within 1.5 box lengths, and never inside the box.
     ``summaries`` that hold the quartiles save the scans for them.
     """
-    summaries = summaries or summarize(df, columns, QUARTILES)
-    fences = OutlierLimits.of({name: summaries[name] for name in columns}, QUARTILE_RULE)
-    q1, q2, q3 = (number_at(summaries[name].quantiles[p] for name in columns) for p in QUARTILES)
+    if summaries:
+        quartiles = {name: summaries[name].quantiles for name in columns}
+    else:
+        quartiles = find_quantiles(df, columns, QUARTILES)
+    fences = OutlierLimits.of(quartiles, QUARTILE_RULE)
+    q1, q2, q3 = (number_at(quartiles[name][p] for name in columns) for p in QUARTILES)
     low, up = fences.stacked_limits()
     value = F.col("_value")
     boxes = (

@@ -159,7 +159,8 @@ class OneHotEncoder(Step):
         return sparse.withColumn("indicator_name", names)
 
     def _indicator_no(self, df: DataFrame, name: str) -> Column:
-        numbers = {each.category: i for i, each in enumerate(self.indicators) if each.source == name}
+        numbered = enumerate(self.indicators)
+        numbers = {category: i for i, (source, category) in numbered if source == name}
         for_gaps = F.lit(numbers.pop(None, None)).cast("int")
         lookup = F.map_from_arrays(
             F.lit(list(numbers)).cast("array<string>"),

@@ -20,6 +20,7 @@ FEWEST_ROWS_PER_SLICE = 100
 MOST_ROWS_PER_SLICE = 2_000_000
 MOST_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
+_FEWEST_SAMPLES = 2_000
 
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
@@ -43,7 +44,8 @@ class Slices:
         self.n_slices = len(borders) + 1
 
         # A binary search for the number of borders below the key, one projection per halving.
-        table = F.from_json(F.lit(f"[{','.join(borders)}]"), ArrayType(rows.schema["_key"].dataType))
+        key_type = rows.schema["_key"].dataType
+        table = F.from_json(F.lit(f"[{','.join(borders)}]"), ArrayType(key_type))
         rows, below = rows.withColumn("_slice", F.lit(0)), F.col("_slice")
         for step in (2**power for power in reversed(range(len(borders).bit_length()))):
             passes = F.get(table, below + (step - 1)) < F.col("_key")
@@ -105,7 +107,8 @@ def _sample_borders(keys: DataFrame) -> list[str]:
     n_slices = min(MOST_SLICES, max(to_fill_cores, math.ceil(n_rows / MOST_ROWS_PER_SLICE)))
     if n_slices < 2:
         return []
-    sampled = keys.sample(min(1.0, n_slices * _SAMPLES_PER_SLICE / n_rows), seed=0)
+    n_samples = max(_FEWEST_SAMPLES, n_slices * _SAMPLES_PER_SLICE)
+    sampled = keys.sample(min(1.0, n_samples / n_rows), seed=0)
     in_order = sampled.repartition(1).sortWithinPartitions("_key")
     sample = [text for (text,) in in_order.select(F.to_json("_key")).collect()]
     return [sample[len(sample) * i // n_slices] for i in range(1, n_slices) if sample]

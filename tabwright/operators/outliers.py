@@ -22,7 +22,7 @@ from tabwright.functions.frames import (
     with_expressions,
 )
 from tabwright.operators.ordering import head
-from tabwright.operators.quantiles import Summaries, summarize, values_with_group_quantiles
+from tabwright.operators.quantiles import Quantiles, find_quantiles, values_with_group_quantiles
 from tabwright.operators.steps import Step
 
 
@@ -32,9 +32,9 @@ class Limits(NamedTuple):
     low: float | None
     up: float | None
 
-    def excludes(self, value: float | None) -> bool:
-        """Whether a value is an outlier."""
-        return None not in (value, self.low) and (value < self.low or value > self.up)
+    def cut_into(self, quantiles: Quantiles) -> bool:
+        """Whether a column has outliers, which its quantiles at 0 and 1 tell."""
+        return self.low is not None and (quantiles[0] < self.low or quantiles[1] > self.up)
 
     def outside(self, name: str) -> str:
         """SQL that is true where the column is an outlier, in a form that reaches the scan."""
@@ -64,7 +64,7 @@ class OutlierRule:
         margin = self.reach * (upper - lower)
         return lower - margin, upper + margin
 
-    def limits(self, quantiles: Mapping[float, float | None]) -> Limits:
+    def limits(self, quantiles: Quantiles) -> Limits:
         """The limits of a column with these quantiles."""
         lower, upper = (quantiles[p] for p in self.probabilities)
         if lower is None:
@@ -101,12 +101,12 @@ class OutlierLimits(Step):
         rank_error: float = 0.0,
     ) -> Self:
         """Find all columns' limits at once, exactly unless a ``rank_error`` is allowed."""
-        return cls.of(summarize(df, columns, rule.probabilities, rank_error), rule)
+        return cls.of(find_quantiles(df, columns, rule.probabilities, rank_error), rule)
 
     @classmethod
-    def of(cls, summaries: Summaries, rule: OutlierRule = DEFAULT_RULE) -> Self:
-        """The limits for summaries that hold the rule's quantiles."""
-        return cls({name: rule.limits(summary.quantiles) for name, summary in summaries.items()})
+    def of(cls, quantiles: Mapping[str, Quantiles], rule: OutlierRule = DEFAULT_RULE) -> Self:
+        """The limits of columns whose quantiles are at hand."""
+        return cls({name: rule.limits(of_column) for name, of_column in quantiles.items()})
 
     def is_outlier(self) -> Column:
         """Whether any fitted column of a row is an outlier; never null."""
@@ -150,9 +150,9 @@ def limit_table(
 ) -> DataFrame:
     """Each column's limits and ``has_outliers``, which its extremes tell without another scan."""
     rows = []
-    for name, summary in summarize(df, columns, rule.probabilities).items():
-        limits = rule.limits(summary.quantiles)
-        rows.append((name, *limits, limits.excludes(summary.low) or limits.excludes(summary.high)))
+    for name, quantiles in find_quantiles(df, columns, [0, *rule.probabilities, 1]).items():
+        limits = rule.limits(quantiles)
+        rows.append((name, *limits, limits.cut_into(quantiles)))
     schema = "column_name string, low_limit double, up_limit double, has_outliers boolean"
     return small_table(df.sparkSession, rows, schema)
 
@@ -178,7 +178,7 @@ def count_outliers(df: DataFrame, name: str, presets: Mapping[str, Limits]) -> D
 def compare_rules(df: DataFrame, name: str, rules: Mapping[str, OutlierRule]) -> DataFrame:
     """The limits that each rule gives for one column, and how many values it flags."""
     probabilities = [p for rule in rules.values() for p in rule.probabilities]
-    quantiles = summarize(df, [name], probabilities)[name].quantiles
+    quantiles = find_quantiles(df, [name], probabilities)[name]
     return count_outliers(df, name, {key: rule.limits(quantiles) for key, rule in rules.items()})
 
 
@@ -195,7 +195,7 @@ def with_preview_flag(
 def outliers_by_group(
     df: DataFrame, group_by: Sequence[str], name: str, rule: OutlierRule = QUARTILE_RULE
 ) -> DataFrame:
-    """Judge a column within each group: its own limits, ``n_outliers`` and ``capped_mean``."""
+    """Check a column within each group: its own limits, ``n_outliers`` and ``capped_mean``."""
     quantiles = {"_lower": rule.lower_quantile, "_upper": rule.upper_quantile}
     low, up = rule.widen(F.col("_lower"), F.col("_upper"))
     if rule.floor is not None:

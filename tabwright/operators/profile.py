@@ -60,7 +60,9 @@ def count_distinct(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return tallies.groupBy("column_name").agg(F.sum("n").alias("n_distinct"))
 
 
-def distinct_by_column(df: DataFrame, columns: Sequence[str], summaries: Summaries) -> dict[str, int]:
+def distinct_by_column(
+    df: DataFrame, columns: Sequence[str], summaries: Summaries
+) -> dict[str, int]:
     """The exact distinct counts, scanning only the columns that ``summaries`` leave open."""
 
     def is_known(name: str) -> bool:
@@ -148,8 +150,9 @@ def profile(df: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
         summaries[field.name] = Summary(n, None, dict.fromkeys(OVERVIEW_QUANTILES))
 
     def row(column_no: int, name: str, data_type: str) -> tuple:
-        facts = (name, column_no, data_type, n_rows, n_rows - summaries[name].n, n_distinct.get(name))
-        return *facts, *_figures(summaries[name], OVERVIEW_QUANTILES)
+        summary = summaries[name]
+        facts = (name, column_no, data_type, n_rows, n_rows - summary.n, n_distinct.get(name))
+        return *facts, *_figures(summary, OVERVIEW_QUANTILES)
 
     return small_table(
         df.sparkSession,

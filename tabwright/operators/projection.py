@@ -40,7 +40,8 @@ def cast_columns(df: DataFrame, columns: Sequence[str], data_type: str) -> DataF
 
 def nulls_for_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn numeric columns into doubles that hold null in place of NaN and the infinities."""
-    return with_expressions(df, {name: f"double({sql.present(df.schema[name])})" for name in columns})
+    numbers = {name: f"double({sql.present(df.schema[name])})" for name in columns}
+    return with_expressions(df, numbers)
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -16,9 +16,11 @@ from tabwright.operators.ordering import Slices
 from tabwright.operators.ranks import RankedColumns
 from tabwright.session import checkpointed
 
-# A rank error that the first scan's cells usually meet by themselves, at any number of rows.
+# A rank error that takes one or two scans, however many rows there are.
 CHEAP_RANK_ERROR = 0.001
 
+type Quantiles = dict[float, float | None]
+
 
 @dataclass(frozen=True)
 class Summary:
@@ -30,7 +32,7 @@ class Summary:
 
     n: int
     n_distinct: int | None
-    quantiles: dict[float, float | None]
+    quantiles: Quantiles
     low: float | None = None
     high: float | None = None
     mean: float | None = None
@@ -47,22 +49,30 @@ class Summary:
 type Summaries = Mapping[str, Summary]
 
 
+def find_quantiles(
+    df: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = 0.0
+) -> dict[str, Quantiles]:
+    """The quantiles of many columns from scans that they share; 0 and 1 give the extremes.
+
+    They are exact unless a ``rank_error`` is allowed, and None for a column without values.
+    """
+    return RankedColumns(df, columns).quantiles(probabilities, rank_error)
+
+
 def summarize(
     df: DataFrame,
     columns: Sequence[str],
     probabilities: Sequence[float] = (),
     rank_error: float = 0.0,
 ) -> dict[str, Summary]:
-    """The count, extremes, moments and quantiles of many columns, from scans that they share.
-
-    Quantiles are exact unless a ``rank_error`` is allowed. Without quantiles it takes one scan.
-    """
-    ranked = RankedColumns(df, columns, one_cell=not probabilities)
+    """The count, extremes and moments of many columns, from the same scans as their quantiles."""
+    ranked = RankedColumns(df, columns, moments=True, one_cell=not probabilities)
+    first_scan = dict(ranked.cells)
     quantiles = ranked.quantiles(probabilities, rank_error)
-    return {name: _pool(ranked.cells[name], quantiles[name]) for name in columns}
+    return {name: _pool(first_scan[name], quantiles[name]) for name in columns}
 
 
-def _pool(cells: pd.DataFrame, quantiles: dict[float, float | None]) -> Summary:
+def _pool(cells: pd.DataFrame, quantiles: Quantiles) -> Summary:
     """Pool the cells' moments. A constant column gets exactly its value and a spread of 0."""
     if cells.empty:
         return Summary(0, 0, quantiles)

@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` gathers every distinct value in one task. Here one scan counts the values in
 a bounded number of cells, and each further scan cuts up just the cells that hold a wanted rank.
-Tasks pre-aggregate, so a value that fills a third of the table is one row per task. Whole numbers
-in the thousands settle in the first scan, and a trillion distinct doubles in about four.
+Tasks pre-aggregate, so a value that fills a third of the table is one row per task. Small whole
+numbers settle in the first scan, and a trillion distinct doubles in about four.
 """
 
 import math
@@ -12,36 +12,44 @@ from fractions import Fraction
 from typing import NamedTuple
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.frames import small_table, stack
 
-# The most cells that a scan can return over all columns, whatever the data. Thousands are usual.
-CELL_BUDGET = 4_000_000
+# The most fine cells that a scan can return over all columns. Some thousands are usual.
+CELL_BUDGET = 2**22
 
-# Fine cells cover the magnitudes from e**-45 to e**45, which include every 64-bit integer.
-_FINE_RANGE = 45
-_FINEST = 4096
+# Fine cells cover magnitudes from 2**-64 to 2**64. Beyond, a cell is a whole power of two.
+_FINE_OCTAVES = 64
+_MOST_BITS = 10
 
 # A further scan spreads this many cells over the ones it cuts up.
 _CELLS_PER_CUT = 32_768
 _FEWEST_PIECES = 256
 
+_ENDS = ("count(*) AS n", "min(_value) AS low", "max(_value) AS high")
+_MOMENTS = ("avg(_value) AS mean", "var_pop(_value) AS variance")
 
-def with_cell(df: DataFrame, value: str, n_columns: int = 1) -> DataFrame:
-    """Add ``_cell``, which numbers disjoint intervals of equal width on a logarithmic scale.
 
-    Such cells suit any column before its range is known. Zero has a cell of its own, null.
+def cell_of(name: str, n_columns: int = 1) -> Column:
+    """A key that is equal for values that agree in their leading bits.
+
+    Such cells are disjoint intervals, and they suit any column before its range is known.
     """
-    density = max(1, min(_FINEST, CELL_BUDGET // (4 * _FINE_RANGE * max(1, n_columns))))
-    fine = f"least(greatest(_log, -{_FINE_RANGE}), {_FINE_RANGE}) * {density}"
-    return (
-        df.withColumn("_log", F.expr(f"ln(abs({sql.as_double(value)}))"))
-        .withColumn("_cell", F.expr(f"floor({fine} + _log) * 2 + int({sql.quote(value)} < 0)"))
-        .drop("_log")
-    )
+    cells_per_octave = CELL_BUDGET // (4 * _FINE_OCTAVES * max(1, n_columns))
+    n_bits = max(1, min(_MOST_BITS, cells_per_octave.bit_length()))
+    x = sql.as_double(name)
+    smallest, largest = sql.number(2.0**-_FINE_OCTAVES), sql.number(2.0**_FINE_OCTAVES)
+    is_fine = f"abs({x}) <= {largest} AND (abs({x}) >= {smallest} OR {x} = 0)"
+
+    # Veltkamp's splitting: the two subtractions cancel all but the leading bits of x.
+    spread = f"{x} * {sql.number(2 ** (53 - n_bits) + 1)}"
+    fine, coarse = f"{spread} - ({spread} - {x})", f"sign({x}) * pow(2, floor(log2(abs({x}))))"
+
+    # Aggregation buckets a double by its low bits, which are now zero. This hash is one-to-one.
+    return F.expr(f"xxhash64(IF({is_fine}, {fine}, {coarse}))").alias("_cell")
 
 
 class _Cell(NamedTuple):
@@ -64,13 +72,14 @@ class _Cell(NamedTuple):
 class RankedColumns:
     """Numeric columns that can be read by rank, as if each were sorted and had no gaps.
 
-    ``cells[name]`` holds a column's cells in ascending order, with the count ``n``, the ends
-    ``low`` and ``high``, and the ``mean`` and ``variance`` of each.
+    ``cells[name]`` holds a column's cells in ascending order, each with its count ``n`` and its
+    ends ``low`` and ``high``.
 
     Args:
         df: The rows, which must be the same on every scan.
         columns: The columns to rank.
         value_type: ``bigint`` keeps keys and hashes exact beyond the 53 bits of a double.
+        moments: Give the cells of the first scan a ``mean`` and a ``variance`` too.
         one_cell: Start with one cell per column; cheapest if no inner rank will be asked for.
     """
 
@@ -80,14 +89,13 @@ class RankedColumns:
         columns: Sequence[str],
         *,
         value_type: str = "double",
+        moments: bool = False,
         one_cell: bool = False,
     ) -> None:
         self._df, self._value_type = df, value_type
-        values = self._stack(columns)
-        if one_cell:
-            self.cells = self._count(values, columns)
-        else:
-            self.cells = self._count(with_cell(values, "_value", len(columns)), columns, "_cell")
+        keys = [] if one_cell else [cell_of("_value", len(columns))]
+        figures = _ENDS + _MOMENTS if moments else _ENDS
+        self.cells = _count_cells(self._stack(columns), columns, keys, figures) if columns else {}
 
     def count(self, column: str) -> int:
         """The number of values in the column."""
@@ -98,7 +106,7 @@ class RankedColumns:
     ) -> dict[str, dict[float, float | None]]:
         """Each column's quantiles, interpolated linearly at 0-based position ``p * (n - 1)``.
 
-        Positions are exact fractions, so that 0.6 of five steps is the third value and no blend.
+        Positions are exact fractions, so that 0.07 of 100 steps is the eighth value and no blend.
         ``among`` narrows the values to a run of ranks. Without values, every quantile is None.
         """
         if not all(0 <= p <= 1 for p in probabilities):
@@ -127,7 +135,7 @@ class RankedColumns:
         """The value at each 0-based rank of each column.
 
         With a ``rank_error`` the search stops at a value whose rank is off by at most that share
-        of the column, which usually saves every scan after the first.
+        of the column, which saves the later scans.
         """
         wanted = [(name, rank) for name in ranks for rank in ranks[name]]
         slack = {name: int(rank_error * (self.count(name) - 1)) for name in ranks}
@@ -153,11 +161,11 @@ class RankedColumns:
             self._cut(straddling)
 
     def _cell_at(self, name: str, rank: int) -> _Cell:
-        cells = self.cells[name]
-        at = cells["n"].to_numpy().cumsum().searchsorted(rank, side="right")
-        n, low, high = (cells[field].iat[at].item() for field in ("n", "low", "high"))
-        first = int(cells["n"].to_numpy()[:at].sum())
-        return _Cell(name, low, high, first, first + n - 1)
+        n, low, high = (self.cells[name][field].to_numpy() for field in ("n", "low", "high"))
+        stops = n.cumsum()
+        at = stops.searchsorted(rank, side="right")
+        first, last = int(stops[at] - n[at]), int(stops[at] - 1)
+        return _Cell(name, low[at].item(), high[at].item(), first, last)
 
     def _cut(self, cells: set[_Cell]) -> None:
         """Replace cells by their pieces of equal width, scanning only the columns concerned."""
@@ -167,34 +175,27 @@ class RankedColumns:
             [(columns.index(cell.column), cell.low, cell.high) for cell in cells],
             f"_index int, _low {self._value_type}, _high {self._value_type}",
         )
-        n_pieces = max(_FEWEST_PIECES, _CELLS_PER_CUT // len(cells))
         inside = (
             self._stack(columns)
             .join(F.broadcast(bounds), "_index")
             .where("_value >= _low AND _value <= _high")
-            .withColumn("_piece", F.expr(f"floor((_value - _low) / (_high - _low) * {n_pieces})"))
         )
-        for name, pieces in self._count(inside, columns, "_low", "_piece").items():
+        n_pieces = max(_FEWEST_PIECES, _CELLS_PER_CUT // len(cells))
+        piece = F.expr(f"floor((_value - _low) / (_high - _low) * {n_pieces})")
+        for name, pieces in _count_cells(inside, columns, [F.col("_low"), piece], _ENDS).items():
             old = self.cells[name]
             kept = old[~old["low"].isin([cell.low for cell in cells if cell.column == name])]
-            self.cells[name] = pd.concat([kept, pieces]).sort_values("low")
+            together = pd.concat([kept, pieces], join="inner")
+            self.cells[name] = together.sort_values("low", ignore_index=True)
 
     def _stack(self, columns: Sequence[str]) -> DataFrame:
         values = (f"CAST({sql.quote(name)} AS {self._value_type})" for name in columns)
         return stack(self._df, values).where(sql.is_finite("_value"))
 
-    def _count(
-        self, values: DataFrame, columns: Sequence[str], *cell_keys: str
-    ) -> dict[str, pd.DataFrame]:
-        if not columns:
-            return {}
-        figures = [
-            "count(*) AS n",
-            "min(_value) AS low",
-            "max(_value) AS high",
-            "avg(_value) AS mean",
-            "var_pop(_value) AS variance",
-        ]
-        grouped = values.groupBy("_index", *cell_keys).agg(*map(F.expr, figures)).drop(*cell_keys)
-        cells = grouped.toArrow().to_pandas().sort_values("low")
-        return {name: cells[cells["_index"] == index] for index, name in enumerate(columns)}
+
+def _count_cells(
+    values: DataFrame, columns: Sequence[str], keys: Sequence[Column], figures: Sequence[str]
+) -> dict[str, pd.DataFrame]:
+    grouped = values.groupBy(*keys, "_index").agg(*map(F.expr, figures))
+    cells = grouped.select(grouped.columns[len(keys) :]).toArrow().to_pandas().sort_values("low")
+    return {name: cells[cells["_index"] == index] for index, name in enumerate(columns)}

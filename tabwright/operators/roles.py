@@ -1,4 +1,4 @@
-"""What a column is for, judged by its type and its number of distinct values."""
+"""What a column is for, going by its type and its number of distinct values."""
 
 from collections import Counter
 from collections.abc import Mapping

@@ -11,10 +11,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions import sql
 from tabwright.functions.frames import small_table
 from tabwright.operators.outliers import DEFAULT_RULE, QUARTILE_RULE, Limits, OutlierRule
-from tabwright.operators.quantiles import summarize
+from tabwright.operators.quantiles import find_quantiles
 from tabwright.operators.ranks import RankedColumns
 
 _LOG = (
@@ -36,10 +35,10 @@ def trim_in_turn(
     """Remove the outliers of one column after the other."""
     survivors, fitted, removals = df, [], {}
     for step_no, name in enumerate(columns, start=1):
-        summary = summarize(survivors, [name], rule.probabilities)[name]
-        limits = rule.limits(summary.quantiles)
+        quantiles = find_quantiles(survivors, [name], [0, *rule.probabilities, 1])[name]
+        limits = rule.limits(quantiles)
         fitted.append((step_no, name, limits))
-        if limits.excludes(summary.low) or limits.excludes(summary.high):
+        if limits.cut_into(quantiles):
             removals[step_no] = limits.outside(name)
             survivors = df.where(f"({' OR '.join(removals.values())}) IS NOT TRUE")
 

@@ -2,14 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from tabwright.sources.tables import (
-    COUNTS,
-    COUNTS_AND_SALARY,
-    IDS,
-    SEASON_COLUMNS,
-    SEASON_SCHEMA,
-    SPLIT_COUNTS,
-)
+from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY, IDS, SEASON_COLUMNS, SPLIT_COUNTS
 
 RECORD_COLUMNS = (*IDS, "season", *SEASON_COLUMNS, "field_position", "agency", "all_star")
 MEASURES = (
@@ -44,7 +37,8 @@ def stacked(
 ) -> str:
     """One row per table row and column: ``column_name``, ``column_no``, ``x`` and ``keep``."""
     selects = (
-        f"SELECT '{name}' AS column_name, {no} AS column_no, {value(name)} AS x, {keep} FROM {table}"
+        f"SELECT '{name}' AS column_name, {no} AS column_no, {value(name)} AS x, {keep} "
+        f"FROM {table}"
         for no, name in enumerate(columns, start=1)
     )
     return f"({' UNION ALL '.join(selects)})"
@@ -61,7 +55,8 @@ def column_facts(table: str) -> str:
             CASE type
                 WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
                 WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'INTEGER[]' THEN 'array<int>'
-                WHEN 'STRUCT(kind VARCHAR, firmware INTEGER)' THEN 'struct<kind:string,firmware:int>'
+                WHEN 'STRUCT(kind VARCHAR, firmware INTEGER)'
+                THEN 'struct<kind:string,firmware:int>'
                 ELSE lower(type)
             END AS data_type,
             n_rows, n_rows - count(x) AS n_null,
@@ -104,31 +99,8 @@ def cleaned(table: str) -> str:
     """A table with its salaries clipped and its gaps filled, by the figures of the season table."""
     filled = each(COUNTS, f"coalesce({{0}}, (SELECT avg({{0}}) FROM {SEASONS})) AS {{0}}")
     mean_salary = f"(SELECT avg({clipped('salary')}) FROM {SEASONS}, {SALARY_LIMITS})"
+    salary = f"coalesce({clipped(finite('salary'))}, {mean_salary})"
     return f"""(
-        SELECT t.* REPLACE ({filled}, coalesce({clipped(finite("salary"))}, {mean_salary}) AS salary)
+        SELECT t.* REPLACE ({filled}, {salary} AS salary)
         FROM {table} t, {SALARY_LIMITS}
     )"""
-
-
-def _field(name: str) -> str:
-    field = f"fields[{SEASON_COLUMNS.index(name) + 1}]"
-    return f"if({field} IN ('NA', 'N/A', ''), NULL, {field})"
-
-
-_NUMBERS_VALID = " AND ".join(
-    f"coalesce(regexp_full_match({_field(name)}, '-?[0-9]{{1,18}}{fraction}'), true)"
-    for name, fraction in [*((count, "") for count in COUNTS), ("salary", r"(\.[0-9]+)?")]
-)
-_TYPED_FIELDS = ", ".join(
-    f"try_cast({_field(field.name)} AS {field.dataType.simpleString()}) AS {field.name}"
-    for field in SEASON_SCHEMA
-)
-PARSED_LINES = f"""(
-    SELECT file_id, {_TYPED_FIELDS},
-        CASE
-            WHEN line_text = '' OR starts_with(line_text, 'AtBat,') THEN 'skipped'
-            WHEN len(fields) = 20 AND {_NUMBERS_VALID} THEN 'loaded'
-            ELSE 'quarantined'
-        END AS status
-    FROM (SELECT *, string_split(line_text, ',') AS fields FROM season_lines)
-)"""

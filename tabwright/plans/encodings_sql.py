@@ -30,7 +30,8 @@ SET_INDICATORS = f"""
 """
 
 _MERGED = """
-    if({0} IS NULL OR 100 * count(*) OVER (PARTITION BY {0}) >= count(*) OVER (), {0}, 'Rare') AS {0}
+    if({0} IS NULL OR 100 * count(*) OVER (PARTITION BY {0}) >= count(*) OVER (), {0}, 'Rare')
+    AS {0}
 """
 
 RARE_MERGED = f"SELECT record_id, {each(CATEGORIES, _MERGED)} FROM player_seasons"

@@ -14,14 +14,17 @@ from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS_AND_SALARY, SEASON_COLUMNS, SEASON_SCHEMA
 
 
-def explore_seasons(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def explore_seasons(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Explore a folder of CSV exports in one job.
 
     Returns the roles, shares, summaries and salary means as one long table. Publishes the parsed
     ``seasons``, which spares every report a parse of its own, and all ``exploration_reports``.
     """
+    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
-        seasons = output.write("seasons", exports.typed_rows(exports.read_lines(spark.read, input_dir)))
+        seasons = output.write("seasons", exports.typed_rows(lines))
         reports = output.write_all(exploration_reports(seasons))
 
     figures = reports["summaries"].withColumnsRenamed(

@@ -1,8 +1,4 @@
-"""DuckDB SQL for the results of the ingest jobs. Exports are the lines of ``season_lines``."""
-
-from tabwright.plans.common_sql import PARSED_LINES
-
-LOADED_SEASONS = f"SELECT * EXCLUDE (status) FROM {PARSED_LINES} WHERE status = 'loaded'"
+"""DuckDB SQL for the results of the ingest jobs that read tables."""
 
 FILE_SCHEMAS = r"""
     WITH records AS (

@@ -7,7 +7,7 @@ from tabwright.functions import sql
 from tabwright.operators import outliers, trimming
 from tabwright.operators.outliers import NON_NEGATIVE_QUARTILE_RULE, OutlierLimits
 from tabwright.operators.projection import nulls_for_missing
-from tabwright.operators.quantiles import CHEAP_RANK_ERROR, summarize
+from tabwright.operators.quantiles import CHEAP_RANK_ERROR, find_quantiles
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS_AND_SALARY, measures, read_table
 
@@ -62,9 +62,9 @@ def approx_winsorize_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clip salaries by estimated quartiles, which are returned beside the raw and clipped pay."""
     seasons = read_table(spark, data_dir, "player_seasons")
     rule = NON_NEGATIVE_QUARTILE_RULE
-    summaries = summarize(seasons, ["salary"], rule.probabilities, CHEAP_RANK_ERROR)
-    q1, q3 = summaries["salary"].quantiles.values()
-    low, up = OutlierLimits.of(summaries, rule).limits["salary"]
+    quartiles = find_quantiles(seasons, ["salary"], rule.probabilities, CHEAP_RANK_ERROR)
+    q1, q3 = quartiles["salary"].values()
+    low, up = OutlierLimits.of(quartiles, rule).limits["salary"]
     return seasons.selectExpr(
         "record_id",
         f"{sql.finite('salary')} AS salary",
@@ -103,7 +103,7 @@ def trim_salaries_until_stable(
 
 
 def club_salary_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge salaries against their own club's quartiles: limits, outliers and capped mean pay."""
+    """Hold salaries against their own club's quartiles: limits, outliers and capped mean pay."""
     in_clubs = read_table(spark, data_dir, "player_seasons").where("club_id IS NOT NULL")
     by_club = outliers.outliers_by_group(in_clubs, ["club_id"], "salary")
     return by_club.withColumnRenamed("n_values", "n_salaries")

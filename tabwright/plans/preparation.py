@@ -33,7 +33,9 @@ def clean_seasons(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return output.write_all(tables)["seasons"]
 
 
-def prepare_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_features(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Turn raw seasons into features: clip, fill, derive, bin and scale.
 
     Publishes ``features``.
@@ -59,7 +61,9 @@ def prepare_new_seasons(
     return preparation.transform(updates.distinct())
 
 
-def prepare_by_roles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def prepare_by_roles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Make the splits table model-ready, choosing each column's treatment from its role alone.
 
     Returns one row per record and feature. Publishes the wide table as ``features``, and the fitted
@@ -68,8 +72,8 @@ def prepare_by_roles(spark: SparkSession, data_dir: str, output_dir: str | None
     splits = read_table(spark, data_dir, "batting_splits")
     predictors = splits.drop("salary")
     with unless_set(spark, WIDE_TABLE_SETTINGS), publish(spark, output_dir) as output:
-        preparation = fit_by_roles(predictors.drop("record_id"))
-        wide = output.write("features", output.save("preparation", preparation).transform(predictors))
+        preparation = output.save("preparation", fit_by_roles(predictors.drop("record_id")))
+        wide = output.write("features", preparation.transform(predictors))
 
     _, *features = wide.columns
     return stack_numbers(wide, features, keep=["record_id"]).select(

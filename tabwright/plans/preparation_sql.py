@@ -18,12 +18,12 @@ _SCALE = "if(count(DISTINCT {0}) >= 10, [avg({0}), stddev_pop({0})], [0, 1]) AS
 
 
 def _prepared(table: str, columns: tuple[str, ...]) -> str:
-    derived = f"SELECT *, hm_run / nullif(at_bat, 0) AS hm_run_ratio, {PRODUCT} AS stat_product FROM"
+    derived = f"SELECT *, hm_run / nullif(at_bat, 0) AS hm_run_ratio, {PRODUCT} AS stat_product"
     return f"""
-        WITH history AS MATERIALIZED ({derived} {cleaned("player_seasons")}),
+        WITH history AS MATERIALIZED ({derived} FROM {cleaned("player_seasons")}),
         binned AS (
             SELECT {", ".join(columns)}, hm_run_ratio, stat_product, {tier("history")} AS tier
-            FROM ({derived} {cleaned(table)})
+            FROM ({derived} FROM {cleaned(table)})
         )
         SELECT binned.* REPLACE ({each(QUANTITIES, "({0} - {0}_scale[1]) / {0}_scale[2] AS {0}")})
         FROM binned, (SELECT {each(QUANTITIES, _SCALE)} FROM history)

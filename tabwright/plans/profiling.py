@@ -76,7 +76,7 @@ def quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quantile_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the quantile table to within a thousandth of the ranks, usually in one scan."""
+    """Estimate the quantile table to within a thousandth of the ranks, in fewer scans."""
     seasons = read_table(spark, data_dir, "player_seasons")
     table = profile.percentile_table(seasons, COUNTS_AND_SALARY, PERCENTAGES, CHEAP_RANK_ERROR)
     return table.withColumnRenamed("quantile", "estimate")

@@ -33,7 +33,7 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate that area to within 0.001 from one scan, without ranking the chances."""
+    """Estimate that area to within 0.001, without ranking all the chances."""
     reports = read_table(spark, data_dir, "scout_reports")
     return metrics.estimate_area_under_roc(reports, "all_star", "star_chance", tolerance=0.001)
 

@@ -42,7 +42,9 @@ class SalaryModels:
     def predict(self, prepared: DataFrame, *keep: str) -> DataFrame:
         """The ``keep`` columns, the prepared salary as ``target``, and both predictions."""
         scored = self.forest.transform(self.linear.transform(prepared))
-        return scored.selectExpr(*keep, "salary AS target", "linear_prediction", "forest_prediction")
+        return scored.selectExpr(
+            *keep, "salary AS target", "linear_prediction", "forest_prediction"
+        )
 
     @staticmethod
     def scores(predictions: DataFrame) -> DataFrame:
@@ -67,11 +69,12 @@ def salary_study(spark: SparkSession, input_dir: str, output_dir: str | None = N
     with publish(spark, output_dir) as output:
         # Exported lines have no key. The one given here is fixed for good by the write.
         keyed = exports.typed_rows(lines).withColumn("row_id", F.monotonically_increasing_id())
-        loaded = output.write_all({"seasons": keyed, "quarantine": exports.quarantined_lines(lines)})
+        malformed = exports.quarantined_lines(lines)
+        seasons = output.write_all({"seasons": keyed, "quarantine": malformed})["seasons"]
         _, scores = concurrently(
             spark,
-            partial(_publish_findings, loaded["seasons"], output),
-            partial(_publish_models, loaded["seasons"], output),
+            partial(_publish_findings, seasons, output),
+            partial(_publish_models, seasons, output),
         )
     return scores
 

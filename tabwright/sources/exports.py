@@ -16,7 +16,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tabwright.sources.csv_files import FieldFormat
 from tabwright.sources.files import qualified
-from tabwright.sources.tables import SEASON_SCHEMA
+from tabwright.sources.tables import SEASON_COLUMNS, SEASON_SCHEMA
 
 # How a header line begins, and how fields are written. Eighteen digits always fit a bigint.
 HEADER_START = "AtBat,"
@@ -63,7 +63,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, input_dir: str) -> Da
 def typed_rows(lines: DataFrame) -> DataFrame:
     """The well-formed lines as ``file_id`` and the typed columns of a season record."""
     fields = lines.where("status = 'loaded'").select("file_id", _fields().alias("fields"))
-    return fields.select("file_id", *(_typed(F.col("fields"), name) for name in SEASON_SCHEMA.names))
+    return fields.select("file_id", *(_typed(F.col("fields"), name) for name in SEASON_COLUMNS))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
@@ -105,5 +105,5 @@ def _fields() -> Column:
 
 
 def _typed(fields: Column, name: str) -> Column:
-    text = FIELDS.value(F.get(fields, SEASON_SCHEMA.names.index(name)))
+    text = FIELDS.value(F.get(fields, SEASON_COLUMNS.index(name)))
     return text.try_cast(SEASON_SCHEMA[name].dataType).alias(name)

@@ -10,7 +10,7 @@ doubles nothing. No file is ever renamed, overwritten or deleted, which also sui
 """
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -82,14 +82,15 @@ class OutputFolder:
         """The folder at ``path``, or a new one in the session's shared folder if none is given."""
         return cls(spark, path or fresh_folder(spark, "output"))
 
-    def versions(self) -> list[Version]:
-        """The complete versions, oldest first."""
-        markers = files.matching(self.spark, self.path, f"v[0-9]*/{_MARKER}")
+    def versions(self, numbers: Iterable[int] | None = None) -> list[Version]:
+        """The complete versions, or those with the given numbers, oldest first."""
+        wanted = "[0-9]*" if numbers is None else ",".join(f"{n:08d}" for n in numbers)
+        markers = files.matching(self.spark, self.path, f"v{{{wanted}}}-*/{_MARKER}")
         return [Version(self.spark, marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
     def has(self, number: int) -> bool:
         """Whether the version of this number is complete."""
-        return bool(files.matching(self.spark, self.path, f"v{number:08d}-*/{_MARKER}"))
+        return bool(self.versions([number]))
 
     def latest(self) -> Version:
         """The newest complete version."""

@@ -32,7 +32,7 @@ def stream_salary_by_club(
             version.write("records", read_table(spark, data_dir, "player_seasons"))
 
     def apply(batch: DataFrame, version: Version) -> None:
-        earlier = _since_compaction(folder.versions())
+        earlier = _needed_for(folder, version.number - 1) if version.number else []
         if earlier and version.number % COMPACT_EVERY == 0:
             batch, earlier = batch.unionByName(read_across(earlier, "changes")), []
         version.write("changes", latest_per_key(batch, "record_id", UPDATE_ORDER))
@@ -46,7 +46,8 @@ def stream_salary_by_club(
 
 def standing_records(folder: OutputFolder, columns: Sequence[str] | None = None) -> DataFrame:
     """The season table as of the last complete batch: ``record_id`` and the wanted columns."""
-    return _standing(folder, _since_compaction(folder.versions()), columns)
+    versions = _needed_for(folder, folder.latest().number) if folder.has(0) else []
+    return _standing(folder, versions, columns)
 
 
 def _standing(
@@ -66,5 +67,6 @@ def _history(folder: OutputFolder) -> OutputFolder:
     return OutputFolder(folder.spark, f"{folder.path}/history")
 
 
-def _since_compaction(versions: Sequence[Version]) -> list[Version]:
-    return [v for v in versions if v.number // COMPACT_EVERY == versions[-1].number // COMPACT_EVERY]
+def _needed_for(folder: OutputFolder, batch_no: int) -> list[Version]:
+    """The versions that together hold all winners up to a batch."""
+    return folder.versions(range(batch_no - batch_no % COMPACT_EVERY, batch_no + 1))

@@ -1,6 +1,6 @@
 """DuckDB SQL for what the streaming jobs hold once all rows have arrived."""
 
-from tabwright.plans.common_sql import PARSED_LINES, finite, stacked
+from tabwright.plans.common_sql import finite, stacked
 from tabwright.plans.ingest_sql import MERGED_SEASONS
 from tabwright.plans.outliers_sql import COLUMN_LIMITS
 from tabwright.sources.tables import COUNTS_AND_SALARY
@@ -11,16 +11,6 @@ _UPDATE_VALUES = stacked(
     keep="update_id, record_id",
 )
 
-FILE_TALLIES = f"""
-    SELECT file_id,
-        count(*) FILTER (status = 'skipped') AS n_skipped,
-        count(*) FILTER (status = 'loaded') AS n_loaded,
-        count(*) FILTER (status = 'quarantined') AS n_quarantined,
-        count(*) FILTER (status = 'loaded' AND salary IS NULL) AS n_no_salary,
-        avg(salary) FILTER (status = 'loaded') AS salary_mean
-    FROM {PARSED_LINES} GROUP BY file_id
-"""
-
 UPDATE_PROFILE = f"""
     SELECT column_name, count(x) AS n_values, count(*) - count(x) AS n_null, avg(x) AS mean,
         stddev_samp(x) AS std, min(x) AS min_value, max(x) AS max_value

@@ -28,7 +28,8 @@ KEYS_AND_HOT_VALUES = {
 
 GOOD_LINE = "426,104,3,50,32,53,2,580,150,5,68,49,63,N,E,140,316,18,100,N"
 ODD_LINES = [
-    *(GOOD_LINE.replace("426", count) for count in ("+5", "1e3", " 7", "4.0", "na", "٣", "-0", "N/A")),
+    *(GOOD_LINE.replace("426", count) for count in ("+5", "1e3", " 7", "4.0", "na", "٣")),
+    *(GOOD_LINE.replace("426", count) for count in ("-0", "007", "N/A")),
     *(GOOD_LINE.replace("316", count) for count in ("9" * 18, "9" * 17 + "8", "9" * 19)),
     *(GOOD_LINE.replace(",100,", pay) for pay in (",1.,", ",.5,", ",NaN,", ",-0.0,", ",007.50,")),
     GOOD_LINE.replace("N,E", '"N,E"'),
@@ -52,8 +53,8 @@ def write_odd_tables(source: str, target: Path) -> None:
         write_parts(pa.Table.from_pylist(rows, table.schema), target / f"{name}.parquet")
 
     lines = pq.read_table(f"{source}/season_lines.parquet")
-    added = [{"file_id": 9, "line_no": no, "line_text": text} for no, text in enumerate(ODD_LINES, 1)]
-    added.append({"file_id": 8, "line_no": 1, "line_text": ""})
+    numbered = [(8, 1, ""), *((9, no, text) for no, text in enumerate(ODD_LINES, start=1))]
+    added = [dict(zip(lines.column_names, line)) for line in numbered]
     all_lines = pa.concat_tables([lines, pa.Table.from_pylist(added, lines.schema)])
     write_parts(all_lines, target / "season_lines.parquet")
 

@@ -1,15 +1,18 @@
 """Helpers that the tests share."""
 
+import re
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tabwright.sources.outputs import OutputFolder
-from tabwright.sources.tables import COUNTS
+from tabwright.sources.tables import COUNTS, SEASON_SCHEMA
 
 
 def table(spark: SparkSession, **columns) -> DataFrame:
@@ -110,3 +113,36 @@ def write_exports(data_dir: str, folder: Path, which: slice = slice(None)) -> st
     for file_id, texts in list(lines.groupby("file_id")["line_text"])[which]:
         (folder / f"export-{file_id}.csv").write_text("\n".join(texts) + "\n", encoding="utf-8")
     return str(folder)
+
+
+def parse_in_python(data_dir: str) -> pa.Table:
+    """Every archived line with its ``status`` and, if it is well-formed, its typed fields."""
+
+    def typed(text: str, data_type: str):
+        if text in ("NA", "N/A", ""):
+            return None
+        if data_type == "string":
+            return text
+        if not re.fullmatch(r"-?[0-9]{1,18}(\.[0-9]+)?", text):
+            raise ValueError(text)
+        return int(text) if data_type == "bigint" else float(text)
+
+    def parse(line: str) -> dict:
+        if not line or line.startswith("AtBat,"):
+            return {"status": "skipped"}
+        try:
+            fields = zip(SEASON_SCHEMA, line.split(","), strict=True)
+            record = {f.name: typed(text, f.dataType.simpleString()) for f, text in fields}
+        except ValueError:
+            return {"status": "quarantined"}
+        return {"status": "loaded", **record}
+
+    lines = pd.read_parquet(f"{data_dir}/season_lines.parquet").itertuples()
+    rows = [{"file_id": line.file_id, **parse(line.line_text)} for line in lines]
+    columns = [("status", pa.string()), ("file_id", pa.int64()), *to_arrow_schema(SEASON_SCHEMA)]
+    return pa.Table.from_pylist(rows, pa.schema(columns))
+
+
+def well_formed_rows(data_dir: str) -> pa.Table:
+    """What loading the archived lines should give."""
+    return parse_in_python(data_dir).filter(pc.field("status") == "loaded").drop_columns("status")

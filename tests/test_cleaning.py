@@ -75,14 +75,16 @@ def test_trimming_until_stable_agrees_with_a_plain_loop(spark):
     assert survivors.count() == len(left) + 2
 
 
-@pytest.mark.parametrize("trim", [trimming.trim_until_stable, trimming.trim_in_turn])
-def test_trimming_a_column_without_values_removes_nothing(spark, trim):
-    survivors, log = trim(table(spark, x=[None, None]), "x")
-    assert (survivors.count(), log.collect()) == (2, [(1, "x", None, None, 0, 2)])
+def test_trimming_a_column_without_values_removes_nothing(spark):
+    rows = table(spark, x=[None, None])
+    for survivors, log in trimming.trim_until_stable(rows, "x"), trimming.trim_in_turn(rows, ["x"]):
+        assert (survivors.count(), log.collect()) == (2, [(1, "x", None, None, 0, 2)])
 
 
 def test_the_latest_update_replaces_the_whole_row(spark):
     stored = table(spark, pay=[10, 20])
-    updates = table(spark, id=[1, 1, 1, 2], at=[5, 5, None, None], no=[1, 2, 3, 4], pay=[1, None, 3, 4])
+    updates = table(
+        spark, id=[1, 1, 1, 2], at=[5, 5, None, None], no=[1, 2, 3, 4], pay=[1, None, 3, 4]
+    )
     merged = upsert(stored, latest_per_key(updates, "id", ["at", "no"]).drop("at"), "id")
     assert sorted(merged.collect()) == [(0, 10, None), (1, None, 2), (2, 4, 4)]

@@ -59,7 +59,8 @@ def test_a_column_is_dropped_for_a_partner_that_is_itself_dropped(spark):
     x, y = np.random.default_rng(6).normal(size=(2, 2000))
     rows = table(spark, a=x, b=-(x + 0.4 * y), c=x + 0.9 * y, d=y)
     step = RedundantColumns.fit(rows, ["a", "b", "c", "d"])
-    assert {name: list(earlier) for name, earlier in step.partners.items()} == {"b": ["a"], "c": ["b"]}
+    partners = {name: list(earlier) for name, earlier in step.partners.items()}
+    assert partners == {"b": ["a"], "c": ["b"]}
     assert step.transform(rows).columns == ["id", "a", "d"]
 
 

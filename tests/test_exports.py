@@ -5,7 +5,7 @@ import math
 import pytest
 
 from tabwright import UnfitData
-from tabwright.plans import exploration, exploration_sql, ingest, ingest_sql, study
+from tabwright.plans import exploration, ingest, study
 from tabwright.sources.csv_files import read_csv
 from tabwright.sources.outputs import OutputFolder
 from tests.odd_tables import GOOD_LINE
@@ -14,15 +14,15 @@ from tests.support import (
     fitted_values,
     prepared_in_pandas,
     published,
-    run_sql,
     to_pandas,
+    well_formed_rows,
     write_exports,
 )
 
 
 def test_loading_keeps_exactly_the_well_formed_lines_and_doubles_none(spark, any_tables, tmp_path):
     folder = write_exports(any_tables, tmp_path / "exports")
-    expected = run_sql(any_tables, ingest_sql.LOADED_SEASONS)
+    expected = well_formed_rows(any_tables)
     for _ in range(2):
         assert_same_rows(ingest.load_season_files(spark, folder, str(tmp_path / "out")), expected)
     assert published(spark, tmp_path / "out", "seasons").count() == expected.num_rows
@@ -43,10 +43,19 @@ def test_the_quarantine_says_where_a_line_came_from_and_what_is_wrong(spark, tmp
     ]
 
 
-def test_exploration_matches_its_sql_and_publishes_the_plots(spark, any_tables, tmp_path):
+def test_exploration_agrees_with_pandas_and_publishes_the_plots(spark, any_tables, tmp_path):
     folder, out = write_exports(any_tables, tmp_path / "exports"), tmp_path / "out"
     result = exploration.explore_seasons(spark, folder, str(out))
-    assert_same_rows(result, run_sql(any_tables, exploration_sql.EXPLORATION))
+    found = to_pandas(result, ["report", "column_name", "item"])["amount"]
+    seasons = well_formed_rows(any_tables).to_pandas(integer_object_nulls=True)
+
+    shares = 100 * seasons["league"].value_counts() / len(seasons)
+    summary = seasons["salary"].describe([0.95])[["count", "std", "95%"]]
+    means = seasons.groupby("years_played")["salary"].mean().rename(str)
+    assert found["role", "assists"].to_dict() == {"numeric": seasons["assists"].nunique()}
+    assert found["share", "league"].to_dict() == pytest.approx(shares.to_dict())
+    assert list(found["summary", "salary"][["count", "std", "p95"]]) == pytest.approx(list(summary))
+    assert found["salary_mean", "years_played"].to_dict() == pytest.approx(dict(means), nan_ok=True)
     plots = ("salary_histogram", "log_salary_histogram", "box_plots")
     assert [published(spark, out, name).count() for name in plots] == [100, 50, 17]
 
@@ -60,12 +69,13 @@ def test_the_study_agrees_with_pandas_and_publishes_everything(spark, tables, tm
     features, target = prepared_in_pandas(seasons, seasons)
     test = held_out.index
     linear = fitted_values(features.drop(test), target.drop(test), features.loc[test])
-    assert len(test) == math.ceil(len(seasons) / 5)
+    n_test = math.ceil(len(seasons) / 5)
+    assert len(test) == n_test
     for model, predicted in (("linear", linear), ("forest", held_out["forest_prediction"])):
         error = target[test] - predicted
         mse = (error**2).mean()
         errors = [mse, mse**0.5, error.abs().mean(), 1 - mse / target[test].var(ddof=0)]
-        assert list(scores.loc[model]) == pytest.approx([len(seasons) - len(test), len(test), *errors])
+        assert list(scores.loc[model]) == pytest.approx([len(seasons) - n_test, n_test, *errors])
 
     sizes = {
         "roles": 20,

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state gives the same rows as DuckDB, on plain and on odd tables."""
+"""Every job whose result SQL can state gives the same rows as DuckDB, on plain and odd tables."""
 
 import pytest
 

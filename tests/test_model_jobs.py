@@ -80,7 +80,8 @@ def test_linear_fit_with_categories(spark, any_tables, tmp_path):
     indicators = pd.get_dummies(merged, drop_first=True, dtype=float)
     features = rows[COUNTS].fillna(rows[COUNTS].mean()).join(indicators)
 
-    found = to_pandas(linear_models.linear_fit_encoded(spark, any_tables, str(tmp_path)), "record_id")
+    result = linear_models.linear_fit_encoded(spark, any_tables, str(tmp_path))
+    found = to_pandas(result, "record_id")
     expected = fitted_values(features, rows["salary"], features)
     np.testing.assert_allclose(found["fitted_salary"], expected, atol=1e-6)
     terms = to_pandas(published(spark, tmp_path, "coefficients"))["term"]
@@ -123,7 +124,8 @@ def test_the_split_is_published_as_two_disjoint_tables(spark, odd_tables, tmp_pa
     found = to_pandas(validation.train_test_split(spark, odd_tables, str(tmp_path)), "record_id")
     assert set(found["n_test"]) == {found["is_test"].sum()} == {math.ceil(len(found) / 5)}
     for name, side in (("train", ~found["is_test"]), ("test", found["is_test"])):
-        assert to_pandas(published(spark, tmp_path, name), "record_id").index.equals(found.index[side])
+        stored = to_pandas(published(spark, tmp_path, name), "record_id")
+        assert stored.index.equals(found.index[side])
 
 
 def test_classifier_cross_validation(spark, tables):
@@ -227,16 +229,15 @@ def test_the_measure_that_follows_pay_tops_the_list(spark, tables):
     assert top["importance"].sum() < 1
 
 
-def test_both_salary_models_learn_from_training_rows_and_can_be_reloaded(spark, odd_tables, tmp_path):
+def test_both_salary_models_learn_from_training_rows_and_reload(spark, odd_tables, tmp_path):
     found = to_pandas(study.train_salary_models(spark, odd_tables, str(tmp_path)), "record_id")
     rows = seasons_with(odd_tables, "salary")
     is_train = ~found["is_test"]
     features, target = prepared_in_pandas(rows[is_train], rows)
     linear = fitted_values(features[is_train], target[is_train], features)
     assert found["is_test"].sum() == math.ceil(len(rows) / 5)
-    np.testing.assert_allclose(
-        found[["salary", "target", "linear_prediction"]].T, [rows["salary"], target, linear], rtol=1e-6
-    )
+    np.testing.assert_allclose(found[["salary", "target"]].T, [rows["salary"], target])
+    np.testing.assert_allclose(found["linear_prediction"], linear, rtol=1e-6)
 
     stored = OutputFolder(spark, str(tmp_path)).latest()
     scored = schema.read_table(spark, odd_tables, "player_seasons")

@@ -98,7 +98,8 @@ def test_group_quantiles_hold_for_a_group_that_spans_slices(spark, monkeypatch):
     rows = table(spark, group=[*groups, "empty"], x=[*SHAPES["one_hot_value"], None])
     found = to_pandas(values_with_group_quantiles(rows, ["group"], "x", {"q": 0.3}))
 
-    expected = pd.Series(SHAPES["one_hot_value"]).groupby(pd.Series(groups).fillna("-")).quantile(0.3)
+    numbers = pd.Series(SHAPES["one_hot_value"])
+    expected = numbers.groupby(pd.Series(groups).fillna("-")).quantile(0.3)
     by_group = found.fillna({"group": "-"}).groupby("group")
     np.testing.assert_allclose(by_group["q"].min()[expected.index], expected)
     assert by_group["q"].nunique(dropna=False).eq(1).all()

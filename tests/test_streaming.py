@@ -17,9 +17,11 @@ from tests.odd_tables import write_parts
 from tests.support import (
     assert_same_rows,
     fitted_values,
+    parse_in_python,
     read_pandas,
     run_sql,
     to_pandas,
+    well_formed_rows,
     write_exports,
 )
 
@@ -69,7 +71,8 @@ def test_every_update_is_scored_once_by_the_first_model(spark, odd_tables, tmp_p
     history = read_pandas(odd_tables, "player_seasons").dropna(subset="salary")
     updates = read_pandas(odd_tables, "season_updates").groupby("update_id").first()
     means = history[counts].mean()
-    expected = fitted_values(history[counts].fillna(means), history["salary"], updates.fillna(means))
+    features = history[counts].fillna(means)
+    expected = fitted_values(features, history["salary"], updates.fillna(means))
     np.testing.assert_allclose(to_pandas(result, "update_id")["predicted_salary"], expected)
 
 
@@ -103,10 +106,18 @@ def test_a_load_that_fails_halfway_through_a_batch_resumes_whole(
         loading.stream_load_season_files(spark, inbox, output)
     assert folder.read_all("seasons").count() == n_before
 
-    tallies = run_sql(odd_tables, results_sql.FILE_TALLIES)
-    assert_same_rows(loading.stream_load_season_files(spark, inbox, output), tallies)
-    assert_same_rows(folder.read_all("seasons"), run_sql(odd_tables, ingest_sql.LOADED_SEASONS))
-    assert folder.read_all("quarantine").count() == sum(tallies["n_quarantined"].to_pylist())
+    tallies = to_pandas(loading.stream_load_season_files(spark, inbox, output), "file_id")
+    files = parse_in_python(odd_tables).to_pandas().groupby("file_id")
+    n = files["status"].value_counts().unstack(fill_value=0)
+    no_salary = n["loaded"] - files["salary"].count()
+    expected = [n["skipped"], n["loaded"], n["quarantined"], no_salary, files["salary"].mean()]
+    np.testing.assert_allclose(tallies.T, expected)
+    assert_same_rows(folder.read_all("seasons"), well_formed_rows(odd_tables))
+    assert folder.read_all("quarantine").count() == n["quarantined"].sum()
+
+
+def test_an_empty_inbox_gives_an_empty_tally(spark, tmp_path):
+    assert loading.stream_load_season_files(spark, str(tmp_path)).count() == 0
 
 
 def test_days_are_utc_days_in_any_session_time_zone(spark, tables):
