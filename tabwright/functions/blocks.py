@@ -4,7 +4,6 @@ Statistics over all pairs of columns would take thousands of SQL aggregates, but
 products over an Arrow batch. Each task reduces its rows to one summary of fixed size.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import Protocol, Self
@@ -13,9 +12,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import tabwright
 from tabwright.functions import sql
+from tabwright.session import n_mergers
 
 # The few functions that run in tasks travel with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(tabwright)
@@ -63,10 +64,10 @@ def reduce_blocks[S: Mergeable](
     def from_summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pack(unpack(row for batch in batches for row in batch.to_pylist()))
 
-    n_mergers = math.isqrt(df.sparkSession.sparkContext.defaultParallelism)
     numbers = df.selectExpr(*(f"{sql.as_double(name)} AS _{i}" for i, name in enumerate(columns)))
-    partial = numbers.mapInArrow(from_rows, _PACKED).repartition(n_mergers)
-    return merged(unpack(partial.mapInArrow(from_summaries, _PACKED).collect()))
+    per_task = numbers.mapInArrow(from_rows, _PACKED).withColumn("task", F.spark_partition_id())
+    gathered = per_task.repartition(n_mergers(df.sparkSession), "task")
+    return merged(unpack(gathered.mapInArrow(from_summaries, _PACKED).collect()))
 
 
 def column_means(block: np.ndarray) -> np.ndarray:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import UnfitData
 from tabwright.functions.frames import column, select, small_table, text_at
+from tabwright.session import n_cores
 from tabwright.sources import files
 
 # Every task ships split statistics for all open nodes, so tiny partitions cost more than they win.
@@ -50,10 +51,8 @@ def fit_forest(
     n_rows = rows.count()
     if not n_rows:
         raise UnfitData("a forest needs at least one training row")
-    n_cores = df.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(n_cores, n_rows // _FEWEST_ROWS_PER_TASK), math.ceil(n_rows / _MOST_ROWS_PER_TASK)
-    )
+    to_fill_cores = min(n_cores(df.sparkSession), n_rows // _FEWEST_ROWS_PER_TASK)
+    n_tasks = max(to_fill_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
     spread = rows.repartition(n_tasks, column(key))
     laid_out = spread.sortWithinPartitions(column(target), column(key))
 

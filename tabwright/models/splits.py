@@ -1,6 +1,8 @@
 """Hold-out splits and folds of exact size that don't depend on how the rows are stored."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -14,6 +16,7 @@ from tabwright.functions.frames import column, with_expressions
 from tabwright.operators.ordering import Slices
 from tabwright.operators.ranks import RankedColumns
 from tabwright.operators.steps import Step
+from tabwright.session import cached
 
 FOLD = "fold"
 
@@ -37,14 +40,12 @@ class Holdout(Step):
         """Hold out ``test_share`` of the rows, rounded up."""
         if not 0 < test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-        ranked = RankedColumns(
-            df.select(_draw(key, seed).alias("draw")), ["draw"], value_type="bigint"
-        )
-        n_rows = ranked.count("draw")
-        if not n_rows:
-            return cls(key, seed, 0, 0, 0)
-        n_test = math.ceil(Fraction(str(test_share)) * n_rows)
-        (last_test_hash,) = ranked.values_at({"draw": [n_test - 1]}).values()
+        with _ranked(df, _draw(key, seed)) as draws:
+            n_rows = draws.count("value")
+            if not n_rows:
+                return cls(key, seed, 0, 0, 0)
+            n_test = math.ceil(Fraction(str(test_share)) * n_rows)
+            (last_test_hash,) = draws.values_at({"value": [n_test - 1]}).values()
         return cls(key, seed, last_test_hash, n_rows - n_test, n_test)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -92,8 +93,15 @@ def with_folds(
 
 def _first_keys(df: DataFrame, key: str, n_folds: int) -> list[int]:
     """The key at which each fold but the first begins, found without a shuffle of the rows."""
-    ranked = RankedColumns(df, [key], value_type="bigint")
-    n_rows = ranked.count(key)
-    size, n_larger = divmod(n_rows, n_folds)
-    ranks = (fold * size + min(fold, n_larger) for fold in range(1, n_folds))
-    return list(ranked.values_at({key: [rank for rank in ranks if rank < n_rows]}).values())
+    with _ranked(df, column(key)) as keys:
+        n_rows = keys.count("value")
+        size, n_larger = divmod(n_rows, n_folds)
+        ranks = (fold * size + min(fold, n_larger) for fold in range(1, n_folds))
+        return list(keys.values_at({"value": [rank for rank in ranks if rank < n_rows]}).values())
+
+
+@contextmanager
+def _ranked(df: DataFrame, integer: Column) -> Iterator[RankedColumns]:
+    """Rank one integer per row. It is cached, as the rows are often chosen by many columns."""
+    with cached(df.select(integer.alias("value"))) as values:
+        yield RankedColumns(values, ["value"], value_type="bigint")

@@ -8,8 +8,11 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 
 from tabwright.functions.frames import number_at
+from tabwright.operators.projection import Drop
 from tabwright.operators.steps import Step
 
+_LEAF = "_leaf"
+
 
 class ShareTree(DecisionTreeRegressor):
     """A regression tree, which on a 0/1 label predicts its leaf's share of class 1.
@@ -25,25 +28,25 @@ class ShareTree(DecisionTreeRegressor):
         if any(set(settings) != {self.maxDepth} for settings in paramMaps):
             return super().fitMultiple(dataset, paramMaps)
         depths = [settings[self.maxDepth] for settings in paramMaps]
-        deepest = self.fit(dataset, {self.maxDepth: max(depths)})
-        return enumerate([cut_back(deepest, depth) for depth in depths])
+        deepest = self.fit(dataset, {self.maxDepth: max(depths), self.leafCol: _LEAF})
+        return enumerate([_cut_back(deepest, depth) for depth in depths])
 
 
 @dataclass
 class LeafValues(Step):
-    """Replaces the number of a row's ``leaf`` by that leaf's value."""
+    """Replaces the number of a row's leaf, counted from the left, by a value for that leaf."""
 
     values: list[float]
     output: str
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        return df.withColumn(self.output, number_at(self.values, "int(leaf)")).drop("leaf")
+        return df.withColumn(self.output, number_at(self.values, f"int({_LEAF})")).drop(_LEAF)
 
 
-def cut_back(tree: DecisionTreeRegressionModel, depth: int) -> Transformer:
-    """The tree as it was at a lesser depth: every leaf predicts what its ancestor there did."""
-    if depth >= tree.depth:
-        return tree
+def _cut_back(tree: DecisionTreeRegressionModel, depth: int) -> Transformer:
+    """The tree as it was at a given depth: every leaf predicts what its ancestor there did."""
+    if depth == tree.getMaxDepth():
+        return PipelineModel([tree, Drop([_LEAF])])
 
     def leaf_values(node, levels: int) -> list[float]:
         n_leaves = node.numDescendants() // 2 + 1
@@ -52,6 +55,6 @@ def cut_back(tree: DecisionTreeRegressionModel, depth: int) -> Transformer:
         children = node.leftChild(), node.rightChild()
         return [value for child in children for value in leaf_values(child, levels - 1)]
 
+    # PySpark has no accessor for a tree's nodes.
     values = leaf_values(tree._java_obj.rootNode(), depth)
-    find_leaf = tree.copy({tree.leafCol: "leaf", tree.predictionCol: ""})
-    return PipelineModel([find_leaf, LeafValues(values, tree.getPredictionCol())])
+    return PipelineModel([tree, LeafValues(values, tree.getPredictionCol())])

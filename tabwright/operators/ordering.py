@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column
+from tabwright.session import n_cores
 
 FEWEST_ROWS_PER_SLICE = 100
 MOST_ROWS_PER_SLICE = 2_000_000
@@ -102,8 +103,7 @@ class Slices:
 def _sample_borders(keys: DataFrame) -> list[str]:
     """Keys that cut the table into a slice per core, or more if it is large, as ascending JSON."""
     n_rows = keys.count()
-    n_cores = keys.sparkSession.sparkContext.defaultParallelism
-    to_fill_cores = min(n_cores, n_rows // FEWEST_ROWS_PER_SLICE)
+    to_fill_cores = min(n_cores(keys.sparkSession), n_rows // FEWEST_ROWS_PER_SLICE)
     n_slices = min(MOST_SLICES, max(to_fill_cores, math.ceil(n_rows / MOST_ROWS_PER_SLICE)))
     if n_slices < 2:
         return []

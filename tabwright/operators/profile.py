@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, DecimalType, IntegralType, LongType
 
 from tabwright.functions import sql
-from tabwright.functions.frames import small_table, stack, text_at
+from tabwright.functions.frames import small_table, stack, text_at, with_every_index
 from tabwright.operators.projection import numeric_columns
 from tabwright.operators.quantiles import Summaries, Summary, summarize
-from tabwright.session import concurrently
+from tabwright.session import concurrently, n_mergers
 
 # The quantiles of the short description, of the table overview and of the numeric summary.
 QUARTILES = (0.25, 0.5, 0.75)
@@ -79,7 +79,7 @@ def distinct_by_column(
 
 
 def estimate_distinct(df: DataFrame, columns: Sequence[str], precision: int = 15) -> DataFrame:
-    """Each column's exact ``n_values`` and an ``estimate`` of the distinct ones, without a shuffle.
+    """Each column's exact ``n_values`` and an ``estimate`` of the distinct ones, from one scan.
 
     A HyperLogLog sketch of ``2 ** precision`` registers has a standard error of
     ``1.04 / sqrt(2 ** precision)``, 0.6% by default, and counts a few dozen values one by one.
@@ -89,13 +89,20 @@ def estimate_distinct(df: DataFrame, columns: Sequence[str], precision: int = 15
         *(f"IF({value} IS NULL, NULL, xxhash64({value})) AS h{i}" for i, value in enumerate(values))
     )
     figures = sql.array(
-        f"struct(count({name}) AS n_values, "
-        f"hll_sketch_estimate(hll_sketch_agg({name}, {precision})) AS estimate)"
+        f"struct(count({name}) AS n, hll_sketch_agg({name}, {precision}) AS sketch)"
         for name in hashes.columns
     )
-    totals = hashes.selectExpr(f"{figures} AS _figures")
-    return totals.selectExpr("posexplode(_figures) AS (_index, _value)").select(
-        text_at(columns).alias("column_name"), "_value.*"
+    # Sketches are large enough that one task should not have to merge those of all the others.
+    merger = F.spark_partition_id() % n_mergers(df.sparkSession)
+    merged = hashes.withColumn("merger", merger).groupBy("merger").agg(F.expr(figures).alias("all"))
+    stacked = merged.select(F.posexplode("all").alias("_index", "_value"))
+    return (
+        with_every_index(stacked, len(columns))
+        .groupBy(text_at(columns).alias("column_name"))
+        .agg(
+            F.expr("coalesce(sum(_value.n), 0) AS n_values"),
+            F.expr("hll_sketch_estimate(hll_union_agg(_value.sketch, true)) AS estimate"),
+        )
     )
 
 

@@ -55,14 +55,15 @@ def linear_holdout_predictions(
 ) -> DataFrame:
     """Predict every salary with a linear model that has not seen a fifth of the records.
 
-    Publishes that fifth's ``scores`` and ``fit_line``.
+    Publishes the ``predictions``, and that fifth's ``scores`` and ``fit_line``.
     """
     rows = samples.salary_rows(spark, data_dir)
     marked = Holdout.fit(rows, "record_id").transform(rows)
     model = LinearModel.fit(marked.where("NOT is_test"), COUNTS, "salary")
-    predictions = model.transform(marked).select("record_id", "salary", "is_test", "prediction")
-    held_out = predictions.where("is_test")
+    scored = model.transform(marked).select("record_id", "salary", "is_test", "prediction")
     with publish(spark, output_dir) as output:
+        predictions = output.write("predictions", scored)
+        held_out = predictions.where("is_test")
         output.write_all(
             {
                 "scores": regression_scores(held_out, "salary", "prediction"),

@@ -46,7 +46,7 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct values of every season and report column, without a shuffle."""
+    """Estimate the distinct values of every season and report column, from sketches."""
     tables = ["player_seasons", "scout_reports"]
     return _for_each_table(
         spark, data_dir, tables, lambda table: profile.estimate_distinct(table, table.columns)

@@ -1,5 +1,6 @@
 """The Spark session, its shared scratch folder, and ways to reuse or overlap work on it."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -47,6 +48,21 @@ def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(key)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def n_cores(spark: SparkSession) -> int:
+    """How many tasks can run at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def n_mergers(spark: SparkSession) -> int:
+    """How many tasks should merge all other tasks' summaries, so that none gets too many."""
+    return math.isqrt(n_cores(spark))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -55,7 +71,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tabwright-"))
     return context.getCheckpointDir()

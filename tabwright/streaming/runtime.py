@@ -8,7 +8,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
-from tabwright.session import unless_set
+from tabwright.session import is_local, n_cores, unless_set
 from tabwright.sources.files import escape_glob
 from tabwright.sources.outputs import OutputFolder, Version
 from tabwright.sources.tables import read_table
@@ -108,7 +108,11 @@ def fitted_once[M: MLWritable](folder: OutputFolder, kind: type[M], fit: Callabl
 def _run(writer: DataStreamWriter, folder: OutputFolder, pace: Pace) -> None:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = writer.trigger(**trigger).option("checkpointLocation", f"{folder.path}/checkpoint")
-    with unless_set(folder.spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if is_local(folder.spark):
+        # Each partition is a state store of its own, and Spark would open 200 of them.
+        settings["spark.sql.shuffle.partitions"] = str(n_cores(folder.spark))
+    with unless_set(folder.spark, settings):
         query = writer.start()
     try:
         query.awaitTermination()

@@ -1,6 +1,8 @@
 """Streams end with the same result however their rows are batched and wherever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -116,6 +118,33 @@ def test_a_load_that_fails_halfway_through_a_batch_resumes_whole(
     assert folder.read_all("quarantine").count() == n["quarantined"].sum()
 
 
+def test_the_profile_can_be_read_while_the_stream_runs(spark, tables, tmp_path):
+    updates = pq.read_table(f"{tables}/season_updates.parquet")
+    feed, folder = tmp_path / "season_updates.parquet", OutputFolder(spark, str(tmp_path / "out"))
+
+    def updates_seen_by(batch_no: int) -> int:
+        deadline = time.monotonic() + 120
+        while not folder.has(batch_no):
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+        row = folder.latest().read("profile").first()
+        return row.n_values + row.n_null
+
+    write_parts(updates.slice(0, 1), feed, n_parts=1)
+    pq.write_table(updates, tmp_path / "next.parquet")
+    job, pace = monitoring.stream_column_profile, Pace(interval="200 milliseconds")
+    with ThreadPoolExecutor(1) as background:
+        running = background.submit(job, spark, str(tmp_path), folder.path, pace)
+        try:
+            assert updates_seen_by(0) == 1
+            (tmp_path / "next.parquet").rename(feed / "next.parquet")
+            assert updates_seen_by(1) == len(updates["update_id"].unique())
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert running.result().count() == 17
+
+
 def test_an_empty_inbox_gives_an_empty_tally(spark, tmp_path):
     assert loading.stream_load_season_files(spark, str(tmp_path)).count() == 0
 
