@@ -6,7 +6,7 @@ products over an Arrow batch. Each task reduces its rows to one summary of fixed
 
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from typing import Protocol, Self
+from typing import Protocol, Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +31,10 @@ class Mergeable(Protocol):
         """Describe the rows of both summaries together."""
 
 
-def reduce_blocks[S: Mergeable](
+S = TypeVar("S", bound=Mergeable)
+
+
+def reduce_blocks(
     df: DataFrame,
     columns: Sequence[str],
     kind: type[S],

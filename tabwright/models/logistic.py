@@ -4,6 +4,7 @@ On a few correlated features, MLlib's quasi-Newton solver takes a hundred scans
 Newton's method takes about five, and each scan advances the models of all folds at once.
 """
 
+import warnings
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -152,7 +153,9 @@ class LogisticModel(WeightedSum):
         def model(descent: _Descent) -> Self:
             if not descent.n_rows:
                 return cls({}, None, 0, None)
-            point = descent.point + descent.step
+            if not descent.done:
+                warnings.warn(f"logistic regression has not settled after {most_scans} scans")
+            point = descent.point + descent.step if descent.done else descent.point
             slopes = point[:width] / scale
             return cls(
                 dict(zip(features, slopes.tolist())),

@@ -97,7 +97,7 @@ def validation_curve(
 
 
 def held_out_predictions(rows: DataFrame, models: Sequence[Transformer], label: str) -> DataFrame:
-    """Each row's fold, ``actual``, ``prediction`` and ``score`` by the model it did not fit."""
+    """Each row's fold, ``actual``, ``prediction`` and ``score`` by its own fold's model."""
     if isinstance(models[0], WeightedSum):
         applied = WeightedSum.transform_by_fold(rows, models)
     else:

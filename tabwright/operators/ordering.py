@@ -132,16 +132,22 @@ def with_position(df: DataFrame, by: str, key: str, output: str = "row_no") -> D
 
 
 def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the least key."""
-    return df.orderBy(column(key)).limit(n)
+    """The ``n`` rows with the least unique key, in ascending order."""
+    return _first_by(df, key, column(key).asc(), n)
 
 
 def tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` rows with the greatest key, in ascending order."""
-    return df.orderBy(column(key).desc()).limit(n).sortWithinPartitions(column(key))
+    """The ``n`` rows with the greatest unique key, in ascending order."""
+    return _first_by(df, key, column(key).desc(), n)
 
 
 def head_and_tail(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     """Both ends of the table, told apart by ``side``."""
     first = head(df, key, n).select(F.lit("head").alias("side"), "*")
     return first.unionByName(tail(df, key, n).select(F.lit("tail").alias("side"), "*"))
+
+
+def _first_by(df: DataFrame, key: str, order: Column, n: int) -> DataFrame:
+    """Find the keys first. Their filter then spares the scan all other columns of most files."""
+    keys = [value for (value,) in df.select(column(key)).orderBy(order).take(n)]
+    return df.where(column(key).isin(keys)).orderBy(column(key)).limit(n)

@@ -5,7 +5,7 @@ A value is an outlier only if it lies strictly outside its limits. A missing val
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import NamedTuple, Self, TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,16 +15,16 @@ from tabwright.functions import sql
 from tabwright.functions.frames import (
     column,
     number_at,
-    select,
     small_table,
     stack_numbers,
     text_at,
     with_expressions,
 )
-from tabwright.operators.ordering import head
 from tabwright.operators.quantiles import Quantiles, find_quantiles, values_with_group_quantiles
 from tabwright.operators.steps import Step
 
+Number = TypeVar("Number", float, Column)
+
 
 class Limits(NamedTuple):
     """The least and greatest ordinary value; both are None for a column without values."""
@@ -59,7 +59,7 @@ class OutlierRule:
     def probabilities(self) -> tuple[float, float]:
         return self.lower_quantile, self.upper_quantile
 
-    def widen[T: (float, Column)](self, lower: T, upper: T) -> tuple[T, T]:
+    def widen(self, lower: Number, upper: Number) -> tuple[Number, Number]:
         """The limits for two quantiles, before the floor."""
         margin = self.reach * (upper - lower)
         return lower - margin, upper + margin
@@ -186,7 +186,7 @@ def with_preview_flag(
     rows: DataFrame, key: str, show_all_up_to: int = 10, n_shown: int = 5
 ) -> DataFrame:
     """Add ``in_preview``: all rows of a short list, or the first few of a longer one by ``key``."""
-    first = head(select(rows, [key]), key, show_all_up_to + 1).collect()
+    first = rows.select(column(key)).orderBy(column(key)).take(show_all_up_to + 1)
     if len(first) <= show_all_up_to:
         return rows.withColumn("in_preview", F.lit(True))
     return rows.withColumn("in_preview", column(key) <= first[n_shown - 1][0])

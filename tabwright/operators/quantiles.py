@@ -19,7 +19,7 @@ from tabwright.session import checkpointed
 # A rank error that takes one or two scans, however many rows there are.
 CHEAP_RANK_ERROR = 0.001
 
-type Quantiles = dict[float, float | None]
+Quantiles = dict[float, float | None]
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ class Summary:
         return self.population_std * math.sqrt(self.n / (self.n - 1))
 
 
-type Summaries = Mapping[str, Summary]
+Summaries = Mapping[str, Summary]
 
 
 def find_quantiles(

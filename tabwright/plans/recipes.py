@@ -14,7 +14,7 @@ MODEL_FEATURES = (*QUANTITIES, "tier")
 # The Turkish names of the five performance tiers, from poor to excellent.
 TIER_LABELS = ("kötü_oyuncu", "vasat_oyuncu", "ortalama_oyuncu", "iyi_oyuncu", "mükemmel_oyuncu")
 
-type Recipe = list[Step | StepEstimator]
+Recipe = list[Step | StepEstimator]
 
 
 def derived_features() -> Chain:

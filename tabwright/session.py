@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every Column operation triples the time to build a plan.
+    # Recording a Python call site for every Column operation slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -26,6 +27,8 @@ SETTINGS = {
 
 CONCURRENT_JOBS = 10
 
+R = TypeVar("R")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -85,7 +88,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a table in the shared folder, where it outlives any executor.
 
-    Parquet is read back several times faster than Spark's own checkpoint, and column by column.
+    Unlike Spark's own checkpoint, Parquet is read back column by column and knows its size.
     """
     path = fresh_folder(df.sparkSession, "checkpoint")
     df.write.parquet(path)
@@ -104,7 +107,7 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def concurrently[R](spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+def concurrently(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
     """Run independent pieces of work side by side, so that no job's tail leaves cores idle."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]

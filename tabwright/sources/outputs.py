@@ -14,7 +14,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
-from typing import Self
+from typing import Self, TypeVar
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +25,8 @@ from tabwright.sources import files
 
 _MARKER = "_COMPLETE"
 
+Storable = TypeVar("Storable", bound=MLWritable)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -56,7 +58,7 @@ class Version:
         """One of the version's tables."""
         return read_across([self], name, schema)
 
-    def save[M: MLWritable](self, name: str, model: M) -> M:
+    def save(self, name: str, model: Storable) -> Storable:
         """Store a fitted model and return the stored copy, which proves that it loads."""
         model.save(self.path_of(name))
         return type(model).load(self.path_of(name))

@@ -1,9 +1,7 @@
 """The Parquet tables of a data folder, and the column groups of the baseball tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
-
-from tabwright.operators.projection import numeric_columns
+from pyspark.sql.types import DoubleType, LongType, NumericType, StringType, StructField, StructType
 
 # A season record as it is exported: season batting, seniority, career totals, fielding and pay.
 SEASON_SCHEMA = StructType(
@@ -54,4 +52,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def measures(splits: DataFrame) -> list[str]:
     """The numeric columns of ``batting_splits`` other than its key."""
-    return numeric_columns(splits, exclude=["record_id"])
+    numeric = (field.name for field in splits.schema if isinstance(field.dataType, NumericType))
+    return [name for name in numeric if name != "record_id"]

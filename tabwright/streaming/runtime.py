@@ -4,13 +4,12 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tabwright.session import is_local, n_cores, unless_set
 from tabwright.sources.files import escape_glob
-from tabwright.sources.outputs import OutputFolder, Version
+from tabwright.sources.outputs import OutputFolder, Storable, Version
 from tabwright.sources.tables import read_table
 
 # The ids seen so far outgrow the executors' heaps, so they are kept on their disks. Each batch
@@ -96,7 +95,9 @@ def keep_current(report: DataFrame, folder: OutputFolder, name: str, pace: Pace)
     return folder.latest().read(name, report.schema)
 
 
-def fitted_once[M: MLWritable](folder: OutputFolder, kind: type[M], fit: Callable[[], M]) -> M:
+def fitted_once(
+    folder: OutputFolder, kind: type[Storable], fit: Callable[[], Storable]
+) -> Storable:
     """The model stored at the stream's first start, so that a restart cannot change it."""
     fitted = OutputFolder(folder.spark, f"{folder.path}/fitted")
     if not fitted.has(0):

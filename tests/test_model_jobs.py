@@ -120,6 +120,14 @@ def test_the_all_star_model_is_the_most_likely_one(spark, tables):
     np.testing.assert_allclose(found[["n_rows", "log_loss"]], [[len(rows), log_loss]] * 17)
 
 
+def test_the_all_star_model_reaches_the_optimum_despite_huge_counts(spark, odd_tables):
+    rows = all_stars(odd_tables)
+    design = rows[COUNTS].assign(intercept=1)
+    found = to_pandas(linear_models.all_star_classifier_fit(spark, odd_tables), "term")
+    errors = np.exp(-np.logaddexp(0, -design @ found["coefficient"])) - rows["all_star"]
+    np.testing.assert_allclose(errors @ design / (errors.abs() @ design.abs()), 0, atol=1e-6)
+
+
 def test_the_split_is_published_as_two_disjoint_tables(spark, odd_tables, tmp_path):
     found = to_pandas(validation.train_test_split(spark, odd_tables, str(tmp_path)), "record_id")
     assert set(found["n_test"]) == {found["is_test"].sum()} == {math.ceil(len(found) / 5)}

@@ -102,7 +102,8 @@ def test_one_absurd_value_does_not_stall_logistic_regression(spark, signal):
 
 def test_separable_classes_still_get_a_model_that_tells_them_apart(spark):
     rows = table(spark, x=[1, 2, 3, 4], copy=[1, 2, 3, 4], constant=[7] * 4, label=[0, 0, 1, 1])
-    model = LogisticModel.fit(rows.coalesce(1), ["x", "copy", "constant"], "label", most_scans=4)
+    with pytest.warns(UserWarning, match="not settled after 4 scans"):
+        model = LogisticModel.fit(rows, ["x", "copy", "constant"], "label", most_scans=4)
     assert values(model.transform(rows), "prediction") == [0, 0, 1, 1]
 
 

@@ -26,6 +26,22 @@ def test_positions_run_on_across_slices_and_rows_come_out_sorted(spark, many_sli
     assert numbered["id"].tolist() == np.argsort(numbers, kind="stable").tolist()
 
 
+def test_positions_hold_when_shuffle_output_is_lost_halfway(spark, many_slices):
+    # Every attempt delivers the rows in another order, as a rerun on other executors would.
+    def scramble(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(batch.num_rows))
+
+    rows = spark.range(1200).selectExpr("id", "id % 3 AS x")
+    numbered = with_position(rows.mapInArrow(scramble, rows.schema), "x", "id").rdd
+    context, slices = spark.sparkContext, list(range(numbered.getNumPartitions()))
+    found = context.runJob(numbered, list, slices[::2])
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    found += context.runJob(numbered, list, slices[1::2])
+    assert sorted(found) == [(i, i % 3, i % 3 * 400 + i // 3) for i in range(1200)]
+
+
 def test_a_hot_group_is_spread_over_the_slices(spark, many_slices):
     rows = table(spark, group=[0, 1, 1] * 700)
     sizes = to_pandas(Slices(rows, [F.col("id")], ["group"]).rows)["_slice"].value_counts()
