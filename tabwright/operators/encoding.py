@@ -133,12 +133,12 @@ class OneHotEncoder(Step):
 
         Spark takes names that differ only in case for the same, so a later one ends in ``__2``.
         """
-        taken = {name.casefold() for name in df.columns if name not in self.columns}
+        taken = {_caseless(name) for name in df.columns if name not in self.columns}
         names = []
         for indicator in self.indicators:
             options = chain([indicator.name], (f"{indicator.name}__{i}" for i in count(2)))
-            names.append(next(name for name in options if name.casefold() not in taken))
-            taken.add(names[-1].casefold())
+            names.append(next(name for name in options if _caseless(name) not in taken))
+            taken.add(_caseless(names[-1]))
         return names
 
     def set_indicators(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -180,6 +180,11 @@ class OneHotEncoder(Step):
         return numbered.select(*others, *flags)
 
 
+def _caseless(name: str) -> str:
+    """Upper case first, as the JVM does it, so that a dotless i also meets the ordinary one."""
+    return name.upper().casefold()
+
+
 def _label(df: DataFrame, name: str) -> Column:
     return F.expr(sql.label(df.schema[name]))
 

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column
-from tabwright.session import n_cores
+from tabwright.session import checkpointed, n_cores
 
 FEWEST_ROWS_PER_SLICE = 100
 MOST_ROWS_PER_SLICE = 2_000_000
@@ -125,6 +125,11 @@ def _sum_of_all(weight: Column, window: WindowSpec) -> Column:
     return F.sum(weight).over(everything)
 
 
+def with_row_key(df: DataFrame, output: str = "row_id") -> DataFrame:
+    """Give a table without a key one that rises in its present order, and is fixed for good."""
+    return checkpointed(df.withColumn(output, F.monotonically_increasing_id()))
+
+
 def with_position(df: DataFrame, by: str, key: str, output: str = "row_no") -> DataFrame:
     """Sort by a column, gaps last and ties by the unique ``key``, and number the rows from 0."""
     value = F.expr(sql.present(df.schema[by]))

@@ -186,6 +186,8 @@ class RankedColumns:
             old = self.cells[name]
             kept = old[~old["low"].isin([cell.low for cell in cells if cell.column == name])]
             together = pd.concat([kept, pieces], join="inner")
+            if together["n"].sum() != old["n"].sum():
+                raise RuntimeError(f"the values of {name} changed between scans; store them first")
             self.cells[name] = together.sort_values("low", ignore_index=True)
 
     def _stack(self, columns: Sequence[str]) -> DataFrame:

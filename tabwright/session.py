@@ -57,8 +57,14 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def n_cores(spark: SparkSession) -> int:
-    """How many tasks can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """How many tasks should be able to run at once.
+
+    A cluster that is still scaling up reports few cores; its shuffle partitions tell its real size.
+    """
+    present = spark.sparkContext.defaultParallelism
+    if is_local(spark):
+        return present
+    return max(present, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def n_mergers(spark: SparkSession) -> int:

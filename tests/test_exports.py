@@ -28,14 +28,15 @@ def test_loading_keeps_exactly_the_well_formed_lines_and_doubles_none(spark, any
     assert published(spark, tmp_path / "out", "seasons").count() == expected.num_rows
 
 
-def test_the_quarantine_says_where_a_line_came_from_and_what_is_wrong(spark, tmp_path):
+@pytest.mark.parametrize("form", ["{}", "file://{}/"])
+def test_the_quarantine_says_where_a_line_came_from_and_what_is_wrong(spark, tmp_path, form):
     folder = tmp_path / "in box 2024"
     (folder / "bulk-7").mkdir(parents=True)
     bad_number = GOOD_LINE.replace("426", "4.5")
     (folder / "bulk-7" / "part-1.csv").write_text(f"{GOOD_LINE}\n{bad_number}\n")
     (folder / "players.csv").write_bytes(f"AtBat,Hits\r\n{GOOD_LINE}\r\n\r\n1,2".encode())
 
-    seasons = ingest.load_season_files(spark, str(folder), str(tmp_path / "out"))
+    seasons = ingest.load_season_files(spark, form.format(folder), str(tmp_path / "out"))
     assert set(seasons.select("file_id", "new_league").collect()) == {(7, "N"), (None, "N")}
     assert sorted(published(spark, tmp_path / "out", "quarantine").collect()) == [
         ("bulk-7", 7, bad_number, "malformed number"),

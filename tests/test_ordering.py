@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabwright.operators import ordering
-from tabwright.operators.ordering import Slices, head_and_tail, with_position
+from tabwright.operators.ordering import Slices, head_and_tail, with_position, with_row_key
 from tests.support import table, to_pandas, values
 
 
@@ -63,6 +63,12 @@ def test_an_empty_table_stays_empty(spark):
     assert with_position(table(spark, x=[]), "x", "id").count() == 0
 
 
+def test_a_row_key_tells_copies_apart_and_keeps_their_order(spark):
+    keyed = with_row_key(table(spark, x=[5, 5, 3, 5, 1]).drop("id"))
+    assert values(keyed, "x", by="row_id") == [5, 5, 3, 5, 1]
+    assert keyed.distinct().count() == 5
+
+
 def test_a_short_table_stands_on_both_sides(spark):
     ends = head_and_tail(table(spark, x=[7, 8]), "id").select("side", "id")
     assert ends.collect() == [("head", 0), ("head", 1), ("tail", 0), ("tail", 1)]

@@ -72,7 +72,7 @@ def test_high_thresholds_are_exact_too(spark, threshold, role):
 
 def test_histograms_agree_with_numpy_and_keep_empty_bins(spark):
     numbers = np.random.default_rng(3).exponential(10, 500)
-    rows = table(spark, x=numbers, constant=[3] * 500, vast=[1e300] * 500)
+    rows = table(spark, x=numbers, constant=[1.53] * 500, vast=[1e300] * 500)
     found = to_pandas(distributions.histograms(rows, rows.columns[1:]), ["column_name", "bin_no"])
     counts, edges = np.histogram(numbers, 20)
     assert found.loc["x", "n_rows"].tolist() == counts.tolist()

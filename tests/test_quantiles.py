@@ -2,6 +2,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -87,6 +88,17 @@ def test_ranks_between_two_limits_include_the_limits(spark):
     assert not ranked.ranks_between("x", 0, 1)
 
 
+def test_values_that_change_between_scans_are_noticed(spark):
+    def draw_anew(batches):
+        for batch in batches:
+            yield pa.record_batch({"x": np.random.default_rng().lognormal(size=batch.num_rows)})
+
+    unstable = spark.range(200_000).mapInArrow(draw_anew, "x double")
+    with pytest.raises(RuntimeError, match="changed between scans"):
+        for _ in range(5):
+            summarize(unstable, ["x"], PROBABILITIES)
+
+
 def test_probabilities_are_checked(spark):
     with pytest.raises(ValueError, match="between 0 and 1"):
         summarize(table(spark, x=[1]), ["x"], [25])
