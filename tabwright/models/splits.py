@@ -1,8 +1,11 @@
-"""Hold-out splits and folds of exact size that don't depend on how the rows are stored."""
+"""Hold-out splits and folds of exact size that don't depend on how the rows are stored.
+
+Both find the key at each cut and then compare rows with it, so the rows are not shuffled. The keys
+are cached for that search, since the rows are often chosen by a filter on many columns.
+"""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from typing import Self
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabwright.functions import sql
-from tabwright.functions.frames import column, with_expressions
+from tabwright.functions.frames import column
 from tabwright.operators.ordering import Slices
 from tabwright.operators.ranks import RankedColumns
 from tabwright.operators.steps import Step
@@ -20,13 +23,15 @@ from tabwright.session import cached
 
 FOLD = "fold"
 
+# With more classes than this, sorting the rows is cheaper than finding every class's cuts.
+_MOST_CLASSES_TO_CUT = 16
+
 
 @dataclass
 class Holdout(Step):
     """Adds ``is_test``, true for the ``n_test`` rows whose key has the least seeded hash.
 
-    Fitting finds the hash at that rank, so the split is a filter and no row is shuffled. The key
-    must be unique; distinct integer keys never share a hash.
+    The key must be unique; distinct integer keys never share a hash.
     """
 
     key: str
@@ -40,12 +45,13 @@ class Holdout(Step):
         """Hold out ``test_share`` of the rows, rounded up."""
         if not 0 < test_share < 1:
             raise ValueError(f"test_share must lie between 0 and 1, not {test_share}")
-        with _ranked(df, _draw(key, seed)) as draws:
-            n_rows = draws.count("value")
+        with cached(df.select(_draw(key, seed).alias("draw"))) as draws:
+            ranked = RankedColumns(draws, ["draw"], value_type="bigint")
+            n_rows = ranked.count("draw")
             if not n_rows:
                 return cls(key, seed, 0, 0, 0)
             n_test = math.ceil(Fraction(str(test_share)) * n_rows)
-            (last_test_hash,) = draws.values_at({"value": [n_test - 1]}).values()
+            (last_test_hash,) = ranked.values_at({"draw": [n_test - 1]}).values()
         return cls(key, seed, last_test_hash, n_rows - n_test, n_test)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -69,39 +75,54 @@ def with_folds(
     """Cut the rows, in the order of the unique ``key``, into blocks numbered from 0.
 
     Sizes differ by at most one, larger blocks first. With ``stratify_by`` each class is cut on its
-    own, and rows without a class get no fold.
+    own, and rows without a class get no fold. Many classes, or a key that is no integer, cost one
+    balanced shuffle.
     """
     if n_folds < 2:
         raise ValueError(f"at least 2 folds are needed, not {n_folds}")
-    if stratify_by is None and isinstance(df.schema[key].dataType, IntegralType):
-        starts = _first_keys(df, key, n_folds)
-        return with_expressions(
-            df, {output: sql.count_true(f"{sql.quote(key)} >= {start}L" for start in starts)}
-        )
-
-    size, n_larger = f"(_total DIV {n_folds})", f"(_total % {n_folds})"
-    fold = (
-        f"int(IF(_before < {n_larger} * ({size} + 1), "
-        f"_before DIV ({size} + 1), (_before - {n_larger}) DIV {size}))"
-    )
-    if stratify_by is not None:
-        fold = f"IF({sql.present(df.schema[stratify_by])} IS NULL, NULL, {fold})"
-    classes = [] if stratify_by is None else [stratify_by]
-    ranked = Slices(df, [column(key)], classes).running_totals(weight=F.lit(1))
-    return with_expressions(ranked, {output: fold}).drop("_slice", "_before", "_total")
-
-
-def _first_keys(df: DataFrame, key: str, n_folds: int) -> list[int]:
-    """The key at which each fold but the first begins, found without a shuffle of the rows."""
-    with _ranked(df, column(key)) as keys:
-        n_rows = keys.count("value")
+    class_of_row = "0" if stratify_by is None else sql.present(df.schema[stratify_by])
+    rows = df.withColumn("_class", F.expr(class_of_row))
+
+    if isinstance(df.schema[key].dataType, IntegralType):
+        with cached(rows.select("_class", column(key))) as keys:
+            classes = [0]
+            if stratify_by is not None:
+                seen = keys.select("_class").dropna().distinct().take(_MOST_CLASSES_TO_CUT + 1)
+                classes = [value for (value,) in seen]
+            if len(classes) <= _MOST_CLASSES_TO_CUT:
+                fold = _fold_by_cuts(keys, key, classes, n_folds)
+                return rows.withColumn(output, fold).drop("_class")
+
+    ranked = Slices(rows, [column(key)], ["_class"]).running_totals(weight=F.lit(1))
+    folded = ranked.withColumn(output, _fold_by_position(n_folds))
+    return folded.drop("_class", "_slice", "_before", "_total")
+
+
+def _fold_by_cuts(keys: DataFrame, key: str, classes: Sequence, n_folds: int) -> Column:
+    """A row's fold is the number of folds of its class that begin at or before its key."""
+    members = {f"class_{i}": F.col("_class") == value for i, value in enumerate(classes)}
+    by_class = keys.select(*(F.when(test, column(key)).alias(n) for n, test in members.items()))
+    ranked = RankedColumns(by_class, list(members), value_type="bigint")
+
+    def first_ranks(n_rows: int) -> list[int]:
         size, n_larger = divmod(n_rows, n_folds)
-        ranks = (fold * size + min(fold, n_larger) for fold in range(1, n_folds))
-        return list(keys.values_at({"value": [rank for rank in ranks if rank < n_rows]}).values())
+        return [fold * size + min(fold, n_larger) for fold in range(1, min(n_folds, n_rows))]
+
+    ranks = {name: first_ranks(ranked.count(name)) for name in members}
+    first_keys = ranked.values_at(ranks)
+    fold = F.lit(None).cast("int")
+    for name, is_member in members.items():
+        begun = (f"{sql.quote(key)} >= {first_keys[name, rank]}L" for rank in ranks[name])
+        fold = F.when(is_member, F.expr(sql.count_true(begun))).otherwise(fold)
+    return fold
 
 
-@contextmanager
-def _ranked(df: DataFrame, integer: Column) -> Iterator[RankedColumns]:
-    """Rank one integer per row. It is cached, as the rows are often chosen by many columns."""
-    with cached(df.select(integer.alias("value"))) as values:
-        yield RankedColumns(values, ["value"], value_type="bigint")
+def _fold_by_position(n_folds: int) -> Column:
+    size, n_larger = f"(_total DIV {n_folds})", f"(_total % {n_folds})"
+    return F.expr(
+        f"""CASE
+            WHEN _class IS NULL THEN NULL
+            WHEN _before < {n_larger} * ({size} + 1) THEN int(_before DIV ({size} + 1))
+            ELSE int((_before - {n_larger}) DIV {size})
+        END"""
+    )

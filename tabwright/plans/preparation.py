@@ -1,5 +1,7 @@
 """Whole preparations, from raw tables to cleaned ones and to model features."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from tabwright.operators.ordering import with_position
 from tabwright.operators.outliers import count_outliers
 from tabwright.operators.steps import Chain
 from tabwright.plans import recipes
-from tabwright.session import WIDE_TABLE_SETTINGS, unless_set
+from tabwright.session import WIDE_TABLE_SETTINGS, concurrently, unless_set
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS_AND_SALARY, SEASON_COLUMNS, read_table
 
@@ -21,13 +23,17 @@ def clean_seasons(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Publishes ``seasons``, and what was found beforehand as ``salary_limits`` and ``gaps``.
     """
     seasons = read_table(spark, data_dir, "player_seasons").select("record_id", *SEASON_COLUMNS)
-    cleaning = Chain.fit(seasons, recipes.cleaning())
+    cleaning, ordered, gaps = concurrently(
+        spark,
+        partial(Chain.fit, seasons, recipes.cleaning()),
+        partial(with_position, seasons, "salary", "record_id"),
+        partial(gap_table, seasons.drop("record_id")),
+    )
     clipping, _ = cleaning.steps
-    ordered = with_position(seasons, "salary", "record_id")
     tables = {
         "seasons": cleaning.transform(ordered).select("record_id", "row_no", *SEASON_COLUMNS),
         "salary_limits": count_outliers(seasons, "salary", {"quartile": clipping.limits["salary"]}),
-        "gaps": gap_table(seasons.drop("record_id")),
+        "gaps": gaps,
     }
     with publish(spark, output_dir) as output:
         return output.write_all(tables)["seasons"]

@@ -58,6 +58,15 @@ def test_each_class_is_cut_on_its_own(spark):
     assert values(with_folds(rows, "id", 2, stratify_by="kind"), "fold") == [0, 0, 0, None, 1, 1, 0]
 
 
+@pytest.mark.parametrize("n_classes", [3, 40])
+def test_stratified_folds_with_a_hot_class_among_few_or_many(spark, n_classes):
+    kinds = np.random.default_rng(10).choice([0] * n_classes + list(range(n_classes)), 5000)
+    found = to_pandas(with_folds(table(spark, kind=kinds).repartition(5), "id", 7, "kind"), "id")
+    for _, folds in found.groupby("kind")["fold"]:
+        sizes = [len(block) for block in np.array_split(folds.index.to_numpy(), 7)]
+        np.testing.assert_array_equal(folds, np.repeat(range(7), sizes))
+
+
 def test_collinear_features_share_their_slope_by_least_squares(spark):
     x = np.arange(50.0)
     rows = table(spark, x=x, twice=2 * x, constant=[0.1] * 50, y=[math.nan, *(5 * x[1:] + 1)])
