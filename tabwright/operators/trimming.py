@@ -1,17 +1,19 @@
 """Removing outliers in steps, each of which finds its limits on the rows that are still left.
 
-The survivors are never written between steps. They stay one flat filter on the input, so each step
-reads only the columns it needs and the plan does not deepen.
+The survivors are never written between steps. They stay one flat filter on the input, so the plan
+does not deepen.
 """
 
 import math
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.frames import small_table
+from tabwright.functions import sql
+from tabwright.functions.frames import small_table, with_expressions
 from tabwright.operators.outliers import DEFAULT_RULE, QUARTILE_RULE, Limits, OutlierRule
 from tabwright.operators.quantiles import find_quantiles
 from tabwright.operators.ranks import RankedColumns
@@ -32,25 +34,43 @@ class Trimmed(NamedTuple):
 def trim_in_turn(
     df: DataFrame, columns: Sequence[str], rule: OutlierRule = DEFAULT_RULE
 ) -> Trimmed:
-    """Remove the outliers of one column after the other."""
-    survivors, fitted, removals = df, [], {}
-    for step_no, name in enumerate(columns, start=1):
-        quantiles = find_quantiles(survivors, [name], [0, *rule.probabilities, 1])[name]
-        limits = rule.limits(quantiles)
-        fitted.append((step_no, name, limits))
-        if limits.cut_into(quantiles):
-            removals[step_no] = limits.outside(name)
-            survivors = df.where(f"({' OR '.join(removals.values())}) IS NOT TRUE")
-
-    steps = [f"IF({outside}, {step_no}, NULL)" for step_no, outside in removals.items()]
-    removed_at = dict(df.groupBy(F.expr(f"coalesce({', '.join([*steps, '0'])})")).count().collect())
-    log, n_left = [], sum(removed_at.values())
-    for step_no, name, limits in fitted:
-        n_left -= removed_at.get(step_no, 0)
-        log.append((step_no, name, *limits, removed_at.get(step_no, 0), n_left))
+    """Remove the outliers of one column after the other.
+
+    A step moves the later limits only a little, so all steps are fitted together, each on the rows
+    that the last guesses for the earlier ones leave. The steps up to the first wrong guess are then
+    exact, and the rest are fitted again. That takes a few sweeps, and at worst one per column.
+    """
+    limits = dict.fromkeys(columns, Limits(None, None))
+    n_exact = 0
+    while n_exact < len(columns):
+        unsure = columns[n_exact:]
+        still_there = {
+            name: f"IF(_removed_at >= {step}, {sql.quote(name)}, NULL)"
+            for step, name in enumerate(unsure, start=n_exact)
+        }
+        left = with_expressions(_with_removal_step(df, limits), still_there)
+        quantiles = find_quantiles(left, unsure, rule.probabilities)
+        refitted = {name: rule.limits(quantiles[name]) for name in unsure}
+        wrong = (place for place, name in enumerate(unsure) if refitted[name] != limits[name])
+        n_exact += next(wrong, len(unsure)) + 1
+        limits |= refitted
+
+    marked = _with_removal_step(df, limits)
+    n_removed = Counter(dict(marked.groupBy("_removed_at").count().collect()))
+    log, n_left = [], n_removed.total()
+    for step, name in enumerate(columns):
+        n_left -= n_removed[step]
+        log.append((step + 1, name, *limits[name], n_removed[step], n_left))
+    survivors = marked.where(F.col("_removed_at") == len(columns)).drop("_removed_at")
     return Trimmed(survivors, small_table(df.sparkSession, log, _LOG))
 
 
+def _with_removal_step(df: DataFrame, limits: Mapping[str, Limits]) -> DataFrame:
+    """Add ``_removed_at``, the first step from 0 that a row fails, or else the number of steps."""
+    cases = (f"WHEN {limits[name].outside(name)} THEN {step}" for step, name in enumerate(limits))
+    return df.withColumn("_removed_at", F.expr(f"CASE {' '.join(cases)} ELSE {len(limits)} END"))
+
+
 def trim_until_stable(df: DataFrame, name: str, rule: OutlierRule = QUARTILE_RULE) -> Trimmed:
     """Remove one column's outliers again and again, until a step finds none.
 

@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tabwright import UnfitData
@@ -75,6 +76,19 @@ def test_trimming_until_stable_agrees_with_a_plain_loop(spark):
     assert survivors.count() == len(left) + 2
 
 
+def test_trimming_in_turn_is_exact_when_every_step_moves_the_next(spark):
+    random = np.random.default_rng(11)
+    shared = random.pareto(1.0, 1000)
+    left = pd.DataFrame({name: shared * random.lognormal(size=1000) for name in "abcd"})
+    survivors, log = trimming.trim_in_turn(table(spark, **left), list(left), outliers.QUARTILE_RULE)
+    for step in log.collect():
+        a, b = left[step.column_name].quantile([0.25, 0.75])
+        low, up = a - 1.5 * (b - a), b + 1.5 * (b - a)
+        n_before, left = len(left), left[left[step.column_name].between(low, up)]
+        assert step[2:] == pytest.approx((low, up, n_before - len(left), len(left)))
+    assert values(survivors, "id") == list(left.index)
+
+
 def test_trimming_a_column_without_values_removes_nothing(spark):
     rows = table(spark, x=[None, None])
     for survivors, log in trimming.trim_until_stable(rows, "x"), trimming.trim_in_turn(rows, ["x"]):
