@@ -230,8 +230,23 @@ def test_pay_is_found_to_follow_seniority_and_not_fielding(spark, tables):
     assert importance[["put_outs", "assists", "errors"]].sum() < 0.15
 
 
-def test_the_measure_that_follows_pay_tops_the_list(spark, tables):
-    top = to_pandas(forests.top_features(spark, tables), "place")
+def test_importance_goes_to_a_planted_count_and_ignores_unusable_rows(spark, tmp_path):
+    seasons = pd.DataFrame({"record_id": range(60), **dict.fromkeys(COUNTS, 1)}).astype("Int64")
+    seasons["rbi"] = seasons["record_id"]
+    seasons["salary"] = 10.0 * np.arange(60)
+    seasons.loc[0, ["at_bat", "salary"]] = 0, 1e9
+    seasons.loc[1, ["hits", "salary"]] = None, 1e9
+    seasons.loc[2, ["runs", "salary"]] = 99, np.inf
+    seasons.to_parquet(tmp_path / "player_seasons.parquet")
+
+    first, *others = forests.forest_feature_importance(spark, str(tmp_path)).collect()
+    assert first == ("rbi", 1, 1)
+    assert {row.importance for row in others} == {0}
+    assert others == sorted(others)
+
+
+def test_the_measure_that_follows_pay_tops_the_list(spark, any_tables):
+    top = to_pandas(forests.top_features(spark, any_tables), "place")
     assert top.index.tolist() == list(range(1, 21))
     assert (top.loc[1, "feature"], top["feature"].nunique()) == ("bonus", 20)
     assert top["importance"].sum() < 1

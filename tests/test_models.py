@@ -191,6 +191,13 @@ def test_the_one_scan_ridge_curve_agrees_with_the_general_curve(signal):
     np.testing.assert_allclose(to_pandas(direct), to_pandas(general.drop("n_rows")))
 
 
+def test_a_curve_shows_the_depth_that_a_pattern_needs_and_skips_unlabelled_rows(spark):
+    rows = table(spark, x=[0, 1, 2] * 20 + [1] * 5, label=[0, 1, 0] * 20 + [None] * 5)
+    rows = VectorAssembler(inputCols=["x"], outputCol="features").transform(rows)
+    curve = validation_curve(rows, ShareTree(), "maxDepth", [1, 2], Folds("id", "label", 2))
+    assert curve.collect() == [(1, 60, 0.75, 0.75), (2, 60, 1, 1)]
+
+
 @pytest.mark.parametrize("labels", [[0] * 9 + [1] * 2, [0] * 11])
 def test_a_class_with_fewer_rows_than_folds_is_refused(spark, labels):
     with pytest.raises(UnfitData, match="at least 3 rows"):
