@@ -145,10 +145,9 @@ class LineTemplates:
     @staticmethod
     def _boilerplate(recurring: DataFrame) -> DataFrame:
         """Per document, the sorted numbers of the lines to drop."""
+        line = F.struct("n_texts", "n_bytes", "n_tokens", "first_text", "line_no")
         lines = recurring.groupBy("doc_id", "text_id", "text_bytes").agg(
-            F.collect_set(
-                F.struct("n_bytes", "n_texts", "n_tokens", "first_text", "line_no")
-            ).alias("lines")
+            F.sort_array(F.collect_set(line)).alias("lines")
         )
         sums = {
             "n_tokens": "line.n_tokens",
@@ -160,7 +159,13 @@ class LineTemplates:
         )
         is_copy = f"""n_tokens >= {_COPY_TOKENS}
             AND (n_bytes >= {_COPY_SHARE} * text_bytes OR first_bytes > text_bytes / 2)"""
-        spared = F.expr(f"IF({is_copy}, 2 * array_max(lines).n_texts, 0)")
+        # A copy's family is as large as the number of texts that hold its median byte.
+        family = """reduce(lines, struct(0L AS passed, 0L AS n_texts), (so_far, line) -> IF(
+            so_far.passed < n_bytes / 2,
+            struct(so_far.passed + line.n_bytes AS passed, line.n_texts AS n_texts),
+            so_far
+        )).n_texts"""
+        spared = F.expr(f"IF({is_copy}, 2 * {family}, 0)")
         numbers = F.expr("sort_array(filter(lines, line -> line.n_texts > spared).line_no)")
         return totals.withColumn("spared", spared).select(
             "doc_id", "text_id", "spared", numbers.alias("line_numbers")
