@@ -1,8 +1,7 @@
 """Least squares from a single scan.
 
-Each task reduces its rows to a small triangular factor, and factors merge (tall-skinny QR). Unlike
-the normal equations this keeps full precision, and it gives the minimum-norm solution for collinear
-features, which MLlib does not. The factors of ten folds give all ten fits, under any penalty.
+Unlike MLlib's normal equations this keeps full precision, and it gives the minimum-norm solution for
+collinear features. The scatters of ten folds give all ten fits, under any penalty.
 """
 
 import math
@@ -10,106 +9,17 @@ from abc import abstractmethod
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from tabwright.errors import UnfitData
 from tabwright.functions import sql
-from tabwright.functions.blocks import column_means, reduce_blocks
 from tabwright.functions.frames import small_table, with_expressions
+from tabwright.models.scatter import Scatter
 from tabwright.models.splits import FOLD
 from tabwright.operators.steps import Step
 
-# Among features scaled to equal length, a direction this much weaker than the strongest is noise.
-_RANK_TOLERANCE = 1e-11
-
-
-class Scatter(NamedTuple):
-    """Rows of features, then the target, reduced to what least squares needs.
-
-    ``root.T @ root`` holds the sums of products of the columns' deviations from ``mean``.
-    """
-
-    n: int
-    mean: np.ndarray
-    root: np.ndarray
-
-    @classmethod
-    def of_table(cls, df: DataFrame, columns: Sequence[str]) -> Self | None:
-        """The scatter of the rows that have all the values, if there are any."""
-
-        def summarize(block: np.ndarray) -> Iterable[tuple[int, Self]]:
-            rows = complete(block)
-            return [(0, cls.of_block(rows))] if len(rows) else []
-
-        return reduce_blocks(df, columns, cls, summarize).get(0)
-
-    @classmethod
-    def of_folds(cls, df: DataFrame, columns: Sequence[str], n_folds: int) -> list[Self]:
-        """The scatter of each fold."""
-
-        def summarize(block: np.ndarray) -> Iterable[tuple[int, Self]]:
-            rows = complete(block)
-            for fold in np.unique(rows[:, -1]):
-                yield int(fold), cls.of_block(rows[rows[:, -1] == fold, :-1])
-
-        found = reduce_blocks(df, [*columns, FOLD], cls, summarize)
-        if len(found) < n_folds:
-            raise UnfitData(f"too few rows for {n_folds} folds")
-        return [found[fold] for fold in range(n_folds)]
-
-    @classmethod
-    def of_block(cls, rows: np.ndarray) -> Self:
-        mean = column_means(rows)
-        return cls(len(rows), mean, np.linalg.qr(rows - mean, mode="r"))
-
-    def merge(self, other: Self) -> Self:
-        n = self.n + other.n
-        gap = other.mean - self.mean
-        stacked = np.vstack([self.root, other.root, gap * math.sqrt(self.n * other.n / n)])
-        return self._make([n, self.mean + gap * (other.n / n), np.linalg.qr(stacked, mode="r")])
-
-    def solve(self, penalty: float = 0.0) -> tuple[np.ndarray, float]:
-        """The slopes and intercept of least squared error plus ``penalty`` * squared slopes."""
-        features, target = self.root[:, :-1], self.root[:, -1]
-        if penalty:
-            features = np.vstack([features, math.sqrt(penalty) * np.eye(features.shape[1])])
-            target = np.pad(target, (0, features.shape[1]))
-        varies = features.any(axis=0)
-        slopes = np.zeros(len(varies))
-        if varies.any():
-            slopes[varies] = _shortest_solution(features[:, varies], target)
-        return slopes, float(self.mean[-1] - self.mean[:-1] @ slopes)
-
-    def r2(self, slopes: np.ndarray, intercept: float) -> float | None:
-        """The share of the target's variance on these rows that a fit explains."""
-        weights = np.append(slopes, -1.0)
-        bias = self.mean @ weights + intercept
-        unexplained = np.sum((self.root @ weights) ** 2) + self.n * bias**2
-        total = np.sum(self.root[:, -1] ** 2)
-        return float(1 - unexplained / total) if total else None
-
-
-def complete(block: np.ndarray) -> np.ndarray:
-    """The rows of a block that have no gap."""
-    usable = np.isfinite(block).all(axis=1)
-    return block if usable.all() else block[usable]
-
-
-def _shortest_solution(features: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """The rank is decided on scaled features, since counts and their products differ a billionfold.
-
-    The solution is then shortened along the directions that change no prediction, in raw units.
-    """
-    lengths = np.linalg.norm(features, axis=0)
-    left, strengths, right = np.linalg.svd(features / lengths)
-    rank = np.count_nonzero(strengths > _RANK_TOLERANCE * strengths[0])
-    slopes = right[:rank].T @ (left[:, :rank].T @ target / strengths[:rank]) / lengths
-    free = (right[rank:] / lengths).T
-    return slopes - free @ np.linalg.lstsq(free, slopes)[0]
-
 
 def _all_but(folds: Sequence[Scatter], left_out: int) -> Scatter:
     return reduce(Scatter.merge, (fold for i, fold in enumerate(folds) if i != left_out))
@@ -197,7 +107,7 @@ class LinearModel(WeightedSum):
         cls, scatter: Scatter, features: Sequence[str], penalty: float, output: str
     ) -> Self:
         slopes, intercept = scatter.solve(penalty)
-        return cls(dict(zip(features, slopes.tolist())), intercept, scatter.n, output)
+        return cls(dict(zip(features, slopes.tolist())), intercept, scatter.pooled().n, output)
 
     def _outputs(self, weighted_sum: str) -> dict[str, str]:
         return {self.output: weighted_sum}
@@ -211,10 +121,10 @@ def ridge_curve(
     Features are standardized once, over all folds, so that the penalty weighs them alike.
     """
     folds = Scatter.of_folds(df, [*features, target], n_folds)
-    whole = reduce(Scatter.merge, folds)
+    whole = reduce(Scatter.merge, folds).pooled()
     deviations = np.linalg.norm(whole.root[:, :-1], axis=0) / math.sqrt(whole.n)
     scale = np.append(np.where(deviations > 0, deviations, 1.0), 1.0)
-    held_out = [Scatter(fold.n, fold.mean / scale, fold.root / scale) for fold in folds]
+    held_out = [fold.divided(scale) for fold in folds]
     training = [_all_but(held_out, i) for i in range(n_folds)]
 
     def mean_r2(scored: Sequence[Scatter], fits: Sequence[tuple]) -> float | None:
