@@ -4,7 +4,7 @@ On a few correlated features, MLlib's quasi-Newton solver takes a hundred scans
 Newton's method takes about five, and each scan advances the models of all folds at once.
 """
 
-import warnings
+import itertools
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Self
@@ -12,6 +12,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.blocks import reduce_blocks
 from tabwright.functions.frames import column, with_expressions
@@ -26,6 +27,11 @@ _LAST_STEP = 1e-5
 # A mean loss this close to 0 means that the classes are separable and no best fit exists.
 _SEPARATED = 1e-9
 
+# If only some rows are separable, the point drifts on for ever while the loss stands still. One
+# absurd value looks the same for a while, but gives way by a factor of e in every scan.
+_STILL = 1e-13
+_STILL_SCANS = 64
+
 _NO_FOLD = -1
 
 
@@ -82,18 +88,23 @@ class _Descent:
     step: np.ndarray
     loss: float = float("inf")
     n_rows: int = 0
+    n_still: int = 0
     done: bool = False
 
     def advance(self, trial: Curvature) -> None:
         """Take the step if it lowered the loss, and try half of it otherwise."""
         self.n_rows = trial.n
         if trial.loss <= self.loss:
+            self.n_still = self.n_still + 1 if trial.loss >= (1 - _STILL) * self.loss else 0
             self.point, self.loss = self.point + self.step, trial.loss
             self.step = trial.newton_step() if self.point.any() else trial.discriminant()
         else:
             self.step = self.step / 2
+        if not np.isfinite([self.loss, *self.step]).all():
+            raise UnfitData("the values are too large for logistic regression")
         settled = np.all(np.abs(self.step) <= _LAST_STEP * np.maximum(1, np.abs(self.point)))
-        self.done = bool(settled or self.loss <= _SEPARATED * trial.n)
+        separated = self.loss <= _SEPARATED * trial.n or self.n_still >= _STILL_SCANS
+        self.done = bool(settled or separated)
 
 
 @dataclass
@@ -103,13 +114,24 @@ class LogisticModel(WeightedSum):
     log_loss: float | None
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], label: str, most_scans: int = 100) -> Self:
-        """Fit without a penalty to the rows that have all features and a label of 0 or 1."""
+    def fit(
+        cls, df: DataFrame, features: Sequence[str], label: str, most_scans: int | None = None
+    ) -> Self:
+        """Fit without a penalty to the rows that have all features and a label of 0 or 1.
+
+        The fit ends when it has converged or the classes prove separable. If that takes more than
+        ``most_scans``, the data is refused; an unfinished model is never returned.
+        """
         return cls._fit_without(df, [_NO_FOLD], features, label, most_scans)[0]
 
     @classmethod
     def fit_folds(
-        cls, df: DataFrame, n_folds: int, features: Sequence[str], label: str, most_scans: int = 100
+        cls,
+        df: DataFrame,
+        n_folds: int,
+        features: Sequence[str],
+        label: str,
+        most_scans: int | None = None,
     ) -> list[Self]:
         """For each fold, the model fitted to all other folds."""
         return cls._fit_without(df, range(n_folds), features, label, most_scans)
@@ -121,7 +143,7 @@ class LogisticModel(WeightedSum):
         folds: Sequence[int],
         features: Sequence[str],
         label: str,
-        most_scans: int,
+        most_scans: int | None,
     ) -> list[Self]:
         rows = complete_rows(df, features).where(column(label).isin(0, 1))
         columns = [*features, label] if _NO_FOLD in folds else [*features, label, FOLD]
@@ -142,8 +164,10 @@ class LogisticModel(WeightedSum):
             return reduce_blocks(rows, columns, Curvature, summarize_block)
 
         descents = {fold: _Descent(np.zeros(width + 1), np.zeros(width + 1)) for fold in folds}
-        for _ in range(most_scans):
+        for n_scans in itertools.count():
             trials = {fold: d.point + d.step for fold, d in descents.items() if not d.done}
+            if trials and n_scans == most_scans:
+                raise UnfitData(f"logistic regression has not settled after {most_scans} scans")
             outcomes = scan(trials) if trials else {}
             if not outcomes:
                 break
@@ -153,9 +177,7 @@ class LogisticModel(WeightedSum):
         def model(descent: _Descent) -> Self:
             if not descent.n_rows:
                 return cls({}, None, 0, None)
-            if not descent.done:
-                warnings.warn(f"logistic regression has not settled after {most_scans} scans")
-            point = descent.point + descent.step if descent.done else descent.point
+            point = descent.point + descent.step
             slopes = point[:width] / scale
             return cls(
                 dict(zip(features, slopes.tolist())),
