@@ -18,8 +18,8 @@ def histograms(
     """Count each column's values in bins of equal width between its extremes.
 
     Bins are left-closed, the last also holds the maximum, and empty ones are kept. A constant
-    column spans half a unit either way and fills the middle bin; a column without values has no
-    rows. ``summaries`` that are at hand save the scan for the extremes.
+    column spans half a unit either way, or fills the middle bin if it is too large for that. A
+    column without values has no rows. ``summaries`` at hand save the scan for the extremes.
     """
     summaries = summaries or summarize(df, columns)
     filled = {name: summaries[name] for name in columns if summaries[name].n}
@@ -29,8 +29,7 @@ def histograms(
     ]
     start, span = number_at(low for low, _ in ends), number_at(high - low for low, high in ends)
 
-    spread = number_at(each.high - each.low for each in filled.values())
-    position = F.floor(F.try_divide((F.col("_value") - start) * n_bins, spread))
+    position = F.floor(F.try_divide((F.col("_value") - start) * n_bins, span))
     bin_no = F.least(F.coalesce(position, F.lit(n_bins // 2)), F.lit(n_bins - 1)).cast("int")
     values = stack_numbers(df, list(filled)).where("_value IS NOT NULL")
     every_bin = df.sparkSession.range(0, len(filled) * n_bins, numPartitions=1).selectExpr(

@@ -16,12 +16,11 @@ def missing_flags(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Flag each record's gaps, so that being missing can serve as a feature.
 
     Returns a flag for every exported column. Publishes ``flagged_seasons``, the season table with
-    flags for just the columns that have gaps.
+    a flag for each of its columns that has gaps.
     """
     seasons = read_table(spark, data_dir, "player_seasons")
-    with_gaps = missing.columns_with_gaps(seasons.select(*SEASON_COLUMNS))
     with publish(spark, output_dir) as output:
-        output.write("flagged_seasons", missing.with_gap_flags(seasons, with_gaps))
+        output.write("flagged_seasons", missing.with_gap_flags(seasons))
     flagged = missing.with_gap_flags(seasons, SEASON_COLUMNS)
     return flagged.select("record_id", *map(missing.flag_name, SEASON_COLUMNS))
 

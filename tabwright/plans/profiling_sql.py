@@ -23,7 +23,7 @@ def _histograms(values: str, n_bins: int) -> str:
             FROM present GROUP BY column_name
         ), binned AS (
             SELECT column_name, x,
-                if(pad > 0, {n_bins // 2}, floor((x - lo) * {n_bins} / (hi - lo))) AS position,
+                if(lo = hi, {n_bins // 2}, floor((x - lo) * {n_bins} / (hi - lo))) AS position,
                 least(position, {n_bins - 1})::INT AS bin_no
             FROM present JOIN ends USING (column_name)
         )

@@ -53,8 +53,8 @@ def test_the_stored_points_are_those_beyond_the_whiskers(run):
 def test_only_columns_with_gaps_get_a_stored_flag(spark, tables, tmp_path):
     gaps.missing_flags(spark, tables, str(tmp_path))
     rows = read_pandas(tables, "player_seasons")
-    flags = [f"{name}_na_flag" for name in SEASON_COLUMNS if rows[name].hasnans]
-    assert 0 < len(flags) < len(SEASON_COLUMNS)
+    flags = [f"{name}_na_flag" for name in rows if rows[name].hasnans]
+    assert "agency_na_flag" in flags and "record_id_na_flag" not in flags
     assert published(spark, tmp_path, "flagged_seasons").columns == [*rows, *flags]
 
 
