@@ -114,8 +114,8 @@ class OneHotEncoder(Step):
         """Find the categories, ordered by value: strings by code point, and 2 before 10.
 
         ``drop_first`` leaves out each column's first category, which the others imply.
-        ``flag_gaps`` adds an indicator for missing values. Columns that would make the table wider
-        than ``most_indicators`` are refused; merge their rare values first.
+        ``flag_gaps`` adds an indicator for missing values. One table cannot hold more than
+        ``most_indicators``; ``indicators.Indicators`` spreads any number over several.
         """
         seen = stack_labels(df, columns).dropna().distinct().take(most_indicators + 1)
         if len(seen) > most_indicators:

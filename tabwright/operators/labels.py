@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple, Self
 
+from pyspark.ml import Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,33 +21,66 @@ _ENTRY_BYTES = 64
 _HOT_SHARE = 0.0001
 
 
+class Codes(NamedTuple):
+    """One column's stored ``(_value, _code, count)`` table, and how large it is."""
+
+    table: DataFrame
+    n_values: int
+    n_rows: int
+    n_bytes: int
+
+    @classmethod
+    def of(cls, df: DataFrame, name: str) -> Self:
+        values = df.select(F.expr(sql.present(df.schema[name])).alias("_value")).dropna()
+        counts = checkpointed(values.groupBy("_value").count())
+        n_values, n_rows, n_bytes = counts.selectExpr(
+            "count(*)", "sum(count)", f"sum(octet_length(string(_value)) + {_ENTRY_BYTES})"
+        ).first()
+        numbered = Slices(counts, [F.col("_value")]).numbered("_code")
+        return cls(numbered, n_values, n_rows or 0, n_bytes or 0)
+
+
+class LabelEncoder(Transformer):
+    """Adds ``new_<column>_num``, from 0 in the order of the fitted values.
+
+    Gaps stay gaps, and values that the fit never saw become gaps. A column's codes are broadcast if
+    they measure at most ``broadcast_bytes``. Otherwise they are joined by a shuffle in which no
+    frequent value, and no gap, can pile up in one task.
+    """
+
+    def __init__(self, codes: dict[str, Codes], broadcast_bytes: int) -> None:
+        super().__init__()
+        self.codes, self.broadcast_bytes = codes, broadcast_bytes
+
+    @classmethod
+    def fit(
+        cls, df: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
+    ) -> Self:
+        """Number each column's distinct values."""
+        tables = concurrently(df.sparkSession, *(partial(Codes.of, df, name) for name in columns))
+        return cls(dict(zip(columns, tables)), broadcast_bytes)
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        for name, codes in self.codes.items():
+            keyed = df.withColumn("_value", F.expr(sql.present(df.schema[name])))
+            if codes.n_bytes <= self.broadcast_bytes:
+                coded = keyed.join(F.broadcast(codes.table.drop("count")), "_value", "left")
+            else:
+                coded = _join_around_hot_values(keyed, codes.table, codes.n_rows)
+            df = coded.withColumn(code_name(name), F.col("_code")).drop("_value", "_code")
+        return df
+
+
+def code_name(name: str) -> str:
+    """The name of the column that holds the codes of column ``name``."""
+    return f"new_{name}_num"
+
+
 def with_label_codes(
     df: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:
-    """Add ``new_<column>_num``, from 0 in the order of the values. Gaps stay gaps.
-
-    A column's codes are broadcast if they measure at most ``broadcast_bytes``. Otherwise they are
-    joined by a shuffle in which no frequent value, and no gap, can pile up in one task.
-    """
-    tables = concurrently(df.sparkSession, *(partial(_code_table, df, name) for name in columns))
-    for name, (codes, n_rows, n_bytes) in zip(columns, tables):
-        keyed = df.withColumn("_value", F.expr(sql.present(df.schema[name])))
-        if n_bytes <= broadcast_bytes:
-            coded = keyed.join(F.broadcast(codes.drop("count")), "_value", "left")
-        else:
-            coded = _join_around_hot_values(keyed, codes, n_rows)
-        df = coded.withColumn(f"new_{name}_num", F.col("_code")).drop("_value", "_code")
-    return df
-
-
-def _code_table(df: DataFrame, name: str) -> tuple[DataFrame, int, int]:
-    """A column's ``(_value, _code, count)`` table, the rows it covers and its size in bytes."""
-    values = df.select(F.expr(sql.present(df.schema[name])).alias("_value")).dropna()
-    counts = checkpointed(values.groupBy("_value").count())
-    n_rows, n_bytes = counts.selectExpr(
-        "sum(count)", f"sum(octet_length(string(_value)) + {_ENTRY_BYTES})"
-    ).first()
-    return Slices(counts, [F.col("_value")]).numbered("_code"), n_rows or 0, n_bytes or 0
+    """Fit a ``LabelEncoder`` to a table and apply it to the same."""
+    return LabelEncoder.fit(df, columns, broadcast_bytes).transform(df)
 
 
 def _join_around_hot_values(keyed: DataFrame, codes: DataFrame, n_rows: int) -> DataFrame:

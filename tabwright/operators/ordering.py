@@ -23,6 +23,8 @@ MOST_SLICES = 32_768
 _SAMPLES_PER_SLICE = 32
 _FEWEST_SAMPLES = 2_000
 
+_COPIES_PER_RUN = 50_000
+
 # The low 33 bits of ``monotonically_increasing_id`` count the rows of a partition.
 _PLACE_IN_PARTITION = f"monotonically_increasing_id() % {2**33}"
 
@@ -130,6 +132,23 @@ def with_row_key(df: DataFrame, output: str = "row_id") -> DataFrame:
     return checkpointed(df.withColumn(output, F.monotonically_increasing_id()))
 
 
+def with_content_key(df: DataFrame, output: str = "row_id") -> DataFrame:
+    """Key each row by a hash of its values and of its number among the rows that equal it.
+
+    Unlike ``with_row_key``, this does not depend on how the table is stored or split. Equal rows
+    are counted and then made anew, a bounded number per task, so any share of them may be equal.
+    """
+    values = [column(name) for name in df.columns]
+    counted = df.groupBy(values).agg(F.count("*").alias("_n"))
+    firsts = F.expr(f"explode(sequence(0L, _n - 1, {_COPIES_PER_RUN}))")
+    many = counted.where(f"_n > {_COPIES_PER_RUN}").withColumn("_first", firsts)
+    few = counted.where(f"_n <= {_COPIES_PER_RUN}").withColumn("_first", F.lit(0))
+    copies = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN}, _n) - 1))")
+    rows = few.union(many.repartition("_first", *values)).withColumn("_copy", copies)
+    key = F.xxhash64(*values, *(value.isNull() for value in values), "_copy")
+    return rows.select(*values, key.alias(output))
+
+
 def with_position(df: DataFrame, by: str, key: str, output: str = "row_no") -> DataFrame:
     """Sort by a column, gaps last and ties by the unique ``key``, and number the rows from 0."""
     value = F.expr(sql.present(df.schema[by]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.encoding import OneHotEncoder, OrdinalEncoder, RareEncoder
+from tabwright.operators.indicators import Indicators
 from tabwright.operators.labels import with_label_codes
 from tabwright.operators.steps import Chain
 from tabwright.sources.outputs import publish
@@ -34,14 +35,15 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Replace leagues, division and position by 0/1 indicators, less each one's first category.
 
-    Returns the indicators that are 1. Publishes the wide table as ``encoded_seasons``.
+    Returns the indicators that are 1. Publishes the wide table as ``encoded_seasons``. Indicators
+    beyond a thousand go into ``encoded_seasons_1``, ``encoded_seasons_2``, ... by ``record_id``.
     """
     seasons = read_table(spark, data_dir, "player_seasons")
-    encoder = OneHotEncoder.fit(seasons, ["league", "division", "new_league", "field_position"])
+    indicators = Indicators.fit(seasons, ["league", "division", "new_league", "field_position"])
     with publish(spark, output_dir) as output:
-        output.write("encoded_seasons", encoder.transform(seasons))
-    ones = encoder.set_indicators(seasons, keep=["record_id"]).where("indicator_no IS NOT NULL")
-    return ones.select("record_id", "indicator_no", "indicator_name")
+        for number, table in enumerate(indicators.tables(seasons, "record_id")):
+            output.write(f"encoded_seasons_{number}" if number else "encoded_seasons", table)
+    return indicators.ones(seasons, "record_id")
 
 
 def rare_encode(spark: SparkSession, data_dir: str) -> DataFrame:
