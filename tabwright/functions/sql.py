@@ -65,6 +65,11 @@ def count_true(conditions: Iterable[str]) -> str:
     return " + ".join(f"int({condition})" for condition in conditions) or "0"
 
 
+def mean(value: str) -> str:
+    """An aggregate for the mean that is exact for a constant, so that centring leaves pure zeros."""
+    return f"least(greatest(avg({value}), min({value})), max({value}))"
+
+
 def varies(value: str) -> str:
     """An aggregate that tells exactly whether values differ, which a rounded variance cannot."""
     return f"min({value}) < max({value})"

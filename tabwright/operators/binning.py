@@ -10,10 +10,15 @@ from pyspark.sql import DataFrame
 from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.frames import text_at, with_expressions
-from tabwright.operators.quantiles import find_quantiles
+from tabwright.operators.quantiles import Quantiles, find_quantiles
 from tabwright.operators.steps import Step
 
 
+def bin_shares(n_bins: int) -> list[Fraction]:
+    """The share of the rows that lies below each edge, from 0 to 1."""
+    return [Fraction(i, n_bins) for i in range(n_bins + 1)]
+
+
 @dataclass
 class QuantileBins(Step):
     """Adds a bin number from 0 and, if there are labels, ``<output>_label``.
@@ -37,16 +42,19 @@ class QuantileBins(Step):
         labels: Sequence[str] | None = None,
         rank_error: float = 0.0,
         allow_empty_bins: bool = False,
+        quantiles: Quantiles | None = None,
     ) -> Self:
         """Find the edges, exactly unless a ``rank_error`` is allowed.
 
         Edges that repeat, the minimum and maximum included, mean that one value is too frequent
         for bins of equal size. That is refused unless ``allow_empty_bins`` is set.
+        ``quantiles`` at hand for the ``bin_shares`` save the scans.
         """
         if labels is not None and len(labels) != n_bins:
             raise ValueError(f"{n_bins} bins need {n_bins} labels, not {len(labels)}")
-        shares = [Fraction(i, n_bins) for i in range(n_bins + 1)]
-        edges = list(find_quantiles(df, [column], shares, rank_error)[column].values())
+        shares = bin_shares(n_bins)
+        quantiles = quantiles or find_quantiles(df, [column], shares, rank_error)[column]
+        edges = [quantiles[share] for share in shares]
         if None not in edges and len(set(edges)) < len(edges) and not allow_empty_bins:
             raise UnfitData(f"the bin edges of {column} repeat: {edges}")
         return cls(column, output, edges[1:-1], labels and list(labels))

@@ -12,7 +12,6 @@ from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.frames import column, small_table, stack, text_at, with_expressions
 from tabwright.operators.profile import column_info
-from tabwright.operators.quantiles import summarize
 from tabwright.operators.steps import Step
 
 
@@ -80,7 +79,8 @@ class MeanImputer(Step):
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], require_values: bool = False) -> Self:
         """Find the means. A column without values stays empty, or is refused on request."""
-        means = {name: summary.mean for name, summary in summarize(df, columns).items()}
+        found = df.selectExpr(*(sql.mean(sql.finite(name)) for name in columns), "count(*)").first()
+        means = dict(zip(columns, found))
         empty = [name for name, mean in means.items() if mean is None]
         if require_values and empty:
             raise UnfitData(f"no values to take a mean from in: {', '.join(empty)}")

@@ -27,7 +27,7 @@ class Summary:
     """One numeric column's figures. Without values, the extremes, moments and quantiles are None.
 
     ``n_distinct`` is known only if the scans happened to tell all values apart, as they do for
-    small whole numbers.
+    small whole numbers. There are at least ``fewest_distinct`` in any case.
     """
 
     n: int
@@ -37,6 +37,7 @@ class Summary:
     high: float | None = None
     mean: float | None = None
     population_std: float | None = None
+    fewest_distinct: int = 0
 
     @property
     def sample_std(self) -> float | None:
@@ -64,12 +65,17 @@ def summarize(
     columns: Sequence[str],
     probabilities: Sequence[float] = (),
     rank_error: float = 0.0,
+    quantiles_of: Sequence[str] | None = None,
 ) -> dict[str, Summary]:
-    """The count, extremes and moments of many columns, from the same scans as their quantiles."""
+    """The count, extremes and moments of many columns, from the same scans as their quantiles.
+
+    ``quantiles_of`` narrows the quantiles, which may take further scans, to some of the columns.
+    """
     ranked = RankedColumns(df, columns, moments=True, one_cell=not probabilities)
     first_scan = dict(ranked.cells)
+    ranked.cells = {name: first_scan[name] for name in quantiles_of or columns}
     quantiles = ranked.quantiles(probabilities, rank_error)
-    return {name: _pool(first_scan[name], quantiles[name]) for name in columns}
+    return {name: _pool(first_scan[name], quantiles.get(name, {})) for name in columns}
 
 
 def _pool(cells: pd.DataFrame, quantiles: Quantiles) -> Summary:
@@ -81,7 +87,8 @@ def _pool(cells: pd.DataFrame, quantiles: Quantiles) -> Summary:
     mean = float(np.clip(np.average(means, weights=n), low, high))
     variance = np.average(variances + (means - mean) ** 2, weights=n) if low < high else 0.0
     n_distinct = len(cells) if cells["low"].equals(cells["high"]) else None
-    return Summary(int(n.sum()), n_distinct, quantiles, low, high, mean, math.sqrt(variance))
+    deviation = math.sqrt(variance)
+    return Summary(int(n.sum()), n_distinct, quantiles, low, high, mean, deviation, len(cells))
 
 
 def values_with_group_quantiles(

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField
 
 from tabwright.functions import sql
-from tabwright.functions.frames import small_table
+from tabwright.functions.frames import select, small_table
 from tabwright.operators.profile import count_distinct
+from tabwright.operators.quantiles import Summaries
 
 
 class Role(StrEnum):
@@ -62,6 +63,14 @@ def infer_roles(df: DataFrame, rule: RoleRule = RoleRule()) -> dict[str, Role]:
     return {name: rule.role(types[name], n) for name, n in at_least.items()}
 
 
+def quantities(df: DataFrame, summaries: Summaries, rule: RoleRule = RoleRule()) -> list[str]:
+    """The summarized columns that are numeric by role. Only doubtful ones are scanned again."""
+    sure = {name for name, each in summaries.items() if each.fewest_distinct >= rule.fewest_numbers}
+    doubtful = [name for name in summaries if name not in sure and summaries[name].n_distinct is None]
+    sure.update(having_role(infer_roles(select(df, doubtful), rule), Role.NUMERIC))
+    return [name for name in summaries if name in sure]
+
+
 def _fewest_distinct(field: StructField) -> str:
     """Each value sets one of 64 bits by its hash, so no more bits are set than there are values."""
     value = sql.present(field)

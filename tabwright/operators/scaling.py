@@ -7,9 +7,9 @@ from typing import Self
 from pyspark.sql import DataFrame
 
 from tabwright.functions import sql
-from tabwright.functions.frames import select, with_expressions
-from tabwright.operators.quantiles import summarize
-from tabwright.operators.roles import Role, having_role, infer_roles
+from tabwright.functions.frames import with_expressions
+from tabwright.operators.quantiles import Summaries, summarize
+from tabwright.operators.roles import quantities
 from tabwright.operators.steps import Step
 
 
@@ -24,14 +24,23 @@ class Standardizer(Step):
     deviations: dict[str, float]
 
     @classmethod
-    def fit(cls, df: DataFrame, columns: Sequence[str], skip_categories: bool = False) -> Self:
-        """Find the scales. ``skip_categories`` leaves alone the columns with few values."""
+    def fit(
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        skip_categories: bool = False,
+        summaries: Summaries | None = None,
+    ) -> Self:
+        """Find the scales. ``skip_categories`` leaves alone the columns with few values.
+
+        ``summaries`` at hand save the scan, and that for the roles where they tell enough.
+        """
+        summaries = summaries or summarize(df, columns)
         if skip_categories:
-            columns = having_role(infer_roles(select(df, columns)), Role.NUMERIC)
-        summaries = summarize(df, columns)
+            columns = quantities(df, {name: summaries[name] for name in columns})
         return cls(
-            {name: summary.mean for name, summary in summaries.items()},
-            {name: summary.population_std or 1.0 for name, summary in summaries.items()},
+            {name: summaries[name].mean for name in columns},
+            {name: summaries[name].population_std or 1.0 for name in columns},
         )
 
     def _transform(self, df: DataFrame) -> DataFrame:

@@ -1,9 +1,14 @@
 """How season records become model features. A recipe is a list of stages for ``Chain.fit``."""
 
-from tabwright.operators.binning import QuantileBins
+from typing import Self
+
+from pyspark.sql import DataFrame
+
+from tabwright.operators.binning import QuantileBins, bin_shares
 from tabwright.operators.missing import MeanImputer
 from tabwright.operators.outliers import NON_NEGATIVE_QUARTILE_RULE, OutlierLimits
 from tabwright.operators.projection import Product, Ratio
+from tabwright.operators.quantiles import summarize
 from tabwright.operators.scaling import Standardizer
 from tabwright.operators.steps import Chain, Step, StepEstimator
 from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY
@@ -29,6 +34,18 @@ def tiers(**options) -> StepEstimator:
     return QuantileBins.estimator(column="stat_product", output="tier", n_bins=5, **options)
 
 
+class TiersAndScales(Chain):
+    """Adds the ``tiers`` and standardizes the ``QUANTITIES``."""
+
+    @classmethod
+    def fit(cls, df: DataFrame, skip_categories: bool = False) -> Self:
+        """Fit both steps from the same scans."""
+        shares = bin_shares(len(TIER_LABELS))
+        summaries = summarize(df, QUANTITIES, shares, quantiles_of=["stat_product"])
+        bins = tiers(quantiles=summaries["stat_product"].quantiles).fit(df)
+        return cls([bins, Standardizer.fit(df, QUANTITIES, skip_categories, summaries)])
+
+
 def cleaning(require_values: bool = False) -> Recipe:
     """Clip the salaries, and only then fill gaps, so that outliers don't pull the mean."""
     return [
@@ -39,16 +56,19 @@ def cleaning(require_values: bool = False) -> Recipe:
 
 def feature_table() -> Recipe:
     """Features for analysis: an undefined ratio stays null, and few-valued counts stay unscaled."""
-    scaling = Standardizer.estimator(columns=QUANTITIES, skip_categories=True)
-    return [*cleaning(), derived_features(), tiers(), scaling]
+    return [*cleaning(), derived_features(), TiersAndScales.estimator(skip_categories=True)]
 
 
 def model_input() -> Recipe:
     """Features for a model: all of ``MODEL_FEATURES`` get a value, or the data is refused."""
-    fill_ratio = MeanImputer.estimator(columns=["hm_run_ratio"], require_values=True)
-    return [*cleaning(require_values=True), derived_features(), fill_ratio, tiers()]
+    return [*_filled_quantities(), tiers()]
 
 
 def scaled_model_input() -> Recipe:
     """The same on one scale. That changes no prediction, but makes coefficients comparable."""
-    return [*model_input(), Standardizer.estimator(columns=QUANTITIES)]
+    return [*_filled_quantities(), TiersAndScales.estimator()]
+
+
+def _filled_quantities() -> Recipe:
+    fill_ratio = MeanImputer.estimator(columns=["hm_run_ratio"], require_values=True)
+    return [*cleaning(require_values=True), derived_features(), fill_ratio]
