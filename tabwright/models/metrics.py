@@ -4,9 +4,11 @@ Each score uses just the rows that have what it needs. ``by`` names columns to s
 on its own; without it there is always exactly one row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ from tabwright.functions.frames import column, small_table
 from tabwright.operators.ordering import sum_before
 from tabwright.operators.ranks import cell_of
 
+_RUN = ("n_positive", "n_negative", "_won")
+
 
 def regression_aggregates(actual: str, predicted: str) -> list[Column]:
     """``n_rows``, ``mse``, ``rmse``, ``mae`` and ``r2``, which is null if the truth is constant."""
@@ -87,20 +91,17 @@ def area_under_roc(df: DataFrame, truth: str, score: str, by: Sequence[str] = ()
     won inside it, and runs join into longer ones: first the distinct scores within a range
     partition, then the partitions. Not even the largest group passes through one task.
     """
+    scored = df.groupBy(*map(column, by), F.expr(sql.finite(score)).alias("_score"))
+    counts = scored.agg(*_class_counts(truth, score))
     groups = [column(name) for name in by]
-    scores = (
-        df.groupBy(*groups, F.expr(sql.finite(score)).alias("_score"))
-        .agg(*_class_counts(truth, score))
-        .withColumn("_won", F.expr("0.5D * n_positive * n_negative"))
-        .repartitionByRange(*groups, "_score")
-        .withColumn("_range", F.spark_partition_id())
-    )
-    ranges = _join_runs(scores, [*groups, F.col("_range")], "_score")
-    return _join_runs(ranges, groups, "_range").select(
-        *groups,
-        "n_positive",
-        "n_negative",
-        F.expr("try_divide(_won, double(n_positive) * n_negative) AS auc"),
+    in_order = counts.repartitionByRange(*groups, "_score").sortWithinPartitions(*groups, "_score")
+    beaten = sum_before(F.col("n_negative"), Window.partitionBy(*groups).orderBy("_score"))
+    runs = _sorted_runs(in_order, by).withColumn("_beaten", beaten)
+    n_pairs = "double(sum(n_positive)) * sum(n_negative)"
+    return runs.groupBy(*groups).agg(
+        F.expr("coalesce(sum(n_positive), 0) AS n_positive"),
+        F.expr("coalesce(sum(n_negative), 0) AS n_negative"),
+        F.expr(f"try_divide(sum(_won + double(n_positive) * _beaten), {n_pairs}) AS auc"),
     )
 
 
@@ -140,15 +141,33 @@ def _class_counts(truth: str, score: str) -> list[Column]:
     ]
 
 
-def _join_runs(runs: DataFrame, within: Sequence[Column], order: str) -> DataFrame:
-    """Join consecutive runs: a run's class 1 rows beat the class 0 rows of all earlier runs."""
-    beaten = sum_before(F.col("n_negative"), Window.partitionBy(*within).orderBy(order))
-    return (
-        runs.withColumn("_beaten", beaten)
-        .groupBy(*within)
-        .agg(
-            F.expr("coalesce(sum(n_positive), 0) AS n_positive"),
-            F.expr("coalesce(sum(n_negative), 0) AS n_negative"),
-            F.expr("sum(_won + double(n_positive) * _beaten) AS _won"),
-        )
+def _sorted_runs(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce each group's scores within a sorted partition to one row, where they already are."""
+
+    def join_runs(runs: pa.Table) -> pa.Table:
+        """A run's class 1 rows beat the class 0 rows of its group's earlier runs."""
+        groups = runs["_group"].combine_chunks().dictionary_encode().indices.to_numpy()
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        positives, negatives, won = (runs[name].to_numpy() for name in _RUN)
+        before = negatives.cumsum() - negatives
+        won = won + positives * (before - before[starts][groups]).astype(float)
+        joined = runs.drop_columns(list(_RUN)).take(starts)
+        for name, values in zip(_RUN, (positives, negatives, won)):
+            joined = joined.append_column(runs.field(name), [np.add.reduceat(values, starts)])
+        return joined
+
+    def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            joined = join_runs(pa.Table.from_batches([*unfinished, batch]))
+            yield from joined[:-1].to_batches()
+            unfinished = joined[-1:].to_batches()
+        yield from unfinished
+
+    singles = counts.select(
+        *map(column, by),
+        F.to_json(F.struct(F.lit(0), *map(column, by))).alias("_group"),
+        *("_score", "n_positive", "n_negative"),
+        F.expr("0.5D * n_positive * n_negative AS _won"),
     )
+    return singles.mapInArrow(reduce_partition, singles.schema)

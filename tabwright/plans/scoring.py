@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.models import metrics
+from tabwright.session import checkpointed
 from tabwright.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scout_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the scouts by forecast errors, F1 and AUC. Copies of a report count once."""
-    reports = (
+    reports = checkpointed(
         read_table(spark, data_dir, "scout_reports")
         .where("scout_id IS NOT NULL")
         .drop("record_id", "written_at", "grade", "remarks")

@@ -1,6 +1,7 @@
 """Helpers that the tests share."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
@@ -28,6 +29,20 @@ def published(spark: SparkSession, folder: Path, name: str) -> DataFrame:
     return OutputFolder(spark, str(folder)).latest().read(name)
 
 
+def records_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many records all tasks read from files while some work is done."""
+    context = spark.sparkContext._jsc.sc()
+
+    def next_stage() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.dagScheduler().nextStageId()
+
+    first = next_stage()
+    work()
+    stages = range(first, next_stage())
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def least_squares(features, target, penalty: float = 0.0) -> tuple[np.ndarray, float]:
     """The minimum-norm slopes and the intercept, by NumPy on all the rows."""
     x, y = np.asarray(features, float), np.asarray(target, float)

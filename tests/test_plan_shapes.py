@@ -8,7 +8,8 @@ import pytest
 from tabwright.models.linear import LinearModel
 from tabwright.operators import correlation, distributions, missing, profile
 from tabwright.operators.roles import infer_roles
-from tabwright.plans import encodings, features, groups, outliers, scoring, validation
+from tabwright.plans import encodings, features, groups, outliers, preparation, scoring, validation
+from tests.support import read_pandas, records_read_by
 
 
 def physical_plan(df) -> str:
@@ -56,6 +57,16 @@ def test_ranking_gathers_nothing_in_one_task_and_pairs_no_rows(spark, tables, jo
     assert not re.search("SinglePartition|Cartesian|NestedLoop|percentile|collect_", plan)
 
 
+def test_preparing_features_takes_six_scans_at_most(spark, larger_tables):
+    n_read = records_read_by(spark, lambda: preparation.prepare_features(spark, larger_tables))
+    assert 1 < n_read / len(read_pandas(larger_tables, "player_seasons")) <= 6
+
+
+def test_exact_auc_shuffles_the_distinct_scores_twice_and_then_only_their_runs(spark, tables):
+    runs, scores = physical_plan(scoring.roc_auc(spark, tables)).split("MapInArrow")
+    assert (runs.count("Exchange"), scores.count("Exchange")) == (1, 2)
+
+
 def test_outlier_limits_reach_the_parquet_scan(spark, tables):
     assert "PushedFilters: [IsNotNull(salary), Or(LessThan(salary" in physical_plan(
         outliers.outlier_rows(spark, tables)
