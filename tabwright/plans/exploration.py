@@ -20,11 +20,11 @@ def explore_seasons(
     """Explore a folder of CSV exports in one job.
 
     Returns the roles, shares, summaries and salary means as one long table. Publishes the parsed
-    ``seasons``, which spares every report a parse of its own, and all ``exploration_reports``.
+    ``seasons``, which spares every report a parse of its own, the ``quarantine`` and all
+    ``exploration_reports``.
     """
-    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
-        seasons = output.write("seasons", exports.typed_rows(lines))
+        seasons = exports.load(input_dir, output)
         reports = output.write_all(exploration_reports(seasons))
 
     figures = reports["summaries"].withColumnsRenamed(

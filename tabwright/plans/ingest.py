@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.operators.upsert import latest_per_key, upsert
 from tabwright.sources import exports
+from tabwright.sources.csv_files import CsvFiles
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import UPDATE_ORDER, read_table
 
@@ -13,14 +14,20 @@ def load_season_files(
 ) -> DataFrame:
     """Load a folder of CSV exports into a typed table, setting malformed lines aside.
 
-    Publishes ``seasons`` and ``quarantine``.
+    Publishes ``seasons`` and ``quarantine``. Every row names its ``export``.
     """
-    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
-        stored = output.write_all(
-            {"seasons": exports.typed_rows(lines), "quarantine": exports.quarantined_lines(lines)}
-        )
-    return stored["seasons"]
+        return exports.load(input_dir, output)
+
+
+def load_csv_files(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load CSV files with headers of their own into one table, matching columns by name.
+
+    Publishes the ``table``, and a ``quarantine`` of the records with surplus fields.
+    """
+    files = CsvFiles.scan(spark, input_dir)
+    with publish(spark, output_dir) as output:
+        return output.write_all({"table": files.table(), "quarantine": files.surplus()})["table"]
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,25 +1,45 @@
-"""CSV files of any layout: missing-value tokens, and types inferred from all the values."""
+"""CSV files of any layout: columns matched by name, and types inferred from all the values.
+
+The dialect is that of RFC 4180. A quoted field may hold separators and line breaks, and a doubled
+quote stands for one. Records end with LF or CR LF, blank lines are skipped, and a backslash is an
+ordinary character. Each file starts with a header of its own.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabwright.functions import sql
-from tabwright.functions.frames import column, stack
+from tabwright.errors import UnfitData
+from tabwright.functions.frames import column
+from tabwright.session import checkpointed
+
+# The fields that pandas and spreadsheets take for "no value".
+MISSING_TOKENS = (
+    *("", "NA", "N/A", "n/a", "#NA", "#N/A", "#N/A N/A", "<NA>", "NULL", "null", "None"),
+    *("NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+)
 
-# The fields that common tools write for "no value".
-MISSING_TOKENS = ("", "NA", "N/A", "n/a", "#N/A", "<NA>", "NaN", "nan", "NULL", "null", "None")
+_PADDING = " \t\r\n"
+
+# Up to about 32 MB, the files' layouts are sent to the records, which then keep their order.
+_MOST_BROADCAST_POSITIONS = 8_000_000
+_POSITIONS_PER_PATH = 64
 
 
 @dataclass(frozen=True)
 class FieldFormat:
-    """Which fields mean "no value", and the patterns of whole and of other numbers."""
+    """Which fields mean "no value", and the patterns of numbers and, if any, of truth values."""
 
     missing: tuple[str, ...] = MISSING_TOKENS
-    integer: str = r"[-+]?[0-9]+"
-    decimal: str = r"[-+]?(?i:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[-+]?[0-9]+)?|inf|infinity)"
+    integer: str = rf"[{_PADDING}]*[-+]?[0-9]+[{_PADDING}]*"
+    decimal: str = (
+        rf"[{_PADDING}]*[-+]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][-+]?[0-9]+)?[{_PADDING}]*"
+        r"|[-+]?(?i:inf|infinity)"
+    )
+    boolean: str | None = "(?i:true|false)"
 
     def value(self, text: Column) -> Column:
         """A field's text, or null if it is missing."""
@@ -28,40 +48,139 @@ class FieldFormat:
     def infer_types(self, fields: DataFrame, text: str, by: Sequence[str]) -> DataFrame:
         """For each group of fields, the narrowest ``inferred_type`` that holds all of its values.
 
-        That is ``bigint``, ``double`` or ``string``. A group with nothing but gaps is ``double``.
+        That is ``boolean``, ``bigint``, ``double`` or ``string``. A group with nothing but gaps is
+        ``double``. Whole numbers beyond a bigint are usually ids, and stay exact as strings.
         """
         field = column(text)
-        width = (
+
+        def fits(pattern: str | None) -> Column:
+            return field.rlike(rf"\A(?:{pattern})\z") if pattern else F.lit(False)
+
+        # The kinds are ordered so that a group's least and greatest tell its type.
+        kind = (
             F.when(self.value(field).isNull(), None)
-            .when(field.rlike(rf"\A{self.integer}\z") & field.try_cast("bigint").isNotNull(), 0)
-            .when(field.rlike(rf"\A{self.decimal}\z"), 1)
-            .otherwise(2)
+            .when(fits(self.integer), F.nvl2(field.try_cast("bigint"), F.lit(0), F.lit(1)))
+            .when(fits(self.decimal), 2)
+            .when(fits(self.boolean), 3)
+            .otherwise(4)
         )
-        widest = F.lit(["bigint", "double", "string"])[F.coalesce(F.max("_width"), F.lit(1))]
+        types = F.lit(["bigint", "string", "double", "boolean", "string"])
+        widest = F.expr("IF(max(_kind) = 3 AND min(_kind) < 3, 4, coalesce(max(_kind), 2))")
         return (
-            fields.withColumn("_width", width)
+            fields.withColumn("_kind", kind)
             .groupBy(*map(column, by))
             .agg(
-                widest.alias("inferred_type"),
-                F.expr("count(_width) AS n_values"),
-                F.expr("count(*) - count(_width) AS n_missing"),
+                types[widest].alias("inferred_type"),
+                F.expr("count(_kind) AS n_values"),
+                F.expr("count(*) - count(_kind) AS n_missing"),
+            )
+        )
+
+
+@dataclass(frozen=True)
+class CsvFiles:
+    """The data records of some CSV files, parsed once, and the names that their headers give.
+
+    An empty name becomes ``Unnamed: <position>``. Names that differ only in case are one column
+    across files, as they are to Spark; within a file, repeats become ``name.1``, ``name.2``.
+    """
+
+    records: DataFrame
+    names: list[str]
+
+    @classmethod
+    def scan(
+        cls, spark: SparkSession, path: str, separator: str = ",", multi_line: bool = True
+    ) -> Self:
+        """Parse the files at a path. Without ``multi_line`` fields, a large file can be split."""
+        records = checkpointed(_parse(spark, path, separator, multi_line))
+        firsts = records.groupBy("file").agg(
+            F.min("place").alias("header_place"), F.min_by("fields", "place").alias("header")
+        )
+        headers = checkpointed(_header_columns(firsts))
+        earliest = F.min(F.struct("file", "position", "name")).alias("first")
+        in_order = headers.groupBy(F.lower("name")).agg(earliest).orderBy("first")
+        names = [name for (name,) in in_order.select("first.name").collect()]
+
+        entries = F.collect_list(F.struct(F.lower("name"), "position"))
+        layouts = headers.groupBy("file", "header_place").agg(
+            F.count("*").alias("width"), F.map_from_entries(entries).alias("own")
+        )
+        wanted = F.lit(names).cast("array<string>")
+        positions = F.transform(wanted, lambda name: F.try_element_at("own", F.lower(name)))
+        layouts = checkpointed(layouts.withColumn("positions", positions).drop("own"))
+        if layouts.count() * (len(names) + _POSITIONS_PER_PATH) <= _MOST_BROADCAST_POSITIONS:
+            layouts = F.broadcast(layouts)
+        return cls(records.join(layouts, "file").where("place > header_place"), names)
+
+    def surplus(self) -> DataFrame:
+        """The ``file`` and ``fields`` of the records that have more fields than their header."""
+        return self.records.where("size(fields) > width").select("file", "fields")
+
+    def table(self, fields: FieldFormat = FieldFormat()) -> DataFrame:
+        """The other records, typed. A column that a record or its file lacks is null."""
+        fitting = self.records.where("size(fields) <= width")
+        texts = fitting.selectExpr("transform(positions, at -> get(fields, at)) AS texts")
+        inferred = fields.infer_types(texts.select(F.posexplode("texts")), "col", ["pos"])
+        types = dict(inferred.select("pos", "inferred_type").collect())
+        return texts.select(
+            *(
+                fields.value(F.col("texts")[index]).cast(types.get(index, "double")).alias(name)
+                for index, name in enumerate(self.names)
             )
         )
 
 
 def read_csv(
-    spark: SparkSession, path: str, fields: FieldFormat = FieldFormat(), **options: str
+    spark: SparkSession,
+    path: str,
+    fields: FieldFormat = FieldFormat(),
+    separator: str = ",",
+    multi_line: bool = True,
 ) -> DataFrame:
-    """Read CSV files that have a header, with ``options`` for Spark's reader.
+    """Read CSV files into one typed table. Refuses a record with more fields than its header."""
+    files = CsvFiles.scan(spark, path, separator, multi_line)
+    if odd := files.surplus().first():
+        raise UnfitData(f"a record of {odd.file} has surplus fields: {odd.fields}")
+    return files.table(fields)
+
 
-    Spark's own inference knows one token for null, so a second would turn numbers into strings.
+def _parse(spark: SparkSession, path: str, separator: str, multi_line: bool) -> DataFrame:
+    """``(file, place, fields)`` for every record, with places that rise within a file.
+
+    Spark's parser finds where records end, but makes them all equally wide. Asked for one field,
+    it hands over the whole text of any record that has more, which is then cut at its separators.
     """
-    raw = spark.read.options(header=True, **options).csv(path)
-    inferred = fields.infer_types(stack(raw, map(sql.quote, raw.columns)), "_value", ["_index"])
-    types = dict(inferred.select("_index", "inferred_type").collect())
-    return raw.select(
-        *(
-            fields.value(column(name)).cast(types.get(index, "double")).alias(name)
-            for index, name in enumerate(raw.columns)
-        )
+    reader = spark.read.options(
+        sep=separator,
+        escape='"',
+        lineSep="\n",
+        multiLine=multi_line,
+        recursiveFileLookup=True,
+        columnNameOfCorruptRecord="text",
     )
+    rows = reader.schema("only string, text string").csv(path)
+    cut = rf"\x{{{ord(separator):x}}}"
+    record = F.regexp_replace("text", "\\A\N{BYTE ORDER MARK}?\n*|\r?\n?\\z", "")
+    pattern = rf'("(?:[^"]++|"")*+"|[^{cut}]*+){cut}'
+    pieces = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern))
+    only = F.regexp_replace(F.coalesce("only", F.lit("")), r"\r\z", "")
+    fields = F.when(F.isnull("text"), F.array(only)).otherwise(F.transform(pieces, _unquoted))
+    return rows.where(F.isnotnull("text") | only.rlike(r"[^ \t]")).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        fields.alias("fields"),
+    )
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
+
+def _header_columns(headers: DataFrame) -> DataFrame:
+    """A row per file and ``position`` with a ``name`` that is unique within the file."""
+    listed = headers.select("file", "header_place", F.posexplode("header").alias("position", "name"))
+    named = listed.withColumn("name", F.expr("IF(name = '', concat('Unnamed: ', position), name)"))
+    repeat = F.row_number().over(Window.partitionBy("file", F.lower("name")).orderBy("position")) - 1
+    return named.withColumn("name", F.concat_ws(".", "name", F.nullifzero(repeat)))

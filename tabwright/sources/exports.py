@@ -16,14 +16,24 @@ from pyspark.sql.types import DoubleType, LongType, StringType
 
 from tabwright.sources.csv_files import FieldFormat
 from tabwright.sources.files import qualified
+from tabwright.sources.outputs import PART, Version
 from tabwright.sources.tables import SEASON_COLUMNS, SEASON_SCHEMA
 
 # How a header line begins, and how fields are written. Eighteen digits always fit a bigint.
 HEADER_START = "AtBat,"
 FIELDS = FieldFormat(
-    missing=("NA", "N/A", ""), integer=r"-?[0-9]{1,18}", decimal=r"-?[0-9]{1,18}(?:\.[0-9]+)?"
+    missing=("NA", "N/A", ""),
+    integer=r"-?[0-9]{1,18}",
+    decimal=r"-?[0-9]{1,18}(?:\.[0-9]+)?",
+    boolean=None,
 )
 
+# The tables that loading gives: the well-formed lines, and the malformed ones.
+TABLES = {
+    "seasons": ("export", "file_id", *SEASON_COLUMNS),
+    "quarantine": ("export", "file_id", "line_text", "reason"),
+}
+
 # The 7 of "export-7.csv" or "file_id=7". Only after "=" is a hyphen a minus.
 _FILE_NUMBER = "(?:(?<==)-)?[0-9]+"
 
@@ -37,10 +47,10 @@ _WELL_FORMED = r"\A" + ",".join(_FIELD_PATTERNS[field.dataType] for field in SEA
 
 
 def read_lines(reader: DataFrameReader | DataStreamReader, input_dir: str) -> DataFrame:
-    """Each ``line_text`` in a folder, as a table or a stream, with its origin and ``status``.
+    """Each ``line_text`` in a folder, as a table or a stream, with its origin and ``part``.
 
-    ``export`` is the export's name and ``file_id`` the first number in it, if any. ``status`` is
-    ``skipped`` for headers and empty lines, ``loaded`` for well-formed ones and ``quarantined`` for
+    ``export`` is the export's name and ``file_id`` the first number in it, if any. ``part`` is
+    ``skipped`` for headers and empty lines, ``seasons`` for well-formed ones and ``quarantine`` for
     the rest. A line ends with LF or CR LF; a stray CR elsewhere is part of it.
     """
     text = reader.text(input_dir, lineSep="\n", recursiveFileLookup=True)
@@ -51,44 +61,58 @@ def read_lines(reader: DataFrameReader | DataStreamReader, input_dir: str) -> Da
         F.expr("IF(endswith(value, chr(13)), left(value, length(value) - 1), value) AS line_text"),
     )
     line = F.col("line_text")
-    status = (
+    part = (
         F.when((line == "") | line.startswith(HEADER_START), "skipped")
-        .when(line.rlike(_WELL_FORMED), "loaded")
-        .otherwise("quarantined")
+        .when(line.rlike(_WELL_FORMED), "seasons")
+        .otherwise("quarantine")
     )
     file_id = F.regexp_extract("export", _FILE_NUMBER, 0)
-    return lines.withColumns({"file_id": file_id.try_cast("bigint"), "status": status})
+    return lines.withColumns({"file_id": file_id.try_cast("bigint"), PART: part})
+
 
+def parsed(lines: DataFrame) -> DataFrame:
+    """Well-formed lines get the typed columns. Malformed ones keep their text and get a reason."""
+    fields, part = F.col("fields"), F.col(PART)
+    reason = F.when(F.size(fields) == len(SEASON_SCHEMA), "malformed number").otherwise(
+        F.format_string(f"%d fields instead of {len(SEASON_SCHEMA)}", F.size(fields))
+    )
+    return lines.withColumn("fields", _fields()).select(
+        *("export", "file_id"),
+        *(F.when(part == "seasons", _typed(fields, name)).alias(name) for name in SEASON_COLUMNS),
+        F.when(part == "quarantine", F.col("line_text")).alias("line_text"),
+        F.when(part == "quarantine", reason).alias("reason"),
+        part,
+    )
 
-def typed_rows(lines: DataFrame) -> DataFrame:
-    """The well-formed lines as ``file_id`` and the typed columns of a season record."""
-    fields = lines.where("status = 'loaded'").select("file_id", _fields().alias("fields"))
-    return fields.select("file_id", *(_typed(F.col("fields"), name) for name in SEASON_COLUMNS))
 
+def store(parsed_lines: DataFrame, version: Version) -> DataFrame:
+    """Publish ``seasons`` and ``quarantine`` from one pass over the text; returns all the lines."""
+    return version.write_parts(parsed_lines, TABLES)
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
-    """The malformed lines with their export, their whole text and the ``reason``."""
-    n_fields = F.size(_fields())
-    reason = F.when(n_fields == len(SEASON_SCHEMA), "malformed number").otherwise(
-        F.format_string(f"%d fields instead of {len(SEASON_SCHEMA)}", n_fields)
-    )
-    malformed = lines.where("status = 'quarantined'")
-    return malformed.select("export", "file_id", "line_text", reason.alias("reason"))
-
-
-def line_tally(lines: DataFrame) -> DataFrame:
-    """Per export, its lines by status and the salaries among the loaded ones. Tallies add up."""
-    loaded = F.col("status") == "loaded"
-    with_salary = lines.withColumn("salary", F.when(loaded, _typed(_fields(), "salary")))
-    return with_salary.groupBy("export", "file_id").agg(
-        F.expr("count_if(status = 'skipped') AS n_skipped"),
-        F.expr("count_if(status = 'loaded') AS n_loaded"),
-        F.expr("count_if(status = 'quarantined') AS n_quarantined"),
+
+def load(input_dir: str, version: Version) -> DataFrame:
+    """Publish both tables of a folder of exports, and return ``seasons``."""
+    store(parsed(read_lines(version.spark.read, input_dir)), version)
+    return version.read("seasons")
+
+
+def line_tally(parsed_lines: DataFrame) -> DataFrame:
+    """Per export, its lines of each kind and the salaries among the loaded ones."""
+    return parsed_lines.groupBy("export", "file_id").agg(
+        F.expr(f"count_if({PART} = 'skipped') AS n_skipped"),
+        F.expr(f"count_if({PART} = 'seasons') AS n_loaded"),
+        F.expr(f"count_if({PART} = 'quarantine') AS n_quarantined"),
         F.count("salary").alias("n_salaries"),
         F.sum("salary").alias("salary_sum"),
     )
 
 
+def add_tallies(tallies: DataFrame) -> DataFrame:
+    """One tally per export from any number of them."""
+    sums = (F.sum(name).alias(name) for name in tallies.drop("export", "file_id").columns)
+    return tallies.groupBy("export", "file_id").agg(*sums)
+
+
 def field_types(lines: DataFrame) -> DataFrame:
     """The type that each field of each file would get, from its lines of the right length."""
     records = lines.where(~F.col("line_text").startswith(HEADER_START))
@@ -106,4 +130,4 @@ def _fields() -> Column:
 
 def _typed(fields: Column, name: str) -> Column:
     text = FIELDS.value(F.get(fields, SEASON_COLUMNS.index(name)))
-    return text.try_cast(SEASON_SCHEMA[name].dataType).alias(name)
+    return text.try_cast(SEASON_SCHEMA[name].dataType)

@@ -16,6 +16,12 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this path."""
+    system, path = _resolve(spark, location)
+    return system.exists(path)
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """A path in its absolute form, with the file system's scheme."""
     system, path = _resolve(spark, location)

@@ -5,12 +5,17 @@ last act. Readers see marked versions only, so a run that stops halfway changes
 doubles nothing. No file is ever renamed, overwritten or deleted, which also suits object stores.
 
     output/
-        v00000000-1f0c9a2e/   _COMPLETE  seasons/  quarantine/
-        v00000001-77b3d410/   seasons/                            (stopped; ignored)
+        v00000000/1f0c9a2e/   _COMPLETE  _MANIFEST  features/  scores/
+        v00000001/77b3d410/   features/                                (stopped; ignored)
+
+Versions are numbered without gaps and found by number, so the output folder is never listed. Like
+the digits of a binary counter, every second version absorbs the one before, every fourth the three
+before, and so on: its manifest names them, and a stream stores their running totals in it. A few
+versions therefore cover all, however long a stream has run.
 """
 
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import partial
@@ -20,10 +25,15 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tabwright.session import concurrently, fresh_folder
+from tabwright.session import concurrently, fresh_folder, unless_set
 from tabwright.sources import files
 
+# The column that says which table a row belongs to, where several are written in one pass.
+PART = "part"
+
 _MARKER = "_COMPLETE"
+_MANIFEST = "_MANIFEST"
+_COLUMNS = "_COLUMNS"
 
 Storable = TypeVar("Storable", bound=MLWritable)
 
@@ -38,7 +48,7 @@ class Version:
     @property
     def number(self) -> int:
         """The version's place in its output folder, from 0."""
-        return int(self.path.rpartition("/v")[2].partition("-")[0])
+        return int(self.path.split("/")[-2].removeprefix("v"))
 
     def path_of(self, name: str) -> str:
         """Where the table or model of this name lies."""
@@ -54,9 +64,22 @@ class Version:
         writes = (partial(self.write, name, df) for name, df in tables.items())
         return dict(zip(tables, concurrently(self.spark, *writes)))
 
+    def write_parts(self, df: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
+        """Deal rows by their ``part`` into tables with the given columns, in a single pass.
+
+        Returns the stored copy of all rows. A version can do this once.
+        """
+        # With a writer for each part, the rows need not be sorted by it.
+        with unless_set(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+            df.write.partitionBy(PART).parquet(self.path_of("parts"))
+        for name, own in columns.items():
+            listing = self.path_of(f"parts/{PART}={name}/{_COLUMNS}")
+            files.write_text(self.spark, listing, df.select(*own).schema.toDDL())
+        return self.read("parts", df.schema)
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """One of the version's tables."""
-        return read_across([self], name, schema)
+        return _read([self], name, schema)
 
     def save(self, name: str, model: Storable) -> Storable:
         """Store a fitted model and return the stored copy, which proves that it loads."""
@@ -64,14 +87,6 @@ class Version:
         return type(model).load(self.path_of(name))
 
 
-def read_across(
-    versions: Sequence[Version], name: str, schema: StructType | None = None
-) -> DataFrame:
-    """The rows that one table has in several versions, together."""
-    reader = versions[0].spark.read.schema(schema) if schema else versions[0].spark.read
-    return reader.parquet(*(files.escape_glob(version.path_of(name)) for version in versions))
-
-
 @dataclass(frozen=True)
 class OutputFolder:
     """The versions that a job has published in one place."""
@@ -84,39 +99,78 @@ class OutputFolder:
         """The folder at ``path``, or a new one in the session's shared folder if none is given."""
         return cls(spark, path or fresh_folder(spark, "output"))
 
-    def versions(self, numbers: Iterable[int] | None = None) -> list[Version]:
-        """The complete versions, or those with the given numbers, oldest first."""
-        wanted = "[0-9]*" if numbers is None else ",".join(f"{n:08d}" for n in numbers)
-        markers = files.matching(self.spark, self.path, f"v{{{wanted}}}-*/{_MARKER}")
-        return [Version(self.spark, marker.removesuffix(f"/{_MARKER}")) for marker in markers]
+    def version(self, number: int) -> Version | None:
+        """The complete version of this number, if there is one."""
+        markers = files.matching(self.spark, f"{self.path}/v{number:08d}", f"*/{_MARKER}")
+        return Version(self.spark, markers[0].removesuffix(f"/{_MARKER}")) if markers else None
 
     def has(self, number: int) -> bool:
         """Whether the version of this number is complete."""
-        return bool(self.versions([number]))
+        return self.version(number) is not None
+
+    def count(self) -> int:
+        """The number of complete versions, found by doubling and then halving."""
+        step = 1
+        while self.has(step - 1):
+            step *= 2
+        found = step = step // 2
+        while step := step // 2:
+            found += step if self.has(found + step - 1) else 0
+        return found
 
     def latest(self) -> Version:
         """The newest complete version."""
-        if versions := self.versions():
-            return versions[-1]
+        if n_versions := self.count():
+            return self.version(n_versions - 1)
         raise FileNotFoundError(f"no complete output in {self.path}")
 
-    def read_all(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table that a stream appends to. Given its schema, it can be read while still empty."""
-        versions = self.versions()
-        if schema and not versions:
-            return self.spark.createDataFrame([], schema)
-        return read_across(versions or [self.latest()], name, schema)
+    def covering(self, stop: int, start: int = 0) -> list[Version]:
+        """The few versions that are, or have absorbed, all those before ``stop``; oldest first."""
+        if stop <= start:
+            return []
+        return [*self.covering(stop & (stop - 1), start), self.version(stop - 1)]
+
+    def absorbed_by(self, number: int) -> list[Version]:
+        """The versions that this one takes the place of in every later ``covering``."""
+        return self.covering(number, start=number & (number + 1))
+
+    def versions(self) -> list[Version]:
+        """All complete versions, oldest first."""
+        names = self._manifest(self.covering(self.count()))
+        return [Version(self.spark, f"{self.path}/{name}") for name in names]
+
+    def read_across(self, versions: Sequence[Version], name: str, schema: StructType) -> DataFrame:
+        """The rows that one table has in any number of versions, together."""
+        return _read(versions, name, schema) if versions else self.spark.createDataFrame([], schema)
+
+    def read_all(self, name: str) -> DataFrame:
+        """A table that a stream appends to."""
+        return _read(self.versions() or [self.latest()], name, None)
 
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[Version]:
         """Open a version that readers see only once the block has ended without an error."""
-        if number is None:
-            number = max((version.number for version in self.versions()), default=-1) + 1
-        version = Version(self.spark, f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}")
+        number = self.count() if number is None else number
+        name = f"v{number:08d}/{uuid.uuid4().hex[:8]}"
+        version = Version(self.spark, f"{self.path}/{name}")
         yield version
+        manifest = "\n".join([*self._manifest(self.absorbed_by(number)), name])
+        files.write_text(self.spark, version.path_of(_MANIFEST), manifest)
         files.write_text(self.spark, version.path_of(_MARKER), "")
 
+    def _manifest(self, versions: Sequence[Version]) -> list[str]:
+        texts = (files.read_text(self.spark, version.path_of(_MANIFEST)) for version in versions)
+        return [name for text in texts for name in text.splitlines()]
+
 
 def publish(spark: SparkSession, output_dir: str | None) -> AbstractContextManager[Version]:
     """Open the next version of a job's output folder."""
     return OutputFolder.at(spark, output_dir).new_version()
+
+
+def _read(versions: Sequence[Version], name: str, schema: StructType | str | None) -> DataFrame:
+    spark, part = versions[0].spark, f"parts/{PART}={name}"
+    if not schema and files.exists(spark, versions[0].path_of(part)):
+        name, schema = part, files.read_text(spark, versions[0].path_of(f"{part}/{_COLUMNS}"))
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*(files.escape_glob(version.path_of(name)) for version in versions))

@@ -1,9 +1,7 @@
 """Loading CSV exports as they land in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tabwright.session import cached
 from tabwright.sources import exports
 from tabwright.sources.outputs import OutputFolder, Version
 from tabwright.streaming.runtime import Pace, file_reader, publish_batches
@@ -12,33 +10,24 @@ from tabwright.streaming.runtime import Pace, file_reader, publish_batches
 def stream_load_season_files(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Load arriving exports, validating every line, and return a tally per file.
+    """Load arriving exports, validating every line, and return a tally per export.
 
-    Each batch appends to ``seasons``, ``quarantine`` and ``tally`` in one step, so the three always
-    agree. ``OutputFolder.read_all`` gives each as a whole.
+    Each batch appends to ``seasons`` and ``quarantine`` and adds to the ``tally`` in one step, so
+    the three always agree. ``OutputFolder.read_all`` gives either of the first two as a whole.
     """
+    folder = OutputFolder.at(spark, output_dir)
+    arriving = exports.parsed(exports.read_lines(file_reader(spark, pace), input_dir))
+    layout = exports.line_tally(arriving).schema
 
     def load(batch: DataFrame, version: Version) -> None:
-        with cached(batch) as lines:
-            version.write_all(
-                {
-                    "seasons": exports.typed_rows(lines),
-                    "quarantine": exports.quarantined_lines(lines),
-                    "tally": exports.line_tally(lines),
-                }
-            )
+        own = exports.line_tally(exports.store(batch, version))
+        absorbed = folder.read_across(folder.absorbed_by(version.number), "tally", layout)
+        version.write("tally", exports.add_tallies(own.union(absorbed)))
 
-    folder = OutputFolder.at(spark, output_dir)
-    arriving = exports.read_lines(file_reader(spark, pace), input_dir)
     publish_batches(arriving, folder, load, pace)
-    return (
-        folder.read_all("tally", exports.line_tally(arriving).schema)
-        .groupBy("file_id")
-        .agg(
-            F.sum("n_skipped").alias("n_skipped"),
-            F.sum("n_loaded").alias("n_loaded"),
-            F.sum("n_quarantined").alias("n_quarantined"),
-            F.expr("sum(n_loaded - n_salaries) AS n_no_salary"),
-            F.expr("try_divide(sum(salary_sum), sum(n_salaries)) AS salary_mean"),
-        )
+    tallies = folder.read_across(folder.covering(folder.count()), "tally", layout)
+    return exports.add_tallies(tallies).selectExpr(
+        *("export", "file_id", "n_skipped", "n_loaded", "n_quarantined"),
+        "n_loaded - n_salaries AS n_no_salary",
+        "try_divide(salary_sum, n_salaries) AS salary_mean",
     )
