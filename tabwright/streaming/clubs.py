@@ -1,22 +1,26 @@
 """A stored table of standing season records, and each club's pay, kept current under corrections.
 
-Rewriting the history for every batch would cost far more than the batch. The table is therefore
-the history, stored once, plus each batch's winning updates; reading it applies them.
+The table is the history, stored once, plus a few runs of winning updates; all lie in buckets of
+``record_id``. A batch reads only the buckets of its own records. It takes their old images out of
+the clubs' totals and puts the new ones in, so its cost follows its own size and not the history's.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tabwright.functions import sql
 from tabwright.operators.upsert import latest_per_key, upsert
-from tabwright.plans.groups import club_pay
-from tabwright.sources.outputs import OutputFolder, Version, read_across
+from tabwright.session import cached, concurrently
+from tabwright.sources.keyed import KeyedTable, bucket_of
+from tabwright.sources.outputs import OutputFolder, Version
 from tabwright.sources.tables import UPDATE_ORDER, read_table
 from tabwright.streaming.runtime import Pace, publish_batches, table_stream
 
-# Every so many batches, one stores all winners so far. Readers need nothing from before it.
-# This is part of the stored layout and cannot change for an existing output folder.
-COMPACT_EVERY = 16
+_KEY = "record_id"
+_PAY = (_KEY, "club_id", "salary")
 
 
 def stream_salary_by_club(
@@ -28,45 +32,98 @@ def stream_salary_by_club(
     """
     folder = OutputFolder.at(spark, output_dir)
     if not _history(folder).has(0):
-        with _history(folder).new_version(0) as version:
-            version.write("records", read_table(spark, data_dir, "player_seasons"))
+        _store_history(read_table(spark, data_dir, "player_seasons"), _history(folder))
+    history = _history(folder).latest()
 
     def apply(batch: DataFrame, version: Version) -> None:
-        earlier = _needed_for(folder, version.number - 1) if version.number else []
-        if earlier and version.number % COMPACT_EVERY == 0:
-            batch, earlier = batch.unionByName(read_across(earlier, "changes")), []
-        version.write("changes", latest_per_key(batch, "record_id", UPDATE_ORDER))
-        standing = _standing(folder, [*earlier, version], ["club_id", "salary"])
-        version.write("clubs", club_pay(standing))
-
-    updates = table_stream(spark, data_dir, "season_updates", pace).where("record_id IS NOT NULL")
+        earlier = folder.covering(version.number)
+        with cached(latest_per_key(batch, _KEY, UPDATE_ORDER)) as winners:
+            changes = _pay_changes(winners, _records(history), [*map(_records, earlier)])
+            totals = [history, *earlier][-1].read("totals").union(changes)
+            absorbed = [_records(run).read() for run in folder.absorbed_by(version.number)]
+            run = reduce(DataFrame.unionByName, absorbed, winners)
+            _store(version, latest_per_key(run, _KEY, UPDATE_ORDER), run.count(), totals)
+
+    updates = table_stream(spark, data_dir, "season_updates", pace).where(f"{_KEY} IS NOT NULL")
     publish_batches(updates, folder, apply, pace)
-    return folder.latest().read("clubs") if folder.has(0) else club_pay(standing_records(folder))
+    return (folder.latest() if folder.has(0) else history).read("clubs")
 
 
-def standing_records(folder: OutputFolder, columns: Sequence[str] | None = None) -> DataFrame:
-    """The season table as of the last complete batch: ``record_id`` and the wanted columns."""
-    versions = _needed_for(folder, folder.latest().number) if folder.has(0) else []
-    return _standing(folder, versions, columns)
+def standing_records(folder: OutputFolder) -> DataFrame:
+    """The season table as of the last complete batch."""
+    stored = _records(_history(folder).latest()).read()
+    runs = [_records(version).read() for version in folder.covering(folder.count())]
+    if not runs:
+        return stored
+    winners = latest_per_key(reduce(DataFrame.unionByName, runs), _KEY, UPDATE_ORDER)
+    return upsert(stored, winners.select(stored.columns), _KEY)
 
 
-def _standing(
-    folder: OutputFolder, versions: Sequence[Version], columns: Sequence[str] | None
+def _store_history(seasons: DataFrame, folder: OutputFolder) -> None:
+    with folder.new_version(0) as version:
+        _store(version, seasons, seasons.count(), _signed_pay(seasons.withColumn("sign", F.lit(1))))
+
+
+def _store(version: Version, records: DataFrame, n_records: int, amounts: DataFrame) -> None:
+    def store_records() -> None:
+        KeyedTable.write(records, _KEY, version.path_of("records"), n_records)
+
+    def store_clubs() -> None:
+        sums = (F.sum(name).alias(name) for name in ("n_rows", "n_salaries", "amount"))
+        totals = amounts.groupBy("club_id", "unit").agg(*sums).where("n_rows > 0")
+        clubs = version.write("totals", totals).groupBy("club_id")
+        mean = F.expr("try_divide(sum(double(amount) * unit), sum(n_salaries)) AS salary_mean")
+        counts = (F.sum(name).alias(name) for name in ("n_rows", "n_salaries"))
+        version.write("clubs", clubs.agg(*counts, mean))
+
+    concurrently(version.spark, store_records, store_clubs)
+
+
+def _pay_changes(winners: DataFrame, history: KeyedTable, runs: Sequence[KeyedTable]) -> DataFrame:
+    """The signed pay of the images that a batch's updates replace, and of those that now stand."""
+    finest = max(table.n_buckets for table in (history, *runs))
+    buckets = [bucket for (bucket,) in winners.select(bucket_of(_KEY, finest)).distinct().collect()]
+
+    def images(rows: DataFrame, is_old: bool) -> DataFrame:
+        return rows.select(*_PAY, *UPDATE_ORDER, F.lit(is_old).alias("is_old"))
+
+    known = images(_stored_images(history, runs, buckets, winners), True).union(images(winners, False))
+    image, age = F.struct("club_id", "salary"), F.struct(*UPDATE_ORDER)
+    both = known.groupBy(_KEY).agg(
+        F.max_by(image, F.when(F.col("is_old"), age)).alias("old"), F.max_by(image, age).alias("new")
+    )
+    signed = both.selectExpr("stack(2, -1, old, 1, new) AS (sign, image)")
+    return _signed_pay(signed.select("sign", "image.*"))
+
+
+def _stored_images(
+    history: KeyedTable, runs: Sequence[KeyedTable], buckets: Collection[int], updates: DataFrame
 ) -> DataFrame:
-    history = _history(folder).latest().read("records")
-    if columns is not None:
-        history = history.select("record_id", *columns)
-    if not versions:
-        return history
-    changes = read_across(versions, "changes").select(*history.columns, *UPDATE_ORDER)
-    winners = latest_per_key(changes, "record_id", UPDATE_ORDER).drop(*UPDATE_ORDER)
-    return upsert(history, winners, "record_id")
+    """The earlier images of updated records. Those of the history have no age, and so are oldest."""
+    rows = updates.limit(0)
+    for table in (history, *runs):
+        rows = rows.unionByName(table.read(buckets), allowMissingColumns=True)
+    return rows.join(updates.select(_KEY), _KEY, "left_semi")
+
+
+def _signed_pay(images: DataFrame) -> DataFrame:
+    """What each image adds to its club's totals, or takes from them if its ``sign`` is -1.
+
+    A salary is a decimal ``amount`` of a ``unit`` that suits its size. Decimal sums are exact, so
+    a salary that is taken out again leaves no trace, however absurd it was.
+    """
+    paid = images.where("club_id IS NOT NULL").withColumn("salary", F.expr(sql.finite("salary")))
+    unit = "pow(1e6, greatest(floor(log10(abs(salary)) / 6), -50))"
+    return paid.selectExpr(
+        *("club_id", f"{unit} AS unit", "bigint(sign) AS n_rows"),
+        "IF(salary IS NULL, 0L, sign) AS n_salaries",
+        f"CAST(sign * salary / {unit} AS decimal(38, 18)) AS amount",
+    )
 
 
 def _history(folder: OutputFolder) -> OutputFolder:
     return OutputFolder(folder.spark, f"{folder.path}/history")
 
 
-def _needed_for(folder: OutputFolder, batch_no: int) -> list[Version]:
-    """The versions that together hold all winners up to a batch."""
-    return folder.versions(range(batch_no - batch_no % COMPACT_EVERY, batch_no + 1))
+def _records(version: Version) -> KeyedTable:
+    return KeyedTable.open(version.spark, version.path_of("records"))

@@ -15,12 +15,13 @@ from tabwright.sources.outputs import OutputFolder, Version
 from tabwright.sources.tables import COUNTS
 from tabwright.streaming import clubs, loading, monitoring, results_sql
 from tabwright.streaming.runtime import Pace
-from tests.odd_tables import write_parts
+from tests.odd_tables import GOOD_LINE, write_parts
 from tests.support import (
     assert_same_rows,
     fitted_values,
     parse_in_python,
     read_pandas,
+    records_read_by,
     run_sql,
     to_pandas,
     well_formed_rows,
@@ -78,8 +79,7 @@ def test_every_update_is_scored_once_by_the_first_model(spark, odd_tables, tmp_p
     np.testing.assert_allclose(to_pandas(result, "update_id")["predicted_salary"], expected)
 
 
-def test_standing_records_equal_a_merge_of_all_updates(spark, odd_tables, tmp_path, monkeypatch):
-    monkeypatch.setattr(clubs, "COMPACT_EVERY", 2)
+def test_standing_records_equal_a_merge_of_all_updates(spark, odd_tables, tmp_path):
     job = clubs.stream_salary_by_club
     result = run_in_two_sittings(spark, job, odd_tables, "season_updates", tmp_path)
     assert_same_rows(result, run_sql(odd_tables, results_sql.STANDING_SALARY_BY_CLUB))
@@ -87,6 +87,29 @@ def test_standing_records_equal_a_merge_of_all_updates(spark, odd_tables, tmp_pa
     assert_same_rows(clubs.standing_records(OutputFolder(spark, str(tmp_path / "out"))), merged)
 
 
+def test_a_small_batch_reads_little_history_and_absurd_pay_leaves_no_trace(spark, tmp_path):
+    history = spark.range(80_000).selectExpr("id AS record_id", "id % 2 AS club_id", "0.1D AS salary")
+    history.write.parquet(f"{tmp_path}/player_seasons.parquet")
+
+    def update(update_id: int, club_id: int, salary: float) -> list:
+        columns = "record_id long, club_id long, salary double, update_id long, changed_at timestamp"
+        message = spark.createDataFrame([(7, club_id, salary, update_id, None)], columns)
+        message.write.mode("append").parquet(f"{tmp_path}/season_updates.parquet")
+        return sorted(clubs.stream_salary_by_club(spark, str(tmp_path), f"{tmp_path}/out").collect())
+
+    assert update(1, 0, 4e300)[0] == pytest.approx((0, 40_001, 40_001, 4e300 / 40_001))
+    assert records_read_by(spark, lambda: update(2, 5, 3.0)) < 80_000 / 20
+    assert update(3, 1, 0.1) == [(0, 40_000, 40_000, 0.1), (1, 40_000, 40_000, 0.1)]
+
+
+def test_every_file_has_its_own_tally_whatever_its_name(spark, tmp_path):
+    names = ["2024-01.csv", "2024-02.csv", "east.csv", "north.csv", "west.csv"]
+    for n_lines, name in enumerate(names, start=1):
+        (tmp_path / name).write_text(f"{GOOD_LINE}\n" * n_lines)
+    tallies = loading.stream_load_season_files(spark, str(tmp_path), pace=FILE_BY_FILE)
+    assert sorted(tallies.select("n_loaded", "export").collect()) == list(enumerate(names, start=1))
+
+
 def test_a_load_that_fails_halfway_through_a_batch_resumes_whole(
     spark, odd_tables, tmp_path, monkeypatch
 ):
@@ -113,8 +136,8 @@ def test_a_load_that_fails_halfway_through_a_batch_resumes_whole(
     n = files["status"].value_counts().unstack(fill_value=0)
     no_salary = n["loaded"] - files["salary"].count()
     expected = [n["skipped"], n["loaded"], n["quarantined"], no_salary, files["salary"].mean()]
-    np.testing.assert_allclose(tallies.T, expected)
-    assert_same_rows(folder.read_all("seasons"), well_formed_rows(odd_tables))
+    np.testing.assert_allclose(tallies.drop(columns="export").T, expected)
+    assert_same_rows(folder.read_all("seasons").drop("export"), well_formed_rows(odd_tables))
     assert folder.read_all("quarantine").count() == n["quarantined"].sum()
 
 
