@@ -1,29 +1,39 @@
 """Run any job from the command line."""
 
 import argparse
+import dataclasses
 import importlib
 import inspect
+import json
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import AtomicType
 
 from tabwright import plans, streaming
 from tabwright.errors import UnfitData
+from tabwright.functions.frames import column
+from tabwright.models.forest import ForestSettings
 from tabwright.session import build_session
 from tabwright.sources.outputs import publish
 from tabwright.streaming.runtime import Pace
 
 _JOB_SIGNATURES = (["spark", "data_dir"], ["spark", "input_dir"])
+_FOREST_OPTIONS = dataclasses.asdict(ForestSettings())
+_RANKING_COLUMNS = ("report", "table_name", "model", "column_no", "column_name", "place", "row_no")
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The functions in ``plans`` and ``streaming`` that take a session and an input folder."""
-    modules = (
+def find_jobs(*sources: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The functions that take a session and an input folder, in modules or all of the packages."""
+    modules = sources or (
         importlib.import_module(found.name)
         for package in (plans, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+        if not found.name.endswith("_sql")
     )
     return {
         name: function
@@ -34,15 +44,18 @@ def find_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: dict[str, Callable] | None = None) -> int:
     """Run the job that the arguments name, and return the exit status."""
-    jobs = find_jobs()
+    jobs = jobs or find_jobs()
     arguments = _parser(jobs).parse_args(argv)
     job = jobs[arguments.job]
     accepted = inspect.signature(job).parameters
     options = {"output_dir": arguments.output} if "output_dir" in accepted else {}
+    options |= {name: getattr(arguments, name) for name in _plain_options(job)}
     if "pace" in accepted:
         options["pace"] = Pace(arguments.files_per_batch, arguments.interval)
+    if "forest" in accepted:
+        options["forest"] = ForestSettings(*(getattr(arguments, name) for name in _FOREST_OPTIONS))
 
     spark = build_session()
     try:
@@ -50,19 +63,33 @@ def main(argv: Sequence[str] | None = None) -> int:
     except UnfitData as refusal:
         print(f"{arguments.job} refused the data: {refusal}", file=sys.stderr)
         return 1
+    is_arranged = result.isLocal()
     if arguments.output and "output_dir" not in accepted:
         with publish(spark, arguments.output) as output:
             result = output.write(arguments.job, result)
     if arguments.show:
-        result.show(arguments.show, truncate=40)
+        (result if is_arranged else _in_reading_order(result)).show(arguments.show, truncate=40)
     return 0
 
 
+def _in_reading_order(result: DataFrame) -> DataFrame:
+    """Order a table by its own ranking within each reported column, and then from the left."""
+    plain = [field.name for field in result.schema if isinstance(field.dataType, AtomicType)]
+    leading = [name for name in _RANKING_COLUMNS if name in plain]
+    return result.orderBy(*map(column, [*leading, *plain])) if plain else result
+
+
 def _required_arguments(function: Callable) -> list[str]:
     parameters = inspect.signature(function).parameters.values()
     return [parameter.name for parameter in parameters if parameter.default is parameter.empty]
 
 
+def _plain_options(job: Callable) -> dict[str, Any]:
+    """A job's optional arguments that are numbers, names or lists of them, with their defaults."""
+    defaults = {name: each.default for name, each in inspect.signature(job).parameters.items()}
+    return {name: x for name, x in defaults.items() if isinstance(x, (int, float, str, tuple))}
+
+
 def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tabwright", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
@@ -72,11 +99,21 @@ def _parser(jobs: dict[str, Callable]) -> argparse.ArgumentParser:
             name, help=description.splitlines()[0].replace("%", "%%"), description=description
         )
         accepted = inspect.signature(job).parameters
-        holds = "CSV exports" if "input_dir" in accepted else "Parquet tables"
+        holds = "CSV files" if "input_dir" in accepted else "Parquet tables"
         command.add_argument("input", help=f"the folder of {holds}")
         command.add_argument("output", nargs="?", help="the folder to publish results in")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
         if "pace" in accepted:
             command.add_argument("--interval", help="keep running, at e.g. '1 minute'")
             command.add_argument("--files-per-batch", type=int, default=Pace.files_per_batch)
+        options = _plain_options(job) | (_FOREST_OPTIONS if "forest" in accepted else {})
+        for option, default in options.items():
+            is_list = isinstance(default, tuple)
+            command.add_argument(
+                f"--{option.replace('_', '-')}",
+                type=json.loads if is_list else type(default),
+                nargs="+" if is_list else None,
+                default=default,
+                help="default: %(default)s",
+            )
     return parser

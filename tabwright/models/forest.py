@@ -11,28 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import UnfitData
-from tabwright.functions.frames import column, select, small_table, text_at
-from tabwright.session import n_cores
+from tabwright.functions.frames import column, select, text_at
 from tabwright.sources import files
 
 # Every task ships split statistics for all open nodes, so tiny partitions cost more than they win.
-_FEWEST_ROWS_PER_TASK = 2_500
+_ROWS_OF_ONE_TASK = 2_000
 _MOST_ROWS_PER_TASK = 500_000
 
+# The deepest tree that MLlib can number the nodes of.
+FULL_DEPTH = 30
+
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Bootstrapped squared-error trees that weigh every feature at every split.
 
-    Each level of depth is a scan of the training rows and doubles the statistics that are shuffled.
+    A node is split for as long as that lowers the error and leaves both sides ``min_leaf_share`` of
+    the rows. A tree thus has at most ``1 / min_leaf_share`` leaves at any size of data, and each
+    leaf's mean gets surer as the data grows. Splits are sought between ``n_bins`` quantiles.
     """
 
     n_trees: int = 100
-    max_depth: int = 6
-    n_bins: int = 32
+    min_leaf_share: float = 0.0025
+    n_bins: int = 64
+    max_depth: int = FULL_DEPTH
     seed: int = 42
 
 
+def laid_out(rows: DataFrame, key: str, target: str, n_rows: int | None = None) -> DataFrame:
+    """Partition and order training rows by their content alone; ``n_rows`` saves counting them.
+
+    MLlib's random draws follow the layout. This one is the same on any number of cores, and again
+    for a partition that is rebuilt after an executor is lost. Within a partition rows go by target,
+    so that neighbours update the same nodes while these are in cache.
+    """
+    n_rows = rows.count() if n_rows is None else n_rows
+    if not n_rows:
+        raise UnfitData("a tree needs at least one training row")
+    n_tasks = math.ceil(max(math.sqrt(n_rows / _ROWS_OF_ONE_TASK), n_rows / _MOST_ROWS_PER_TASK))
+    return rows.repartition(n_tasks, column(key)).sortWithinPartitions(column(target), column(key))
+
+
 def fit_forest(
     df: DataFrame,
     key: str,
@@ -40,48 +59,26 @@ def fit_forest(
     target: str,
     settings: ForestSettings = ForestSettings(),
     output: str = "prediction",
+    n_rows: int | None = None,
 ) -> PipelineModel:
-    """Fit a forest to rows without gaps. The result takes the named columns and adds ``output``.
+    """Fit a forest to rows with a unique ``key`` and no gaps; ``n_rows`` saves counting them.
 
-    Bootstrap draws follow the order of rows, so these are first laid out by their unique ``key``.
-    A partition that is rebuilt after an executor is lost then gets the same draws again. Within a
-    partition they go by target, so that neighbours update the same nodes while these are in cache.
+    The result takes the named columns and adds ``output``.
     """
-    rows = select(df, [key, *features, target])
-    n_rows = rows.count()
-    if not n_rows:
-        raise UnfitData("a forest needs at least one training row")
-    to_fill_cores = min(n_cores(df.sparkSession), n_rows // _FEWEST_ROWS_PER_TASK)
-    n_tasks = max(to_fill_cores, math.ceil(n_rows / _MOST_ROWS_PER_TASK))
-    spread = rows.repartition(n_tasks, column(key))
-    laid_out = spread.sortWithinPartitions(column(target), column(key))
-
+    rows = laid_out(select(df, [key, *features, target]), key, target, n_rows)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestRegressor(
         labelCol=target,
         predictionCol=output,
         numTrees=settings.n_trees,
         maxDepth=settings.max_depth,
+        minWeightFractionPerNode=settings.min_leaf_share,
         maxBins=settings.n_bins,
         seed=settings.seed,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(laid_out))])
-
-
-def importance_table(
-    spark: SparkSession, model: PipelineModel, top: int | None = None
-) -> DataFrame:
-    """Each feature's share of the error that the trees remove, in order of ``place``.
-
-    ``top`` keeps only the first so many, whose shares then add up to less than 1.
-    """
-    assembler, forest = model.stages
-    shares = zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist())
-    ranked = sorted(shares, key=lambda pair: (-pair[1], pair[0]))[:top]
-    rows = [(name, share, place) for place, (name, share) in enumerate(ranked, start=1)]
-    return small_table(spark, rows, "feature string, importance double, place int")
+    return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
 
 
 def node_table(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:

@@ -1,13 +1,16 @@
-"""A decision tree that is grown once for all the depths that are to be compared."""
+"""Single decision trees that lend themselves to tuning by depth or by leaf size."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.param import Param
+from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from tabwright.functions.frames import number_at
+from tabwright.models.forest import FULL_DEPTH
 from tabwright.operators.projection import Drop
 from tabwright.operators.steps import Step
 
@@ -32,6 +35,26 @@ class ShareTree(DecisionTreeRegressor):
         return enumerate([_cut_back(deepest, depth) for depth in depths])
 
 
+class LeafShareTree(Estimator, HasFeaturesCol, HasLabelCol):
+    """A squared-error tree of any depth, whose leaves each hold ``leafPermille`` of the rows."""
+
+    def __init__(self, leaf_permille: float = 10, n_bins: int = 64, seed: int = 42) -> None:
+        super().__init__()
+        self.leafPermille = Param(self, "leafPermille", "a leaf's least thousandths of the rows")
+        self._set(leafPermille=leaf_permille)
+        self.n_bins, self.seed = n_bins, seed
+
+    def _fit(self, dataset: DataFrame) -> DecisionTreeRegressionModel:
+        return DecisionTreeRegressor(
+            featuresCol=self.getFeaturesCol(),
+            labelCol=self.getLabelCol(),
+            minWeightFractionPerNode=self.getOrDefault(self.leafPermille) / 1000,
+            maxDepth=FULL_DEPTH,
+            maxBins=self.n_bins,
+            seed=self.seed,
+        ).fit(dataset)
+
+
 @dataclass
 class LeafValues(Step):
     """Replaces the number of a row's leaf, counted from the left, by a value for that leaf."""

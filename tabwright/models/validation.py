@@ -27,7 +27,8 @@ from tabwright.operators.steps import StepEstimator
 from tabwright.session import cached, concurrently
 
 CLASSIFIER_METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc")
-REGRESSOR_METRICS = ("mse", "rmse", "mae", "r2")
+ERROR_METRICS = ("mse", "rmse", "mae")
+REGRESSOR_METRICS = (*ERROR_METRICS, "r2")
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,58 @@ def cross_validate(
     return small_table(df.sparkSession, report, "metric string, mean_score double")
 
 
+@dataclass(frozen=True)
+class Trial:
+    """One ``value`` of a parameter: the models that leave out each fold, and their mean scores."""
+
+    value: Any
+    models: list[Transformer]
+    train_score: float | None
+    validation_score: float | None
+
+
+def try_values(
+    rows: DataFrame,
+    estimator: Estimator,
+    parameter: str,
+    values: Sequence[Any],
+    folds: Folds,
+    metric: str,
+) -> list[Trial]:
+    """Cross-validate each value of an estimator's parameter, on rows that have their fold."""
+    _check_known([metric])
+    variants = [{estimator.getParam(parameter): value} for value in values]
+    fitted = _fit_per_fold(rows, estimator, variants, folds.n_folds)
+    scored = (
+        _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
+        for i, models in enumerate(fitted)
+    )
+    means = _mean_scores(reduce(DataFrame.union, scored), ["variant", "held_out"], [metric])
+    return [
+        Trial(value, fitted[i], means[metric, i, False], means[metric, i, True])
+        for i, value in enumerate(values)
+    ]
+
+
+def best_trial(trials: Sequence[Trial], metric: str) -> Trial:
+    """The trial with the best validation score; of equals, the one with the larger value."""
+    sign = -1 if metric in ERROR_METRICS else 1
+    if scored := [trial for trial in trials if trial.validation_score is not None]:
+        return max(scored, key=lambda trial: (sign * trial.validation_score, trial.value))
+    raise UnfitData(f"{metric} is undefined on some fold")
+
+
+def curve_table(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
+    """One row per trial, in their order: ``value``, ``n_rows`` and both mean scores."""
+    n_rows = rows.count()
+    curve = small_table(
+        rows.sparkSession,
+        [(i, n_rows, trial.train_score, trial.validation_score) for i, trial in enumerate(trials)],
+        "value int, n_rows bigint, train_score double, validation_score double",
+    )
+    return curve.withColumn("value", F.lit([trial.value for trial in trials])[F.col("value")])
+
+
 def validation_curve(
     df: DataFrame,
     estimator: Estimator,
@@ -78,32 +131,21 @@ def validation_curve(
 
     Where ``train_score`` keeps rising and ``validation_score`` doesn't, the model overfits.
     """
-    _check_known([metric])
-    variants = [{estimator.getParam(parameter): value} for value in values]
     with folds.assigned(df) as rows:
-        n_rows = rows.count()
-        scored = (
-            _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
-            for i, models in enumerate(_fit_per_fold(rows, estimator, variants, folds.n_folds))
-        )
-        means = _mean_scores(reduce(DataFrame.union, scored), ["variant", "held_out"], [metric])
-
-    curve = small_table(
-        df.sparkSession,
-        [(i, n_rows, means[metric, i, False], means[metric, i, True]) for i in range(len(values))],
-        "value int, n_rows bigint, train_score double, validation_score double",
-    )
-    return curve.withColumn("value", F.lit(list(values))[F.col("value")])
+        return curve_table(rows, try_values(rows, estimator, parameter, values, folds, metric))
 
 
-def held_out_predictions(rows: DataFrame, models: Sequence[Transformer], label: str) -> DataFrame:
+def held_out_predictions(
+    rows: DataFrame, models: Sequence[Transformer], label: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each row's fold, ``actual``, ``prediction`` and ``score`` by its own fold's model."""
     if isinstance(models[0], WeightedSum):
         applied = WeightedSum.transform_by_fold(rows, models)
     else:
         parts = (model.transform(rows.where(F.col(FOLD) == i)) for i, model in enumerate(models))
         applied = reduce(DataFrame.union, parts)
-    return applied.select(FOLD, column(label).alias("actual"), "prediction", _score(applied))
+    actual = column(label).alias("actual")
+    return applied.select(*map(column, keep), FOLD, actual, "prediction", _score(applied))
 
 
 def _fit_per_fold(

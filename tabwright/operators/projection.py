@@ -4,6 +4,7 @@ import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql.types import NumericType, StringType
 
@@ -65,6 +66,23 @@ class Drop(Step):
         return df.drop(*self.columns)
 
 
+@dataclass
+class Assemble(Step):
+    """Adds the columns as one MLlib vector, whatever signs their names hold.
+
+    Reports call its entries by ``names`` if there are any, and else by the columns.
+    """
+
+    columns: list[str]
+    names: list[str] | None = None
+    output: str = "features"
+
+    def _transform(self, df: DataFrame) -> DataFrame:
+        plain = {f"_entry_{i}": sql.as_double(name) for i, name in enumerate(self.columns)}
+        assembler = VectorAssembler(inputCols=list(plain), outputCol=self.output)
+        return assembler.transform(with_expressions(df, plain)).drop(*plain)
+
+
 @dataclass
 class Ratio(Step):
     """Adds the true quotient of two columns; null where the divisor is 0."""

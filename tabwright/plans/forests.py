@@ -1,56 +1,103 @@
-"""Random forests for salary, and which features they rely on."""
+"""Random forests for salary, and which features they and other tree models rely on."""
 
+from pyspark.ml import Pipeline
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tabwright.models.forest import fit_forest, importance_table, node_table
+from tabwright.models.forest import ForestSettings, fit_forest, laid_out, node_table
+from tabwright.models.importances import importance_table
 from tabwright.models.metrics import regression_scores
 from tabwright.models.splits import Holdout
+from tabwright.models.tree import ShareTree
+from tabwright.operators.encoding import OneHotEncoder
 from tabwright.operators.missing import MeanImputer
+from tabwright.operators.projection import Assemble
 from tabwright.plans import recipes, samples
+from tabwright.session import concurrently
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS, measures, read_table
 
 
-def forest_fit(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def forest_fit(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Fit a forest of 100 trees for salary on the counts, and list the nodes of its trees.
 
     Publishes the ``forest``.
     """
-    forest = fit_forest(samples.salary_rows(spark, data_dir), "record_id", COUNTS, "salary")
+    model = fit_forest(samples.salary_rows(spark, data_dir), "record_id", COUNTS, "salary", forest)
     with publish(spark, output_dir) as output:
-        forest.save(output.path_of("forest"))
+        model.save(output.path_of("forest"))
     return node_table(spark, output.path_of("forest"), COUNTS)
 
 
 def forest_holdout_predictions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Predict every salary with a forest that has not seen a fifth of the records.
 
     Publishes the ``predictions`` and that fifth's ``scores``.
     """
     rows = samples.salary_rows(spark, data_dir)
-    marked = Holdout.fit(rows, "record_id").transform(rows)
-    forest = fit_forest(marked.where("NOT is_test"), "record_id", COUNTS, "salary")
-    scored = forest.transform(marked).select("record_id", "salary", "is_test", "prediction")
+    holdout = Holdout.fit(rows, "record_id")
+    marked, (train, _) = holdout.transform(rows), holdout.split(rows)
+    model = fit_forest(train, "record_id", COUNTS, "salary", forest, n_rows=holdout.n_train)
+    scored = model.transform(marked).select("record_id", "salary", "is_test", "prediction")
     with publish(spark, output_dir) as output:
         stored = output.write("predictions", scored)
         output.write("scores", regression_scores(stored.where("is_test"), "salary", "prediction"))
     return stored
 
 
-def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def forest_feature_importance(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Measure how much each count and derived feature contributes to the forest's predictions."""
     batters = samples.salary_rows(spark, data_dir).where("at_bat != 0")
     derived = recipes.derived_features().transform(batters)
     rows = recipes.tiers(allow_empty_bins=True).fit(derived).transform(derived)
-    return importance_table(spark, fit_forest(rows, "record_id", recipes.MODEL_FEATURES, "salary"))
+    model = fit_forest(rows, "record_id", recipes.MODEL_FEATURES, "salary", forest)
+    return importance_table(spark, model)
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(
+    spark: SparkSession, data_dir: str, forest: ForestSettings = ForestSettings(), top: int = 20
+) -> DataFrame:
     """Pick the 20 measures of the splits table that tell a forest most about salary."""
     rows = samples.paid(read_table(spark, data_dir, "batting_splits"))
     imputer = MeanImputer.fit(rows, measures(rows.drop("salary")))
     features = [name for name, mean in imputer.means.items() if mean is not None]
-    forest = fit_forest(imputer.transform(rows), "record_id", features, "salary")
-    return importance_table(spark, forest, top=20).select("place", "feature", "importance")
+    model = fit_forest(imputer.transform(rows), "record_id", features, "salary", forest)
+    return importance_table(spark, model, top).select("place", "feature", "importance")
+
+
+def tree_model_importances(spark: SparkSession, data_dir: str, top: int | None = None) -> DataFrame:
+    """Rank the features of a single tree for all-stars, and of boosted trees for salary."""
+
+    def single_tree() -> DataFrame:
+        rows = laid_out(samples.all_star_rows(spark, data_dir), "record_id", "all_star")
+        tree = ShareTree(labelCol="all_star", maxDepth=4, seed=42)
+        return importance_table(spark, tree.fit(Assemble(list(COUNTS)).transform(rows)), top, COUNTS)
+
+    def boosted_trees() -> DataFrame:
+        leagues = ["league", "division", "new_league"]
+        rows = samples.paid(read_table(spark, data_dir, "player_seasons"))
+        rows = rows.select("record_id", "salary", *COUNTS, *leagues)
+        imputer = MeanImputer.fit(rows, COUNTS, require_values=True)
+        encoder = OneHotEncoder.fit(rows, leagues)
+        names = [*COUNTS, *(indicator.name for indicator in encoder.indicators)]
+        steps = [imputer, encoder, Assemble([*COUNTS, *encoder.indicator_columns(rows)], names)]
+        boosting = GBTRegressor(labelCol="salary", maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
+        model = Pipeline(stages=[*steps, boosting]).fit(laid_out(rows, "record_id", "salary"))
+        return importance_table(spark, model, top)
+
+    single, boosted = concurrently(spark, single_tree, boosted_trees)
+    ranked = single.select(F.lit("tree").alias("model"), "*")
+    return ranked.union(boosted.select(F.lit("boosted"), "*"))

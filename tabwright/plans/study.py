@@ -8,12 +8,14 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.models.forest import fit_forest, importance_table
+from tabwright.models.forest import ForestSettings, fit_forest
+from tabwright.models.importances import importance_table
 from tabwright.models.linear import LinearModel
 from tabwright.models.metrics import fit_line, regression_scores
 from tabwright.models.splits import Holdout
 from tabwright.operators.correlation import correlate_with_target
 from tabwright.operators.missing import gap_table
+from tabwright.operators.ordering import with_content_key
 from tabwright.operators.outliers import compare_rules
 from tabwright.operators.steps import Chain
 from tabwright.plans import recipes, samples
@@ -33,10 +35,12 @@ class SalaryModels:
     forest: PipelineModel
 
     @classmethod
-    def fit(cls, prepared: DataFrame, key: str) -> Self:
+    def fit(cls, prepared: DataFrame, key: str, n_rows: int, settings: ForestSettings) -> Self:
         features = recipes.MODEL_FEATURES
         linear = partial(LinearModel.fit, prepared, features, "salary", output="linear_prediction")
-        forest = partial(fit_forest, prepared, key, features, "salary", output="forest_prediction")
+        forest = partial(
+            fit_forest, prepared, key, features, "salary", settings, "forest_prediction", n_rows
+        )
         return cls(*concurrently(prepared.sparkSession, linear, forest))
 
     def predict(self, prepared: DataFrame, *keep: str) -> DataFrame:
@@ -55,26 +59,27 @@ class SalaryModels:
         return regression_scores(by_model, "target", "prediction", by=["model"])
 
 
-def salary_study(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def salary_study(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
     """Run the whole study on a folder of CSV exports, and return both models' hold-out errors.
 
     The preparation is fitted on all rows before the split, and filled-in salaries serve as labels.
     That suits a first look; ``train_salary_models`` gives errors that new records will bear out.
 
     Publishes ``seasons`` and ``quarantine``; the exploration reports; ``salary_limits``, ``gaps``
-    and ``salary_correlations``; and ``coefficients``, ``importances``, ``predictions``,
-    ``fit_line`` and ``scores``.
+    and ``salary_correlations``; and the ``prepared`` rows, ``coefficients``, ``importances``,
+    ``predictions``, ``fit_line`` and ``scores``.
     """
-    lines = exports.read_lines(spark.read, input_dir)
     with publish(spark, output_dir) as output:
-        # Exported lines have no key. The one given here is fixed for good by the write.
-        keyed = exports.typed_rows(lines).withColumn("row_id", F.monotonically_increasing_id())
-        malformed = exports.quarantined_lines(lines)
-        seasons = output.write_all({"seasons": keyed, "quarantine": malformed})["seasons"]
+        seasons = exports.load(input_dir, output)
         _, scores = concurrently(
             spark,
             partial(_publish_findings, seasons, output),
-            partial(_publish_models, seasons, output),
+            partial(_publish_models, seasons, output, forest),
         )
     return scores
 
@@ -89,11 +94,14 @@ def _publish_findings(seasons: DataFrame, output: Version) -> None:
     )
 
 
-def _publish_models(seasons: DataFrame, output: Version) -> DataFrame:
-    prepared = Chain.fit(seasons, recipes.scaled_model_input()).transform(seasons)
-    holdout = Holdout.fit(seasons, "row_id")
+def _publish_models(seasons: DataFrame, output: Version, forest: ForestSettings) -> DataFrame:
+    # Exported lines have no key. One from their content gives the same split however they are read.
+    keyed = with_content_key(seasons.select("export", *COUNTS_AND_SALARY)).drop("export")
+    preparation = Chain.fit(seasons, recipes.scaled_model_input())
+    prepared = output.write("prepared", preparation.transform(keyed))
+    holdout = Holdout.fit(prepared, "row_id")
     train, test = holdout.split(prepared)
-    models = SalaryModels.fit(train, "row_id")
+    models = SalaryModels.fit(train, "row_id", holdout.n_train, forest)
     predictions = output.write("predictions", models.predict(test, "row_id"))
     scores = models.scores(predictions).selectExpr(
         "model", f"{holdout.n_train}L AS n_train", "n_rows AS n_test", "mse", "rmse", "mae", "r2"
@@ -109,7 +117,10 @@ def _publish_models(seasons: DataFrame, output: Version) -> DataFrame:
 
 
 def train_salary_models(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Train both salary models with every step fitted on the training rows alone.
 
@@ -119,10 +130,11 @@ def train_salary_models(
     """
     seasons = read_table(spark, data_dir, "player_seasons")
     rows = samples.paid(seasons).selectExpr("record_id", *COUNTS_AND_SALARY, "salary AS raw_salary")
-    marked = Holdout.fit(rows, "record_id").transform(rows)
+    holdout = Holdout.fit(rows, "record_id")
+    marked = holdout.transform(rows)
     preparation = Chain.fit(marked.where("NOT is_test"), recipes.scaled_model_input())
     prepared = preparation.transform(marked)
-    models = SalaryModels.fit(prepared.where("NOT is_test"), "record_id")
+    models = SalaryModels.fit(prepared.where("NOT is_test"), "record_id", holdout.n_train, forest)
 
     with publish(spark, output_dir) as output:
         preparation.save(output.path_of("preparation"))

@@ -1,21 +1,28 @@
 """Splits and folds of the season table, and how the models fare across them."""
 
+import re
+from collections.abc import Sequence
+from functools import reduce
+from typing import Any
+
 from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.models import validation
+from tabwright.models.forest import laid_out
 from tabwright.models.linear import LinearModel, ridge_curve
 from tabwright.models.logistic import LogisticModel
 from tabwright.models.metrics import regression_scores
 from tabwright.models.splits import Holdout, with_folds
-from tabwright.models.tree import ShareTree
+from tabwright.models.tree import LeafShareTree, ShareTree
 from tabwright.plans import samples
 from tabwright.sources.outputs import publish
 from tabwright.sources.tables import COUNTS, read_table
 
 TREE_DEPTHS = (1, 2, 4, 8)
+LEAF_PERMILLES = (1, 10, 100)
 RIDGE_PENALTIES = (1, 10, 100, 1_000, 10_000, 100_000)
 
 
@@ -53,17 +60,75 @@ def cross_validate_classifier(
     """
     classifier = classifier or LogisticModel.estimator(features=COUNTS, label="label")
     folds = validation.Folds("record_id", "label", n_folds)
-    return validation.cross_validate(_labelled(spark, data_dir, classifier), classifier, folds)
-
+    rows = _labelled(samples.all_star_rows(spark, data_dir), "all_star", classifier)
+    return validation.cross_validate(rows, classifier, folds)
+
+
+def validation_curve_tree_depth(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: Estimator | None = None,
+    parameter: str = "maxDepth",
+    values: Sequence[Any] = TREE_DEPTHS,
+    score: str = "roc_auc",
+    n_folds: int = 10,
+) -> DataFrame:
+    """Trace training and validation AUC as a decision tree for all-stars deepens.
 
-def validation_curve_tree_depth(spark: SparkSession, data_dir: str, n_folds: int = 10) -> DataFrame:
-    """Trace training and validation AUC as a decision tree for all-stars deepens."""
-    tree = ShareTree(seed=42)
+    Any other ``classifier``, ``parameter``, ``values`` and ``score`` may be given instead. The
+    columns are named after the parameter and the score.
+    """
+    classifier = classifier or ShareTree(seed=42)
     folds = validation.Folds("record_id", "label", n_folds)
-    curve = validation.validation_curve(
-        _labelled(spark, data_dir, tree), tree, "maxDepth", TREE_DEPTHS, folds, metric="roc_auc"
-    )
-    return curve.toDF("max_depth", "n_rows", "train_auc", "validation_auc")
+    rows = _labelled(samples.all_star_rows(spark, data_dir), "all_star", classifier)
+    curve = validation.validation_curve(rows, classifier, parameter, values, folds, score)
+    short = score.removeprefix("roc_")
+    return curve.toDF(_column_name(parameter), "n_rows", f"train_{short}", f"validation_{short}")
+
+
+def tune_salary_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    regressor: Estimator | None = None,
+    parameter: str = "leafPermille",
+    values: Sequence[Any] = LEAF_PERMILLES,
+    score: str = "mae",
+    n_folds: int = 10,
+) -> DataFrame:
+    """Tune one parameter of a salary model, refit with its best value and predict a held-out fifth.
+
+    Returns a row per record and value. A training record is predicted without its own fold, and a
+    held-out one only by the refit. By default the model is one tree, tuned on its least leaf size.
+    Publishes these ``predictions``, the validation ``curve`` and the held-out ``scores``.
+    """
+    regressor = regressor or LeafShareTree()
+    rows = _labelled(samples.salary_rows(spark, data_dir), "salary", regressor)
+    holdout = Holdout.fit(rows, "record_id")
+    train, test = holdout.split(rows)
+    folds = validation.Folds("record_id", "label", n_folds, stratified=False)
+    with folds.assigned(laid_out(train, "record_id", "label", holdout.n_train)) as folded:
+        trials = validation.try_values(folded, regressor, parameter, values, folds, score)
+        best = validation.best_trial(trials, score)
+        refitted = regressor.fit(folded, {regressor.getParam(parameter): best.value})
+
+        def predictions(trial: validation.Trial) -> DataFrame:
+            inner = validation.held_out_predictions(folded, trial.models, "label", ["record_id"])
+            outer = refitted.transform(test) if trial is best else test
+            both = inner.unionByName(outer.withColumnRenamed("label", "actual"), True)
+            return both.select(
+                "record_id",
+                F.lit(trial.value).alias(_column_name(parameter)),
+                *("fold", F.col("actual").alias("salary"), "prediction"),
+                F.lit(trial.validation_score).cast("double").alias(f"validation_{score}"),
+                F.lit(trial is best).alias("is_best"),
+            )
+
+        with publish(spark, output_dir) as output:
+            stored = output.write("predictions", reduce(DataFrame.union, map(predictions, trials)))
+            errors = regression_scores(stored.where("fold IS NULL"), "salary", "prediction")
+            output.write_all({"curve": validation.curve_table(folded, trials), "scores": errors})
+    return stored
 
 
 def cross_validate_linear(spark: SparkSession, data_dir: str, n_folds: int = 10) -> DataFrame:
@@ -85,9 +150,13 @@ def validation_curve_ridge(spark: SparkSession, data_dir: str, n_folds: int = 10
     return curve.withColumn("alpha", F.col("alpha").cast("int"))
 
 
-def _labelled(spark: SparkSession, data_dir: str, estimator: Estimator) -> DataFrame:
-    """The all-star sample, with the counts as one vector if the estimator wants that."""
-    rows = samples.all_star_rows(spark, data_dir).withColumnRenamed("all_star", "label")
+def _labelled(sample: DataFrame, target: str, estimator: Estimator) -> DataFrame:
+    """A sample with its target as ``label``, and the counts as a vector if the estimator wants."""
+    rows = sample.withColumnRenamed(target, "label")
     if not estimator.hasParam("featuresCol"):
         return rows
     return VectorAssembler(inputCols=COUNTS, outputCol="features").transform(rows).drop(*COUNTS)
+
+
+def _column_name(parameter: str) -> str:
+    return re.sub("(?=[A-Z])", "_", parameter).lower()

@@ -5,15 +5,18 @@ import math
 import pytest
 
 from tabwright import UnfitData
+from tabwright.models.forest import ForestSettings
+from tabwright.operators.ordering import with_content_key
 from tabwright.plans import exploration, ingest, study
-from tabwright.sources.csv_files import read_csv
 from tabwright.sources.outputs import OutputFolder
+from tabwright.sources.tables import COUNTS_AND_SALARY
 from tests.odd_tables import GOOD_LINE
 from tests.support import (
     assert_same_rows,
     fitted_values,
     prepared_in_pandas,
     published,
+    records_read_by,
     to_pandas,
     well_formed_rows,
     write_exports,
@@ -24,7 +27,8 @@ def test_loading_keeps_exactly_the_well_formed_lines_and_doubles_none(spark, any
     folder = write_exports(any_tables, tmp_path / "exports")
     expected = well_formed_rows(any_tables)
     for _ in range(2):
-        assert_same_rows(ingest.load_season_files(spark, folder, str(tmp_path / "out")), expected)
+        loaded = ingest.load_season_files(spark, folder, str(tmp_path / "out"))
+        assert_same_rows(loaded.drop("export"), expected)
     assert published(spark, tmp_path / "out", "seasons").count() == expected.num_rows
 
 
@@ -65,7 +69,8 @@ def test_the_study_agrees_with_pandas_and_publishes_everything(spark, tables, tm
     folder, out = write_exports(tables, tmp_path / "exports"), tmp_path / "out"
     scores = to_pandas(study.salary_study(spark, folder, str(out)), "model")
 
-    seasons = to_pandas(published(spark, out, "seasons"), "row_id")
+    stored = published(spark, out, "seasons")
+    seasons = to_pandas(with_content_key(stored.select("export", *COUNTS_AND_SALARY)), "row_id")
     held_out = to_pandas(published(spark, out, "predictions"), "row_id")
     features, target = prepared_in_pandas(seasons, seasons)
     test = held_out.index
@@ -86,7 +91,7 @@ def test_the_study_agrees_with_pandas_and_publishes_everything(spark, tables, tm
         "coefficients": 20,
         "importances": 19,
         "fit_line": 1,
-        "gaps": seasons.isna().any().sum(),
+        "gaps": to_pandas(stored).isna().any().sum(),
     }
     assert {name: published(spark, out, name).count() for name in sizes} == sizes
 
@@ -102,13 +107,16 @@ def test_a_study_that_refuses_its_data_publishes_nothing(spark, tmp_path, salary
     assert OutputFolder(spark, str(tmp_path / "out")).versions() == []
 
 
-def test_any_csv_is_typed_in_spite_of_several_tokens_for_a_gap(spark, tmp_path):
-    path = tmp_path / "any.csv"
-    path.write_text('a,b.c,text,void\n1,N/A,"x,y",\nNA,-1e3,na,NA\n3000000000,.5,,\n')
-    found = read_csv(spark, str(path))
-    assert [data_type for _, data_type in found.dtypes] == ["bigint", "double", "string", "double"]
-    assert found.collect() == [
-        (1, None, "x,y", None),
-        (None, -1000, "na", None),
-        (3_000_000_000, 0.5, None, None),
-    ]
+def test_loading_reads_each_line_once(spark, tmp_path):
+    (tmp_path / "players.csv").write_text(f"{GOOD_LINE}\nbroken\n" * 500)
+    assert records_read_by(spark, lambda: ingest.load_season_files(spark, str(tmp_path))) == 1000
+
+
+def test_the_study_does_not_depend_on_how_its_files_are_split(spark, tables, tmp_path):
+    folder, splitting = write_exports(tables, tmp_path / "exports"), spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", 6000)
+    first, second = (
+        to_pandas(study.salary_study(session, folder, forest=ForestSettings(5, 0.05)), "model")
+        for session in (spark, splitting)
+    )
+    assert first.to_numpy() == pytest.approx(second.to_numpy())

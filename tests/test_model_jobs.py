@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import NaiveBayes
 
 from tabwright.models.linear import LinearModel
 from tabwright.operators.steps import Chain
@@ -192,6 +193,45 @@ def test_deeper_trees_fit_better_and_match_the_best_single_count(spark, larger_t
     assert curve["validation_auc"].max() >= best_count - 0.03
 
 
+def test_the_curve_takes_any_classifier_parameter_values_and_score(spark, tables):
+    options = NaiveBayes(modelType="gaussian"), "modelType", ["gaussian"], "accuracy"
+    curve = validation.validation_curve_tree_depth(spark, tables, *options, n_folds=2)
+    assert curve.columns == ["model_type", "n_rows", "train_accuracy", "validation_accuracy"]
+    assert curve.first().validation_accuracy > 0.5
+
+
+def test_tuning_picks_the_least_error_and_its_refit_beats_least_squares(
+    spark, larger_tables, tmp_path
+):
+    found = to_pandas(validation.tune_salary_model(spark, larger_tables, str(tmp_path)), "record_id")
+    rows, best = seasons_with(larger_tables, *COUNTS, "salary"), found[found["is_best"]]
+    train, test = rows[best["fold"].notna()], rows[best["fold"].isna()]
+    assert (len(found), len(test)) == (3 * len(rows), math.ceil(len(rows) / 5))
+    assert [set(best["fold"][block]) for block in blocks(train)] == [{fold} for fold in range(10)]
+
+    found["error"] = (found["salary"] - found["prediction"]).abs()
+    errors = found.groupby(["leaf_permille", "fold"])["error"].mean().groupby("leaf_permille").mean()
+    np.testing.assert_allclose(found["validation_mae"], errors[found["leaf_permille"]])
+    assert set(best["leaf_permille"]) == {errors.idxmin()}
+    assert (found["prediction"].isna() == (found["fold"].isna() & ~found["is_best"])).all()
+
+    curve, scores = (to_pandas(published(spark, tmp_path, name)) for name in ("curve", "scores"))
+    linear_error = fitted_values(train[COUNTS], train["salary"], test) - test["salary"]
+    assert list(curve["value"]) == [1, 10, 100] and curve["train_score"].is_monotonic_increasing
+    assert scores["mae"][0] == pytest.approx(found["error"][test.index].mean())
+    assert scores["mae"][0] <= linear_error.abs().mean()
+
+
+def test_single_and_boosted_trees_rank_all_their_features_by_name(spark, odd_tables):
+    found = to_pandas(forests.tree_model_importances(spark, odd_tables), ["model", "place"])
+    paid, leagues = seasons_with(odd_tables, "salary"), ("league", "division", "new_league")
+    indicators = [f"{x}_{value}" for x in leagues for value in sorted(set(paid[x].dropna()))[1:]]
+    for model, names in (("tree", COUNTS), ("boosted", COUNTS + indicators)):
+        importance = found.loc[model].set_index("feature")["importance"]
+        assert sorted(importance.index) == sorted(names) and importance.is_monotonic_decreasing
+        assert importance.sum() == pytest.approx(1) and importance[COUNTS[:13]].sum() > 0.7
+
+
 def test_walking_the_listed_nodes_gives_the_saved_forests_predictions(spark, odd_tables, tmp_path):
     listed = forests.forest_fit(spark, odd_tables, str(tmp_path)).collect()
     nodes = {(node.tree_no, node.node_no): node for node in listed}

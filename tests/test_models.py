@@ -1,13 +1,16 @@
 import math
+from fractions import Fraction
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 
 from tabwright import UnfitData
 from tabwright.models import metrics
-from tabwright.models.forest import ForestSettings, fit_forest, importance_table
+from tabwright.models.forest import ForestSettings, fit_forest
+from tabwright.models.importances import importance_table
 from tabwright.models.linear import LinearModel, ridge_curve
 from tabwright.models.logistic import LogisticModel
 from tabwright.models.splits import Holdout, with_folds
@@ -82,6 +85,30 @@ def test_features_of_very_different_size_are_all_fitted(spark):
     np.testing.assert_allclose(list(slopes.values()), [2e3, 3e-15])
 
 
+def exact_least_squares(features: np.ndarray, target: np.ndarray) -> list[float]:
+    """The slopes and the intercept, from the normal equations in fractions."""
+    rows = np.vectorize(Fraction)(np.column_stack([features, np.ones(len(target)), target]))
+    system = rows[:, :-1].T @ rows
+    for step, row in enumerate(system):
+        row /= row[step]
+        system -= np.outer(system[:, step] - (np.arange(len(system)) == step), row)
+    return list(map(float, system[:, -1]))
+
+
+@pytest.mark.parametrize("extreme", [1e12, 1e15, 1e17, 9e18, 1e100])
+def test_one_extreme_row_does_not_make_two_features_collinear(spark, extreme):
+    random = np.random.default_rng(9)
+    x = random.integers(0, 600, (300, 3)).astype(float)
+    y = x @ [1, 3, -2] + random.normal(size=300)
+    x[17, :2] = extreme
+    rows = table(spark, a=x[:, 0], b=x[:, 1], c=x[:, 2], copy=x[:, 2], y=y)
+    a, b, c, intercept = exact_least_squares(x, y)
+    for features, expected in ((["a", "b", "c"], [c]), (["a", "b", "c", "copy"], [c / 2, c / 2])):
+        model = LinearModel.fit(rows, features, "y")
+        found = [*model.coefficients.values(), model.intercept]
+        assert found == pytest.approx([a, b, *expected, intercept], rel=1e-9)
+
+
 @pytest.mark.parametrize(("n_rows", "penalty"), [(1, 0), (2, 0), (600, 0), (600, 250)])
 def test_least_squares_agrees_with_numpy(signal, n_rows, penalty):
     rows = signal.where(f"id < {n_rows}").drop("features")
@@ -111,9 +138,13 @@ def test_one_absurd_value_does_not_stall_logistic_regression(spark, signal):
 
 def test_separable_classes_still_get_a_model_that_tells_them_apart(spark):
     rows = table(spark, x=[1, 2, 3, 4], copy=[1, 2, 3, 4], constant=[7] * 4, label=[0, 0, 1, 1])
-    with pytest.warns(UserWarning, match="not settled after 4 scans"):
-        model = LogisticModel.fit(rows, ["x", "copy", "constant"], "label", most_scans=4)
-    assert values(model.transform(rows), "prediction") == [0, 0, 1, 1]
+    model = LogisticModel.fit(rows.coalesce(1), ["x", "copy", "constant"], "label")
+    assert values(model.transform(rows), "prediction") == [0, 0, 1, 1] and model.log_loss < 1e-8
+
+
+def test_an_unfinished_logistic_fit_is_refused(signal):
+    with pytest.raises(UnfitData, match="not settled after 2 scans"):
+        LogisticModel.fit(signal, FEATURES, "label", most_scans=2)
 
 
 def test_a_forest_finds_the_signal_whatever_the_layout(spark, signal):
@@ -128,6 +159,38 @@ def test_a_forest_finds_the_signal_whatever_the_layout(spark, signal):
     assert metrics.regression_scores(forest.transform(test), "y", "prediction").first().r2 > 0.8
 
 
+def test_a_large_forest_grows_until_its_leaves_are_small_on_any_number_of_cores(spark, monkeypatch):
+    x = np.random.default_rng(11).normal(size=(3, 12_000))
+    rows, settings = table(spark, a=x[0], b=x[1], y=x[0] * x[1] + x[2]), ForestSettings(n_trees=3)
+
+    def fit(n_cores: int):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", n_cores)
+        return fit_forest(rows.repartition(n_cores), "id", ["a", "b"], "y", settings)
+
+    first, second = fit(2), fit(16)
+    expected = values(second.transform(rows), "prediction")
+    assert values(first.transform(rows), "prediction") == pytest.approx(expected)
+    for tree in first.stages[1].trees:
+        assert tree.depth > 8 and 200 < tree.numNodes // 2 < 1 / settings.min_leaf_share
+
+
+@pytest.mark.parametrize("boosted", [False, True])
+def test_importances_are_named_for_bare_and_prepared_tree_models(spark, signal, boosted):
+    def ranked(*arguments, **options) -> list[str]:
+        return [row.feature for row in importance_table(spark, *arguments, **options).collect()]
+
+    rows = signal.drop("features")
+    learner = GBTClassifier(maxIter=2, maxDepth=3) if boosted else DecisionTreeClassifier(maxDepth=3)
+    pair = VectorAssembler(inputCols=FEATURES[:2], outputCol="pair")
+    whole = VectorAssembler(inputCols=["pair", "noise"], outputCol="features")
+    nested = Pipeline(stages=[pair, Pipeline(stages=[whole, learner])]).fit(rows)
+    bare = nested.stages[1].stages[1]
+    assert ranked(bare, features=FEATURES)[2] == ranked(nested, features=rows)[2] == "noise"
+    assert sorted(ranked(bare, top=2)) == ["x0", "x1"]
+    with pytest.raises(TypeError, match="no tree model"):
+        ranked(pair)
+
+
 def test_a_tree_cut_back_is_the_tree_grown_to_that_depth(signal):
     tree = ShareTree(seed=1)
     variants = [{tree.maxDepth: depth} for depth in (1, 3, 6)]

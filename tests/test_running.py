@@ -5,6 +5,7 @@ from types import SimpleNamespace
 import pytest
 
 from tabwright import cli, session
+from tabwright.models.forest import ForestSettings
 from tabwright.sources.outputs import OutputFolder, publish
 from tests.odd_tables import GOOD_LINE
 from tests.support import published
@@ -24,6 +25,18 @@ def test_a_run_that_stops_leaves_the_earlier_version_standing(spark, tmp_path):
     assert [version.number for version in OutputFolder(spark, str(tmp_path)).versions()] == [0, 1]
 
 
+def test_a_few_versions_cover_a_long_history(spark, tmp_path):
+    folder, numbers_in = OutputFolder(spark, str(tmp_path)), {}
+    for number in range(45):
+        absorbed = [n for version in folder.absorbed_by(number) for n in numbers_in[version.number]]
+        with folder.new_version() as version:
+            numbers_in[version.number] = [*absorbed, number]
+    covering = [version.number for version in folder.covering(folder.count())]
+    assert covering == [31, 39, 43, 44]
+    assert [n for number in covering for n in numbers_in[number]] == list(range(45))
+    assert [version.number for version in folder.versions()] == list(range(45))
+
+
 def test_a_folder_without_a_complete_version_has_nothing_to_read(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         OutputFolder(spark, str(tmp_path / "absent")).latest()
@@ -50,6 +63,23 @@ def test_the_command_line_prints_and_publishes_a_report(spark, tables, tmp_path,
     assert published(spark, tmp_path, "regression_metrics").count() == 1
 
 
+def test_the_command_line_prints_groups_in_order(spark, tables, capsys):
+    assert cli.main(["salary_mean_by_numeric_value", tables]) == 0
+    shown = [line.split("|")[1:3] for line in capsys.readouterr().out.splitlines()[3:23]]
+    assert {name.strip() for name, _ in shown} == {"assists"}
+    assert shown == sorted(shown, key=lambda row: float(row[1]))
+
+
+def test_the_command_line_passes_settings_to_a_job(spark):
+    def job(spark, data_dir, forest=ForestSettings(), values=(1, 2), score="mae"):
+        """A job that only checks its arguments."""
+        assert (forest, values, score) == (ForestSettings(7, 0.1), [3, 0.5], "r2")
+        return spark.range(1)
+
+    options = "--n-trees 7 --min-leaf-share 0.1 --values 3 0.5 --score r2 --show 0".split()
+    assert cli.main(["job", "anywhere", *options], {"job": job}) == 0
+
+
 def test_the_command_line_reports_a_refusal(spark, tmp_path, capsys):
     (tmp_path / "players.csv").write_text(GOOD_LINE)
     assert cli.main(["salary_study", str(tmp_path)]) == 1
