@@ -66,7 +66,7 @@ def count_true(conditions: Iterable[str]) -> str:
 
 
 def mean(value: str) -> str:
-    """An aggregate for the mean that is exact for a constant, so that centring leaves pure zeros."""
+    """A mean that is exact for a constant, so that centring leaves pure zeros."""
     return f"least(greatest(avg({value}), min({value})), max({value}))"
 
 

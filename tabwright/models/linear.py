@@ -1,7 +1,7 @@
 """Least squares from a single scan.
 
-Unlike MLlib's normal equations this keeps full precision, and it gives the minimum-norm solution for
-collinear features. The scatters of ten folds give all ten fits, under any penalty.
+Unlike MLlib's normal equations this keeps full precision, and it gives the minimum-norm solution
+for collinear features. The scatters of ten folds give all ten fits, under any penalty.
 """
 
 import math

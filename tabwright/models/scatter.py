@@ -99,8 +99,8 @@ class Scatter:
 
     def divided(self, scales: np.ndarray) -> Self:
         """The scatter of the columns in other units."""
-        layers = self.layers.items()
-        return type(self)({k: Layer(n, mean / scales, root / scales) for k, (n, mean, root) in layers})
+        scaled = (Layer(n, mean / scales, root / scales) for n, mean, root in self.layers.values())
+        return type(self)(dict(zip(self.layers, scaled)))
 
     def solve(self, penalty: float = 0.0) -> tuple[np.ndarray, float]:
         """The slopes and intercept of least squared error plus ``penalty`` * squared slopes.
@@ -120,7 +120,7 @@ class Scatter:
             mean, products = self._exact_moments(used)
             gram = products[:-1, :-1] + _as_decimals(penalty * np.eye(varies.sum()))
             bound, blank = _as_decimals(free), _as_decimals(np.zeros((len(free), len(free) + 1)))
-            system = np.vstack([np.hstack([gram, bound.T, products[:-1, -1:]]), np.hstack([bound, blank])])
+            system = np.block([[gram, bound.T, products[:-1, -1:]], [bound, blank]])
             solution = _eliminate(system)[: varies.sum()]
             intercept = mean[-1] - sum(mean[:-1] * solution)
         slopes = np.zeros(len(varies))
@@ -157,12 +157,13 @@ class Scatter:
             for n, mean, root in self.layers.values()
         ]
         centre = sum(n * mean for n, mean, _ in layers) / sum(n for n, _, _ in layers)
-        parts = (root.T @ root + n * np.outer(mean - centre, mean - centre) for n, mean, root in layers)
-        return centre, sum(parts)
+        within = sum(root.T @ root for _, _, root in layers)
+        between = sum(n * np.outer(mean - centre, mean - centre) for n, mean, _ in layers)
+        return centre, within + between
 
 
 def _null_space(features: np.ndarray) -> np.ndarray:
-    """The rank is decided on scaled features, since counts and their products differ a billionfold."""
+    """The rank is decided on scaled features, since counts and their products differ vastly."""
     lengths = np.linalg.norm(features, axis=0)
     lengths[lengths == 0] = 1.0
     _, strengths, directions = np.linalg.svd(features / lengths)

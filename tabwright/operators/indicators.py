@@ -46,13 +46,16 @@ class Indicators:
         entries = F.inline(F.array(*map(entry, self.labels.codes, self._starts())))
         return coded.select(column(key), entries).where("indicator_no IS NOT NULL")
 
-    def tables(self, df: DataFrame, key: str, width: int = COLUMNS_PER_TABLE) -> Iterator[DataFrame]:
+    def tables(
+        self, df: DataFrame, key: str, width: int = COLUMNS_PER_TABLE
+    ) -> Iterator[DataFrame]:
         """All rows with 0/1 columns in place of the encoded ones, ``width`` of them per table.
 
         The first table has all other columns too, and any further one just the ``key``.
         """
+        category = F.col("_value").cast("string")
         numbered = (
-            codes.table.select(_number(F.col("_code"), start), F.lit(name), F.expr("string(_value)"))
+            codes.table.select(_number(F.col("_code"), start), F.lit(name), category)
             for (name, codes), start in zip(self.labels.codes.items(), self._starts())
         )
         every, columns = reduce(DataFrame.union, numbered), list(self.labels.codes)

@@ -144,7 +144,8 @@ def with_content_key(df: DataFrame, output: str = "row_id") -> DataFrame:
     many = counted.where(f"_n > {_COPIES_PER_RUN}").withColumn("_first", firsts)
     few = counted.where(f"_n <= {_COPIES_PER_RUN}").withColumn("_first", F.lit(0))
     copies = F.expr(f"explode(sequence(_first, least(_first + {_COPIES_PER_RUN}, _n) - 1))")
-    rows = few.union(many.repartition("_first", *values)).withColumn("_copy", copies)
+    spread = many.repartition(n_cores(df.sparkSession), "_first", *values)
+    rows = few.union(spread).withColumn("_copy", copies)
     key = F.xxhash64(*values, *(value.isNull() for value in values), "_copy")
     return rows.select(*values, key.alias(output))
 

@@ -66,8 +66,8 @@ def infer_roles(df: DataFrame, rule: RoleRule = RoleRule()) -> dict[str, Role]:
 def quantities(df: DataFrame, summaries: Summaries, rule: RoleRule = RoleRule()) -> list[str]:
     """The summarized columns that are numeric by role. Only doubtful ones are scanned again."""
     sure = {name for name, each in summaries.items() if each.fewest_distinct >= rule.fewest_numbers}
-    doubtful = [name for name in summaries if name not in sure and summaries[name].n_distinct is None]
-    sure.update(having_role(infer_roles(select(df, doubtful), rule), Role.NUMERIC))
+    uncounted = {name for name, each in summaries.items() if each.n_distinct is None}
+    sure.update(having_role(infer_roles(select(df, uncounted - sure), rule), Role.NUMERIC))
     return [name for name in summaries if name in sure]
 
 

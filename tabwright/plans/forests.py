@@ -83,8 +83,9 @@ def tree_model_importances(spark: SparkSession, data_dir: str, top: int | None =
 
     def single_tree() -> DataFrame:
         rows = laid_out(samples.all_star_rows(spark, data_dir), "record_id", "all_star")
-        tree = ShareTree(labelCol="all_star", maxDepth=4, seed=42)
-        return importance_table(spark, tree.fit(Assemble(list(COUNTS)).transform(rows)), top, COUNTS)
+        vectors = Assemble(list(COUNTS)).transform(rows)
+        tree = ShareTree(labelCol="all_star", maxDepth=4, seed=42).fit(vectors)
+        return importance_table(spark, tree, top, COUNTS)
 
     def boosted_trees() -> DataFrame:
         leagues = ["league", "division", "new_league"]

@@ -6,7 +6,6 @@ from typing import Self
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.importances import importance_table

@@ -180,7 +180,8 @@ def _unquoted(field: Column) -> Column:
 
 def _header_columns(headers: DataFrame) -> DataFrame:
     """A row per file and ``position`` with a ``name`` that is unique within the file."""
-    listed = headers.select("file", "header_place", F.posexplode("header").alias("position", "name"))
+    listed = headers.selectExpr("file", "header_place", "posexplode(header) AS (position, name)")
     named = listed.withColumn("name", F.expr("IF(name = '', concat('Unnamed: ', position), name)"))
-    repeat = F.row_number().over(Window.partitionBy("file", F.lower("name")).orderBy("position")) - 1
+    namesakes = Window.partitionBy("file", F.lower("name")).orderBy("position")
+    repeat = F.row_number().over(namesakes) - 1
     return named.withColumn("name", F.concat_ws(".", "name", F.nullifzero(repeat)))

@@ -70,7 +70,7 @@ class Version:
         Returns the stored copy of all rows. A version can do this once.
         """
         # With a writer for each part, the rows need not be sorted by it.
-        with unless_set(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
+        with unless_set(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "16"}):
             df.write.partitionBy(PART).parquet(self.path_of("parts"))
         for name, own in columns.items():
             listing = self.path_of(f"parts/{PART}={name}/{_COLUMNS}")

@@ -5,7 +5,7 @@ The table is the history, stored once, plus a few runs of winning updates; all l
 the clubs' totals and puts the new ones in, so its cost follows its own size and not the history's.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,6 @@ from tabwright.sources.tables import UPDATE_ORDER, read_table
 from tabwright.streaming.runtime import Pace, publish_batches, table_stream
 
 _KEY = "record_id"
-_PAY = (_KEY, "club_id", "salary")
 
 
 def stream_salary_by_club(
@@ -83,29 +82,19 @@ def _pay_changes(winners: DataFrame, history: KeyedTable, runs: Sequence[KeyedTa
     """The signed pay of the images that a batch's updates replace, and of those that now stand."""
     finest = max(table.n_buckets for table in (history, *runs))
     buckets = [bucket for (bucket,) in winners.select(bucket_of(_KEY, finest)).distinct().collect()]
+    known = winners.withColumn("is_new", F.lit(True))
+    for table in (history, *runs):
+        known = known.unionByName(table.read(buckets), allowMissingColumns=True)
 
-    def images(rows: DataFrame, is_old: bool) -> DataFrame:
-        return rows.select(*_PAY, *UPDATE_ORDER, F.lit(is_old).alias("is_old"))
-
-    known = images(_stored_images(history, runs, buckets, winners), True).union(images(winners, False))
+    # The history's images have no age, which makes them the oldest.
     image, age = F.struct("club_id", "salary"), F.struct(*UPDATE_ORDER)
-    both = known.groupBy(_KEY).agg(
-        F.max_by(image, F.when(F.col("is_old"), age)).alias("old"), F.max_by(image, age).alias("new")
-    )
+    old, new = F.max_by(image, F.when(F.isnull("is_new"), age)), F.max_by(image, age)
+    touched = known.join(winners.select(_KEY), _KEY, "left_semi")
+    both = touched.groupBy(_KEY).agg(old.alias("old"), new.alias("new"))
     signed = both.selectExpr("stack(2, -1, old, 1, new) AS (sign, image)")
     return _signed_pay(signed.select("sign", "image.*"))
 
 
-def _stored_images(
-    history: KeyedTable, runs: Sequence[KeyedTable], buckets: Collection[int], updates: DataFrame
-) -> DataFrame:
-    """The earlier images of updated records. Those of the history have no age, and so are oldest."""
-    rows = updates.limit(0)
-    for table in (history, *runs):
-        rows = rows.unionByName(table.read(buckets), allowMissingColumns=True)
-    return rows.join(updates.select(_KEY), _KEY, "left_semi")
-
-
 def _signed_pay(images: DataFrame) -> DataFrame:
     """What each image adds to its club's totals, or takes from them if its ``sign`` is -1.
 

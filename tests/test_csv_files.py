@@ -44,7 +44,7 @@ def test_types_are_inferred_in_spite_of_several_tokens_for_a_gap(spark, tmp_path
 
 
 def test_columns_are_matched_by_name_across_files(spark, tmp_path):
-    for name, text in (("a", "hits,pay\n1,100\n"), ("b", "Pay,club,hits\n200,x,2\n"), ("c", "age\n")):
+    for name, text in zip("abc", ["hits,pay\n1,100\n", "Pay,club,hits\n200,x,2\n", "age\n"]):
         (tmp_path / f"{name}.csv").write_text(text)
     found = read_csv(spark, str(tmp_path))
     assert found.columns == ["hits", "pay", "club", "age"]

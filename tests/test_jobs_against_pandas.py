@@ -10,6 +10,8 @@ from tabwright.plans import gaps, groups, ingest, outliers, preparation, profili
 from tabwright.sources.tables import COUNTS, COUNTS_AND_SALARY
 from tests.support import read_pandas, to_pandas
 
+PAY_FIGURES = {"n_salaries": "count", "salary_mean": "mean"}
+
 
 @pytest.fixture(scope="module")
 def seasons(odd_tables) -> pd.DataFrame:
@@ -43,7 +45,8 @@ def features(history: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
     def derived(table: pd.DataFrame) -> pd.DataFrame:
         x = clipped(table).fillna(clipped(history).mean())
         ratio = x["hm_run"] / x["at_bat"].replace(0, np.nan)
-        return x.assign(hm_run_ratio=ratio, stat_product=x.eval("hm_run * walks * c_hm_run * put_outs"))
+        product = x["hm_run"] * x["walks"] * x["c_hm_run"] * x["put_outs"]
+        return x.assign(hm_run_ratio=ratio, stat_product=product)
 
     known, result = derived(history), derived(rows)
     edges = known["stat_product"].quantile([0.2, 0.4, 0.6, 0.8])
@@ -62,7 +65,7 @@ def test_prepared_history_and_updates(agrees, seasons, odd_tables):
 
 def test_salary_by_gap(agrees, seasons):
     by_gap = {
-        name: seasons["salary"].groupby(values.isna() * 1).agg(n_salaries="count", salary_mean="mean")
+        name: seasons["salary"].groupby(values.isna() * 1).agg(**PAY_FIGURES)
         for name, values in seasons.items()
         if values.hasnans
     }
@@ -73,7 +76,7 @@ def test_means_by_class_and_by_club(agrees, seasons):
     by_class = seasons.melt("all_star", COUNTS_AND_SALARY, "column_name", "feature_mean")
     agrees(groups.feature_mean_by_target, by_class.groupby(["all_star", "column_name"]).mean())
     pay = seasons.groupby("club_id")["salary"]
-    agrees(groups.salary_mean_by_club, pay.agg(n_rows="size", n_salaries="count", salary_mean="mean"))
+    agrees(groups.salary_mean_by_club, pay.agg(n_rows="size", **PAY_FIGURES))
 
 
 def test_limit_presets(agrees, seasons):
@@ -95,7 +98,8 @@ def test_outliers_by_club(agrees, seasons):
         low, up = limits(pay)
         return capped(pay, low, up, n_salaries=pay.count(), low_limit=low, up_limit=up)
 
-    agrees(outliers.club_salary_outliers, seasons.groupby("club_id")["salary"].apply(judged).unstack())
+    by_club = seasons.groupby("club_id")["salary"].apply(judged)
+    agrees(outliers.club_salary_outliers, by_club.unstack())
 
 
 def test_capped_means_by_event_type(agrees, odd_tables):

@@ -28,11 +28,12 @@ def test_indicator_columns_are_spread_over_tables_that_join_by_the_key(spark):
 
 def test_fitted_labels_keep_their_codes_on_new_rows(spark):
     encoder = LabelEncoder.fit(table(spark, x=["b", "d", "a"]), ["x"])
-    assert values(encoder.transform(table(spark, x=["d", "c", None])), "new_x_num") == [2, None, None]
+    encoded = encoder.transform(table(spark, x=["d", "c", None]))
+    assert values(encoded, "new_x_num") == [2, None, None]
 
 
 def test_content_keys_are_unique_and_do_not_depend_on_the_layout(spark):
     rows = table(spark, a=[1] * 120_000 + [None, 5, 2], b=[1] * 120_000 + [5, None, 2]).drop("id")
-    first, second = (to_pandas(with_content_key(df), "row_id") for df in (rows, rows.repartition(7)))
+    first, second = (to_pandas(with_content_key(rows.repartition(n)), "row_id") for n in (1, 7))
     assert first.equals(second) and first.index.is_unique
     assert first.value_counts(dropna=False).equals(to_pandas(rows).value_counts(dropna=False))

@@ -203,14 +203,15 @@ def test_the_curve_takes_any_classifier_parameter_values_and_score(spark, tables
 def test_tuning_picks_the_least_error_and_its_refit_beats_least_squares(
     spark, larger_tables, tmp_path
 ):
-    found = to_pandas(validation.tune_salary_model(spark, larger_tables, str(tmp_path)), "record_id")
+    result = validation.tune_salary_model(spark, larger_tables, str(tmp_path))
+    found = to_pandas(result, "record_id")
     rows, best = seasons_with(larger_tables, *COUNTS, "salary"), found[found["is_best"]]
     train, test = rows[best["fold"].notna()], rows[best["fold"].isna()]
     assert (len(found), len(test)) == (3 * len(rows), math.ceil(len(rows) / 5))
     assert [set(best["fold"][block]) for block in blocks(train)] == [{fold} for fold in range(10)]
 
     found["error"] = (found["salary"] - found["prediction"]).abs()
-    errors = found.groupby(["leaf_permille", "fold"])["error"].mean().groupby("leaf_permille").mean()
+    errors = found.pivot_table("error", "fold", "leaf_permille").mean()
     np.testing.assert_allclose(found["validation_mae"], errors[found["leaf_permille"]])
     assert set(best["leaf_permille"]) == {errors.idxmin()}
     assert (found["prediction"].isna() == (found["fold"].isna() & ~found["is_best"])).all()

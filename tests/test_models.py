@@ -180,7 +180,7 @@ def test_importances_are_named_for_bare_and_prepared_tree_models(spark, signal,
         return [row.feature for row in importance_table(spark, *arguments, **options).collect()]
 
     rows = signal.drop("features")
-    learner = GBTClassifier(maxIter=2, maxDepth=3) if boosted else DecisionTreeClassifier(maxDepth=3)
+    learner = (GBTClassifier(maxIter=2) if boosted else DecisionTreeClassifier()).setMaxDepth(3)
     pair = VectorAssembler(inputCols=FEATURES[:2], outputCol="pair")
     whole = VectorAssembler(inputCols=["pair", "noise"], outputCol="features")
     nested = Pipeline(stages=[pair, Pipeline(stages=[whole, learner])]).fit(rows)

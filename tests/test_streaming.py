@@ -88,14 +88,15 @@ def test_standing_records_equal_a_merge_of_all_updates(spark, odd_tables, tmp_pa
 
 
 def test_a_small_batch_reads_little_history_and_absurd_pay_leaves_no_trace(spark, tmp_path):
-    history = spark.range(80_000).selectExpr("id AS record_id", "id % 2 AS club_id", "0.1D AS salary")
+    history = spark.range(80_000).selectExpr("id record_id", "id % 2 club_id", "0.1D salary")
     history.write.parquet(f"{tmp_path}/player_seasons.parquet")
+    columns = "record_id long, club_id long, salary double, update_id long, changed_at timestamp"
 
     def update(update_id: int, club_id: int, salary: float) -> list:
-        columns = "record_id long, club_id long, salary double, update_id long, changed_at timestamp"
         message = spark.createDataFrame([(7, club_id, salary, update_id, None)], columns)
         message.write.mode("append").parquet(f"{tmp_path}/season_updates.parquet")
-        return sorted(clubs.stream_salary_by_club(spark, str(tmp_path), f"{tmp_path}/out").collect())
+        pay = clubs.stream_salary_by_club(spark, str(tmp_path), f"{tmp_path}/out")
+        return sorted(pay.collect())
 
     assert update(1, 0, 4e300)[0] == pytest.approx((0, 40_001, 40_001, 4e300 / 40_001))
     assert records_read_by(spark, lambda: update(2, 5, 3.0)) < 80_000 / 20
