@@ -77,8 +77,8 @@ def test_histograms_agree_with_numpy_and_keep_empty_bins(spark):
     counts, edges = np.histogram(numbers, 20)
     assert found.loc["x", "n_rows"].tolist() == counts.tolist()
     np.testing.assert_allclose(found.loc["x", "bin_high"], edges[1:])
-    for name in ("constant", "vast"):
-        assert found.loc[name, "n_rows"].tolist() == [0] * 10 + [500] + [0] * 9
+    for name, bin_no in (("constant", 9), ("vast", 10)):
+        assert found.loc[name, "n_rows"].tolist() == [500 * (i == bin_no) for i in range(20)]
 
 
 def test_a_log_histogram_leaves_out_what_has_no_logarithm(spark):
