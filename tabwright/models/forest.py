@@ -29,13 +29,16 @@ class ForestSettings:
     A node is split for as long as that lowers the error and leaves both sides ``min_leaf_share`` of
     the rows. A tree thus has at most ``1 / min_leaf_share`` leaves at any size of data, and each
     leaf's mean gets surer as the data grows. Splits are sought between ``n_bins`` quantiles.
+
+    A scan grows as many nodes as ``task_megabytes`` of statistics hold; that changes no result.
     """
 
     n_trees: int = 100
     min_leaf_share: float = 0.0025
-    n_bins: int = 64
+    n_bins: int = 32
     max_depth: int = FULL_DEPTH
     seed: int = 42
+    task_megabytes: int = 64
 
 
 def laid_out(rows: DataFrame, key: str, target: str, n_rows: int | None = None) -> DataFrame:
@@ -75,6 +78,7 @@ def fit_forest(
         minWeightFractionPerNode=settings.min_leaf_share,
         maxBins=settings.n_bins,
         seed=settings.seed,
+        maxMemoryInMB=settings.task_megabytes,
         featureSubsetStrategy="all",
         cacheNodeIds=True,
     )
