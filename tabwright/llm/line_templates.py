@@ -58,7 +58,8 @@ class LineTemplates:
         dropped = stored(self._boilerplate(self._recurring(docs)))
         key, text = (F.col(f"docs.{sql.quote(name)}") for name in (self.key, self.text))
         is_own = key.eqNullSafe(F.col("cut.doc_id")) & (F.xxhash64(text) == F.col("cut.text_id"))
-        joined = docs.alias("docs").join(dropped.alias("cut"), is_own, "left")
+        # The cuts grow with the corpus and compress far too well for Spark to judge their size.
+        joined = docs.alias("docs").join(dropped.hint("merge").alias("cut"), is_own, "left")
 
         numbers = F.col("cut.line_numbers")
         cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
