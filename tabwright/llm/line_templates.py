@@ -27,7 +27,6 @@ from tabwright.llm.tables import id_and_text, stored
 
 VARIABLE = "<*>"
 
-_VARIABLE_SIGN = "[0-9@]|://"
 _N_FIELDS = 8
 _LINE = ["leaf", "shape"]
 
@@ -84,7 +83,8 @@ class LineTemplates:
             "doc_id", "xxhash64(text) AS text_id", "octet_length(text) AS text_bytes", "text"
         )
         lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        split = lines.withColumns({"n_bytes": F.octet_length("line") + 1, "tokens": _tokens("line")})
+        line = F.col("line")
+        split = lines.withColumns({"n_bytes": F.octet_length(line) + 1, "tokens": _tokens(line)})
         leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, self.depth))
         described = {"n_tokens": F.size("tokens"), "leaf": leaf, "shape": F.xxhash64("tokens")}
         return split.withColumns(described).drop("text", "line")
@@ -173,12 +173,14 @@ class LineTemplates:
         )
 
 
-def _tokens(line: str) -> Column:
+def _tokens(line: Column) -> Column:
     """A line's tokens with its variables masked, unless hardly any words would be left."""
-    masked = F.regexp_replace(line, rf"(?<!\S)(?=\S*?(?:{_VARIABLE_SIGN}))\S+", VARIABLE)
+    masked = F.regexp_replace(line, r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+", VARIABLE)
     is_wordy = masked.rlike(r"\p{L}") & (5 * F.length(masked) >= F.length(line))
-    chosen = F.when(F.col(line).rlike(_VARIABLE_SIGN) & is_wordy, masked).otherwise(F.col(line))
-    return F.regexp_extract_all(chosen, F.lit(r"\S+"), 0)
+    chosen = F.when(line.rlike(r"\A[^0-9@:]*+\z"), line).when(is_wordy, masked).otherwise(line)
+    for space in "\t\r":
+        chosen = F.replace(chosen, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(chosen, " "), "")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:
