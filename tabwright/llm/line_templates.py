@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
-from tabwright.llm.tables import id_and_text, stored
+from tabwright.llm.tables import id_and_text, stored, with_totals
 
 VARIABLE = "<*>"
 
@@ -95,9 +95,9 @@ class LineTemplates:
         lines = stored(self._parsed(docs).withColumn("fields", fields).drop("tokens"))
         lines = lines.where("n_tokens > 0")
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
-        crowded = stored(lines.join(leaves, "leaf", "left_semi"))
+        crowded = stored(with_totals(lines, leaves, "leaf", "left_semi"))
 
-        assigned = crowded.drop("fields").join(self._models(crowded), _LINE, "left")
+        assigned = with_totals(crowded.drop("fields"), self._models(crowded), _LINE, "left")
         assigned = stored(assigned.withColumn("template", F.coalesce("template", "shape")))
         texts = assigned.groupBy("leaf", "template", "text_id").agg(F.min("doc_id").alias("first"))
         support = texts.groupBy("leaf", "template").agg(
@@ -106,7 +106,7 @@ class LineTemplates:
         )
         recurring = support.where(F.col("n_texts") >= self.min_documents)
         is_common = F.col("n_texts") >= self.short_line_share * docs.count()
-        found = assigned.join(recurring, ["leaf", "template"])
+        found = with_totals(assigned, recurring, ["leaf", "template"])
         return found.where((F.col("n_tokens") >= self.min_tokens) | is_common)
 
     def _models(self, lines: DataFrame) -> DataFrame:
@@ -119,9 +119,9 @@ class LineTemplates:
         sizes = F.array(*(size for _, size in self._fields()))
         values = shapes.select("*", F.posexplode("fields")).where(sizes[F.col("pos")] > 0)
         values = values.select(*_LINE, "count", F.xxhash64("leaf", "pos", "col").alias("value"))
-        values = values.join(values.groupBy("value").count().where("count > 1"), "value", "semi")
-        best = values.groupBy("value").agg(F.max(F.struct("count", "shape")).alias("best"))
-        tried = values.join(best, "value").where("shape <> best.shape")
+        best = F.max(F.struct("count", "shape")).alias("best")
+        shared = values.groupBy("value").agg(best, F.count("*").alias("n")).where("n > 1")
+        tried = with_totals(values, shared, "value").where("shape <> best.shape")
         tried = tried.select(*_LINE, F.col("best.shape").alias("template")).distinct()
 
         models = shapes.select(*_LINE, "fields", "count").toDF("leaf", "template", "theirs", "uses")

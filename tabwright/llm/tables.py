@@ -13,6 +13,7 @@ from tabwright.session import checkpointed, unless_set
 MAX_BROADCAST_IDS = 2_000_000
 
 _WRITE_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
 }
@@ -29,6 +30,14 @@ def stored(df: DataFrame) -> DataFrame:
         return checkpointed(df)
 
 
+def with_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how="inner") -> DataFrame:
+    """Join rows with an aggregate over the same keys, any of which may be hot.
+
+    Spark cannot split a skewed join that follows directly on an aggregation, so that is stored.
+    """
+    return rows.join(stored(totals), on, how)
+
+
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column can clash with an operator's own."""
     return docs.select(column(key).alias("doc_id"), column(text).cast("string").alias("text"))
