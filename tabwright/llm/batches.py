@@ -93,6 +93,11 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     return Words(words.dictionary, words.indices.to_numpy(), bounds)
 
 
+def as_objects(values: pa.Array) -> list:
+    """The strings or bytes of an array, many times faster than ``to_pylist`` gives them."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
 def hash_bytes(values: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each value that is the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))

@@ -19,6 +19,7 @@ import pyarrow as pa
 
 from tabwright.llm.batches import (
     WHITE_SPACE,
+    as_objects,
     hash_bytes,
     scramble,
     sorted_distinct,
@@ -72,7 +73,7 @@ class Threshold(NamedTuple):
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """Each text's distinct word shingles as sorted hashes. Fewer words make a single shingle."""
     words = split_words(texts, WHITE_SPACE)
-    hashes = hash_bytes(words.terms.to_pylist())[words.ids]
+    hashes = hash_bytes(as_objects(words.terms))[words.ids]
     for own in np.split(hashes, words.bounds[1:-1]):
         yield sorted_distinct(scramble(window_hashes(own, min(width, len(own)))))
 
