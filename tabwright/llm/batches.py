@@ -94,7 +94,7 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
 
 
 def as_objects(values: pa.Array) -> list:
-    """The strings or bytes of an array, many times faster than ``to_pylist`` gives them."""
+    """The values of an array, many times faster than ``to_pylist`` gives them."""
     return values.to_numpy(zero_copy_only=False).tolist()
 
 

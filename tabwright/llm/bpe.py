@@ -23,7 +23,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import SLICE_BYTES, binary_array, flat_bytes, offsets_of, runs, text_runs
+from tabwright.llm.batches import (
+    SLICE_BYTES,
+    as_objects,
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    runs,
+    text_runs,
+)
 from tabwright.llm.perfect_hash import PerfectHash
 from tabwright.sources import files
 
@@ -100,11 +108,11 @@ class BytePairTokenizer(NamedTuple):
     def _encode(self, texts: pa.Array, merge: Callable[[bytes], list[int]]) -> pa.Array:
         find_all = regex.compile(self.pattern).findall
         split = [find_all(text or "") for text in texts.to_pylist()]
-        pieces = pa.array(list(itertools.chain.from_iterable(split)), pa.binary()).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
+        pieces = pa.array([*itertools.chain.from_iterable(split)], pa.binary()).dictionary_encode()
+        distinct = as_objects(pieces.dictionary)
 
         whole = self.rank_in_slot[self.lookup.slots(distinct)]
-        is_token = pc.equal(self.tokens.take(whole), pieces.dictionary).to_pylist()
+        is_token = as_objects(pc.equal(self.tokens.take(whole), pieces.dictionary))
         found = zip(distinct, whole.tolist(), is_token)
         merged = [[rank] if is_known else merge(piece) for piece, rank, is_known in found]
 
