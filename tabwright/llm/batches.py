@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 import tabwright
@@ -16,8 +16,11 @@ import tabwright
 # The functions that run in tasks travel with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(tabwright)
 
+BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 20
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
@@ -30,6 +33,15 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own.
+
+    Spark's default holds 64 MB of text several times over, outside the heap and in every worker.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def runs(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Cut items into consecutive runs that fit a budget. An item beyond it forms a run alone."""
     borders = offsets_of(sizes)
@@ -53,6 +65,7 @@ def text_function(
     def by_run(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[run]) for run in text_runs(texts, budget)])
 
+    prefer_small_batches(SparkSession.active())
     by_run.__name__ = compute.__name__
     return F.arrow_udf(by_run, returns)
 

@@ -29,6 +29,7 @@ from tabwright.llm.batches import (
     binary_array,
     flat_bytes,
     offsets_of,
+    prefer_small_batches,
     runs,
     text_runs,
 )
@@ -78,6 +79,7 @@ class BytePairTokenizer(NamedTuple):
             for texts in batches:
                 yield from (self._encode(texts[run], merge) for run in text_runs(texts))
 
+        prefer_small_batches(SparkSession.active())
         return encode(text)
 
     def decode(self, ids: Column | str) -> Column:

@@ -29,6 +29,7 @@ from tabwright.functions.frames import column
 from tabwright.llm.batches import (
     ASCII_NON_ALPHANUMERIC,
     Words,
+    prefer_small_batches,
     ranges,
     split_words,
     text_function,
@@ -45,7 +46,7 @@ from tabwright.llm.tables import (
 )
 from tabwright.session import fresh_folder
 
-SEGMENT_BYTES = 4 << 20
+SEGMENT_BYTES = 6 << 20
 BLOCK_BYTES = 1 << 20
 
 # The terms of a benchmark of at most this size are sent to the lists instead of joined by shuffle.
@@ -95,6 +96,7 @@ class PositionalIndex:
                     yield from _segment(next(numbers), batch[run]).to_batches()
 
         spark = docs.sparkSession
+        prefer_small_batches(spark)
         path = path or fresh_folder(spark, "word-index")
         texts = id_and_text(docs, key, text).selectExpr("bigint(doc_id) AS doc_id", "text")
         with sparing_disk(spark):

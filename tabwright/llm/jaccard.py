@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.frames import column
 from tabwright.llm import sketches
-from tabwright.llm.batches import text_function, text_runs
+from tabwright.llm.batches import prefer_small_batches, text_function, text_runs
 from tabwright.llm.components import connected_components
 from tabwright.llm.sketches import Threshold
 from tabwright.llm.tables import bucket_of, having_ids, id_and_text, stored, without_ids
@@ -155,6 +155,7 @@ class JaccardJoin:
                 sets = sketches.shingle_sets(rows["text"], width)
                 yield _sketch_rows(rows["id"].to_pylist(), sets, threshold, _SCREEN_BLOCKS)
 
+        prefer_small_batches(texts.sparkSession)
         cut = texts.select("id", "text").mapInArrow(weigh_blocks, _SKETCH_ROWS)
         keys = F.posexplode(F.array_prepend("keys", F.xxhash64("id", "band"))).alias("place", "key")
         blocks = cut.select("id", "band", "allowed", keys)
