@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.tables import stored
+from tabwright.llm.tables import stored, with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,12 +33,12 @@ def _lowest(pointers: DataFrame) -> DataFrame:
 def _large_star(pointers: DataFrame) -> DataFrame:
     """Move every pointer on to the lowest node that its target points at."""
     onward = _lowest(pointers).withColumnRenamed("node", "root")
-    moved = pointers.join(onward, "root", "left")
+    moved = with_totals(pointers, onward, "root", "left")
     return moved.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(pointers: DataFrame) -> DataFrame:
     """Make every node, and all that it points at, point at the lowest of them."""
     source = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    joined = pointers.join(_lowest(pointers), "node")
+    joined = with_totals(pointers, _lowest(pointers), "node")
     return joined.select(source.alias("node"), F.col("lowest").alias("root")).distinct()

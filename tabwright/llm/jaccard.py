@@ -27,7 +27,14 @@ from tabwright.llm import sketches
 from tabwright.llm.batches import prefer_small_batches, text_function, text_runs
 from tabwright.llm.components import connected_components
 from tabwright.llm.sketches import Threshold
-from tabwright.llm.tables import bucket_of, having_ids, id_and_text, stored, without_ids
+from tabwright.llm.tables import (
+    bucket_of,
+    having_ids,
+    id_and_text,
+    stored,
+    with_totals,
+    without_ids,
+)
 
 # Blocks per allowed difference. Any figure from 1 is exact; finer blocks see past shared passages.
 _SCREEN_BLOCKS = 1.2
@@ -179,7 +186,7 @@ class JaccardJoin:
 
         cut = stored(sets.select("id", "shingles").mapInArrow(cut_blocks, _SKETCH_ROWS))
         blocks = cut.selectExpr("id", "band", "size(keys) - allowed AS needed", "explode(keys) key")
-        shared = blocks.join(blocks.groupBy("key").count().where("count > 1"), "key")
+        shared = with_totals(blocks, blocks.groupBy("key").count().where("count > 1"), "key")
         sketch = Window.partitionBy("id", "band").orderBy(F.desc("count"), "key")
         whole = sketch.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         typicality = F.sum(F.floor(F.log2("count"))).over(whole) / F.pow(2, "band")
@@ -188,7 +195,7 @@ class JaccardJoin:
 
         best = F.max(F.struct("typicality", F.col("id").alias("hub"))).alias("best")
         hubs = rarest.groupBy("key").agg(best, F.count("*").alias("n")).where("n > 1")
-        met = rarest.select("key", "id").join(hubs.select("key", "best.*"), "key")
+        met = with_totals(rarest.select("key", "id"), hubs.select("key", "best.*"), "key")
         return stored(met.groupBy("hub", "id").agg(F.max("typicality").alias("typicality")))
 
     def _close_pairs(self, members: DataFrame, sets: DataFrame, partners: int | None) -> DataFrame:
@@ -281,6 +288,6 @@ def _sliced(members: DataFrame, slice_size: int) -> DataFrame:
     )
     n_loose, n_main = F.col("n_loose"), F.col("n_main")
     in_main = F.when(F.col("component") == F.col("main"), n_loose + bucket_of(n_main, "id"))
-    return members.join(layout, "hub").withColumns(
+    return with_totals(members, layout, "hub").withColumns(
         {"slice": in_main.otherwise(bucket_of(n_loose, "id")), "n_slices": n_loose + n_main}
     )
