@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import flat_bytes, text_runs
-from tabwright.llm.tables import sparing_disk, stored
+from tabwright.llm.tables import sparing_disk, stored, with_totals
 
 EPOCH = datetime.fromtimestamp(0, UTC)
 
@@ -61,7 +61,7 @@ def page_heads(pages: DataFrame, min_revisit_bytes: int, fetched_at: datetime) -
     }
     head = F.concat(_header("WARC/1.1", fields), http).cast("binary").alias("head")
     address = F.when(~is_revisit, F.col("address")).alias("address")
-    return named.join(last, "address", "left").select(head, address)
+    return with_totals(named, last, "address", "left").select(head, address)
 
 
 def write_warc(records: DataFrame, path: str) -> None:
