@@ -67,9 +67,8 @@ def page_heads(pages: DataFrame, min_revisit_bytes: int, fetched_at: datetime) -
 def write_warc(records: DataFrame, path: str) -> None:
     """Write records into a new folder as gzip-compressed WARC files, one for each partition."""
     whole = records.select(F.concat("head", "payload").cast("string"))
-    writer = whole.write.option("zlib.compress.level", "BEST_SPEED")
     with sparing_disk(records.sparkSession):
-        writer.text(path, compression="gzip", lineSep=_BLANK_LINE.decode())
+        whole.write.text(path, compression="gzip", lineSep=_BLANK_LINE.decode())
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
