@@ -108,10 +108,11 @@ class PermutationIndex:
         asked = described.withColumn("in_shard", every_bucket(self.n_shards))
         entries = self.vectors.unionByName(self.files, allowMissingColumns=True)
         shards = entries.withColumn("block", every_bucket(n_blocks)).groupBy("shard", "block")
-        found = shards.cogroup(asked.groupBy("in_shard", "in_block")).applyInArrow(search_shard, _FOUND)
+        pairs = shards.cogroup(asked.groupBy("in_shard", "in_block"))
+        found = pairs.applyInArrow(search_shard, _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
-        return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score", "depth")
+        rank = F.row_number().over(nearest_first).alias("rank")
+        return found.select("query_id", rank, "vec_id", "score", "depth").where(F.col("rank") <= k)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:
@@ -131,7 +132,9 @@ def _usable(rows: DataFrame, settings: IndexSettings) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int) -> DataFrame:
-    return vectors.orderBy(F.xxhash64("id"), "id").limit(size)
+    """Thinning out first keeps the tasks from each sending a whole sample of their own."""
+    thinned = vectors.where(bucket_of(max(vectors.count() // (2 * size), 1), "id") == 0)
+    return thinned.orderBy(F.xxhash64("id"), "id").limit(size)
 
 
 def _widest(*vectors: pa.Array) -> int:
