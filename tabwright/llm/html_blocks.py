@@ -27,17 +27,18 @@ _UNSEEN = frozenset(
     "template textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_CHROME = frozenset("aside dialog footer form header menu nav".split())
+_CHROME = frozenset("aside dialog footer header menu nav".split())
 _ENDED_BY_THE_NEXT = frozenset("a dd dt li p td th tr".split())
 
 # Words in a class, id or role that say what part of a page an element is.
-_ARTICLE_WORDS = frozenset("article articlebody entry post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _CHROME_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav "
     "navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe toolbar widget".split()
 )
+_PAGE_STATE = re.compile("(has|no|with|layout|category|tag)[-_]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -50,6 +51,7 @@ class _Place(NamedTuple):
     heading: bool = False
     in_article: bool = False
     in_chrome: bool = False
+    in_form: bool = False
 
 
 class _Flattener(HTMLParser):
@@ -97,7 +99,7 @@ class _Flattener(HTMLParser):
         if place.unseen:
             return
         if words := "".join(self._pieces).split():
-            marks = map(int, (place.heading, place.in_article, place.in_chrome))
+            marks = map(int, (place.heading, place.in_article, place.in_chrome or place.in_form))
             density = min(self._linked / len(words), 1.0)
             self.blocks.append((" ".join(words), len(words), density, *marks))
         self._pieces, self._linked = [], 0
@@ -130,12 +132,8 @@ def _breaks_line(tag: str) -> bool:
 
 
 def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Place:
-    """The place inside an element. Only elements that break a line make a part of the page."""
-    hints: set[str] = set()
-    if attributes and _breaks_line(tag) and tag not in ("html", "body", "main", "article"):
-        named = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
-        names = (name for name in named.lower().split() if not re.match("(has|no|with)[-_]", name))
-        hints = {word for name in names for word in re.findall("[a-z]+", name)}
+    """The place inside an element. Some sites wrap the whole page, article and all, in a form."""
+    hints = _hints(tag, attributes)
     is_article = tag in ("article", "main") or not hints.isdisjoint(_ARTICLE_WORDS)
     is_header = tag == "header" or "header" in hints
     is_chrome = not (outer.in_article or is_article) if is_header else tag in _CHROME
@@ -147,4 +145,14 @@ def _inside(outer: _Place, tag: str, attributes: dict[str, str | None]) -> _Plac
         heading=outer.heading or tag in _HEADINGS,
         in_article=outer.in_article or is_article,
         in_chrome=tag != "main" and (outer.in_chrome or is_chrome or bool(hints & _CHROME_WORDS)),
+        in_form=tag == "form" or (outer.in_form and not is_article),
     )
+
+
+def _hints(tag: str, attributes: dict[str, str | None]) -> set[str]:
+    """The words with which a line-breaking element describes itself, rather than its page."""
+    if not attributes or not _breaks_line(tag) or tag in ("html", "body", "main"):
+        return set()
+    names = " ".join(attributes.get(key) or "" for key in ("class", "id", "role", "itemprop"))
+    own = (name for name in names.split() if not _PAGE_STATE.match(name))
+    return {word.lower() for name in own for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}

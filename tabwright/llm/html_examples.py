@@ -1,8 +1,8 @@
 """The small labelled table that the main-text classifier learns from unless it is given another.
 
 The pages are made from hand-labelled layouts. ``{a-b}`` stands for main text of a to b words and
-``[a-b]`` for any other text. A part between ``(`` and ``)`` occurs up to three times, or not at all.
-The classifier sees numbers of words and never the words themselves.
+``[a-b]`` for any other text. A part in parentheses occurs up to three times, or not at all. The
+classifier sees numbers of words and never the words themselves.
 """
 
 import random
@@ -15,7 +15,8 @@ from tabwright.functions.frames import small_table
 _MENU = "<ul><li><a href=/>[1-2]</a><li><a href=/>[1-3]</a>(<li><a href=/>[1-4]</a>)</ul>"
 _TEASERS = "<ul><li><a href=/>[3-12]</a><li><a href=/>[3-12]</a>(<li><a href=/>[3-25]</a>)</ul>"
 _LINK_ROW = "<div><a href=/>[1-2]</a> <a href=/>[1-3]</a> <a href=/>[2-3]</a> [1-2]</div>"
-_PROSE = "<p>{25-300}<p>{25-120} <a href=/>{1-6}</a>(<h2>{1-8}</h2><p>{25-200})(<p>{3-20}<p>{25-90})"
+_PROSE = """<p>{25-300}<p>{25-120} <a href=/>{1-6}</a>(<h2>{1-8}</h2><p>{25-200})
+    (<p>{3-20}<p>{25-90})"""
 _BODY = """(<p>{1-6})(<p>{1-400})(<p>{1-30} <a href=/>{1-8}</a>)(<h2>{1-9}</h2><p>{5-150})
     (<ul><li>{1-9}<li>{1-20}</ul>)(<p>{2-60}<p><a href=/>{1-9}</a><p>{2-60})
     (<table><tr><td>{1-2}<td>{1-4}</table>)(<blockquote>{4-50}</blockquote>)"""
@@ -27,11 +28,14 @@ _LAYOUTS = (
         </article><footer>[1-90]</footer>""",
     f"""(<div class=cookie-notice>[10-70]</div>)<main><h1>{{2-12}}</h1>{_BODY}
         (<aside>(<h3>[1-4]</h3>)<p>[4-120]</aside>){_BODY}(<form><p>[2-30]</form>)
-        <section id=comments><h2>[1-3]</h2>(<article><p>[1-4]<p>[2-200]</article>)</section></main>""",
+        <section id=comments><h2>[1-3]</h2>(<article><p>[1-4]<p>[2-200]</article>)</section>
+        </main>""",
     f"""{_MENU}(<div>[1-60]</div>)<article><header><h1>{{2-12}}</h1></header>{_BODY}<p>{{5-90}}
-        (<div class=share>{_LINK_ROW}</div>){_TEASERS}</article>(<h3>[1-5]</h3><div>[2-150]</div>)""",
+        (<div class=share>{_LINK_ROW}</div>){_TEASERS}</article>
+        (<h3>[1-5]</h3><div>[2-150]</div>)""",
     f"""<div id=menu>{_MENU}</div><div class=post><h2>{{2-12}}</h2>{_BODY}</div>
-        <div class=sidebar>(<h3>[1-3]</h3><p>[10-90]){_TEASERS}</div><div class=footer>[3-40]</div>""",
+        <div class=sidebar>(<h3>[1-3]</h3><p>[10-90]){_TEASERS}</div>
+        <div class=footer>[3-40]</div>""",
     f"""{_MENU}(<div>[1-5]</div>{_LINK_ROW})<h1>{{2-12}}</h1>{_PROSE}{_TEASERS}
         (<h3>[1-4]</h3>{_TEASERS}){_LINK_ROW}<div>[2-14]</div>""",
     f"""<table><tr><td>[1-6]<td>{_LINK_ROW}<tr><td>{_MENU}<td><h2>{{2-9}}</h2>{_PROSE}</table>
@@ -55,7 +59,7 @@ def _page(layout: str, chance: random.Random) -> tuple[str, list[str]]:
         count = int(least * ((most + 1) / least) ** chance.random())
         return " ".join(["main" if slot[1] == "{" else "other"] * count)
 
-    repeated = re.sub(r"\(([^()]*)\)", lambda part: part[1] * chance.randrange(4), layout)
-    repeated = re.sub(r"\(([^()]*)\)", lambda part: part[1] * chance.randrange(4), repeated)
-    html = re.sub(r"([{\[])(\d+)-(\d+)[}\]]", words, repeated)
+    while "(" in layout:
+        layout = re.sub(r"\(([^()]*)\)", lambda part: part[1] * chance.randrange(4), layout)
+    html = re.sub(r"([{\[])(\d+)-(\d+)[}\]]", words, layout)
     return html, re.findall(r"(?<=>)main[ a-z]*?(?=\s*(?:<|$))", re.sub("</?a( [^>]*)?>", "", html))

@@ -3,8 +3,6 @@
 import html
 import re
 
-import pytest
-
 from tabwright.llm import jobs
 from tabwright.llm.html_blocks import text_blocks
 from tabwright.llm.main_text import MainTextExtractor
@@ -20,18 +18,19 @@ PAGES = {
     "": "",
     "just text": "just text",
     "<html><head><title>Only a title</title></head></html>": "",
-    "<article><p>a &amp; b&#33; &lt;p&gt; &#x1F600;\n\tc<br>d<b>e</b></article>": "a & b! <p> 😀 c de",
+    "<article>a &amp; b&#33; &lt;p&gt; &#x1F600;\n\tc<br>d<b>e</b>": "a & b! <p> 😀 c de",
+    '<form>Search<article class="tag-social">kept</article><article class=comment>no': "kept",
     '<script>s = "</p><p>no"</script><style>p{}</style><!-- <p>no --><article>yes': "yes",
     "<article><p><b>open<p>never closed</article><footer>small print": "open never closed",
-    "<article><p>seen <span hidden>not</span>still<div style='display: none'>no</div>": "seen still",
+    "<article>seen <span hidden>not</span>still<div style='display: none'>no": "seen still",
     "<article>a<![if odd]> < b <button>Press</button></article>": "a < b",
     f"""<body class="has-sidebar"><header><h1>Site</h1></header><nav>{LINKS}</nav>
-        <div id="cookie-banner">{PROSE}</div><main><article><header><h1>Flood</h1></header>
+        <div id="cookieBar">{PROSE}</div><main><article><header><h1>Flood</h1></header>
         <p>Short.<div class="ad">{PROSE}</div><p>{PROSE} <a href="/">More</a>
         <form><label>Your mail</label><input></form></article><aside>{PROSE}</aside>
         <section class="comments"><article><p>{PROSE}</article></section></main>
         <footer>{PROSE}</footer>""": f"Flood Short. {PROSE} More",
-    f"{LINKS}<h2>Flood</h2><p>{PROSE}<p>{PROSE}{LINKS}<div>© The Town</div>": f"Flood {PROSE} {PROSE}",
+    f"{LINKS}<h2>Flood</h2><p>{PROSE}<p>{PROSE}{LINKS}<div>© Town": f"Flood {PROSE} {PROSE}",
     "<article>" + "<div>" * 20_000 + "deep": "deep",
     "<article>" + f"<p>{PROSE}" * 20_000: " ".join([PROSE] * 20_000),
 }
@@ -39,7 +38,7 @@ PAGES = {
 
 def extracted(spark, extractor: MainTextExtractor, pages: list) -> list[str]:
     table = with_clashing_columns(numbered(spark, pages))
-    return values(table.select("doc_id", extractor.main_text("text").alias("main")), "main", "doc_id")
+    return values(table.withColumn("text", extractor.main_text("text")), "text", "doc_id")
 
 
 def test_unseen_and_odd_pages_give_their_main_text(spark):
