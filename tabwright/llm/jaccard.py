@@ -43,6 +43,8 @@ _JOIN_BLOCKS = 2.0
 _FIRST_PARTNERS = 4
 _SHINGLES_PER_PLACE = 4096
 
+_SKETCH_ROWS = "id long, band long, allowed long, keys array<long>"
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -140,8 +142,8 @@ class JaccardJoin:
         texts = texts.withColumn("id", F.xxhash64("doc_id", "text"))
         suspects = having_ids(texts, "id", self._screen(texts))
         shingled = suspects.withColumn("shingles", text_function(shingle, "binary")("text"))
-        size = F.expr("int(length(shingles) DIV 8) AS size")
-        shingled = stored(shingled.select("doc_id", F.xxhash64("shingles").alias("id"), size, "shingles"))
+        identity = "xxhash64(shingles) AS id", "int(length(shingles) DIV 8) AS size"
+        shingled = stored(shingled.selectExpr("doc_id", *identity, "shingles"))
 
         firsts = F.min("doc_id").alias("doc_id"), F.first("shingles").alias("shingles")
         sets = stored(shingled.groupBy("id", "size").agg(*firsts))
@@ -167,7 +169,8 @@ class JaccardJoin:
         keys = F.posexplode(F.array_prepend("keys", F.xxhash64("id", "band"))).alias("place", "key")
         blocks = cut.select("id", "band", "allowed", keys)
         weight = F.sum(F.expr("IF(place = 0, -allowed, 1)")).alias("weight")
-        totals = blocks.groupBy("key").agg(weight, F.min("id").alias("id"), F.min("band").alias("band"))
+        owner = F.min("id").alias("id"), F.min("band").alias("band")
+        totals = blocks.groupBy("key").agg(weight, *owner)
         own = totals.where("weight <= 1").groupBy("id", "band").agg(F.sum("weight").alias("excess"))
         return stored(own.where("excess <= 0").select("id"))
 
@@ -243,9 +246,6 @@ class JaccardJoin:
         return stored(pairs.where(f"n_shared * {threshold.of} >= n_union * {threshold.shared}"))
 
 
-_SKETCH_ROWS = "id long, band long, allowed long, keys array<long>"
-
-
 def _unpacked(packed: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer(value.as_buffer(), np.uint64) for value in packed)
 
@@ -254,12 +254,11 @@ def _sketch_rows(
     ids: list[int], sets: Iterable[np.ndarray], threshold: Threshold, fineness: float
 ) -> pa.RecordBatch:
     """A row for each set that has shingles and each of its bands, with the keys of its blocks."""
-    rows = [
-        (own_id, band, allowed, sketches.block_keys(shingles, band, threshold.n_blocks(band, fineness)))
-        for own_id, shingles in zip(ids, sets)
-        if len(shingles)
-        for band, allowed in threshold.bands(len(shingles))
-    ]
+    rows = []
+    for own_id, shingles in zip(ids, sets):
+        for band, allowed in threshold.bands(len(shingles)) if len(shingles) else ():
+            keys = sketches.block_keys(shingles, band, threshold.n_blocks(band, fineness))
+            rows.append((own_id, band, allowed, keys))
     numbers = [(name, pa.int64()) for name in ("id", "band", "allowed")]
     layout = pa.struct([*numbers, ("keys", pa.list_(pa.int64()))])
     return pa.RecordBatch.from_struct_array(pa.array(rows, layout))

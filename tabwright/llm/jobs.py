@@ -1,7 +1,7 @@
 """Each operator applied to a whole table of a data folder.
 
-The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``benchmark``
-(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+The folder holds ``documents`` (doc_id, text, lang, ...), ``labels`` (doc_id, quality), ``pages``
+(page_id, url, html), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding).
 """
 
 import os

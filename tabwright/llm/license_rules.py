@@ -40,7 +40,7 @@ _CC_VERSION = "( [1-4] [05])?( international| unported| generic)?"
 _CC_URL = "@creativecommons org licenses"
 _OSI_URL = "@opensource org licenses?"
 _TAG = f"@spdx {_LICENSE} identifier"
-_DENIED = "(not|never|no longer) (licensed|released|distributed|available|covered) (under|by)( the)?"
+_DENIED = "(not|never|no longer) (licensed|released|distributed|covered) (under|by)( the)?"
 
 _DENIALS = (
     (None, f"{_DENIED} @mit( {_LICENSE})?"),
@@ -85,13 +85,13 @@ _WORDINGS = (
     ("unicode-dfs", "any person @obtaining a copy of (the unicode )?data files and any associated"),
     ("mit", "permission is hereby granted free of charge to any person @obtaining a copy of this"),
     ("mit", "permission notice shall be included in all copies or @substantial portions"),
-    ("isc", "use copy modify and( or)? distribute this software for any purpose with or without @fee"),
+    ("isc", "modify and( or)? distribute this software for any purpose with or without @fee"),
     ("hpnd", "distribute this software and its documentation for any purpose and without @fee is"),
     ("postgresql", "documentation for any purpose without @fee and without a written agreement"),
     ("bsd", "@redistribution and use in source and binary forms with or without modification"),
     ("bsd-3-clause", "may be used to @endorse or promote products derived from this software"),
     ("bsd-4-clause", "all @advertising materials mentioning features or use of this software"),
-    ("apache-2.0", "unless required by applicable law or @agreed to in writing software distributed"),
+    ("apache-2.0", "unless required by applicable law or @agreed to in writing software"),
     ("apache-2.0", "licensed to the @apache software foundation asf under one or more contributor"),
     ("apache-2.0", "terms and conditions for use @reproduction and distribution"),
     ("agpl-3.0-or-later", f"(gnu )?@affero {_GENERAL} {_BY_FSF} 3 of the {_LICENSE} {_LATER}"),
@@ -103,7 +103,7 @@ _WORDINGS = (
     ("gpl-3.0", f"gnu @{_GENERAL} {_BY_FSF} 3"),
     ("gpl-2.0", f"gnu @{_GENERAL} {_BY_FSF} 2"),
     ("gfdl", "with no @invariant sections no front cover texts and no back cover texts"),
-    ("mpl-2.0", f"source code form is subject to the terms of the @mozilla public {_LICENSE} v 2 0"),
+    ("mpl-2.0", f"form is subject to the terms of the @mozilla public {_LICENSE} v 2 0"),
     ("mpl-2.0", "if a copy of the @mpl was not distributed with this file"),
     ("unlicense", "this is free and @unencumbered software released into the public domain"),
     ("cc0-1.0", "has @waived all copyright and related or neighbou?ring rights"),
@@ -113,7 +113,7 @@ _WORDINGS = (
     ("openssl", "includes software developed by the @openssl project"),
     ("fsfap", "are permitted in any medium without @royalty provided the copyright notice"),
     ("fsful", "gives @unlimited permission to copy( and or)? distribute"),
-    ("artistic-1.0-perl", "under the same terms as (the )?@perl( 5)?( programming language system)? itself"),
+    ("artistic-1.0-perl", "under the same terms as @perl( 5)? itself"),
     ("ncsa", "to @deal with the software without restriction"),
     ("classpath-exception-2.0", "as subject to the @classpath exception"),
     ("commons-clause", f"@commons clause {_LICENSE} condition"),
@@ -346,8 +346,8 @@ _RESERVATIONS = (
     ("proprietary", "@proprietary and confidential"),
     ("proprietary", "confidential and @proprietary"),
     ("proprietary", f"end user {_LICENSE} @agreement"),
-    ("proprietary", "unauthori[sz]ed (copying|reproduction|use)( \\S+){0,8} is (strictly )?@prohibited"),
-    ("proprietary", "may (not )?be @reproduced( \\S+){0,16} without( \\S+){0,3} (permission|consent)"),
+    ("proprietary", "unauthori[sz]ed (copying|reproduction)( \\S+){0,10} @prohibited"),
+    ("proprietary", "may (not )?be @reproduced( \\S+){0,16} without( \\S+){0,3} permission"),
     ("non-commercial", "for (personal (and |or )?)?non @commercial (use|purposes) only"),
     ("non-commercial", "not for @commercial (use|purposes)"),
     ("research-only", "for (academic |non commercial )?@research (use|purposes) only"),

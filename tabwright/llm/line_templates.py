@@ -145,7 +145,7 @@ class LineTemplates:
 
     @staticmethod
     def _boilerplate(recurring: DataFrame) -> DataFrame:
-        """Per document, the sorted numbers of the lines to drop."""
+        """Per document, the sorted numbers of the lines that more than ``spared`` texts hold."""
         line = F.struct("n_texts", "n_bytes", "n_tokens", "first_text", "line_no")
         lines = recurring.groupBy("doc_id", "text_id", "text_bytes").agg(
             F.sort_array(F.collect_set(line)).alias("lines")
@@ -155,8 +155,8 @@ class LineTemplates:
             "n_bytes": "line.n_bytes",
             "first_bytes": "IF(line.first_text = text_id, line.n_bytes, 0)",
         }
-        totals = lines.withColumns(
-            {name: F.expr(f"reduce(lines, 0L, (sum, line) -> sum + {x})") for name, x in sums.items()}
+        totals = lines.selectExpr(
+            "*", *(f"reduce(lines, 0L, (n, line) -> n + {x}) {name}" for name, x in sums.items())
         )
         is_copy = f"""n_tokens >= {_COPY_TOKENS}
             AND (n_bytes >= {_COPY_SHARE} * text_bytes OR first_bytes > text_bytes / 2)"""
@@ -168,9 +168,8 @@ class LineTemplates:
         )).n_texts"""
         spared = F.expr(f"IF({is_copy}, 2 * {family}, 0)")
         numbers = F.expr("sort_array(filter(lines, line -> line.n_texts > spared).line_no)")
-        return totals.withColumn("spared", spared).select(
-            "doc_id", "text_id", "spared", numbers.alias("line_numbers")
-        )
+        judged = totals.withColumn("spared", spared)
+        return judged.select("doc_id", "text_id", "spared", numbers.alias("line_numbers"))
 
 
 def _tokens(line: Column) -> Column:

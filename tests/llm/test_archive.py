@@ -22,15 +22,16 @@ RECORDS = "head binary, payload binary"
 def record(kind: bytes, payload: bytes, http: bytes = b"") -> tuple[bytes, bytes]:
     """A record as another program might write it, with unusual case and spacing."""
     content = b"application/http;msgtype=response" if http else b"text/plain"
-    fields = b"warc-type:  %s \r\ncontent-type:%s\r\ncontent-length: %d"
-    return b"WARC/1.0\r\n" + fields % (kind, content, len(http + payload)) + b"\r\n\r\n" + http, payload
+    header = b"WARC/1.0\r\nwarc-type:  %s \r\ncontent-type:%s\r\ncontent-length: %d\r\n\r\n"
+    return header % (kind, content, len(http + payload)) + http, payload
 
 
 def read_by_the_standard(path: Path) -> list[tuple[dict, bytes]]:
     stream, records = io.BytesIO(gzip.decompress(path.read_bytes())), []
     while version := stream.readline():
         assert version == b"WARC/1.1\r\n"
-        fields = dict(line.decode().strip().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+        lines = iter(stream.readline, b"\r\n")
+        fields = dict(line.decode().strip().split(": ", 1) for line in lines)
         records.append((fields, stream.read(int(fields["Content-Length"]))))
         assert stream.read(4) == b"\r\n\r\n"
     return records
@@ -88,8 +89,9 @@ def test_a_changed_or_lost_payload_is_an_error(spark, tmp_path, damage):
 
 def test_a_collision_of_digests_is_refused(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "_address_of", lambda _: F.lit(b"same").alias("address"))
+    records = spark.createDataFrame([(b"", b"a"), (b"", None)], RECORDS)
     with pytest.raises(UnfitData, match="same SHA-256"):
-        Archive.of_records(spark.createDataFrame([(b"", b"a"), (b"", None)], RECORDS), str(tmp_path))
+        Archive.of_records(records, str(tmp_path))
 
 
 @pytest.mark.parametrize("damaged", [b"not a record\r\n\r\n", record(b"resource", b"x" * 99)[0]])

@@ -38,12 +38,13 @@ def test_equal_ranks_merge_from_the_left():
 
 def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, standard):
     chance = random.Random(0)
-    signs = "ab e'sT 09\n\t\r\x00\x1c\x1f\x85\xa0  ﻿.!éß漢😀́½٣"
+    signs = "ab e'sT 09\n\t\r\x00\x1c\x1f\x85\xa0\u2003\u2028\ufeff.!éß漢😀\u0301½٣"
     texts = [None, "", " ", "<|endoftext|>", "it's IT'S", "same", "same", "a" * 30_001, " " * 5000]
     texts += ["".join(chance.choices(signs, k=chance.randrange(60))) for _ in range(500)]
     texts += ["".join(chance.choices("abcdefgh ", k=1_200_000))]
     tokenizer = jobs.load_tokenizer(spark)
-    encoded = with_clashing_columns(numbered(spark, texts)).withColumn("ids", tokenizer.encode("text"))
+    docs = with_clashing_columns(numbered(spark, texts))
+    encoded = docs.withColumn("ids", tokenizer.encode("text"))
     found = rows_of(encoded.select("doc_id", "ids", tokenizer.decode("ids")))
     plain = [text or "" for text in texts]
     assert found == [(i, standard.encode_ordinary(t), t.encode()) for i, t in enumerate(plain)]

@@ -56,7 +56,7 @@ def test_hits_are_exact_on_few_words_and_odd_rows(spark, slop):
     chance = random.Random(slop)
 
     def text(most: int) -> str:
-        words = chance.choices(["a", "B", "b", "É", "é", "7", "rare"], [9, 3, 3, 4, 4, 2, 1], k=most)
+        words = chance.choices([*"aBbÉé7", "rare"], [9, 3, 3, 4, 4, 2, 1], k=most)
         return "".join(word + chance.choice(" ,\n_") for word in words[: chance.randint(0, most)])
 
     docs = [(i, text(40)) for i in range(150)]

@@ -81,7 +81,7 @@ def hard_rows() -> list[tuple]:
 @given(st.sets(st.integers(1, 300), min_size=1), st.sets(st.integers(1, 300), min_size=1))
 def test_sketches_never_differ_more_than_their_sets(left, right):
     a, b = (np.sort(scramble(np.array(list(own), np.uint64))) for own in (left, right))
-    assert (sketches.block_keys(a, 3, 20) != sketches.block_keys(b, 3, 20)).sum() <= len(left ^ right)
+    assert sum(sketches.block_keys(a, 3, 20) != sketches.block_keys(b, 3, 20)) <= len(left ^ right)
     narrow, wide = sorted((sketches.folded_sketch(a), sketches.folded_sketch(b)), key=len)
     both = np.frombuffer(narrow + wide, np.uint8).reshape(-1, len(narrow))
     assert np.bitwise_count(np.bitwise_xor.reduce(both)).sum() <= len(left ^ right)

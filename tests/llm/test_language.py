@@ -43,7 +43,7 @@ def textbook_chance(gram: str) -> float:
 
 def verdicts(spark, identifier: LanguageIdentifier, texts: list) -> list:
     docs = with_clashing_columns(numbered(spark, texts))
-    return values(docs.select("doc_id", identifier.identify("text").alias("found")), "found", "doc_id")
+    return values(docs.withColumn("text", identifier.identify("text")), "text", "doc_id")
 
 
 def test_probabilities_follow_the_formula(spark):
@@ -70,7 +70,8 @@ def test_odd_texts_get_a_defined_verdict_and_strange_ones_are_rejected(spark):
     ka, lo = "ka ki ta ti", "lo lu mo mü"
     rows = [(text(own, 60), own[:2]) for own in (ka, lo) for _ in range(60)]
     rows += [rows[0], (None, "ka"), ("123", "digits"), ("", "lo"), ("unlabelled", None)]
-    identifier = LanguageIdentifier.fit(with_clashing_columns(spark.createDataFrame(rows, LABELLED)))
+    labelled = with_clashing_columns(spark.createDataFrame(rows, LABELLED))
+    identifier = LanguageIdentifier.fit(labelled)
     assert list(identifier.models) == ["ka", "lo"]
 
     turning = text(ka, 50) + text(lo, 700_000)

@@ -36,7 +36,7 @@ def cleaned(spark, texts: list[str], **options) -> dict[int, str]:
 def test_variable_fields_are_generalised_and_their_templates_dropped(spark, line):
     bodies = [[line(), "", f"Posted by {line(4)}"] for _ in NAMES]
     texts = [
-        "\n".join([f"Page {i} of 9", *body, f"Posted by {name} in the forum", f" Mail {name}@x.test\r"])
+        "\n".join([f"Page {i} of 9", *body, f"Posted by {name} in the forum", f" Mail {name}@x\r"])
         for i, (name, body) in enumerate(zip(NAMES, bodies))
     ]
     assert cleaned(spark, texts) == dict(enumerate(map("\n".join, bodies)))

@@ -27,7 +27,7 @@ def cosines(rows: list[tuple]) -> dict[int, dict[int, float]]:
 
 def checked_recall(found: list[tuple], truth: dict) -> float:
     assert [row[:2] for row in found] == [(query, rank) for query in truth for rank in range(1, 6)]
-    assert [row[3] for row in found] == pytest.approx([truth[q][v] for q, _, v, _ in found], abs=1e-12)
+    assert max(abs(score - truth[query][vec_id]) for query, _, vec_id, score in found) < 1e-12
     nearest = {query: list(scores)[:5] for query, scores in truth.items()}
     return np.mean([vec_id in nearest[query] for query, _, vec_id, _ in found])
 
@@ -60,5 +60,5 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
 
 @pytest.mark.parametrize(("n_indexed", "n_asked"), [(0, 1), (1, 0), (1, 1)])
 def test_without_candidates_or_queries_nothing_is_found(spark, n_indexed, n_asked):
-    indexed, asked = (spark.createDataFrame([(0, [1.0])] * n, VECTORS) for n in (n_indexed, n_asked))
-    assert PermutationIndex.build(indexed).search(asked).collect() == []
+    one = spark.createDataFrame([(0, [1.0])], VECTORS)
+    assert PermutationIndex.build(one.limit(n_indexed)).search(one.limit(n_asked)).collect() == []

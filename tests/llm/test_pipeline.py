@@ -16,7 +16,7 @@ BANNER = "Subscribe to our newsletter and get issue {} for free"
 
 
 def planted_texts(tables: str) -> dict[int, str]:
-    """Made-up prose from the shuffled words of the benchmark, so that it passes for the sample's."""
+    """Made-up prose from the benchmark's shuffled words, so that it passes for the sample's."""
     items = [text for (text,) in stored_rows(tables, "benchmark", "text")]
     words, chance = " ".join(items).split(), random.Random(0)
 

@@ -60,8 +60,8 @@ def test_odd_rows_are_learned_from_and_scored_by_their_whole_text(spark):
     model = QualityClassifier.fit(with_clashing_columns(docs), with_clashing_columns(labels))
 
     fresh = " ".join(random_words(chance, 300)) + "."
-    new = with_clashing_columns(numbered(spark, [fresh, fresh, f"{fresh} {'spam ' * 20_000}", None]))
-    kept = model.keep_good(new)
+    new = numbered(spark, [fresh, fresh, fresh + " spam" * 20_000, None])
+    kept = model.keep_good(with_clashing_columns(new))
     assert kept.columns == ["doc_id", "text", *CLASHING]
     assert values(kept, "doc_id", "doc_id") == [0, 1]
 
@@ -70,5 +70,5 @@ def test_odd_rows_are_learned_from_and_scored_by_their_whole_text(spark):
 def test_too_few_classes_give_one_score(spark, marks, expected):
     docs = numbered(spark, ["some text", "other text", None])
     model = QualityClassifier.fit(docs, spark.createDataFrame(marks, LABELS))
-    assert values(docs.withColumn("score", model.score("text")), "score", "doc_id") == [expected] * 3
+    assert docs.select(model.score("text")).collect() == [(expected,)] * 3
     assert model.keep_good(documents(spark, [])).count() == 0
