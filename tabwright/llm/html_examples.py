@@ -42,6 +42,7 @@ _LAYOUTS = (
         {_LINK_ROW}(<div>[2-12]</div>)""",
     f"""<header>[1-9]</header><nav>{_MENU}</nav><div><h1>{{1-12}}</h1>{_PROSE}(<p>{{2-20}})</div>
         (<aside>[5-90]</aside>)<footer>[3-40]</footer>""",
+    f"{_MENU}(<h1>{{2-12}}</h1>)<div>{{25-900}}</div>{_LINK_ROW}(<div>[2-12]</div>{_TEASERS})",
     "(<h1>{1-10}</h1>)<p>{1-200}(<p>{1-40})",
 )
 
