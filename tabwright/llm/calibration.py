@@ -9,6 +9,18 @@ from pyspark.sql import functions as F
 _GRID_CELLS = 4096
 
 
+class _Pool(NamedTuple):
+    low: float
+    high: float
+    n: int
+    chance: float
+
+    def joined(self, higher: Self) -> Self:
+        n = self.n + higher.n
+        chance = (self.n * self.chance + higher.n * higher.chance) / n
+        return self._make([self.low, higher.high, n, chance])
+
+
 class IsotonicCurve(NamedTuple):
     """Probabilities at rising scores. The curve is straight between them and flat beyond."""
 
@@ -23,15 +35,15 @@ class IsotonicCurve(NamedTuple):
         """
         held = F.least(F.greatest(score, F.lit(low)), F.lit(high))
         cell = F.floor((held - low) / (high - low) * _GRID_CELLS).alias("cell")
-        sums = F.count("*"), F.sum(held), F.sum(outcome.cast("double"))
-        pools: list[np.ndarray] = []
-        for _, *totals in sorted(rows.groupBy(cell).agg(*sums).collect()):
-            pool = np.array(totals)
-            while pools and pools[-1][2] / pools[-1][0] >= pool[2] / pool[0]:
-                pool += pools.pop()
+        figures = F.min(held), F.max(held), F.count("*"), F.avg(outcome.cast("double"))
+        pools: list[_Pool] = []
+        for _, *own in sorted(rows.groupBy(cell).agg(*figures).collect()):
+            pool = _Pool(*own)
+            while pools and pools[-1].chance >= pool.chance:
+                pool = pools.pop().joined(pool)
             pools.append(pool)
-        counts, scores, outcomes = np.array(pools or [[1, low, 0.5]]).T
-        return cls(scores / counts, outcomes / counts)
+        ends = {end: pool.chance for pool in pools for end in (pool.low, pool.high)} or {low: 0.5}
+        return cls(np.array(list(ends)), np.array(list(ends.values())))
 
     def chance(self, scores: np.ndarray) -> np.ndarray:
         """The calibrated probability for each raw score."""

@@ -4,9 +4,9 @@ Each language gets an interpolated Kneser-Ney model from all of its labelled tex
 the language with the lowest cross-entropy per character; of equals, the first by name.
 
 Rejection is calibrated on a tenth of the labelled texts, as scored by trial models that have not
-seen them. The lead over the runner-up gives the probability of being right. A text is rejected if
-that is low, or if it is far more surprising than texts of the chosen language usually are, as
-happens with a language that was never learned.
+seen them. The lead over the runner-up gives the probability of being right; no lead is a coin toss.
+A text is rejected if that probability is low, or if it is far more surprising than texts of the
+chosen language usually are, as happens with a language that was never learned.
 """
 
 from dataclasses import dataclass
@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.frames import column
+from tabwright.functions.frames import column, small_table
 from tabwright.llm.batches import text_function
 from tabwright.llm.calibration import IsotonicCurve
 from tabwright.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Grams, count_grams, estimate
@@ -26,6 +26,7 @@ from tabwright.llm.tables import bucket_of, stored
 UNDETERMINED = "und"
 
 _VERDICT = "lang string, confidence double, rejected boolean, bits double, lead double"
+_OUTCOME = "lead double, is_right boolean"
 _TRIAL_FOLDS = 10
 _MAX_LEAD = 8.0
 
@@ -40,7 +41,7 @@ class LanguageSettings:
 
     order: int = 4
     max_grams: int = 2_000_000
-    least_confidence: float = 0.5
+    least_confidence: float = 0.6
     spare_bits: float = 1.0
 
 
@@ -77,7 +78,9 @@ class LanguageIdentifier(NamedTuple):
         tried = labelled.where("set_aside").withColumn("found", uncalibrated.identify("text"))
         tried = tried.select("found.*", F.expr("lang = found.lang AS is_right"))
         tried = stored(tried).where("bits IS NOT NULL")
-        calibration = IsotonicCurve.fit(tried, F.col("lead"), F.col("is_right"), 0, _MAX_LEAD)
+        coin_toss = small_table(docs.sparkSession, [(0, True), (0, False)], _OUTCOME)
+        outcomes = tried.select("lead", "is_right").union(coin_toss)
+        calibration = IsotonicCurve.fit(outcomes, F.col("lead"), F.col("is_right"), 0, _MAX_LEAD)
         usual = tried.where("is_right").groupBy("lang").agg(F.percentile_approx("bits", 0.99))
         return cls(final, calibration, dict(usual.collect()), settings)
 

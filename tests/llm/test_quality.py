@@ -39,7 +39,7 @@ def test_fourier_features_approximate_a_gaussian_kernel():
 def test_isotonic_calibration_pools_what_is_out_of_order(spark):
     rows = spark.createDataFrame([(0.1, 0), (0.2, 1), (0.3, 0), (0.4, 0), (0.9, 1), (7.0, 1)])
     curve = IsotonicCurve.fit(rows, F.col("_1"), F.col("_2"), 0, 1)
-    assert curve.chance(np.array([-5, 0.1, 0.3, 0.95, 5])) == pytest.approx([0, 0, 1 / 3, 1, 1])
+    assert curve.chance(np.array([-5, 0.2, 0.4, 0.65, 5])) * 3 == pytest.approx([0, 1, 1, 2, 3])
 
 
 def test_statistics_describe_each_text_for_itself(spark):
