@@ -3,7 +3,8 @@
 Random Fourier features (Rahimi and Recht, 2007) stand in for a Gaussian kernel over the
 standardized statistics. Every task sums the normal equations of its labelled rows, by fold, so one
 scan gives both the final weights and out-of-fold weights. The isotonic calibration is fitted on the
-out-of-fold scores, which are as uncertain as those of unseen documents.
+out-of-fold scores, which are as uncertain as those of unseen documents. There is no intercept, so a
+text that resembles no labelled one scores low.
 
 Only the text enters a score, always the whole of it, and a null text counts as an empty one.
 """
@@ -61,7 +62,7 @@ class KernelSettings:
     """The kernel's ``bandwidth`` is in standard deviations of the statistics."""
 
     n_features: int = 512
-    bandwidth: float = 4.0
+    bandwidth: float = 8.0
     penalty: float = 0.1
     seed: int = 0
 
@@ -81,9 +82,8 @@ class FourierFeatures(NamedTuple):
         return cls(frequencies, random.uniform(0, 2 * np.pi, settings.n_features))
 
     def of(self, statistics: np.ndarray) -> np.ndarray:
-        """The features of each row, after a 1 for the intercept."""
-        waves = np.cos(statistics @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
-        return np.column_stack([np.ones(len(waves)), waves])
+        """The features of each row."""
+        return np.cos(statistics @ self.frequencies + self.phases) * np.sqrt(2 / len(self.phases))
 
 
 class _NormalEquations(NamedTuple):
@@ -172,7 +172,7 @@ def _ridge_weights(rows: DataFrame, features: FourierFeatures, penalty: float) -
                 yield int(fold), _NormalEquations(waves.T @ waves, waves.T @ part[:, -2])
 
     sums = reduce_blocks(rows, [*STATISTICS, "y", "fold"], _NormalEquations, equations)
-    size = len(features.phases) + 1
+    size = len(features.phases)
     prior = _NormalEquations(penalty * np.eye(size), np.zeros(size))
 
     def without(left_out: int | None) -> np.ndarray:

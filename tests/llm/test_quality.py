@@ -31,7 +31,7 @@ def test_held_out_documents_are_classified_and_calibrated(spark, larger_tables):
 def test_fourier_features_approximate_a_gaussian_kernel():
     points = np.random.default_rng(0).normal(size=(20, 3)) * [1, 10, 100]
     settings = KernelSettings(n_features=20_000, bandwidth=2)
-    waves = FourierFeatures.draw(np.array([1, 10, 100]), settings).of(points)[:, 1:]
+    waves = FourierFeatures.draw(np.array([1, 10, 100]), settings).of(points)
     gaps = (points[:, None] - points) / [1, 10, 100]
     assert waves @ waves.T == pytest.approx(np.exp(-(gaps**2).sum(axis=2) / 8), abs=0.03)
 
