@@ -61,7 +61,7 @@ _ROWS_AT_ONCE = 2048
 class KernelSettings:
     """The kernel's ``bandwidth`` is in standard deviations of the statistics."""
 
-    n_features: int = 512
+    n_features: int = 256
     bandwidth: float = 8.0
     penalty: float = 0.1
     seed: int = 0
