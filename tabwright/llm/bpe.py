@@ -6,6 +6,7 @@ bytes, lowest rank first and leftmost among equals, with a heap over a linked li
 n log n steps, so a pre-token may be of any length. The ids equal those of the tiktoken library.
 
 There are no special tokens. A null text is encoded as an empty one, and null ids decode to nothing.
+Bytes that are not valid UTF-8 are encoded as the replacement character.
 """
 
 import base64
@@ -80,7 +81,7 @@ class BytePairTokenizer(NamedTuple):
                 yield from (self._encode(texts[run], merge) for run in text_runs(texts))
 
         prefer_small_batches(SparkSession.active())
-        return encode(text)
+        return encode(F.make_valid_utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for; null if one of them is null or unknown."""

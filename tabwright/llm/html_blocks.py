@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
@@ -116,12 +117,13 @@ def text_blocks(html: Column | str) -> Column:
     def flatten(pages: pa.Array) -> pa.Array:
         return pa.array([_blocks_of(page or "") for page in pages.to_pylist()], layout)
 
-    return text_function(flatten, BLOCKS)(html)
+    return text_function(flatten, BLOCKS)(F.make_valid_utf8(html))
 
 
 def _blocks_of(page: str) -> list[tuple]:
     flattener = _Flattener()
-    # Browsers read "<![" as the start of a comment, where older parsers of Python raise an error.
+    # Python's parser may raise on "<![", a comment to browsers, and on endless character numbers.
+    page = re.sub("&#0*([0-9]{1,9})[0-9]*", r"&#\1", page)
     flattener.feed(page.removeprefix("\N{BYTE ORDER MARK}").replace("<![", "<! ["))
     flattener.close()
     return flattener.blocks

@@ -62,7 +62,8 @@ class LanguageIdentifier(NamedTuple):
         lang: str = "lang",
     ) -> Self:
         """Learn from every row with a language and a letter. A repeated row counts again."""
-        labelled = docs.select(column(lang).cast("string"), column(text)).toDF("lang", "text")
+        valid = F.make_valid_utf8(column(text))
+        labelled = docs.select(column(lang).cast("string"), valid).toDF("lang", "text")
         labelled = labelled.dropna().withColumn("set_aside", bucket_of(_TRIAL_FOLDS, "text") == 0)
         counts = stored(count_grams(labelled, ["set_aside", "lang"], settings.order))
         uses = F.expr("explode(IF(set_aside, array(false), array(false, true)))")
@@ -94,7 +95,7 @@ class LanguageIdentifier(NamedTuple):
         def identify_language(texts: pa.Array) -> pa.Array:
             return self._verdicts(texts)
 
-        return text_function(identify_language, _VERDICT)(text)
+        return text_function(identify_language, _VERDICT)(F.make_valid_utf8(text))
 
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         grams = Grams.of(texts, self.settings.order)

@@ -57,6 +57,12 @@ def test_a_whole_pre_token_wins_even_if_no_merge_leads_to_it(spark):
     assert rows_of(ids) == [(0, [300]), (1, list(b"xyzx"))]
 
 
+def test_broken_utf8_is_encoded_as_the_replacement_character(spark):
+    broken = spark.sql("SELECT string(x'61ff') AS text")
+    (ids,) = broken.select(BytePairTokenizer.of(SINGLE_BYTES).encode("text")).first()
+    assert bytes(ids).decode() == "a\N{REPLACEMENT CHARACTER}"
+
+
 def test_unknown_ids_decode_to_null(spark):
     lists = [[104, 300], [104, 299], [301], [-1], [None], [], None]
     table = spark.createDataFrame(list(enumerate(lists)), "id int, ids array<int>")

@@ -31,6 +31,7 @@ PAGES = {
         <section class="comments"><article><p>{PROSE}</article></section></main>
         <footer>{PROSE}</footer>""": f"Flood Short. {PROSE} More",
     f"{LINKS}<h2>Flood</h2><p>{PROSE}<p>{PROSE}{LINKS}<div>© Town": f"Flood {PROSE} {PROSE}",
+    f"<article>&#{'0' * 5000}65;&#{'9' * 5000};": "A\N{REPLACEMENT CHARACTER}",
     f"{LINKS}<p>{PROSE}{LINKS}": PROSE,
     "<article>" + "<div>" * 20_000 + "deep": "deep",
     "<article>" + f"<p>{PROSE}" * 20_000: " ".join([PROSE] * 20_000),
