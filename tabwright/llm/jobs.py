@@ -47,7 +47,7 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page, without menus, adverts, comments and markup."""
     text = MainTextExtractor.from_examples(spark).main_text("html").alias("text")
     extracted = read_table(spark, data_dir, "pages").select("page_id", "url", text)
-    return with_length(extracted)
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
@@ -84,7 +84,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents without the lines whose template recurs in three or more of them."""
-    return with_length(LineTemplates().drop_recurring(read_table(spark, data_dir, "documents")))
+    return LineTemplates().drop_recurring(read_table(spark, data_dir, "documents"), "n_chars")
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,8 +52,11 @@ class LineTemplates:
     key: str = "doc_id"
     text: str = "text"
 
-    def drop_recurring(self, docs: DataFrame) -> DataFrame:
-        """All columns of ``docs``, without boilerplate. A text that was nothing else goes whole."""
+    def drop_recurring(self, docs: DataFrame, length: str | None = None) -> DataFrame:
+        """All columns of ``docs``, without boilerplate. A text that was nothing else goes whole.
+
+        Where a text changes, the column ``length``, if there is one, gets its new length.
+        """
         dropped = stored(self._boilerplate(self._recurring(docs)))
         key, text = (F.col(f"docs.{sql.quote(name)}") for name in (self.key, self.text))
         is_own = key.eqNullSafe(F.col("cut.doc_id")) & (F.xxhash64(text) == F.col("cut.text_id"))
@@ -64,7 +67,10 @@ class LineTemplates:
         cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
         kept = joined.where(numbers.isNull() | cleaned.rlike(r"\S"))
         columns = {name: F.col(f"docs.{sql.quote(name)}") for name in docs.columns}
-        return kept.select(*{**columns, self.text: cleaned.alias(self.text)}.values())
+        columns[self.text] = cleaned
+        if length in columns:
+            columns[length] = F.when(numbers.isNull(), columns[length]).otherwise(F.length(cleaned))
+        return kept.select(*(value.alias(name) for name, value in columns.items()))
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """``(template, n_documents)`` for every recurring template, with ``<*>`` for variables."""
