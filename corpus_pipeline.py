@@ -1,6 +1,11 @@
 """From raw documents to token ids: filter, clean, deduplicate, decontaminate and encode.
 
-Each stage takes what the one before it kept. All but the last return the documents' own columns.
+Each stage takes what the one before it kept. All but the last return the documents' own columns,
+whatever their names, and only ``doc_id`` and ``text`` decide anything. Texts are read whole, and an
+empty table stays empty.
+
+A null text is scored as an empty one; if it is kept, no later stage drops it. A row with a null id
+is nobody's duplicate. Repeated rows are treated alike until the third stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm.decontamination import drop_contaminated
 from tabwright.llm.jaccard import JaccardJoin
-from tabwright.llm.jobs import fit_quality, load_tokenizer, with_length
+from tabwright.llm.jobs import fit_quality, load_tokenizer
 from tabwright.llm.line_templates import LineTemplates
 from tabwright.llm.tables import stored
 from tabwright.sources.tables import read_table
@@ -21,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop recurring lines, and the documents that hold nothing else. ``n_chars`` follows."""
-    return with_length(LineTemplates().drop_recurring(docs))
+    return LineTemplates().drop_recurring(docs, length="n_chars")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
