@@ -140,8 +140,3 @@ def load_tokenizer(spark: SparkSession, ranks: str | None = None) -> BytePairTok
     """The tokenizer of a ranks file; by default, of one in the local folder ``TOKENIZER_DIR``."""
     path = ranks or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{DEFAULT_RANKS}"
     return BytePairTokenizer.load(spark, path)
-
-
-def with_length(docs: DataFrame) -> DataFrame:
-    """Set ``n_chars`` to the code points of ``text``."""
-    return docs.withColumn("n_chars", F.length("text").cast("long"))

@@ -1,5 +1,7 @@
 """Licence scans on made-up notices, and the plain names against a search over all words."""
 
+import re
+
 import pytest
 
 from tabwright.llm import jobs
@@ -39,6 +41,17 @@ NOTICES = {
 }
 
 
+def shortest_match(pattern: str) -> str:
+    """A rule's words without its optional parts, taking the first of all alternatives."""
+
+    def first(group: re.Match) -> str:
+        return "" if group[2] else group[1].split("|")[0]
+
+    while "(" in pattern:
+        pattern = re.sub(r"\(([^()]*)\)(\?|\{0,\d+\})?", first, pattern)
+    return re.sub(r"@|.\?", "", re.sub(r"\[(.)[^]]*\]", r"\1", pattern))
+
+
 def spans(spark, text: str, *rules: Rule) -> list[tuple]:
     (found,) = values(LicenseScanner(rules).scan(numbered(spark, [text])), "detections", "doc_id")
     return [(own.label, own.first_word, own.last_word) for own in found]
@@ -51,7 +64,14 @@ def test_notices_get_their_most_specific_label(spark):
     assert not runs_python(scanned)
 
 
-def test_every_rule_compiles_and_leaves_lone_words_alone(spark):
+def test_no_rule_is_hidden_by_the_others(spark):
+    texts = [shortest_match(rule.pattern) for rule in RULES]
+    scanned = LicenseScanner().scan(numbered(spark, texts)).select("doc_id", "detections.label")
+    expected = [[rule.label] if rule.label else [] for rule in RULES]
+    assert dict(zip(texts, values(scanned, "label", "doc_id"))) == dict(zip(texts, expected))
+
+
+def test_ordinary_words_alone_name_no_licence(spark):
     keywords = sorted({rule.keyword for rule in RULES})
     scanned = LicenseScanner().scan(numbered(spark, [f"a {word} z" for word in keywords]))
     named = {keywords[row.doc_id] for row in scanned.collect() if row.detections}
