@@ -1,24 +1,43 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.llm.tables import stored, with_totals
+from tabwright.llm.tables import bucket_of, stored, with_totals
 
+EDGES_PER_TASK = 250_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Turn two columns of linked ids into ``(node, root)``, where the root is the smallest id.
 
-    Roots get no row of their own. Neighbourhoods are only ever reduced to their minimum, never
+    Roots get no row of their own. Each portion of the edges is first reduced to stars, which
+    shortens the paths. After that, neighbourhoods are only ever reduced to their minimum, never
     gathered, so a node may have any number of edges.
     """
-    ends = edges.toDF("a", "b").where("a <> b")
-    pointers = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
+    ends = edges.toDF("a", "b")
+    portion = bucket_of(ends.count() // edges_per_task + 1, "a", "b")
+    portions = ends.withColumn("portion", portion).groupBy("portion")
+    pointers = stored(portions.applyInArrow(_local_stars, "node long, root long"))
     while not _are_stars(pointers):
         pointers = stored(_small_star(_large_star(pointers)))
     return pointers
 
 
+def _local_stars(edges: pa.Table) -> pa.Table:
+    """Hook every root onto its lowest neighbouring root, and flatten, until no edge joins two."""
+    nodes, ends = np.unique([edges["a"].to_numpy(), edges["b"].to_numpy()], return_inverse=True)
+    roots = np.arange(len(nodes))
+    while (roots[ends[0]] != roots[ends[1]]).any():
+        np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    points = nodes[roots] != nodes
+    return pa.table({"node": nodes[points], "root": nodes[roots][points]})
+
+
 def _are_stars(pointers: DataFrame) -> bool:
     """Whether every node that points somewhere does so once, and is not pointed at."""
     roles = pointers.selectExpr("stack(2, node, true, root, false) AS (id, points)")

@@ -134,10 +134,11 @@ def test_an_empty_table_has_no_components(spark):
     assert JaccardJoin().components(documents(spark, [])).count() == 0
 
 
-def test_long_paths_and_large_stars_are_connected(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_long_paths_and_large_stars_are_connected(spark, edges_per_task):
     nodes = random.Random(4).sample(range(1000), 60)
     edges = [*itertools.pairwise(nodes), *((5000, leaf) for leaf in range(2000, 2500)), (7, 7)]
-    roots = connected_components(spark.createDataFrame(edges + edges[:5], "a long, b long"))
+    roots = connected_components(spark.createDataFrame(edges + edges[:5]), edges_per_task)
     expected = smallest_reachable(edges).items()
     assert rows_of(roots) == sorted((node, root) for node, root in expected if node != root)
 
