@@ -34,8 +34,9 @@ def with_totals(rows: DataFrame, totals: DataFrame, on: str | list[str], how="in
     """Join rows with an aggregate over the same keys, any of which may be hot.
 
     Spark cannot split a skewed join that follows directly on an aggregation, so that is stored.
+    It grows with the rows, and is therefore joined by a shuffle at every size.
     """
-    return rows.join(stored(totals), on, how)
+    return rows.join(stored(totals).hint("merge"), on, how)
 
 
 def id_and_text(docs: DataFrame, key: str, text: str) -> DataFrame:
