@@ -9,9 +9,9 @@ Lines are parsed as in Drain (He et al., 2017), but by joins instead of one afte
    template differ, it has a variable.
 
 Exact copies of a text count as one document. Near copies repeat all their lines without those being
-boilerplate. A long text that almost wholly recurs, or is the first to hold most of its own lines,
-therefore loses only lines that are far more frequent than its body. Choosing one of the copies is
-left to near-duplicate removal.
+boilerplate. If nearly all lines of a text begin or end like lines of a family of other texts, it
+therefore loses only those that are over twice as frequent as the family is large. Choosing one of
+the copies is left to near-duplicate removal.
 
 Lines end at line feeds, and blank ones are never dropped. Null and empty texts stay as they are.
 Equal texts are treated alike whatever their ids, null and repeated ids included.
@@ -30,9 +30,10 @@ VARIABLE = "<*>"
 _N_FIELDS = 8
 _LINE = ["leaf", "shape"]
 
-# A text is taken for a near copy if so many of its tokens, and such a share of its bytes, recur.
-_COPY_TOKENS = 30
+# A text of this size has a family if this share of it is in lines whose ends occur elsewhere.
+_COPY_BYTES = 200
 _COPY_SHARE = 0.8
+_END_TOKENS = 8
 
 
 @dataclass(frozen=True)
@@ -57,7 +58,12 @@ class LineTemplates:
 
         Where a text changes, the column ``length``, if there is one, gets its new length.
         """
-        dropped = stored(self._boilerplate(self._recurring(docs)))
+        lines = self._lines(docs)
+        recurring = self._recurring(lines, docs.count())
+        found = with_totals(recurring, _families(lines), "text_id", "left")
+        boilerplate = found.where("n_texts > 2 * nvl(family, 0)").groupBy("doc_id", "text_id")
+        dropped = stored(boilerplate.agg(F.expr("sort_array(collect_set(line_no)) line_numbers")))
+
         key, text = (F.col(f"docs.{sql.quote(name)}") for name in (self.key, self.text))
         is_own = key.eqNullSafe(F.col("cut.doc_id")) & (F.xxhash64(text) == F.col("cut.text_id"))
         # The cuts grow with the corpus and compress far too well for Spark to judge their size.
@@ -74,7 +80,8 @@ class LineTemplates:
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """``(template, n_documents)`` for every recurring template, with ``<*>`` for variables."""
-        shapes = self._recurring(docs).select(*_LINE, "template", "n_texts").distinct()
+        recurring = self._recurring(self._lines(docs), docs.count())
+        shapes = recurring.select(*_LINE, "template", "n_texts").distinct()
         lines = self._parsed(docs).select(*_LINE, "tokens").join(shapes, _LINE)
         tokens = lines.select("leaf", "template", "n_texts", F.posexplode("tokens"))
         agreed = F.expr(f"IF(min(col) = max(col), min(col), '{VARIABLE}') AS token")
@@ -95,23 +102,25 @@ class LineTemplates:
         described = {"n_tokens": F.size("tokens"), "leaf": leaf, "shape": F.xxhash64("tokens")}
         return split.withColumns(described).drop("text", "line")
 
-    def _recurring(self, docs: DataFrame) -> DataFrame:
-        """The lines with a recurring template, its number of texts and the first of those."""
+    def _lines(self, docs: DataFrame) -> DataFrame:
+        """The lines that are not blank, stored with hashes in place of their tokens."""
         fields = F.array(*(F.hash(F.slice("tokens", at + 1, size)) for at, size in self._fields()))
-        lines = stored(self._parsed(docs).withColumn("fields", fields).drop("tokens"))
-        lines = lines.where("n_tokens > 0")
+        starts = F.lit(1), F.expr(f"greatest(n_tokens - {_END_TOKENS}, 0) + 1")
+        ends = F.array(*(F.xxhash64(F.slice("tokens", at, _END_TOKENS)) for at in starts))
+        hashed = self._parsed(docs).withColumns({"fields": fields, "ends": ends})
+        return stored(hashed.drop("tokens")).where("n_tokens > 0")
+
+    def _recurring(self, lines: DataFrame, n_documents: int) -> DataFrame:
+        """The lines with a recurring template, and the number of texts that hold it."""
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
         crowded = stored(with_totals(lines, leaves, "leaf", "left_semi"))
 
         assigned = with_totals(crowded.drop("fields"), self._models(crowded), _LINE, "left")
         assigned = stored(assigned.withColumn("template", F.coalesce("template", "shape")))
-        texts = assigned.groupBy("leaf", "template", "text_id").agg(F.min("doc_id").alias("first"))
-        support = texts.groupBy("leaf", "template").agg(
-            F.count("*").alias("n_texts"),
-            F.min(F.struct("first", "text_id"))["text_id"].alias("first_text"),
-        )
+        n_texts = F.count_distinct("text_id").alias("n_texts")
+        support = assigned.groupBy("leaf", "template").agg(n_texts)
         recurring = support.where(F.col("n_texts") >= self.min_documents)
-        is_common = F.col("n_texts") >= self.short_line_share * docs.count()
+        is_common = F.col("n_texts") >= self.short_line_share * n_documents
         found = with_totals(assigned, recurring, ["leaf", "template"])
         return found.where((F.col("n_tokens") >= self.min_tokens) | is_common)
 
@@ -149,33 +158,21 @@ class LineTemplates:
             for start, end in zip(borders, borders[1:])
         ]
 
-    @staticmethod
-    def _boilerplate(recurring: DataFrame) -> DataFrame:
-        """Per document, the sorted numbers of the lines that more than ``spared`` texts hold."""
-        line = F.struct("n_texts", "n_bytes", "n_tokens", "first_text", "line_no")
-        lines = recurring.groupBy("doc_id", "text_id", "text_bytes").agg(
-            F.sort_array(F.collect_set(line)).alias("lines")
-        )
-        sums = {
-            "n_tokens": "line.n_tokens",
-            "n_bytes": "line.n_bytes",
-            "first_bytes": "IF(line.first_text = text_id, line.n_bytes, 0)",
-        }
-        totals = lines.selectExpr(
-            "*", *(f"reduce(lines, 0L, (n, line) -> n + {x}) {name}" for name, x in sums.items())
-        )
-        is_copy = f"""n_tokens >= {_COPY_TOKENS}
-            AND (n_bytes >= {_COPY_SHARE} * text_bytes OR first_bytes > text_bytes / 2)"""
-        # A copy's family is as large as the number of texts that hold its median byte.
-        family = """reduce(lines, struct(0L AS passed, 0L AS n_texts), (so_far, line) -> IF(
-            so_far.passed < n_bytes / 2,
-            struct(so_far.passed + line.n_bytes AS passed, line.n_texts AS n_texts),
-            so_far
-        )).n_texts"""
-        spared = F.expr(f"IF({is_copy}, 2 * {family}, 0)")
-        numbers = F.expr("sort_array(filter(lines, line -> line.n_texts > spared).line_no)")
-        judged = totals.withColumn("spared", spared)
-        return judged.select("doc_id", "text_id", "spared", numbers.alias("line_numbers"))
+
+def _families(lines: DataFrame) -> DataFrame:
+    """Per text, how many texts share a line's end with nearly all of it; 0 or no row if none do."""
+    long = lines.where(F.col("text_bytes") >= _COPY_BYTES)
+    ends = long.selectExpr("text_id", "text_bytes", "line_no", "n_bytes", "explode(ends) AS end")
+    counts = ends.groupBy("end").agg(F.count_distinct("text_id").alias("n")).where("n > 1")
+    echoed = with_totals(ends, counts, "end").groupBy("text_id", "text_bytes", "line_no", "n_bytes")
+    most_first = F.sort_array(F.collect_list(F.struct("n", "n_bytes")), asc=False).alias("lines")
+    texts = echoed.agg(F.max("n").alias("n")).groupBy("text_id", "text_bytes").agg(most_first)
+    family = f"""reduce(lines, struct(0L AS passed, 0L AS n), (so_far, line) -> struct(
+        so_far.passed + line.n_bytes AS passed,
+        IF(so_far.passed + line.n_bytes < {_COPY_SHARE} * text_bytes, 0, greatest(so_far.n, line.n))
+            AS n
+    )).n"""
+    return texts.selectExpr("text_id", f"{family} AS family")
 
 
 def _tokens(line: Column) -> Column:

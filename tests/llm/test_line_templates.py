@@ -50,6 +50,8 @@ def test_variable_fields_are_generalised_and_their_templates_dropped(spark, line
 def test_copies_are_left_whole_but_for_boilerplate_from_elsewhere(spark, line):
     banner, exact, family = line(), f"{line()}\n{line()}", [line() for _ in range(8)]
     near = ["\n".join([*family[:i], line(), *family[i + 1 :]]) for i in range(5)]
+    longer = [f"{own[:80]}{line(1)} {line(1)} {own[80:]}" for own in family[:5]]
+    near.append("\n".join([*longer, *family[5:]]))
     bodies = [exact] * 5 + near + [line(40) for _ in range(30)]
     assert cleaned(spark, [f"{banner}\n{body}" for body in bodies]) == dict(enumerate(bodies))
 
