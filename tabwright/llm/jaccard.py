@@ -68,7 +68,8 @@ class JaccardJoin:
         """Every link between classes of equal sets, and the members of the classes.
 
         Links are ``(doc_a, doc_b, n_shared, n_union)`` between representatives, the smaller first.
-        Members are ``(doc_id, class_id)``, without the representatives themselves.
+        Members are ``(doc_id, class_id)``, without the representatives themselves. Near copies
+        have links in the square of their number, which ``duplicates`` never needs to list.
         """
         copies, sets = self._classes(docs)
         labels = sets.select("id", "size", F.col("doc_id").alias("component"))

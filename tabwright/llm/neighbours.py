@@ -20,11 +20,12 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.frames import column
 from tabwright.llm.batches import offsets_of, ranges
+from tabwright.llm.model_files import load_model, save_model
 from tabwright.llm.tables import bucket_of, every_bucket, stored
 
 _VECTORS_AT_ONCE = 512
@@ -56,6 +57,12 @@ class PermutationIndex:
     n_shards: int
     settings: IndexSettings
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An index that was saved before."""
+        tables = (spark.read.parquet(f"{path}/{name}") for name in ("vectors", "files"))
+        return cls(*tables, *load_model(spark, f"{path}/pivots.json"))
+
     @classmethod
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
         """Index every usable row."""
@@ -72,6 +79,13 @@ class PermutationIndex:
         files = stored(postings.groupBy("shard", "pivot").agg(listed))
         return cls(vectors, files, pivots, n_shards, settings)
 
+    def save(self, path: str) -> None:
+        """Store the index in a new folder."""
+        self.vectors.write.parquet(f"{path}/vectors")
+        self.files.write.parquet(f"{path}/files")
+        fitted = self.pivots, self.n_shards, self.settings
+        save_model(self.vectors.sparkSession, fitted, f"{path}/pivots.json")
+
     def search(
         self, queries: DataFrame, k: int = 5, recall: float = 0.98, n_probes: int = 256
     ) -> DataFrame:

@@ -49,12 +49,14 @@ def test_recall_holds_over_shards_and_blocks_with_a_third_of_the_rows_in_one_clu
     assert checked_recall(rows_of(found), truth) == recall_of(found, exact) >= 0.9
 
 
-def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
+def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [2.0]), (2, [2.0]), (1, [0.0, 0.0, -1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [*usable, *enumerate(unusable, 10), (None, [1.0, 0.0])]
     table = with_clashing_columns(spark.createDataFrame(rows, VECTORS))
-    found = PermutationIndex.build(table).search(table.where("vec_id = 0 OR vec_id >= 10"))
+    PermutationIndex.build(table).save(str(tmp_path))
+    queries = table.where("vec_id = 0 OR vec_id >= 10")
+    found = PermutationIndex.open(spark, str(tmp_path)).search(queries)
     assert rows_of(found) == [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 1, 0.0)]
 
 
