@@ -20,7 +20,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.frames import column
@@ -29,6 +29,11 @@ from tabwright.llm.model_files import load_model, save_model
 from tabwright.llm.tables import bucket_of, every_bucket, stored
 
 _VECTORS_AT_ONCE = 512
+
+# Beyond the measured depth, so many more vectors per wanted neighbour are reranked in each shard.
+_SPARE = 10
+
+_FILES = "shard int, pivot long, members array<int>, positions array<short>"
 _FOUND = "query_id long, vec_id long, score double, depth double"
 
 
@@ -72,11 +77,11 @@ class PermutationIndex:
         pivots = _as_matrix(sample, _widest(sample))
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
 
+        def invert(shard: pa.Table) -> pa.Table:
+            return _inverted_files(shard, pivots, settings.prefix)
+
         vectors = vectors.withColumn("shard", bucket_of(n_shards, "id", F.lit("shard")))
-        order = _nearest_pivots(pivots, settings.prefix)
-        postings = vectors.select("shard", "id", F.posexplode(order).alias("position", "pivot"))
-        listed = F.collect_list(F.struct("id", "position")).alias("postings")
-        files = stored(postings.groupBy("shard", "pivot").agg(listed))
+        files = stored(vectors.groupBy("shard").applyInArrow(invert, _FILES))
         return cls(vectors, files, pivots, n_shards, settings)
 
     def save(self, path: str) -> None:
@@ -108,15 +113,19 @@ class PermutationIndex:
 
     def _nearest(self, queries: DataFrame, n_blocks: int, k: int, depth: float) -> DataFrame:
         """Search every shard for every block of queries, and merge the shards' answers."""
-        n_pivots = len(self.pivots)
+        pivots, prefix = self.pivots, self.settings.prefix
+
+        @F.arrow_udf("array<int>")
+        def nearest_pivots(vectors: pa.Array) -> pa.Array:
+            return pa.array(list(_permutations(vectors, pivots, prefix)), pa.list_(pa.int32()))
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, n_pivots, k, depth)
+            return _search(shard, block, k, depth)
 
         described = queries.select(
             F.col("id").alias("query_id"),
             F.col("vector").alias("query"),
-            _nearest_pivots(self.pivots, self.settings.prefix).alias("pivots"),
+            nearest_pivots("vector").alias("pivots"),
             bucket_of(n_blocks, "id").alias("in_block"),
         )
         asked = described.withColumn("in_shard", every_bucket(self.n_shards))
@@ -138,7 +147,8 @@ def recall_of(found: DataFrame, exact: DataFrame) -> float:
 
 
 def _usable(rows: DataFrame, settings: IndexSettings) -> DataFrame:
-    typed = column(settings.key).cast("long"), column(settings.vector).cast("array<double>")
+    kind = "array<float>" if (settings.vector, "array<float>") in rows.dtypes else "array<double>"
+    typed = column(settings.key).cast("long"), column(settings.vector).cast(kind)
     is_usable = """id IS NOT NULL AND exists(vector, x -> x <> 0)
         AND forall(vector, x -> abs(x) < double('inf'))"""
     usable = rows.select(*typed).toDF("id", "vector").where(is_usable)
@@ -158,39 +168,43 @@ def _widest(*vectors: pa.Array) -> int:
 def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows, each scaled by a power of two, which changes no cosine, against overflow."""
     cells = pc.list_slice(vectors, 0, width, return_fixed_size_list=True).flatten()
-    matrix = cells.fill_null(0).to_numpy().reshape(len(vectors), width)
+    matrix = cells.fill_null(0).to_numpy().astype(float).reshape(len(vectors), width)
     return np.ldexp(matrix, -np.frexp(abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _nearest_pivots(pivots: np.ndarray, prefix: int) -> Column:
-    """The numbers of the pivots nearest to each ``vector``, nearest first."""
-    prefix = min(prefix, len(pivots))
-
-    def order(matrix: np.ndarray) -> np.ndarray:
-        distances = -(matrix @ pivots.T)
+def _permutations(vectors: pa.Array, pivots: np.ndarray, prefix: int) -> np.ndarray:
+    """A row for each vector with the numbers of its nearest pivots, nearest first."""
+    matrix, prefix = _as_matrix(vectors, pivots.shape[1]), min(prefix, len(pivots))
+    orders = []
+    for part in np.array_split(matrix, len(matrix) // _VECTORS_AT_ONCE + 1):
+        distances = -(part @ pivots.T)
         nearest = np.argpartition(distances, prefix - 1)[:, :prefix]
         ranks = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
-        return np.take_along_axis(nearest, ranks, 1)
-
-    @F.arrow_udf("array<int>")
-    def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        matrix = _as_matrix(vectors, pivots.shape[1])
-        parts = np.array_split(matrix, len(matrix) // _VECTORS_AT_ONCE + 1)
-        numbers = np.concatenate([order(part) for part in parts]).astype(np.int32)
-        return pa.ListArray.from_arrays(prefix * np.arange(len(matrix) + 1), numbers.ravel())
-
-    return nearest_pivots("vector")
-
-
-def _search(shard: pa.Table, block: pa.Table, n_pivots: int, k: int, depth: float) -> pa.Table:
+        orders.append(np.take_along_axis(nearest, ranks, 1))
+    return np.concatenate(orders).astype(np.int32)
+
+
+def _inverted_files(shard: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Table:
+    """For every pivot, its vectors by their rank among the shard's ids, and its place in each."""
+    orders = _permutations(shard.sort_by("id")["vector"].combine_chunks(), pivots, prefix)
+    members, positions = np.divmod(np.argsort(orders.ravel(), kind="stable"), orders.shape[1])
+    borders = offsets_of(np.bincount(orders.ravel(), minlength=len(pivots)))
+    return pa.table(
+        {
+            "shard": pa.repeat(shard["shard"][0], len(pivots)),
+            "pivot": np.arange(len(pivots)),
+            "members": pa.ListArray.from_arrays(borders, members.astype(np.int32)),
+            "positions": pa.ListArray.from_arrays(borders, positions.astype(np.int16)),
+        }
+    )
+
+
+def _search(shard: pa.Table, block: pa.Table, k: int, depth: float) -> pa.Table:
     """Each query's best in one shard, and the share of the shard that the footrule put first."""
     rows = shard.filter(shard["id"].is_valid()).sort_by("id")
     files = shard.filter(shard["pivot"].is_valid()).sort_by("pivot")
-    ids, postings = rows["id"].to_numpy(), files["postings"].combine_chunks()
-    members, positions = (field.to_numpy() for field in postings.flatten().flatten())
-    members = ids.searchsorted(members)
-    sizes = np.zeros(n_pivots, np.int64)
-    sizes[files["pivot"].to_numpy()] = postings.value_lengths()
+    members, positions = (pc.list_flatten(files[x]).to_numpy() for x in ("members", "positions"))
+    ids, sizes = rows["id"].to_numpy(), pc.list_value_length(files["members"]).to_numpy()
     starts = offsets_of(sizes)
 
     lists = rows["vector"].combine_chunks(), block["query"].combine_chunks()
@@ -210,7 +224,7 @@ def _search(shard: pa.Table, block: pa.Table, n_pivots: int, k: int, depth: floa
         footrule = len(own) * (len(own) + 1) - 2 * headroom
 
         ordered = np.sort(footrule[others])
-        reach = ordered[min(math.ceil(depth * len(others)) + 10 * k, len(others) - 1)]
+        reach = ordered[min(math.ceil(depth * len(others)) + _SPARE * k, len(others) - 1)]
         near = others[footrule[others] <= reach]
         scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
         best = np.argsort(-scores, kind="stable")[:k]
