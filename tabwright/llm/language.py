@@ -25,7 +25,7 @@ from tabwright.llm.tables import bucket_of, stored
 
 UNDETERMINED = "und"
 
-_VERDICT = "lang string, confidence double, rejected boolean, bits double, lead double"
+_GUESS = "lang string, confidence double, rejected boolean, bits double, lead double"
 _OUTCOME = "lead double, is_right boolean"
 _TRIAL_FOLDS = 10
 _MAX_LEAD = 8.0
@@ -46,7 +46,7 @@ class LanguageSettings:
 
 
 class LanguageIdentifier(NamedTuple):
-    """The models of the learned languages, and the calibration of their verdicts."""
+    """The models of the learned languages, and the calibration of their guesses."""
 
     models: dict[str, CharacterModel]
     calibration: IsotonicCurve
@@ -93,11 +93,11 @@ class LanguageIdentifier(NamedTuple):
         """
 
         def identify_language(texts: pa.Array) -> pa.Array:
-            return self._verdicts(texts)
+            return self._guesses(texts)
 
-        return text_function(identify_language, _VERDICT)(F.make_valid_utf8(text))
+        return text_function(identify_language, _GUESS)(F.make_valid_utf8(text))
 
-    def _verdicts(self, texts: pa.Array) -> pa.Array:
+    def _guesses(self, texts: pa.Array) -> pa.Array:
         grams = Grams.of(texts, self.settings.order)
         sizes = np.diff(grams.bounds)
         entropies = np.full((len(self.models) + 2, len(texts)), np.inf)
@@ -114,11 +114,11 @@ class LanguageIdentifier(NamedTuple):
         confidence = np.where(is_unknown, 0, self.calibration.chance(lead))
         usual = np.array([self.usual_bits.get(name, np.inf) for name in names])[best]
         is_doubtful = confidence < self.settings.least_confidence
-        verdicts = {
+        guesses = {
             "lang": pa.array(names).take(best),
             "confidence": confidence,
             "rejected": is_unknown | is_doubtful | (bits > usual + self.settings.spare_bits),
             "bits": pa.array(bits, mask=is_unknown),
             "lead": pa.array(lead, mask=is_unknown),
         }
-        return pa.record_batch(verdicts).to_struct_array()
+        return pa.record_batch(guesses).to_struct_array()

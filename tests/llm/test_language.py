@@ -41,7 +41,7 @@ def textbook_chance(gram: str) -> float:
     return chance
 
 
-def verdicts(spark, identifier: LanguageIdentifier, texts: list) -> list:
+def guesses(spark, identifier: LanguageIdentifier, texts: list) -> list:
     docs = with_clashing_columns(numbered(spark, texts))
     return values(docs.withColumn("text", identifier.identify("text")), "text", "doc_id")
 
@@ -60,7 +60,7 @@ def test_probabilities_add_up_to_one_even_in_a_pruned_model(spark, max_grams):
         assert sum(seen) + unseen * (2**UNIFORM_BITS - 5) == pytest.approx(1)
 
 
-def test_odd_texts_get_a_defined_verdict_and_strange_ones_are_rejected(spark):
+def test_odd_texts_get_a_defined_guess_and_strange_ones_are_rejected(spark):
     chance = random.Random(0)
 
     # Two languages that are made up of their syllables.
@@ -75,17 +75,17 @@ def test_odd_texts_get_a_defined_verdict_and_strange_ones_are_rejected(spark):
     assert list(identifier.models) == ["ka", "lo"]
 
     turning = text(ka, 50) + text(lo, 700_000)
-    found = verdicts(spark, identifier, [text(ka, 40).upper(), turning, "совсем другой язык"])
+    found = guesses(spark, identifier, [text(ka, 40).upper(), turning, "совсем другой язык"])
     assert [(own.lang, own.rejected) for own in found[:2]] == [("ka", False), ("lo", False)]
     assert found[2].rejected and found[2].lang in identifier.models
-    blank = verdicts(spark, identifier, [None, "", "12 ?! ½", "\N{COMBINING ACUTE ACCENT}"])
+    blank = guesses(spark, identifier, [None, "", "12 ?! ½", "\N{COMBINING ACUTE ACCENT}"])
     assert {own[:3] for own in blank} == {("und", 0, True)}
-    assert verdicts(spark, identifier, []) == []
+    assert guesses(spark, identifier, []) == []
 
 
 def test_without_labelled_texts_no_language_is_named(spark):
     identifier = LanguageIdentifier.fit(spark.createDataFrame([], LABELLED))
-    assert [own[:3] for own in verdicts(spark, identifier, ["text"])] == [("und", 0, True)]
+    assert [own[:3] for own in guesses(spark, identifier, ["text"])] == [("und", 0, True)]
 
 
 def test_held_out_documents_get_their_language(spark, larger_tables):
