@@ -116,7 +116,8 @@ def curve_table(rows: DataFrame, trials: Sequence[Trial]) -> DataFrame:
         [(i, n_rows, trial.train_score, trial.validation_score) for i, trial in enumerate(trials)],
         "value int, n_rows bigint, train_score double, validation_score double",
     )
-    return curve.withColumn("value", F.lit([trial.value for trial in trials])[F.col("value")])
+    value = F.lit([trial.value for trial in trials])[F.col("value")]
+    return curve.withColumn("value", value).coalesce(1)
 
 
 def validation_curve(
