@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import duckdb
@@ -9,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -39,8 +41,12 @@ def records_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
 
     first = next_stage()
     work()
-    stages = range(first, next_stage())
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    total = 0
+    for stage in range(first, next_stage()):
+        # A long session soon forgets skipped stages, which have read nothing.
+        with suppress(Py4JJavaError):
+            total += context.statusStore().lastStageAttempt(stage).inputRecords()
+    return total
 
 
 def least_squares(features, target, penalty: float = 0.0) -> tuple[np.ndarray, float]:

@@ -99,7 +99,7 @@ def test_a_small_batch_reads_little_history_and_absurd_pay_leaves_no_trace(spark
         return sorted(pay.collect())
 
     assert update(1, 0, 4e300)[0] == pytest.approx((0, 40_001, 40_001, 4e300 / 40_001))
-    assert records_read_by(spark, lambda: update(2, 5, 3.0)) < 80_000 / 20
+    assert 0 < records_read_by(spark, lambda: update(2, 5, 3.0)) < 80_000 / 20
     assert update(3, 1, 0.1) == [(0, 40_000, 40_000, 0.1), (1, 40_000, 40_000, 0.1)]
 
 
