@@ -1,6 +1,7 @@
 """Small files and markers on any file system that Spark can write tables to."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -48,6 +49,18 @@ def read_text(spark: SparkSession, location: str) -> str:
         stream.close()
 
 
+def change_extension(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the part files that Spark has just written to a folder another extension."""
+
+    def rename(location: str) -> None:
+        system, path = _resolve(spark, location)
+        if not system.rename(path, _resolve(spark, location.removesuffix(old) + new)[1]):
+            raise OSError(f"could not rename {location}")
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(rename, matching(spark, folder, f"part-*{escape_glob(old)}")))
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
