@@ -6,6 +6,7 @@ Files go through Spark's own writer and reader, so they may lie on any file syst
 reaches, and a task that is run again leaves nothing behind twice.
 """
 
+import gzip
 import itertools
 import re
 from collections.abc import Iterable, Iterator
@@ -17,14 +18,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.llm.batches import flat_bytes, text_runs
+from tabwright.llm.batches import as_objects, flat_bytes, text_function, text_runs
 from tabwright.llm.tables import sparing_disk, stored, with_totals
+from tabwright.sources import files
 
 EPOCH = datetime.fromtimestamp(0, UTC)
 
 # The profile that the WARC standard gives to revisits of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+_GZIP_LEVEL = 6
 _BLANK_LINE = b"\r\n\r\n"
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)[ \t]*\r\n", re.IGNORECASE)
 _HOLDS_HTTP = re.compile(rb"\r\nContent-Type:[ \t]*application/http", re.IGNORECASE)
@@ -65,10 +68,21 @@ def page_heads(pages: DataFrame, min_revisit_bytes: int, fetched_at: datetime) -
 
 
 def write_warc(records: DataFrame, path: str) -> None:
-    """Write records into a new folder as gzip-compressed WARC files, one for each partition."""
-    whole = records.select(F.concat("head", "payload").cast("string"))
+    """Write records into a new folder as ``*.warc.gz`` files, one for each partition.
+
+    As the standard recommends, every record is a gzip member of its own, so that other programs can
+    index a file and read a record from its offset. A null payload counts as empty. The files get
+    their names last, and the folder is complete only when the call has returned.
+    """
+
+    def compress(whole: pa.Array) -> pa.Array:
+        return pa.array(map(_open_member, as_objects(whole)), pa.binary())
+
+    record = F.concat("head", F.coalesce("payload", F.lit(b"")), F.lit(_BLANK_LINE))
+    members = records.select(text_function(compress, "binary")(record).cast("string"))
     with sparing_disk(records.sparkSession):
-        whole.write.text(path, compression="gzip", lineSep=_BLANK_LINE.decode())
+        members.write.text(path, compression="none", lineSep="\0")
+    files.change_extension(records.sparkSession, path, ".txt", ".warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -143,6 +157,16 @@ def _record_id(*parts: str) -> Column:
     return F.regexp_replace(digits, layout, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
+def _open_member(record: bytes) -> bytes:
+    """A record in gzip without the last byte, a zero, which Spark writes as the end of a line.
+
+    A member ends in the highest byte of its length. From 16 MiB on that is no zero, so an empty
+    member follows.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return member + gzip.compress(b"", mtime=0)[:-1] if member[-1] else member[:-1]
+
+
 def _file_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
     """The bytes of a task's files in their order, as (file, chunk)."""
     for batch in batches:

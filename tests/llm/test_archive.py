@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import io
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -61,6 +62,23 @@ def test_foreign_files_come_back_byte_for_byte_with_each_payload_stored_once(spa
     assert rows_of(warc.read_warc(spark, f"{tmp_path}/out")) == sorted(records)
 
 
+def test_every_record_can_be_read_from_its_own_offset(spark, tmp_path):
+    records = [record(b"resource", b"x" * size) for size in (0, 1, 1 << 24, 300)]
+    table = spark.createDataFrame([(head, payload or None) for head, payload in records], RECORDS)
+    warc.write_warc(table.coalesce(1), f"{tmp_path}/out [1]")
+
+    (path,) = (tmp_path / "out [1]").glob("part-*")
+    rest, members = path.read_bytes(), []
+    while rest:
+        member = zlib.decompressobj(wbits=31)
+        members.append(member.decompress(rest))
+        rest = member.unused_data
+        assert member.eof
+    assert path.name.endswith(".warc.gz")
+    assert [*filter(None, members)] == [head + payload + b"\r\n\r\n" for head, payload in records]
+    assert rows_of(warc.read_warc(spark, rf"{tmp_path}/out \[1\]")) == sorted(records)
+
+
 def test_large_equal_pages_revisit_the_last_of_them(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     pages = [(i, "https://a.test/", large) for i in (3, 9, 9, -1, None)]
