@@ -4,9 +4,13 @@ A vector is represented by its nearest pivots in order, and posted with its posi
 file of each. A query reads the files of its own nearest pivots and ranks vectors by Spearman's
 footrule distance between the two orders. The best are reranked by their exact cosine.
 
-Vectors are dealt into shards by id, so that no file and no task grows with a dense cluster. How
-deep to rerank is not fixed but measured: a sample of the queries is searched by brute force, and
-the depth is the one that reaches the wanted share of their true neighbours.
+Some of the pivots also divide the space into regions, each with inverted files of its own. A
+crowded region is dealt into shards by id, so that no file and no task grows with a dense cluster. A
+query visits a region unless its cosine with that pivot lags too far behind the best one.
+
+Neither that lag nor the depth of the reranking is fixed. A sample of the queries is searched by
+brute force, and both are set to reach the wanted share of their true neighbours. Among clustered
+vectors a query thus reads a few shards, and among evenly spread ones most of them.
 
 Rows with a null id, and vectors that are null, zero or hold a null or non-finite component, take no
 part. Of rows that share an id, the least vector stands. A shorter vector is padded with zeros. A
@@ -14,15 +18,17 @@ query never finds its own id, ties go to the smaller id, and empty tables give n
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabwright.functions import sql
 from tabwright.functions.frames import column
 from tabwright.llm.batches import offsets_of, ranges
 from tabwright.llm.model_files import load_model, save_model
@@ -33,15 +39,27 @@ _VECTORS_AT_ONCE = 512
 # Beyond the measured depth, so many more vectors per wanted neighbour are reranked in each shard.
 _SPARE = 10
 
-_FILES = "shard int, pivot long, members array<int>, positions array<short>"
-_FOUND = "query_id long, vec_id long, score double, depth double"
+# Equal pivots may differ by this much in a computed cosine.
+_ROUNDING = 1e-9
+
+_FILES = "region int, shard int, pivot long, members array<int>, positions array<short>"
+_ROUTE = "pivots array<int>, regions array<int>, lags array<double>"
+_FOUND = "query_id long, vec_id long, score double, depth double, lag double"
+
+
+class _Reach(NamedTuple):
+    """The ``lag`` of the farthest region to visit, and the share of each shard to rerank."""
+
+    lag: float = math.inf
+    depth: float = 1.0
 
 
 @dataclass(frozen=True)
 class IndexSettings:
     """The pivots are a sample of ``n_pivots`` vectors, and a vector is posted with ``prefix``.
 
-    A task searches a shard of about ``shard_size`` vectors for about ``block_size`` queries.
+    A task searches up to about ``shard_size`` vectors for up to about ``block_size`` queries. An
+    average region fills half a shard, until there are as many regions as pivots.
     """
 
     n_pivots: int = 2048
@@ -54,12 +72,12 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The stored vectors and inverted files of all shards, and the pivots."""
+    """The stored vectors and inverted files of all shards. The first pivots each have a region."""
 
     vectors: DataFrame
     files: DataFrame
     pivots: np.ndarray
-    n_shards: int
+    region_sizes: np.ndarray
     settings: IndexSettings
 
     @classmethod
@@ -72,23 +90,30 @@ class PermutationIndex:
     def build(cls, rows: DataFrame, settings: IndexSettings = IndexSettings()) -> Self:
         """Index every usable row."""
         vectors = _usable(rows, settings)
-        n_shards = vectors.count() // settings.shard_size + 1
         sample = _sample(vectors, settings.n_pivots).toArrow()["vector"].combine_chunks()
         pivots = _as_matrix(sample, _widest(sample))
         pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
+        centres = pivots[: 2 * vectors.count() // settings.shard_size + 1]
+
+        @F.arrow_udf("int")
+        def nearest_centre(own: pa.Array) -> pa.Array:
+            return pa.array(_permutations(own, centres, 1).ravel())
 
         def invert(shard: pa.Table) -> pa.Table:
             return _inverted_files(shard, pivots, settings.prefix)
 
+        vectors = stored(vectors.withColumn("region", nearest_centre("vector")))
+        sizes = _count_by_region(vectors, len(centres))
+        n_shards = _n_parts(sizes, settings.shard_size)
         vectors = vectors.withColumn("shard", bucket_of(n_shards, "id", F.lit("shard")))
-        files = stored(vectors.groupBy("shard").applyInArrow(invert, _FILES))
-        return cls(vectors, files, pivots, n_shards, settings)
+        files = stored(vectors.groupBy("region", "shard").applyInArrow(invert, _FILES))
+        return cls(vectors, files, pivots, sizes, settings)
 
     def save(self, path: str) -> None:
         """Store the index in a new folder."""
         self.vectors.write.parquet(f"{path}/vectors")
         self.files.write.parquet(f"{path}/files")
-        fitted = self.pivots, self.n_shards, self.settings
+        fitted = self.pivots, self.region_sizes, self.settings
         save_model(self.vectors.sparkSession, fitted, f"{path}/pivots.json")
 
     def search(
@@ -96,46 +121,61 @@ class PermutationIndex:
     ) -> DataFrame:
         """``(query_id, rank, vec_id, score)``: the ``k`` nearest found for each query.
 
-        The reranking depth is set to reach ``recall`` on a sample of ``n_probes`` queries.
+        The search goes as far as it takes to reach ``recall`` on a sample of ``n_probes`` queries.
+        The regions left out and the vectors not reranked may each cause half of the misses.
         """
         asked = _usable(queries, self.settings)
-        truth = self._nearest(_sample(asked, n_probes), 1, k, depth=1.0)
-        depth = truth.agg(F.percentile("depth", recall)).first()[0] or 0.0
-        return self._nearest(asked, self._n_blocks(asked), k, depth).drop("depth")
+        truth = self._nearest(_sample(asked, n_probes), k, _Reach())
+        needed = truth.agg(*(F.percentile(name, (1 + recall) / 2) for name in _Reach._fields))
+        reach = _Reach(*(value or 0.0 for value in needed.first()))
+        return self._nearest(asked, k, reach).drop(*_Reach._fields)
 
     def search_exactly(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """The same by brute force, against which ``recall_of`` measures a search."""
-        asked = _usable(queries, self.settings)
-        return self._nearest(asked, self._n_blocks(asked), k, depth=1.0).drop("depth")
-
-    def _n_blocks(self, queries: DataFrame) -> int:
-        return queries.count() // self.settings.block_size + 1
-
-    def _nearest(self, queries: DataFrame, n_blocks: int, k: int, depth: float) -> DataFrame:
-        """Search every shard for every block of queries, and merge the shards' answers."""
-        pivots, prefix = self.pivots, self.settings.prefix
+        return self._nearest(_usable(queries, self.settings), k, _Reach()).drop(*_Reach._fields)
+
+    def _visits(self, queries: DataFrame, k: int, lag: float) -> DataFrame:
+        """A row for each query and each region that it visits, with the query's nearest pivots."""
+        pivots, prefix, sizes = self.pivots, self.settings.prefix, self.region_sizes
+
+        @F.arrow_udf(_ROUTE)
+        def route(vectors: pa.Array) -> pa.Array:
+            regions, lags = zip(*_regions_to_visit(vectors, pivots, sizes, k, lag))
+            routes = {
+                "pivots": pa.array([*_permutations(vectors, pivots, prefix)], pa.list_(pa.int32())),
+                "regions": pa.array(regions, pa.list_(pa.int32())),
+                "lags": pa.array(lags, pa.list_(pa.float64())),
+            }
+            return pa.record_batch(routes).to_struct_array()
+
+        routed = stored(queries.withColumn("route", route("vector")))
+        return routed.selectExpr(
+            *("id AS query_id", "vector AS query", "route.pivots"),
+            "inline(arrays_zip(route.regions, route.lags)) AS (region, lag)",
+        )
 
-        @F.arrow_udf("array<int>")
-        def nearest_pivots(vectors: pa.Array) -> pa.Array:
-            return pa.array(list(_permutations(vectors, pivots, prefix)), pa.list_(pa.int32()))
+    def _nearest(self, queries: DataFrame, k: int, reach: _Reach) -> DataFrame:
+        """Search every shard for every block of its region's visitors, and merge the answers."""
 
         def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-            return _search(shard, block, k, depth)
-
-        described = queries.select(
-            F.col("id").alias("query_id"),
-            F.col("vector").alias("query"),
-            nearest_pivots("vector").alias("pivots"),
-            bucket_of(n_blocks, "id").alias("in_block"),
-        )
-        asked = described.withColumn("in_shard", every_bucket(self.n_shards))
+            return _search(shard, block, k, reach.depth)
+
+        visits = self._visits(queries, k, reach.lag)
+        n_visitors = _count_by_region(visits, len(self.region_sizes))
+        n_blocks = _n_parts(n_visitors, self.settings.block_size)
+        n_shards = _n_parts(self.region_sizes, self.settings.shard_size)
+        asked = visits.withColumn("block", bucket_of(n_blocks, "query_id", F.lit("block")))
+        asked = asked.withColumn("shard", every_bucket(n_shards))
         entries = self.vectors.unionByName(self.files, allowMissingColumns=True)
-        shards = entries.withColumn("block", every_bucket(n_blocks)).groupBy("shard", "block")
-        pairs = shards.cogroup(asked.groupBy("in_shard", "in_block"))
+        entries = entries.where(n_blocks > 0).withColumn("block", every_bucket(n_blocks))
+
+        task = "region", "shard", "block"
+        pairs = entries.groupBy(*task).cogroup(asked.groupBy(*task))
         found = pairs.applyInArrow(search_shard, _FOUND)
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         rank = F.row_number().over(nearest_first).alias("rank")
-        return found.select("query_id", rank, "vec_id", "score", "depth").where(F.col("rank") <= k)
+        ranked = found.select("query_id", rank, "vec_id", "score", *_Reach._fields)
+        return ranked.where(F.col("rank") <= k)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:
@@ -161,6 +201,17 @@ def _sample(vectors: DataFrame, size: int) -> DataFrame:
     return thinned.orderBy(F.xxhash64("id"), "id").limit(size)
 
 
+def _count_by_region(rows: DataFrame, n_regions: int) -> np.ndarray:
+    counts = dict(rows.groupBy("region").count().collect())
+    return np.array([counts.get(region, 0) for region in range(n_regions)], np.int64)
+
+
+def _n_parts(counts: np.ndarray, part_size: int) -> Column:
+    """Into how many parts of this size the count of a row's ``region`` falls."""
+    parts = (-(-counts // part_size)).tolist() or [0]
+    return F.expr(f"{sql.array(map(str, parts))}[region]")
+
+
 def _widest(*vectors: pa.Array) -> int:
     return max(pc.max(own.value_lengths()).as_py() or 1 for own in vectors)
 
@@ -172,12 +223,30 @@ def _as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _distances(vectors: pa.Array, pivots: np.ndarray) -> Iterator[np.ndarray]:
+    """The negated cosines of vectors and pivots, a bounded number of rows at a time."""
+    matrix = _as_matrix(vectors, pivots.shape[1])
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True).clip(min=_ROUNDING)
+    for part in np.array_split(matrix, len(matrix) // _VECTORS_AT_ONCE + 1):
+        yield -part @ pivots.T
+
+
+def _regions_to_visit(
+    queries: pa.Array, pivots: np.ndarray, sizes: np.ndarray, k: int, lag: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each query's regions and their lags. It goes beyond ``lag`` while it has few candidates."""
+    inhabited = np.flatnonzero(sizes).astype(np.int32)
+    for part in _distances(queries, pivots[inhabited]):
+        for distances, order in zip(part, np.argsort(part, kind="stable")):
+            regions, lags = inhabited[order], distances[order] - distances[order[:1]]
+            is_visited = (lags <= lag + _ROUNDING) | (offsets_of(sizes[regions])[:-1] <= _SPARE * k)
+            yield regions[is_visited], lags[is_visited]
+
+
 def _permutations(vectors: pa.Array, pivots: np.ndarray, prefix: int) -> np.ndarray:
     """A row for each vector with the numbers of its nearest pivots, nearest first."""
-    matrix, prefix = _as_matrix(vectors, pivots.shape[1]), min(prefix, len(pivots))
-    orders = []
-    for part in np.array_split(matrix, len(matrix) // _VECTORS_AT_ONCE + 1):
-        distances = -(part @ pivots.T)
+    prefix, orders = min(prefix, len(pivots)), []
+    for distances in _distances(vectors, pivots):
         nearest = np.argpartition(distances, prefix - 1)[:, :prefix]
         ranks = np.argsort(np.take_along_axis(distances, nearest, 1), kind="stable")
         orders.append(np.take_along_axis(nearest, ranks, 1))
@@ -191,7 +260,7 @@ def _inverted_files(shard: pa.Table, pivots: np.ndarray, prefix: int) -> pa.Tabl
     borders = offsets_of(np.bincount(orders.ravel(), minlength=len(pivots)))
     return pa.table(
         {
-            "shard": pa.repeat(shard["shard"][0], len(pivots)),
+            **{key: pa.repeat(shard[key][0], len(pivots)) for key in ("region", "shard")},
             "pivot": np.arange(len(pivots)),
             "members": pa.ListArray.from_arrays(borders, members.astype(np.int32)),
             "positions": pa.ListArray.from_arrays(borders, positions.astype(np.int16)),
@@ -211,7 +280,8 @@ def _search(shard: pa.Table, block: pa.Table, k: int, depth: float) -> pa.Table:
     vectors, queries = (_as_matrix(own, _widest(*lists)) for own in lists)
     norms = np.linalg.norm(vectors, axis=1)
     found = []
-    for query_id, query, pivots in zip(block["query_id"].to_pylist(), queries, block["pivots"]):
+    query_ids, lags = block["query_id"].to_pylist(), block["lag"].to_pylist()
+    for query_id, lag, query, pivots in zip(query_ids, lags, queries, block["pivots"]):
         others = np.flatnonzero(ids != query_id)
         if not len(others):
             continue
@@ -229,7 +299,7 @@ def _search(shard: pa.Table, block: pa.Table, k: int, depth: float) -> pa.Table:
         scores = (vectors[near] * query).sum(axis=1) / (norms[near] * np.linalg.norm(query))
         best = np.argsort(-scores, kind="stable")[:k]
         depths = ordered.searchsorted(footrule[near[best]]) / len(others)
-        found += [(query_id, *answer) for answer in zip(ids[near[best]], scores[best], depths)]
+        found += [(query_id, *answer, lag) for answer in zip(ids[near[best]], scores[best], depths)]
     names = [("query_id", pa.int64()), ("vec_id", pa.int64())]
-    layout = pa.struct([*names, ("score", pa.float64()), ("depth", pa.float64())])
+    layout = pa.struct([*names, *((name, pa.float64()) for name in ("score", "depth", "lag"))])
     return pa.Table.from_struct_array(pa.array(found, layout))

@@ -59,7 +59,7 @@ def bucket_of(n_buckets: int | Column, *keys: Column | str) -> Column:
     return F.pmod(F.xxhash64(*keys), n_buckets).cast("int")
 
 
-def every_bucket(n_buckets: int) -> Column:
+def every_bucket(n_buckets: int | Column) -> Column:
     """Repeat each row once for every bucket number."""
     return F.explode(F.sequence(F.lit(0), F.lit(n_buckets - 1)))
 

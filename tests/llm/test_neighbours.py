@@ -49,6 +49,32 @@ def test_recall_holds_over_shards_and_blocks_with_a_third_of_the_rows_in_one_clu
     assert checked_recall(rows_of(found), truth) == recall_of(found, exact) >= 0.9
 
 
+def test_among_clustered_vectors_a_query_visits_few_regions(spark, monkeypatch):
+    chance = np.random.default_rng(0)
+    vectors = chance.choice(chance.normal(size=(60, 32)), 6000) + chance.normal(size=(6000, 32)) / 5
+    table = spark.createDataFrame(pa.table({"vec_id": range(6000), "embedding": list(vectors)}))
+    index = PermutationIndex.build(table, IndexSettings(n_pivots=256, prefix=16, shard_size=100))
+    plan_visits, n_met = PermutationIndex._visits, []
+
+    def counting(*arguments):
+        visits = plan_visits(*arguments)
+        n_met.append(sum(index.region_sizes[row.region] for row in visits.collect()))
+        return visits
+
+    monkeypatch.setattr(PermutationIndex, "_visits", counting)
+    found = rows_of(index.search(table.where("vec_id % 50 = 0"), n_probes=40))
+    assert checked_recall(found, cosines(list(enumerate(vectors.tolist())))) >= 0.9
+    by_probes, by_queries = n_met
+    assert by_probes == 40 * 6000 and by_queries < 0.1 * 120 * 6000
+
+
+def test_a_query_in_a_lonely_region_still_gets_all_its_neighbours(spark):
+    rows = [(50 * i, own) for i, own in enumerate(np.random.default_rng(0).normal(size=(12, 8)))]
+    table = spark.createDataFrame([(i, own.tolist()) for i, own in rows], VECTORS)
+    found = PermutationIndex.build(table, IndexSettings(shard_size=1)).search(table, recall=0)
+    assert checked_recall(rows_of(found), cosines(rows)) == 1
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark, tmp_path):
     usable = [(0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [2.0]), (2, [2.0]), (1, [0.0, 0.0, -1.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
