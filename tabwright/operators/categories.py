@@ -4,36 +4,36 @@ Missing keys form no group, but their rows stay in the denominator of every shar
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.functions.frames import column, stack, stack_labels, stack_numbers, text_at
+from tabwright.operators.ordering import Slices
 from tabwright.session import checkpointed
 
 
 def category_shares(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each category's ``n_rows``, percentage and ``place`` by frequency within its column.
 
-    This ranks a column's categories in one window, so it is meant for columns with a categorical
-    role. ``category_target_table`` takes any number of categories.
+    A column may have any number of categories. They are ranked in slices, and ties go by value.
     """
-    of_column = Window.partitionBy("_index")
-    by_frequency = of_column.orderBy(F.desc("count"), "_value")
-    return (
-        stack_labels(df, columns)
-        .groupBy("_index", "_value")
-        .count()
-        .withColumn("pct", 100 * F.col("count") / F.sum("count").over(of_column))
-        .where("_value IS NOT NULL")
-        .select(
-            text_at(columns).alias("column_name"),
-            F.col("_value").alias("category"),
-            F.col("count").alias("n_rows"),
-            "pct",
-            F.row_number().over(by_frequency).alias("place"),
-        )
+    counts = checkpointed(stack_labels(df, columns).groupBy("_index", "_value").count())
+    totals = counts.groupBy("_index").agg(F.count("_value"), F.sum("count")).collect()
+    n_categories = {index: n_values for index, n_values, _ in totals}
+    n_rows = max((n_all for _, _, n_all in totals), default=1)
+    starts = accumulate((n_categories.get(index, 0) for index in range(len(columns))), initial=0)
+
+    by_frequency = [-F.col("count"), F.col("_value")]
+    ranked = Slices(counts.where("_value IS NOT NULL"), by_frequency, ["_index"]).numbered("_place")
+    return ranked.select(
+        text_at(columns).alias("column_name"),
+        F.col("_value").alias("category"),
+        F.col("count").alias("n_rows"),
+        (100 * F.col("count") / n_rows).alias("pct"),
+        F.expr(f"int(_place - {sql.array(map(str, starts))}[_index] + 1) AS place"),
     )
 
 

@@ -2,6 +2,7 @@
 
 import pandas as pd
 
+from tabwright.operators.categories import category_shares
 from tabwright.operators.indicators import Indicators
 from tabwright.operators.labels import LabelEncoder
 from tabwright.operators.ordering import with_content_key
@@ -17,6 +18,20 @@ def test_every_one_of_very_many_categories_gets_its_indicator(spark):
     assert sorted(indicators.ones(rows, "id").collect()) == sorted(expected)
 
 
+def test_very_many_categories_are_ranked_across_tasks(spark):
+    rows = spark.range(9000).selectExpr(
+        "IF(id < 3000, 'hot', string(id % 4000)) AS x", "string(NULL) AS none", "id % 2 AS side"
+    )
+    shares = category_shares(rows, ["x", "none", "side"])
+    expected = []
+    for name, labels in to_pandas(rows).items():
+        counts = labels.dropna().astype(str).value_counts().sort_index()
+        ranked = enumerate(counts.sort_values(ascending=False, kind="stable").items(), 1)
+        expected += [(name, label, n, 100 * n / 9000, place) for place, (label, n) in ranked]
+    assert sorted(shares.collect()) == sorted(expected)
+    assert to_pandas(shares.selectExpr("spark_partition_id()")).value_counts().max() < 2000
+
+
 def test_indicator_columns_are_spread_over_tables_that_join_by_the_key(spark):
     rows = table(spark, kept=[7] * 6, x=[*"abcde", None], none=[None] * 6, y=[10, 2, 9, 2, 2, 2])
     tables = Indicators.fit(rows, ["x", "none", "y"]).tables(rows, "id", width=4)
