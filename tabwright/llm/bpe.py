@@ -11,10 +11,11 @@ Bytes that are not valid UTF-8 are encoded as the replacement character.
 
 import base64
 import hashlib
-import heapq
 import itertools
+from array import array
 from collections.abc import Callable, Iterator, Mapping
 from functools import lru_cache, partial
+from heapq import heappop, heappush
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -73,78 +74,104 @@ class BytePairTokenizer(NamedTuple):
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of each text, as an array of integers."""
-
-        @F.arrow_udf("array<int>")
-        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            merge = self._merger()
-            for texts in batches:
-                yield from (self._encode(texts[run], merge) for run in text_runs(texts))
-
-        prefer_small_batches(SparkSession.active())
-        return encode(F.make_valid_utf8(text))
+        return self._encoding(text, lambda ids: ids, "array<int>")
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that each array of ids stands for; null if one of them is null or unknown."""
-        tokens = self.tokens
-
-        def decode_run(lists: pa.Array) -> pa.Array:
-            numbers, borders = _flat_ids(lists)
-            pieces = tokens.take(pa.array(numbers, mask=(numbers < 0) | (numbers >= len(tokens))))
-            data, offsets = flat_bytes(pieces)
-            unknown = offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))[borders]
-            return pc.if_else(np.diff(unknown) == 0, binary_array(data, offsets[borders]), None)
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
             sizes = lists.value_lengths().fill_null(0).to_numpy()
-            return pa.concat_arrays([decode_run(lists[run]) for run in runs(sizes, SLICE_BYTES)])
+            return pa.concat_arrays([self._decode(lists[run]) for run in runs(sizes, SLICE_BYTES)])
 
         return decode(ids)
 
-    def _merger(self) -> Callable[[bytes], list[int]]:
-        """The second tier, for the length of one task."""
-        ranks = {token: rank for rank, token in enumerate(self.tokens.to_pylist()) if token}
-        merge = partial(merge_bytes, ranks)
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of each text's ``ids`` and of the bytes ``decoded`` from them.
+
+        This takes one Python worker per task, where ``decode`` after ``encode`` takes two.
+        """
+
+        def with_decoded(ids: pa.Array) -> pa.Array:
+            return pa.StructArray.from_arrays([ids, self._decode(ids)], ["ids", "decoded"])
+
+        return self._encoding(text, with_decoded, "ids array<int>, decoded binary")
+
+    def _encoding(
+        self, text: Column | str, finish: Callable[[pa.Array], pa.Array], returns: str
+    ) -> Column:
+        @F.arrow_udf(returns)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            merge = self._merger()
+            for texts in batches:
+                yield from (finish(self._encode(texts[run], merge)) for run in text_runs(texts))
+
+        prefer_small_batches(SparkSession.active())
+        return encode(F.make_valid_utf8(text))
+
+    def _merger(self) -> Callable[[bytes], bytes]:
+        """The second tier, for the length of one task. It packs a pre-token's ids into bytes."""
+        ranks = {token: rank for rank, token in enumerate(as_objects(self.tokens)) if token}
+
+        def merge(piece: bytes) -> bytes:
+            return array("i", merge_bytes(ranks, piece)).tobytes()
+
         remembered = lru_cache(_REMEMBERED)(merge)
         return lambda piece: remembered(piece) if len(piece) <= _REMEMBERED_BYTES else merge(piece)
 
-    def _encode(self, texts: pa.Array, merge: Callable[[bytes], list[int]]) -> pa.Array:
-        find_all = regex.compile(self.pattern).findall
-        split = [find_all(text or "") for text in texts.to_pylist()]
+    def _encode(self, texts: pa.Array, merge: Callable[[bytes], bytes]) -> pa.Array:
+        # By default, the interpreter's lock is given up and taken again for every match.
+        find_all = partial(regex.compile(self.pattern).findall, concurrent=False)
+        split = [find_all(text or "") for text in as_objects(texts)]
         pieces = pa.array([*itertools.chain.from_iterable(split)], pa.binary()).dictionary_encode()
-        distinct = as_objects(pieces.dictionary)
+        distinct = pieces.dictionary
 
-        whole = self.rank_in_slot[self.lookup.slots(distinct)]
-        is_token = as_objects(pc.equal(self.tokens.take(whole), pieces.dictionary))
-        found = zip(distinct, whole.tolist(), is_token)
-        merged = [[rank] if is_known else merge(piece) for piece, rank, is_known in found]
+        whole = self.rank_in_slot[self.lookup.slots(as_objects(distinct))]
+        is_miss = pc.not_equal(self.tokens.take(whole), distinct)
+        merged = pa.array([*map(merge, as_objects(distinct.filter(is_miss)))], pa.binary())
+        single = binary_array(whole, whole.itemsize * np.arange(len(whole) + 1))
+        packed = pc.replace_with_mask(single, is_miss, merged).take(pieces.indices)
 
-        per_piece = pa.array(merged, pa.list_(pa.int32())).take(pieces.indices)
-        borders = per_piece.offsets.take(offsets_of([len(own) for own in split]))
-        return pa.ListArray.from_arrays(borders, per_piece.values)
+        data, offsets = flat_bytes(packed)
+        borders = offsets[offsets_of([len(own) for own in split])] // whole.itemsize
+        return pa.ListArray.from_arrays(borders, data.view(np.int32))
+
+    def _decode(self, lists: pa.Array) -> pa.Array:
+        numbers, borders = _flat_ids(lists)
+        is_unknown = (numbers < 0) | (numbers >= len(self.tokens))
+        pieces = self.tokens.take(pa.array(numbers, mask=is_unknown))
+        data, offsets = flat_bytes(pieces)
+        n_unknown = np.diff(offsets_of(pieces.is_null().to_numpy(zero_copy_only=False))[borders])
+        return pc.if_else(n_unknown == 0, binary_array(data, offsets[borders]), None)
 
 
 def merge_bytes(ranks: Mapping[bytes, int], piece: bytes) -> list[int]:
     """The ids of one pre-token, by merging neighbours for as long as any two make a token.
 
-    A part is known by its first byte and linked to its neighbours. The heap holds possible merges
-    as (rank, start, middle, end); one whose parts have changed since is skipped.
+    A part is known by its first byte and linked to its neighbours. ``offered`` has the rank of its
+    merge with the next part. The heap holds rank and start as one number, and an entry is skipped
+    if its part no longer offers that rank.
     """
     size, rank_of = len(piece), ranks.get
-    following, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((rank_of(piece[at : at + 2]), at, at + 1, at + 2) for at in range(size - 1))
-    heap = sorted(pair for pair in pairs if pair[0] is not None)
+    following, previous = list(range(1, size + 1)), list(range(-1, size))
+    offered = [rank_of(piece[at : at + 2]) for at in range(size - 1)] + [None]
+    heap = sorted([rank * size + at for at, rank in enumerate(offered) if rank is not None])
     while heap:
-        _, start, middle, end = heapq.heappop(heap)
-        if following[start] != middle or following[middle] != end:
+        rank, start = divmod(heappop(heap), size)
+        if offered[start] != rank:
             continue
-        following[start], following[middle], previous[end] = end, 0, start
-        before, beyond = previous[start], following[end]
-        if start and (rank := rank_of(piece[before:end])) is not None:
-            heapq.heappush(heap, (rank, before, start, end))
-        if end < size and (rank := rank_of(piece[start:beyond])) is not None:
-            heapq.heappush(heap, (rank, start, end, beyond))
-    return [ranks[piece[start:end]] for start, end in zip(range(size), following) if end]
+        middle = following[start]
+        end = following[start] = following[middle]
+        following[middle], offered[middle], previous[end] = 0, None, start
+        rank = offered[start] = rank_of(piece[start : following[end]]) if end < size else None
+        if rank is not None:
+            heappush(heap, rank * size + start)
+        if start:
+            before = previous[start]
+            rank = offered[before] = rank_of(piece[before:end])
+            if rank is not None:
+                heappush(heap, rank * size + before)
+    return [ranks[piece[start:end]] for start, end in enumerate(following) if end]
 
 
 def ids_digest(ids: Column | str) -> Column:

@@ -51,6 +51,15 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, standard):
     assert numbered(spark, []).select(tokenizer.decode(tokenizer.encode("text"))).collect() == []
 
 
+def test_a_round_trip_gives_ids_and_bytes_from_one_python_step(spark, standard):
+    texts = [None, "", " the", "Größe isn't 漢字\n"]
+    trips = numbered(spark, texts).withColumn("trip", jobs.load_tokenizer(spark).round_trip("text"))
+    found = trips.select("doc_id", "trip.ids", "trip.decoded")
+    plain = enumerate(text or "" for text in texts)
+    assert found._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1
+    assert rows_of(found) == [(i, standard.encode_ordinary(t), t.encode()) for i, t in plain]
+
+
 def test_a_whole_pre_token_wins_even_if_no_merge_leads_to_it(spark):
     tokenizer = BytePairTokenizer.of({**SINGLE_BYTES, b"xyz": 300})
     ids = numbered(spark, ["xyz", "xyzx"]).select("doc_id", tokenizer.encode("text"))
