@@ -41,13 +41,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether they decode to its text. A null text has none."""
-    tokenizer = load_tokenizer(spark)
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (tokenizer.decode("token_ids") == F.expr("binary(nvl(text, ''))")).alias("decodes_to_text"),
+    round_trip = load_tokenizer(spark).round_trip("text").alias("trip")
+    return docs.select("doc_id", "text", round_trip).selectExpr(
+        *("doc_id", "bigint(size(trip.ids)) AS n_tokens", "trip.ids AS token_ids"),
+        "trip.decoded = binary(nvl(text, '')) AS decodes_to_text",
     )
 
 
