@@ -41,15 +41,17 @@ class LineTemplates:
     """Finds the templates that occur in at least ``min_documents`` different texts.
 
     ``depth`` leading tokens choose a leaf. Two lines share a template if they agree in the share
-    ``similarity`` of their tokens and in at least ``min_tokens``. Lines shorter than that also
-    repeat by chance, so they must occur in ``short_line_share`` of all documents as well.
+    ``similarity`` of their tokens and in at least ``min_tokens``. Lines with fewer tokens than that
+    and under ``min_characters`` in them also repeat by chance, so they must occur in
+    ``short_line_documents`` texts as well. No bar depends on the size of the corpus.
     """
 
     min_documents: int = 3
     depth: int = 2
     similarity: float = 0.6
     min_tokens: int = 4
-    short_line_share: float = 0.001
+    min_characters: int = 20
+    short_line_documents: int = 10
     key: str = "doc_id"
     text: str = "text"
 
@@ -59,7 +61,7 @@ class LineTemplates:
         Where a text changes, the column ``length``, if there is one, gets its new length.
         """
         lines = self._lines(docs)
-        recurring = self._recurring(lines, docs.count())
+        recurring = self._recurring(lines)
         found = with_totals(recurring, _families(lines), "text_id", "left")
         boilerplate = found.where("n_texts > 2 * nvl(family, 0)").groupBy("doc_id", "text_id")
         dropped = stored(boilerplate.agg(F.expr("sort_array(collect_set(line_no)) line_numbers")))
@@ -80,7 +82,7 @@ class LineTemplates:
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """``(template, n_documents)`` for every recurring template, with ``<*>`` for variables."""
-        recurring = self._recurring(self._lines(docs), docs.count())
+        recurring = self._recurring(self._lines(docs))
         shapes = recurring.select(*_LINE, "template", "n_texts").distinct()
         lines = self._parsed(docs).select(*_LINE, "tokens").join(shapes, _LINE)
         tokens = lines.select("leaf", "template", "n_texts", F.posexplode("tokens"))
@@ -108,9 +110,9 @@ class LineTemplates:
         starts = F.lit(1), F.expr(f"greatest(n_tokens - {_END_TOKENS}, 0) + 1")
         ends = F.array(*(F.xxhash64(F.slice("tokens", at, _END_TOKENS)) for at in starts))
         hashed = self._parsed(docs).withColumns({"fields": fields, "ends": ends})
-        return stored(hashed.drop("tokens")).where("n_tokens > 0")
+        return stored(hashed.withColumn("bar", self._bar()).drop("tokens")).where("n_tokens > 0")
 
-    def _recurring(self, lines: DataFrame, n_documents: int) -> DataFrame:
+    def _recurring(self, lines: DataFrame) -> DataFrame:
         """The lines with a recurring template, and the number of texts that hold it."""
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
         crowded = stored(with_totals(lines, leaves, "leaf", "left_semi"))
@@ -120,9 +122,17 @@ class LineTemplates:
         n_texts = F.count_distinct("text_id").alias("n_texts")
         support = assigned.groupBy("leaf", "template").agg(n_texts)
         recurring = support.where(F.col("n_texts") >= self.min_documents)
-        is_common = F.col("n_texts") >= self.short_line_share * n_documents
-        found = with_totals(assigned, recurring, ["leaf", "template"])
-        return found.where((F.col("n_tokens") >= self.min_tokens) | is_common)
+        return with_totals(assigned, recurring, ["leaf", "template"]).where("n_texts >= bar")
+
+    def _bar(self) -> Column:
+        """The number of texts from which a line is boilerplate."""
+        is_short = (F.col("n_tokens") < self.min_tokens) & (
+            F.length(F.array_join("tokens", "")) < self.min_characters
+        )
+        # A label with a masked field is a form, not a phrase that repeats by chance.
+        is_short &= ~F.array_contains("tokens", VARIABLE)
+        raised = max(self.min_documents, self.short_line_documents)
+        return F.when(is_short, raised).otherwise(self.min_documents)
 
     def _models(self, lines: DataFrame) -> DataFrame:
         """For each shape that resembles a more frequent one of its leaf, that one as ``template``.

@@ -56,12 +56,22 @@ def test_copies_are_left_whole_but_for_boilerplate_from_elsewhere(spark, line):
     assert cleaned(spark, [f"{banner}\n{body}" for body in bodies]) == dict(enumerate(bodies))
 
 
-def test_lines_need_enough_documents_and_short_ones_a_share_of_all(spark, line):
+def test_lines_need_enough_documents_and_short_ones_more(spark, line):
     rare, passage = line(), line(60)
     texts = [f"{line(90)}\nYes.\n{i} {i}" for i in range(3)] + [line() for _ in range(20)]
     texts += [f"{rare}\n{rare}\n{rare}\n{line()}", f"{rare}\n{line()}"]
     planted = [f"{passage}\n{text}" for text in texts[:3]] + texts[3:]
-    assert cleaned(spark, planted, short_line_share=0.2) == dict(enumerate(texts))
+    assert cleaned(spark, planted) == dict(enumerate(texts))
+
+
+def test_the_bar_for_short_lines_is_fixed_and_counts_characters(spark, line):
+    # A made-up notice in a script without spaces.
+    unspaced = "本网站的所有内容均受版权保护未经书面许可不得转载或复制"
+    bodies = [line() for _ in range(13)] + [f"{line()}\nYes." for _ in range(9)]
+    bodies += [line(5) for _ in range(11_000)]
+    notices = ["Share this article"] * 10 + [unspaced] * 3
+    texts = [f"{body}\n{notice}" for body, notice in zip(bodies, notices)] + bodies[13:]
+    assert cleaned(spark, texts) == dict(enumerate(bodies))
 
 
 def test_odd_rows_keep_their_columns(spark, line):
