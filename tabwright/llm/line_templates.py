@@ -9,9 +9,8 @@ Lines are parsed as in Drain (He et al., 2017), but by joins instead of one afte
    template differ, it has a variable.
 
 Exact copies of a text count as one document. Near copies repeat all their lines without those being
-boilerplate. If nearly all lines of a text begin or end like lines of a family of other texts, it
-therefore loses only those that are over twice as frequent as the family is large. Choosing one of
-the copies is left to near-duplicate removal.
+boilerplate, so a family of them counts as one too (see ``families``). A template that enough
+families hold goes from every text. Choosing one of the copies is left to near-duplicate removal.
 
 Lines end at line feeds, and blank ones are never dropped. Null and empty texts stay as they are.
 Equal texts are treated alike whatever their ids, null and repeated ids included.
@@ -23,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions import sql
+from tabwright.llm.families import held_by_unrelated
 from tabwright.llm.tables import id_and_text, stored, with_totals
 
 VARIABLE = "<*>"
@@ -30,15 +30,10 @@ VARIABLE = "<*>"
 _N_FIELDS = 8
 _LINE = ["leaf", "shape"]
 
-# A text of this size has a family if this share of it is in lines whose ends occur elsewhere.
-_COPY_BYTES = 200
-_COPY_SHARE = 0.8
-_END_TOKENS = 8
-
 
 @dataclass(frozen=True)
 class LineTemplates:
-    """Finds the templates that occur in at least ``min_documents`` different texts.
+    """Finds the templates that occur in at least ``min_documents`` unrelated texts.
 
     ``depth`` leading tokens choose a leaf. Two lines share a template if they agree in the share
     ``similarity`` of their tokens and in at least ``min_tokens``. Lines with fewer tokens than that
@@ -60,10 +55,7 @@ class LineTemplates:
 
         Where a text changes, the column ``length``, if there is one, gets its new length.
         """
-        lines = self._lines(docs)
-        recurring = self._recurring(lines)
-        found = with_totals(recurring, _families(lines), "text_id", "left")
-        boilerplate = found.where("n_texts > 2 * nvl(family, 0)").groupBy("doc_id", "text_id")
+        boilerplate = self._recurring(docs).groupBy("doc_id", "text_id")
         dropped = stored(boilerplate.agg(F.expr("sort_array(collect_set(line_no)) line_numbers")))
 
         key, text = (F.col(f"docs.{sql.quote(name)}") for name in (self.key, self.text))
@@ -82,7 +74,7 @@ class LineTemplates:
 
     def templates(self, docs: DataFrame) -> DataFrame:
         """``(template, n_documents)`` for every recurring template, with ``<*>`` for variables."""
-        recurring = self._recurring(self._lines(docs))
+        recurring = self._recurring(docs)
         shapes = recurring.select(*_LINE, "template", "n_texts").distinct()
         lines = self._parsed(docs).select(*_LINE, "tokens").join(shapes, _LINE)
         tokens = lines.select("leaf", "template", "n_texts", F.posexplode("tokens"))
@@ -92,14 +84,14 @@ class LineTemplates:
         spelled = places.groupBy("leaf", "template", "n_texts").agg(in_order.alias("tokens"))
         return spelled.selectExpr("array_join(tokens, ' ') AS template", "n_texts AS n_documents")
 
+    def _texts(self, docs: DataFrame) -> DataFrame:
+        return id_and_text(docs, self.key, self.text).withColumn("text_id", F.xxhash64("text"))
+
     def _parsed(self, docs: DataFrame) -> DataFrame:
         """A row per line, with its tokens, its leaf, and its ``shape``: the hash of its tokens."""
-        texts = id_and_text(docs, self.key, self.text).selectExpr(
-            "doc_id", "xxhash64(text) AS text_id", "octet_length(text) AS text_bytes", "text"
-        )
-        lines = texts.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        line = F.col("line")
-        split = lines.withColumns({"n_bytes": F.octet_length(line) + 1, "tokens": _tokens(line)})
+        numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
+        lines = self._texts(docs).select("*", numbered)
+        split = lines.withColumn("tokens", _tokens(F.col("line")))
         leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, self.depth))
         described = {"n_tokens": F.size("tokens"), "leaf": leaf, "shape": F.xxhash64("tokens")}
         return split.withColumns(described).drop("text", "line")
@@ -107,25 +99,27 @@ class LineTemplates:
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The lines that are not blank, stored with hashes in place of their tokens."""
         fields = F.array(*(F.hash(F.slice("tokens", at + 1, size)) for at, size in self._fields()))
-        starts = F.lit(1), F.expr(f"greatest(n_tokens - {_END_TOKENS}, 0) + 1")
-        ends = F.array(*(F.xxhash64(F.slice("tokens", at, _END_TOKENS)) for at in starts))
-        hashed = self._parsed(docs).withColumns({"fields": fields, "ends": ends})
+        hashed = self._parsed(docs).withColumn("fields", fields)
         return stored(hashed.withColumn("bar", self._bar()).drop("tokens")).where("n_tokens > 0")
 
-    def _recurring(self, lines: DataFrame) -> DataFrame:
+    def _recurring(self, docs: DataFrame) -> DataFrame:
         """The lines with a recurring template, and the number of texts that hold it."""
+        lines = self._lines(docs)
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
         crowded = stored(with_totals(lines, leaves, "leaf", "left_semi"))
 
         assigned = with_totals(crowded.drop("fields"), self._models(crowded), _LINE, "left")
-        assigned = stored(assigned.withColumn("template", F.coalesce("template", "shape")))
-        n_texts = F.count_distinct("text_id").alias("n_texts")
-        support = assigned.groupBy("leaf", "template").agg(n_texts)
-        recurring = support.where(F.col("n_texts") >= self.min_documents)
-        return with_totals(assigned, recurring, ["leaf", "template"]).where("n_texts >= bar")
+        assigned = assigned.withColumn("template", F.coalesce("template", "shape"))
+        assigned = stored(assigned.withColumn("item", F.xxhash64("leaf", "template")))
+        support = assigned.groupBy("item", "bar").agg(F.count_distinct("text_id").alias("n_texts"))
+        shared = stored(with_totals(assigned, support.where("n_texts >= bar"), ["item", "bar"]))
+
+        holders = shared.select("item", "bar", "text_id").distinct()
+        widespread = held_by_unrelated(holders, self._texts(docs).drop("doc_id"))
+        return with_totals(shared, widespread, "item", "left_semi")
 
     def _bar(self) -> Column:
-        """The number of texts from which a line is boilerplate."""
+        """The number of unrelated texts from which a line is boilerplate."""
         is_short = (F.col("n_tokens") < self.min_tokens) & (
             F.length(F.array_join("tokens", "")) < self.min_characters
         )
@@ -169,22 +163,6 @@ class LineTemplates:
         ]
 
 
-def _families(lines: DataFrame) -> DataFrame:
-    """Per text, how many texts share a line's end with nearly all of it; 0 or no row if none do."""
-    long = lines.where(F.col("text_bytes") >= _COPY_BYTES)
-    ends = long.selectExpr("text_id", "text_bytes", "line_no", "n_bytes", "explode(ends) AS end")
-    counts = ends.groupBy("end").agg(F.count_distinct("text_id").alias("n")).where("n > 1")
-    echoed = with_totals(ends, counts, "end").groupBy("text_id", "text_bytes", "line_no", "n_bytes")
-    most_first = F.sort_array(F.collect_list(F.struct("n", "n_bytes")), asc=False).alias("lines")
-    texts = echoed.agg(F.max("n").alias("n")).groupBy("text_id", "text_bytes").agg(most_first)
-    family = f"""reduce(lines, struct(0L AS passed, 0L AS n), (so_far, line) -> struct(
-        so_far.passed + line.n_bytes AS passed,
-        IF(so_far.passed + line.n_bytes < {_COPY_SHARE} * text_bytes, 0, greatest(so_far.n, line.n))
-            AS n
-    )).n"""
-    return texts.selectExpr("text_id", f"{family} AS family")
-
-
 def _tokens(line: Column) -> Column:
     """A line's tokens with its variables masked, unless hardly any words would be left."""
     masked = F.regexp_replace(line, r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+", VARIABLE)

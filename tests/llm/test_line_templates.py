@@ -47,15 +47,37 @@ def test_variable_fields_are_generalised_and_their_templates_dropped(spark, line
     ]
 
 
-def test_copies_are_left_whole_but_for_boilerplate_from_elsewhere(spark, line):
-    banner, exact, family = line(), f"{line()}\n{line()}", [line() for _ in range(8)]
+def variants(line, family: list[str]) -> list[str]:
+    """Five texts with one of the lines replaced, and one with words put into five lines."""
     near = ["\n".join([*family[:i], line(), *family[i + 1 :]]) for i in range(5)]
     longer = [f"{own[:80]}{line(1)} {line(1)} {own[80:]}" for own in family[:5]]
-    near.append("\n".join([*longer, *family[5:]]))
-    bodies = [exact] * 5 + near + [line(40) for _ in range(30)]
+    return [*near, "\n".join([*longer, *family[5:]])]
+
+
+def test_copies_are_left_whole_but_for_boilerplate_from_elsewhere(spark, line):
+    banner, exact, family = line(), f"{line()}\n{line()}", [line() for _ in range(24)]
+    bodies = [exact] * 5 + variants(line, family) + [line(40) for _ in range(30)]
     assert cleaned(spark, [f"{banner}\n{body}" for body in bodies]) == dict(enumerate(bodies))
 
 
+def test_texts_that_are_mostly_shared_but_no_near_copies_lose_what_they_share(spark, line):
+    passage, own, family = line(100), [line() for _ in range(6)], [line() for _ in range(8)]
+    loose = variants(line, family)
+    left = ["\n".join(part for part in text.split("\n") if part not in family) for text in loose]
+    texts = [*(f"{passage}\n{body}" for body in own), *loose]
+    assert cleaned(spark, texts) == dict(enumerate(own + left))
+
+
+def test_a_chain_of_near_copies_counts_as_one_text(spark, line):
+    in_two, in_three, notice = line(), line(), line(40)
+    parts, own = [line(10) for _ in range(31)], [line(60) for _ in range(3)]
+    chain = ["\n".join([in_two, *parts[i : i + 20]]) for i in range(12)]
+    bodies = [*chain, f"{in_two}\n{own[0]}", own[1]]
+    texts = [f"{in_three}\n{body}" for body in bodies] + [own[2]]
+    texts[-3:] = [*(f"{text}\n{notice}" for text in texts[-3:]), notice]
+    assert cleaned(spark, texts) == dict(enumerate([*bodies, own[2]]))
+
+
 def test_lines_need_enough_documents_and_short_ones_more(spark, line):
     rare, passage = line(), line(60)
     texts = [f"{line(90)}\nYes.\n{i} {i}" for i in range(3)] + [line() for _ in range(20)]
