@@ -4,9 +4,8 @@ Lines are parsed as in Drain (He et al., 2017), but by joins instead of one afte
 
 1. Tokens with a digit, an ``@`` or a URL are variables from the start.
 2. A tree of fixed depth sends a line, by its token count and leading tokens, to a leaf.
-3. The rest of a line is cut into fields. Within a leaf, a line takes the template of the most
-   frequent line that shares a field with it, if they agree in enough tokens. Where the lines of a
-   template differ, it has a variable.
+3. Within a leaf, a line takes the template of a more frequent line if they agree, position by
+   position, in enough tokens. Where the lines of a template differ, it has a variable.
 
 Exact copies of a text count as one document. Near copies repeat all their lines without those being
 boilerplate, so a family of them counts as one too (see ``families``). A template that enough
@@ -23,11 +22,10 @@ from pyspark.sql import functions as F
 
 from tabwright.functions import sql
 from tabwright.llm.families import held_by_unrelated
-from tabwright.llm.tables import id_and_text, stored, with_totals
+from tabwright.llm.tables import having_ids, id_and_text, stored, with_totals
 
 VARIABLE = "<*>"
 
-_N_FIELDS = 8
 _LINE = ["leaf", "shape"]
 
 
@@ -87,20 +85,25 @@ class LineTemplates:
     def _texts(self, docs: DataFrame) -> DataFrame:
         return id_and_text(docs, self.key, self.text).withColumn("text_id", F.xxhash64("text"))
 
-    def _parsed(self, docs: DataFrame) -> DataFrame:
-        """A row per line, with its tokens, its leaf, and its ``shape``: the hash of its tokens."""
+    def _parsed(self, docs: DataFrame, line_ids: DataFrame | None = None) -> DataFrame:
+        """A row per line, with its tokens, its leaf, and its ``shape``: the hash of its tokens.
+
+        With ``line_ids``, a row for just one line of each of these hashes.
+        """
         numbered = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-        lines = self._texts(docs).select("*", numbered)
+        lines = self._texts(docs).select("doc_id", "text_id", numbered)
+        lines = lines.withColumn("line_id", F.xxhash64("line"))
+        if line_ids is not None:
+            lines = having_ids(lines, "line_id", line_ids).dropDuplicates(["line_id"])
         split = lines.withColumn("tokens", _tokens(F.col("line")))
         leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, self.depth))
         described = {"n_tokens": F.size("tokens"), "leaf": leaf, "shape": F.xxhash64("tokens")}
-        return split.withColumns(described).drop("text", "line")
+        return split.withColumns(described).drop("line")
 
     def _lines(self, docs: DataFrame) -> DataFrame:
         """The lines that are not blank, stored with hashes in place of their tokens."""
-        fields = F.array(*(F.hash(F.slice("tokens", at + 1, size)) for at, size in self._fields()))
-        hashed = self._parsed(docs).withColumn("fields", fields)
-        return stored(hashed.withColumn("bar", self._bar()).drop("tokens")).where("n_tokens > 0")
+        lines = self._parsed(docs).withColumn("bar", self._bar())
+        return stored(lines.drop("tokens")).where("n_tokens > 0")
 
     def _recurring(self, docs: DataFrame) -> DataFrame:
         """The lines with a recurring template, and the number of texts that hold it."""
@@ -108,7 +111,8 @@ class LineTemplates:
         leaves = lines.groupBy("leaf").count().where(F.col("count") >= self.min_documents)
         crowded = stored(with_totals(lines, leaves, "leaf", "left_semi"))
 
-        assigned = with_totals(crowded.drop("fields"), self._models(crowded), _LINE, "left")
+        models = self._models(self._shapes(crowded, docs))
+        assigned = with_totals(crowded.drop("line_id"), models, _LINE, "left")
         assigned = assigned.withColumn("template", F.coalesce("template", "shape"))
         assigned = stored(assigned.withColumn("item", F.xxhash64("leaf", "template")))
         support = assigned.groupBy("item", "bar").agg(F.count_distinct("text_id").alias("n_texts"))
@@ -128,39 +132,49 @@ class LineTemplates:
         raised = max(self.min_documents, self.short_line_documents)
         return F.when(is_short, raised).otherwise(self.min_documents)
 
-    def _models(self, lines: DataFrame) -> DataFrame:
-        """For each shape that resembles a more frequent one of its leaf, that one as ``template``.
+    def _shapes(self, lines: DataFrame, docs: DataFrame) -> DataFrame:
+        """The shapes that have company in their leaf, with their count and a hash per token."""
+        long = lines.where(F.col("n_tokens") >= self.min_tokens).groupBy(*_LINE)
+        counts = stored(long.agg(F.expr("count(*) AS count"), F.min("line_id").alias("line_id")))
+        mixed = counts.groupBy("leaf").count().where("count > 1")
+        counts = stored(with_totals(counts, mixed, "leaf", "left_semi"))
 
-        Only the most frequent shape with each value of a field is tried, so a shape is compared
-        with a fixed number of others, however crowded its leaf.
-        """
-        shapes = stored(lines.groupBy(*_LINE, "n_tokens", "fields").count())
-        sizes = F.array(*(size for _, size in self._fields()))
-        values = shapes.select("*", F.posexplode("fields")).where(sizes[F.col("pos")] > 0)
-        values = values.select(*_LINE, "count", F.xxhash64("leaf", "pos", "col").alias("value"))
-        best = F.max(F.struct("count", "shape")).alias("best")
-        shared = values.groupBy("value").agg(best, F.count("*").alias("n")).where("n > 1")
-        tried = with_totals(values, shared, "value").where("shape <> best.shape")
-        tried = tried.select(*_LINE, F.col("best.shape").alias("template")).distinct()
-
-        models = shapes.select(*_LINE, "fields", "count").toDF("leaf", "template", "theirs", "uses")
-        pairs = tried.join(shapes, _LINE).join(models, ["leaf", "template"])
-        agreeing = self.depth + sum(
-            F.when(F.col("fields")[place] == F.col("theirs")[place], size).otherwise(0)
-            for place, (_, size) in enumerate(self._fields())
-        )
-        needed = F.greatest(F.lit(self.min_tokens), self.similarity * F.col("n_tokens"))
-        chosen = F.max_by("template", F.struct("uses", "template")).alias("template")
-        return pairs.where(agreeing >= needed).groupBy(*_LINE).agg(chosen)
-
-    def _fields(self) -> list[tuple[Column, Column]]:
-        """Where each field starts and how many tokens it has. In a short line, one or none."""
-        rest = f"greatest(n_tokens - {self.depth}, 0)"
-        borders = [f"int({place} * {rest} DIV {_N_FIELDS})" for place in range(_N_FIELDS + 1)]
-        return [
-            (F.expr(f"{self.depth} + {start}"), F.expr(f"{end} - {start}"))
-            for start, end in zip(borders, borders[1:])
-        ]
+        hashes = F.transform("tokens", lambda token, at: F.xxhash64("leaf", at, token))
+        needed = F.expr(f"int(greatest({self.min_tokens}, ceil({self.similarity} * n_tokens)))")
+        spelled = self._parsed(docs, counts.select("line_id"))
+        spelled = spelled.select(*_LINE, hashes.alias("hashes"), needed.alias("needed"))
+        return stored(spelled.join(counts.drop("line_id").hint("merge"), _LINE))
+
+    def _models(self, shapes: DataFrame) -> DataFrame:
+        """For each shape that resembles a more frequent one, that one as ``template``."""
+        keys = _rarest_tokens(shapes)
+        best = keys.groupBy("value").agg(F.max("rank").alias("model"))
+        return _agreeing(with_totals(keys, best, "value"), shapes)
+
+
+def _rarest_tokens(shapes: DataFrame) -> DataFrame:
+    """Per shape, all but the ``needed - 1`` most common of the tokens that it shares with others.
+
+    Two shapes that agree in ``needed`` tokens both keep the rarest of those, so no pair is lost.
+    """
+    rank = F.struct("count", "shape").alias("rank")
+    values = shapes.select(*_LINE, "count", "needed", F.explode("hashes").alias("value"))
+    shared = values.groupBy("value").agg(F.count("*").alias("n")).where("n > 1")
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "value")))["value"].alias("own")
+    lists = with_totals(values, shared, "value").groupBy(*_LINE, "count", "needed")
+    rarest = F.expr("explode(slice(own, 1, greatest(size(own) - needed + 1, 0))) AS value")
+    return stored(lists.agg(rarest_first).select(*_LINE, rank, rarest))
+
+
+def _agreeing(candidates: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per shape, the most frequent ``model`` above it that agrees in enough tokens."""
+    tried = candidates.where("model > rank").selectExpr(*_LINE, "model.shape AS template")
+    models = shapes.select(*_LINE, "hashes", "count").toDF("leaf", "template", "theirs", "uses")
+    pairs = tried.distinct().join(shapes.hint("merge"), _LINE)
+    pairs = pairs.join(models.hint("merge"), ["leaf", "template"])
+    agrees = "size(array_remove(zip_with(hashes, theirs, (a, b) -> a = b), false)) >= needed"
+    chosen = F.max_by("template", F.struct("uses", "template")).alias("template")
+    return pairs.where(agrees).groupBy(*_LINE).agg(chosen)
 
 
 def _tokens(line: Column) -> Column:

@@ -96,6 +96,19 @@ def test_the_bar_for_short_lines_is_fixed_and_counts_characters(spark, line):
     assert cleaned(spark, texts) == dict(enumerate(bodies))
 
 
+def test_agreement_is_counted_in_tokens_wherever_the_variables_stand(spark, line):
+    def filled(length: int, places) -> list[str]:
+        words = list(enumerate(line(length).split()))
+        return [" ".join(line(1) if at in places else own for at, own in words) for _ in NAMES]
+
+    alike = filled(60, (5, 20, 35, 50)) + filled(18, (3, 7, 11, 15))
+    alike += filled(20, (2, 4, 6, 8, 11, 13, 15, 17))
+    unlike = filled(20, range(2, 20, 2))
+    bodies = [line(40) for _ in alike]
+    texts = [f"{body}\n{own}" for body, own in zip(bodies, alike)]
+    assert cleaned(spark, texts + unlike) == dict(enumerate(bodies + unlike))
+
+
 def test_odd_rows_keep_their_columns(spark, line):
     banner, own = "Accept all cookies now", [line() for _ in range(3)]
     long_lines = [line(3) for _ in range(30_000)]
