@@ -146,10 +146,27 @@ class LineTemplates:
         return stored(spelled.join(counts.drop("line_id").hint("merge"), _LINE))
 
     def _models(self, shapes: DataFrame) -> DataFrame:
-        """For each shape that resembles a more frequent one, that one as ``template``."""
+        """For each shape that resembles a more frequent one, the ``template`` of that one.
+
+        The most frequent shape with each token is tried first, which settles a large template with
+        a few comparisons per shape. Shapes that find no model this way try all their candidates.
+        """
         keys = _rarest_tokens(shapes)
         best = keys.groupBy("value").agg(F.max("rank").alias("model"))
-        return _agreeing(with_totals(keys, best, "value"), shapes)
+        first = stored(_agreeing(with_totals(keys, best, "value"), shapes))
+        left = keys.join(first.hint("merge"), _LINE, "left_anti")
+        others = with_totals(keys.selectExpr("value", "rank AS model"), left, "value")
+        return _followed(stored(first.union(_agreeing(others, shapes))))
+
+
+def _followed(models: DataFrame) -> DataFrame:
+    """Where a shape's model has a model itself, move the shape on to the end of that chain."""
+    while True:
+        onward = models.selectExpr("leaf", "shape AS template", "template AS next")
+        moved = stored(models.join(onward.hint("merge"), ["leaf", "template"], "left"))
+        if moved.where("next IS NOT NULL").isEmpty():
+            return models
+        models = moved.selectExpr(*_LINE, "nvl(next, template) AS template")
 
 
 def _rarest_tokens(shapes: DataFrame) -> DataFrame:

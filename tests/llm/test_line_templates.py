@@ -109,6 +109,15 @@ def test_agreement_is_counted_in_tokens_wherever_the_variables_stand(spark, line
     assert cleaned(spark, texts + unlike) == dict(enumerate(bodies + unlike))
 
 
+def test_a_template_forms_behind_more_frequent_lines_that_share_its_tokens(spark, line):
+    # Made-up bylines. Each of the others holds one constant word of the template.
+    others = ["admin in General News", "staff at the desk", "users of our forum"]
+    kept = [f"{line()}\nPosted by {other}" for other in others for _ in range(2)]
+    bodies = [line() for _ in NAMES]
+    texts = [f"{body}\nPosted by {name} in the forum" for body, name in zip(bodies, NAMES)]
+    assert cleaned(spark, texts + kept) == dict(enumerate(bodies + kept))
+
+
 def test_odd_rows_keep_their_columns(spark, line):
     banner, own = "Accept all cookies now", [line() for _ in range(3)]
     long_lines = [line(3) for _ in range(30_000)]
