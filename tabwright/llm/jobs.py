@@ -14,7 +14,7 @@ from tabwright.llm.archive import Archive
 from tabwright.llm.bpe import BytePairTokenizer, ids_digest
 from tabwright.llm.decontamination import PositionalIndex
 from tabwright.llm.jaccard import JaccardJoin
-from tabwright.llm.language import LanguageIdentifier
+from tabwright.llm.language import with_languages
 from tabwright.llm.license_rules import PLAIN_NAMES
 from tabwright.llm.licenses import LicenseScanner
 from tabwright.llm.line_templates import LineTemplates
@@ -75,8 +75,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every document's language, having learned the languages from four fifths of them."""
     docs = read_table(spark, data_dir, "documents")
-    found = LanguageIdentifier.fit(docs.where(~is_held_out())).identify("text").alias("found")
-    return docs.select("doc_id", is_held_out().alias("held_out"), found).selectExpr(
+    found = with_languages(docs.select("doc_id", "text"), docs.where(~is_held_out()))
+    return found.withColumn("held_out", is_held_out()).selectExpr(
         *("doc_id", "held_out", "found.lang AS lang_pred", "found.confidence AS score"),
         *("found.rejected", "found.bits AS bits_per_character"),
     )

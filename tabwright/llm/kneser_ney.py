@@ -4,6 +4,7 @@ A text is read as its lower-cased letters and their marks, with one space for an
 """
 
 import unicodedata
+import warnings
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple, Self
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import extend_hashes, offsets_of, text_runs, window_hashes
-from tabwright.llm.tables import stored
+from tabwright.llm.tables import stored, with_totals
 
 # Below the unigrams, every model falls back on an even choice among about all of Unicode's letters.
 UNIFORM_BITS = 17.0
@@ -100,26 +101,62 @@ def count_grams(texts: DataFrame, by: Sequence[str], order: int) -> DataFrame:
 
 
 def estimate(counts: DataFrame, by: Sequence[str], max_grams: int) -> dict[tuple, CharacterModel]:
-    """A model for each group of counts. All models together keep ``max_grams`` n-grams at most.
+    """A model in memory for each group of counts, with ``max_grams`` n-grams in all at most."""
+    return in_memory(probabilities(counts, by), by, max_grams)
 
-    Discounts and totals come from all n-grams. If there are too many to keep, every model and
-    order gets an equal share, and the mass of its rarest n-grams goes to the lower order.
-    """
+
+def probabilities(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``(*by, gram, count, p)``: the discounted probability of every n-gram of every order."""
     grams = stored(_with_continuations(counts, by).withColumn("length", F.length("gram")))
     levels = [*by, "length"]
-    tier = F.expr("IF(count <= 2, count, 2 + floor(log2(count)))").alias("tier")
+    tier = F.expr("least(count, 3)").alias("tier")
     tiers = grams.groupBy(*levels, tier).count().toArrow().to_pandas()
     if tiers.empty:
-        return {}
+        return grams.selectExpr(*by, "gram", "count", "0D AS p")
     by_level = tiers.set_index("tier").groupby(levels)["count"]
-    share = max_grams // len(by_level)
-    rules = by_level.apply(_level_rule, share).unstack().reset_index()
+    rules = by_level.apply(_discount).rename("discount").reset_index()
 
     context = Window.partitionBy(*by, F.expr("left(gram, length - 1)"))
-    totalled = grams.select("*", tier, F.sum("count").over(context).alias("total"))
+    totalled = grams.select("*", F.sum("count").over(context).alias("total"))
     ruled = totalled.join(counts.sparkSession.createDataFrame(pa.table(rules)), levels)
-    kept = ruled.where("tier >= lowest").selectExpr(*by, "gram", "(count - discount) / total AS p")
-    return {key: _model(rows) for key, rows in kept.toArrow().to_pandas().groupby(list(by))}
+    return stored(ruled.selectExpr(*by, "gram", "count", "(count - discount) / total AS p"))
+
+
+def in_memory(table: DataFrame, by: Sequence[str], max_grams: int) -> dict[tuple, CharacterModel]:
+    """The models in a table of ``probabilities``, whole if it has ``max_grams`` rows at most.
+
+    Otherwise this warns, and the mass of the rarest n-grams goes to the lower order.
+    ``joined_entropies`` uses a table of any size whole.
+    """
+    if (n_grams := table.count()) > max_grams:
+        warnings.warn(f"only {max_grams} of {n_grams} n-grams are kept in memory", stacklevel=2)
+        table = table.orderBy(F.desc("count"), F.length("gram"), "gram", *by).limit(max_grams)
+    kept = table.select(*by, "gram", "p").toArrow().to_pandas()
+    return {key: _model(rows) for key, rows in kept.groupby(list(by))}
+
+
+def joined_entropies(texts: DataFrame, table: DataFrame, by: str, order: int) -> DataFrame:
+    """``(text_id, entropies)``: the bits per character of each text that has n-grams.
+
+    There is one figure for each model in a table of ``probabilities``, in the order of ``by``.
+    The table is only ever joined, so no task has to hold a model.
+    """
+    used = stored(count_grams(texts, ["text_id"], order))
+    scored = used.select("gram").distinct().crossJoin(F.broadcast(table.select(by).distinct()))
+    scored = scored.withColumn("chance", F.lit(2**-UNIFORM_BITS))
+    discounted = table.selectExpr(by, "gram AS tail", "p").hint("merge")
+    context = F.expr("left(tail, length(tail) - 1)")
+    spent = stored(discounted.groupBy(by, context.alias("context")).agg(F.sum("p").alias("spent")))
+    for length in range(1, order + 1):
+        tails = scored.withColumn("tail", F.right("gram", F.lit(length)))
+        found = tails.withColumn("context", context).join(discounted, [by, "tail"], "left")
+        found = found.join(spent.hint("merge"), [by, "context"], "left")
+        scored = found.selectExpr(by, "gram", "nvl(p, 0) + (1 - nvl(spent, 0)) * chance AS chance")
+
+    bits = F.expr("-sum(count * log2(chance)) / sum(count) AS bits")
+    by_model = with_totals(used, scored, "gram").groupBy("text_id", by).agg(bits)
+    in_order = F.sort_array(F.collect_list(F.struct(by, "bits")))["bits"]
+    return by_model.groupBy("text_id").agg(in_order.alias("entropies"))
 
 
 def _letters(codes: np.ndarray) -> np.ndarray:
@@ -157,12 +194,10 @@ def _with_continuations(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return counts.union(longer.groupBy(*by, F.expr("substr(longer, 2) AS gram")).count())
 
 
-def _level_rule(grams_by_tier: pd.Series, share: int) -> pd.Series:
-    """The discount of one model's order, and the lowest tier of counts that its share can hold."""
+def _discount(grams_by_tier: pd.Series) -> float:
+    """The discount of one model's order."""
     once, twice = grams_by_tier.get(1, 0), grams_by_tier.get(2, 0)
-    from_top = grams_by_tier.sort_index(ascending=False).cumsum()
-    lowest = max(from_top.index[from_top > share], default=0) + 1
-    return pd.Series({"discount": (once + 1) / (once + 2 * twice + 2), "lowest": lowest})
+    return (once + 1) / (once + 2 * twice + 2)
 
 
 def _model(rows: pd.DataFrame) -> CharacterModel:

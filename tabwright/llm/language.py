@@ -18,10 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.frames import column, small_table
-from tabwright.llm.batches import text_function
+from tabwright.llm.batches import text_function, text_runs
 from tabwright.llm.calibration import IsotonicCurve
-from tabwright.llm.kneser_ney import UNIFORM_BITS, CharacterModel, Grams, count_grams, estimate
-from tabwright.llm.tables import bucket_of, stored
+from tabwright.llm.kneser_ney import (
+    UNIFORM_BITS,
+    CharacterModel,
+    Grams,
+    count_grams,
+    in_memory,
+    joined_entropies,
+    probabilities,
+)
+from tabwright.llm.tables import bucket_of, stored, with_totals
 
 UNDETERMINED = "und"
 
@@ -33,7 +41,7 @@ _MAX_LEAD = 8.0
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``max_grams`` bounds the size of all models together, since every task needs them.
+    """``max_grams`` bounds the size of all models that a task holds in memory.
 
     A text is rejected below ``least_confidence``, or if it takes ``spare_bits`` more per character
     than all but a hundredth of its language's texts.
@@ -61,7 +69,19 @@ class LanguageIdentifier(NamedTuple):
         text: str = "text",
         lang: str = "lang",
     ) -> Self:
-        """Learn from every row with a language and a letter. A repeated row counts again."""
+        """Learn from every row with a language and a letter. A repeated row counts again.
+
+        The result lives in memory, so beyond ``max_grams`` it warns and lacks the rarest n-grams.
+        ``with_languages`` uses them all at any size.
+        """
+        identifier, table = cls._calibrated(docs, settings, text, lang)
+        return identifier._holding(table)
+
+    @classmethod
+    def _calibrated(
+        cls, docs: DataFrame, settings: LanguageSettings, text: str, lang: str
+    ) -> tuple[Self, DataFrame]:
+        """An identifier that holds no models yet, and the table of their probabilities."""
         valid = F.make_valid_utf8(column(text))
         labelled = docs.select(column(lang).cast("string"), valid).toDF("lang", "text")
         labelled = labelled.dropna().withColumn("set_aside", bucket_of(_TRIAL_FOLDS, "text") == 0)
@@ -69,21 +89,46 @@ class LanguageIdentifier(NamedTuple):
         uses = F.expr("explode(IF(set_aside, array(false), array(false, true)))")
         pooled = counts.withColumn("is_trial", uses).groupBy("is_trial", "lang", "gram")
         pooled = pooled.agg(F.sum("count").alias("count"))
-        models = estimate(pooled, ["is_trial", "lang"], settings.max_grams)
-        final, trial = (
-            {name: model for (is_trial, name), model in sorted(models.items()) if is_trial == kind}
-            for kind in (False, True)
-        )
-
-        uncalibrated = cls(trial, IsotonicCurve(np.zeros(1), np.ones(1)), {}, settings)
-        tried = labelled.where("set_aside").withColumn("found", uncalibrated.identify("text"))
+        table = probabilities(pooled, ["is_trial", "lang"])
+        final, trial = table.where("NOT is_trial"), table.where("is_trial")
+
+        uncalibrated = cls({}, IsotonicCurve(np.zeros(1), np.ones(1)), {}, settings)
+        tried = uncalibrated._with_guesses(labelled.where("set_aside"), trial, "text", "found")
         tried = tried.select("found.*", F.expr("lang = found.lang AS is_right"))
         tried = stored(tried).where("bits IS NOT NULL")
         coin_toss = small_table(docs.sparkSession, [(0, True), (0, False)], _OUTCOME)
         outcomes = tried.select("lead", "is_right").union(coin_toss)
         calibration = IsotonicCurve.fit(outcomes, F.col("lead"), F.col("is_right"), 0, _MAX_LEAD)
         usual = tried.where("is_right").groupBy("lang").agg(F.percentile_approx("bits", 0.99))
-        return cls(final, calibration, dict(usual.collect()), settings)
+        return cls({}, calibration, dict(usual.collect()), settings), final
+
+    def _holding(self, table: DataFrame) -> Self:
+        models = in_memory(table, ["lang"], self.settings.max_grams)
+        return self._replace(models={name: model for (name,), model in sorted(models.items())})
+
+    def _with_guesses(self, docs: DataFrame, table: DataFrame, text: str, name: str) -> DataFrame:
+        """Score with all of ``table``: from memory if it fits there, and else by joins."""
+        if table.count() <= self.settings.max_grams:
+            return docs.withColumn(name, self._holding(table).identify(column(text)))
+        langs = sorted(lang for (lang,) in table.select("lang").distinct().collect())
+
+        def judge(texts: pa.Array, entropies: pa.Array) -> pa.Array:
+            bits = np.array([own or [0.0] * len(langs) for own in entropies.to_pylist()])
+            parts = []
+            for run in text_runs(texts):
+                sizes = np.diff(Grams.of(texts[run], self.settings.order).bounds)
+                parts.append(self._judged(texts[run], sizes, dict(zip(langs, bits[run].T))))
+            return pa.concat_arrays(parts)
+
+        valid = F.coalesce(F.make_valid_utf8(column(text)), F.lit(""))
+        texts = stored(docs.select(F.xxhash64(valid), valid).toDF("text_id", "text").distinct())
+        entropies = joined_entropies(texts, table, "lang", self.settings.order)
+        guess = F.arrow_udf(judge, _GUESS)("text", "entropies").alias("guess")
+        guesses = stored(with_totals(texts, entropies, "text_id", "left").select("text_id", guess))
+        rows = docs.select(F.xxhash64(valid).alias("text_id"), F.struct("*").alias("row"))
+        joined = rows.join(guesses.hint("merge"), "text_id")
+        columns = {own: F.col("row")[own] for own in docs.columns} | {name: F.col("guess")}
+        return joined.select(*(value.alias(own) for own, value in columns.items()))
 
     def identify(self, text: Column | str) -> Column:
         """A struct per text: ``lang``, ``confidence``, ``rejected``, ``bits`` and ``lead``.
@@ -100,17 +145,22 @@ class LanguageIdentifier(NamedTuple):
     def _guesses(self, texts: pa.Array) -> pa.Array:
         grams = Grams.of(texts, self.settings.order)
         sizes = np.diff(grams.bounds)
-        entropies = np.full((len(self.models) + 2, len(texts)), np.inf)
-        for row, model in zip(entropies, self.models.values()):
+        by_lang = {}
+        for name, model in self.models.items():
             surprises = np.append(model.bits(grams.distinct)[grams.ids], 0)
-            row[:] = np.add.reduceat(surprises, grams.bounds[:-1]) / np.maximum(sizes, 1)
+            by_lang[name] = np.add.reduceat(surprises, grams.bounds[:-1]) / np.maximum(sizes, 1)
+        return self._judged(texts, sizes, by_lang)
+
+    def _judged(self, texts: pa.Array, sizes: np.ndarray, by_lang: dict) -> pa.Array:
+        """The guesses for texts of these numbers of n-grams, from their entropies by language."""
+        entropies = np.vstack([*by_lang.values(), np.full((2, len(texts)), np.inf)])
         bits, runner_up = np.sort(entropies, axis=0)[:2]
         lead = np.log1p(np.maximum(np.minimum(runner_up, UNIFORM_BITS) - bits, 0) * np.sqrt(sizes))
 
-        names = [*self.models, UNDETERMINED]
+        names = [*by_lang, UNDETERMINED]
         has_letter = [any(map(str.isalpha, text or "")) for text in texts.to_pylist()]
-        best = np.where(has_letter, entropies.argmin(axis=0), len(self.models))
-        is_unknown = best == len(self.models)
+        best = np.where(has_letter, entropies.argmin(axis=0), len(by_lang))
+        is_unknown = best == len(by_lang)
         confidence = np.where(is_unknown, 0, self.calibration.chance(lead))
         usual = np.array([self.usual_bits.get(name, np.inf) for name in names])[best]
         is_doubtful = confidence < self.settings.least_confidence
@@ -122,3 +172,19 @@ class LanguageIdentifier(NamedTuple):
             "lead": pa.array(lead, mask=is_unknown),
         }
         return pa.record_batch(guesses).to_struct_array()
+
+
+def with_languages(
+    docs: DataFrame,
+    labelled: DataFrame,
+    settings: LanguageSettings = LanguageSettings(),
+    text: str = "text",
+    lang: str = "lang",
+    name: str = "found",
+) -> DataFrame:
+    """``docs`` with the struct of ``identify`` as ``name``, from every n-gram of ``labelled``.
+
+    Here ``max_grams`` changes no result: models beyond it are joined instead of held in memory.
+    """
+    identifier, table = LanguageIdentifier._calibrated(labelled, settings, text, lang)
+    return identifier._with_guesses(docs, table, text, name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tabwright.llm import jobs
 from tabwright.llm.kneser_ney import UNIFORM_BITS, count_grams, estimate
-from tabwright.llm.language import LanguageIdentifier
+from tabwright.llm.language import LanguageIdentifier, LanguageSettings, with_languages
 from tests.llm.corpus import numbered, with_clashing_columns
 from tests.support import read_pandas, to_pandas, values
 
@@ -60,6 +60,26 @@ def test_probabilities_add_up_to_one_even_in_a_pruned_model(spark, max_grams):
         assert sum(seen) + unseen * (2**UNIFORM_BITS - 5) == pytest.approx(1)
 
 
+def test_every_gram_is_kept_while_all_of_them_fit(spark):
+    whole = model_of(spark, 1000)
+    np.testing.assert_equal(model_of(spark, len(whole.discounted.hashes)), whole)
+
+
+def test_models_too_large_for_memory_give_the_same_guesses(spark):
+    chance = random.Random(0)
+    # Two languages that are made up of their letters.
+    rows = [("".join(chance.choices(f"{own} ", k=40)), own) for own in ("kati", "kamü") * 40]
+    labelled = spark.createDataFrame(rows, LABELLED)
+    docs = with_clashing_columns(numbered(spark, ["Tika ka", "mü", "mü", "язык", "12", "", None]))
+    held, joined = (
+        values(with_languages(docs, labelled, LanguageSettings(max_grams=n)), "found", "doc_id")
+        for n in (100_000, 10)
+    )
+    assert len(held) == 7
+    for own, expected in zip(joined, held, strict=True):
+        assert own.asDict() == pytest.approx(expected.asDict())
+
+
 def test_odd_texts_get_a_defined_guess_and_strange_ones_are_rejected(spark):
     chance = random.Random(0)
 
