@@ -21,7 +21,7 @@ from tabwright.session import n_mergers
 # The few functions that run in tasks travel with them, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(tabwright)
 
-_PACKED = "key bigint, summary binary"
+PACKED = "key bigint, summary binary"
 
 
 class Mergeable(Protocol):
@@ -68,9 +68,9 @@ def reduce_blocks(
         return pack(unpack(row for batch in batches for row in batch.to_pylist()))
 
     numbers = df.selectExpr(*(f"{sql.as_double(name)} AS _{i}" for i, name in enumerate(columns)))
-    per_task = numbers.mapInArrow(from_rows, _PACKED).withColumn("task", F.spark_partition_id())
+    per_task = numbers.mapInArrow(from_rows, PACKED).withColumn("task", F.spark_partition_id())
     gathered = per_task.repartition(n_mergers(df.sparkSession), "task")
-    return merged(unpack(gathered.mapInArrow(from_summaries, _PACKED).collect()))
+    return merged(unpack(gathered.mapInArrow(from_summaries, PACKED).collect()))
 
 
 def column_means(block: np.ndarray) -> np.ndarray:

@@ -1,20 +1,25 @@
-"""Random forests for regression, on MLlib."""
+"""Random forests for regression, grown on binned rows and returned as MLlib models."""
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.errors import UnfitData
+from tabwright.functions import sql
 from tabwright.functions.frames import column, select, text_at
+from tabwright.models.binned import binned
+from tabwright.models.ensembles import as_mllib
+from tabwright.models.growth import Tree, grow, measure_spread
 from tabwright.sources import files
 
-# Every task ships split statistics for all open nodes, so tiny partitions cost more than they win.
+# Every tree is walked anew for each partition, so tiny partitions cost more than they win.
 _ROWS_OF_ONE_TASK = 2_000
 _MOST_ROWS_PER_TASK = 500_000
 
@@ -44,7 +49,7 @@ class ForestSettings:
 def laid_out(rows: DataFrame, key: str, target: str, n_rows: int | None = None) -> DataFrame:
     """Partition and order training rows by their content alone; ``n_rows`` saves counting them.
 
-    MLlib's random draws follow the layout. This one is the same on any number of cores, and again
+    Random draws follow the layout. This one is the same on any number of cores, and again
     for a partition that is rebuilt after an executor is lost. Within a partition rows go by target,
     so that neighbours update the same nodes while these are in cache.
     """
@@ -68,7 +73,7 @@ def fit_forest(
 
     The result takes the named columns and adds ``output``.
     """
-    rows = laid_out(select(df, [key, *features, target]), key, target, n_rows)
+    n_rows = df.count() if n_rows is None else n_rows
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestRegressor(
         labelCol=target,
@@ -80,9 +85,25 @@ def fit_forest(
         seed=settings.seed,
         maxMemoryInMB=settings.task_megabytes,
         featureSubsetStrategy="all",
-        cacheNodeIds=True,
     )
-    return PipelineModel([assembler, forest.fit(assembler.transform(rows))])
+    trees = [
+        Tree(settings.max_depth, settings.min_leaf_share * n_rows, seed=(settings.seed % 2**64, i))
+        for i in range(settings.n_trees)
+    ]
+    with binned(
+        select(df, [key, *features, target]),
+        F.expr(sql.array(map(sql.as_double, features))),
+        target,
+        settings.n_bins,
+        settings.seed,
+        n_trees=len(trees),
+        key=key,
+        n_rows=n_rows,
+        layout=partial(laid_out, key=key, target=target, n_rows=n_rows),
+    ) as rows:
+        grow(rows, trees, settings.task_megabytes)
+        measure_spread(rows, trees)
+    return PipelineModel([assembler, as_mllib(RandomForestRegressionModel, forest, rows, trees)])
 
 
 def node_table(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:
