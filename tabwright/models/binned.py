@@ -21,6 +21,7 @@ from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.blocks import PACKED
 from tabwright.functions.frames import column
+from tabwright.models.splits import FOLD
 from tabwright.session import cached
 
 # As in MLlib, this many rows place the candidate cuts. All rows then decide between them.
@@ -41,6 +42,7 @@ class Block:
     number: tuple[int, int]
     bins: np.ndarray
     target: np.ndarray
+    folds: np.ndarray | None = None
     _sides: dict = field(default_factory=dict, init=False)
 
     def at_most(self, feature: int, cut: int) -> np.ndarray:
@@ -56,10 +58,13 @@ class BinnedRows:
 
     A task holds one slice of the blocks and serves one team of the trees. Each slice ships its own
     sums, so there are no more slices than the cores need; spare cores go to further teams.
+
+    For each fold and feature, ``cuts_without`` numbers those cuts that the other folds have placed.
     """
 
     blocks: DataFrame
     cuts: list[np.ndarray]
+    cuts_without: list[list[np.ndarray]]
     n_rows: int
     n_slices: int
     n_teams: int
@@ -119,6 +124,7 @@ def binned(
     key: str | None = None,
     n_rows: int | None = None,
     layout: Callable[[DataFrame], DataFrame] | None = None,
+    n_folds: int = 0,
 ) -> Iterator[BinnedRows]:
     """Bin and cache all rows, for growing ``n_trees`` at a time.
 
@@ -132,15 +138,14 @@ def binned(
         key: A column that tells rows apart. With one, the cuts don't depend on the rows' layout.
         n_rows: Saves counting the rows.
         layout: Arranges the rows before they are cut into blocks.
+        n_folds: If the rows have a ``fold``, how many there are to leave out in turn.
     """
     n_rows = df.count() if n_rows is None else n_rows
     if not n_rows:
         raise UnfitData("a tree needs at least one training row")
-    size = max(n_bins**2, _ROWS_FOR_CUTS)
-    sample = _as_matrix(_sample(df, [values.alias("values")], n_rows, size, seed, key))
-    if not len(sample):
-        raise UnfitData("a tree needs at least one feature")
-    cuts = [_cut_points(feature, n_bins) for feature in sample]
+    columns = [values.alias("values"), *([column(FOLD)] if n_folds else [])]
+    size = max(n_bins**2, _ROWS_FOR_CUTS) * (n_folds / (n_folds - 1) if n_folds else 1)
+    cuts, cuts_without = _cuts(_sample(df, columns, n_rows, size, seed, key), n_bins, n_folds)
     n_slices, n_teams = _tasks(n_rows, n_trees, df.sparkSession.sparkContext.defaultParallelism)
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -152,11 +157,12 @@ def binned(
             bins = np.empty(features.shape, np.min_scalar_type(max(map(len, cuts))))
             for line, edges, feature in zip(bins, cuts, features, strict=True):
                 line[:] = np.searchsorted(edges, feature)
-            block = pickle.dumps(((partition, index), bins, targets))
+            folds = rows[FOLD].to_numpy().astype(np.min_scalar_type(n_folds)) if n_folds else None
+            block = pickle.dumps(((partition, index), bins, targets, folds))
             yield pa.record_batch({"slice": [(partition + index) % n_slices], "block": [block]})
 
     rows = (layout(df) if layout else df).select(
-        values.alias("values"), F.expr(sql.as_double(target)).alias("target")
+        *columns, F.expr(sql.as_double(target)).alias("target")
     )
     blocks = (
         rows.mapInArrow(to_blocks, "slice bigint, block binary")
@@ -164,7 +170,7 @@ def binned(
         .repartitionById(n_slices * n_teams, F.expr(f"int(slice * {n_teams} + team)"))
     )
     with cached(blocks.select("team", "block")) as kept:
-        yield BinnedRows(kept, cuts, n_rows, n_slices, n_teams)
+        yield BinnedRows(kept, cuts, cuts_without, n_rows, n_slices, n_teams)
 
 
 def _tasks(n_rows: int, n_trees: int, n_cores: int) -> tuple[int, int]:
@@ -190,6 +196,22 @@ def _sample(
     return df.sample(size / n_rows, seed).select(*columns).toArrow()
 
 
+def _cuts(
+    sample: pa.Table, n_bins: int, n_folds: int
+) -> tuple[list[np.ndarray], list[list[np.ndarray]]]:
+    features = _as_matrix(sample)
+    if not len(features):
+        raise UnfitData("a tree needs at least one feature")
+    if not n_folds:
+        return [_cut_points(feature, n_bins) for feature in features], []
+    by_fold = [
+        [_cut_points(feature, n_bins) for feature in features[:, sample[FOLD].to_numpy() != fold]]
+        for fold in range(n_folds)
+    ]
+    cuts = [np.unique(np.concatenate(of_feature)) for of_feature in zip(*by_fold)]
+    return cuts, [list(map(np.searchsorted, cuts, own)) for own in by_fold]
+
+
 def _cut_points(sample: np.ndarray, n_bins: int) -> np.ndarray:
     """Midpoints between neighbouring values that give bins of nearly equal size, as in MLlib."""
     values, counts = np.unique(sample, return_counts=True)

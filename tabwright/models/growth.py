@@ -6,8 +6,8 @@ shuffled by tree, and only each node's best split comes back.
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
-from typing import NamedTuple
+from dataclasses import dataclass, field, replace
+from typing import NamedTuple, Self
 
 import numpy as np
 
@@ -50,11 +50,13 @@ class Route(NamedTuple):
     nodes: list[int]
     splits: dict[int, tuple[int, int]]
     seed: tuple[int, ...] | None
+    left_out: int | None
 
     def rows(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
         """A block's rows in these nodes, their nodes' places in ``nodes``, and their weights."""
         size = len(block.target)
-        members, draws = np.ones(size, bool), None
+        members = np.ones(size, bool) if self.left_out is None else block.folds != self.left_out
+        draws = None
         if self.seed is not None:
             bits = np.random.PCG64([*self.seed, *block.number]).random_raw(size // 4 + 1)
             draws = bits.view(np.uint16)[:size]
@@ -87,13 +89,14 @@ class Route(NamedTuple):
 class Tree:
     """A tree's limits and the ``nodes`` grown so far. Node n has the children 2n and 2n + 1.
 
-    With a ``seed`` it learns from a bootstrap sample of the rows.
+    With a ``seed`` it learns from a bootstrap sample of the rows. It never sees fold ``left_out``.
     """
 
     max_depth: int
     min_leaf_rows: float = 1
     min_gain: float = 0.0
     seed: tuple[int, ...] | None = None
+    left_out: int | None = None
     nodes: dict[int, Node] = field(default_factory=dict)
 
     def leaves(self) -> list[int]:
@@ -103,7 +106,17 @@ class Tree:
     def route_to(self, nodes: list[int]) -> Route:
         """The splits that lead to some of the nodes."""
         above = {node // 2 for node in _with_ancestors(nodes) - {ROOT}}
-        return Route(nodes, {node: self.nodes[node].split[:2] for node in above}, self.seed)
+        splits = {node: self.nodes[node].split[:2] for node in above}
+        return Route(nodes, splits, self.seed, self.left_out)
+
+    def cut_back(self, depth: int) -> Self:
+        """The tree as it was at a given depth."""
+        nodes = {
+            number: node if number < 2**depth else replace(node, split=None)
+            for number, node in self.nodes.items()
+            if number < 2 ** (depth + 1)
+        }
+        return replace(self, max_depth=depth, nodes=nodes)
 
     def set_squares(self, of_leaves: Sequence[float]) -> None:
         """Give the leaves their squared deviations, and from them all other nodes."""
@@ -120,7 +133,8 @@ def grow(rows: BinnedRows, trees: Sequence[Tree], task_megabytes: int = 64) -> N
 
     A scan serves as many open nodes as ``task_megabytes`` of sums hold.
     """
-    shape = len(rows.cuts), max(1, *map(len, rows.cuts)) + 1
+    n_cuts = max(len(cuts) for own in rows.cuts_without or [rows.cuts] for cuts in own)
+    shape = len(rows.cuts), max(1, n_cuts) + 1
     n_per_scan = max(1, task_megabytes * 2**20 // (math.prod(shape) * np.dtype(complex).itemsize))
     waiting = [(i, ROOT) for i in range(len(trees))]
     while waiting:
@@ -154,18 +168,33 @@ def _best_splits(
 ) -> dict[int, np.ndarray]:
     routes = {i: trees[i].route_to(numbers) for i, numbers in nodes.items()}
     least_rows = {i: max(1, trees[i].min_leaf_rows) for i in nodes}
+    merged = [list(map(_merged_bins, rows.cuts, kept)) for kept in rows.cuts_without]
 
     def add(block: Block, i: int, sums: np.ndarray) -> None:
+        fold = routes[i].left_out
         for members, places, weights in routes[i].rows(block):
             # As one complex number, a row's target and its count are added in a single step.
             amounts = np.empty(len(members), complex)
             amounts.real, amounts.imag = weights * block.target.take(members), weights
             starts = places * n_bins
-            for cells, bins in zip(sums.reshape(width, -1), block.bins):
-                np.add.at(cells, starts + bins.take(members), amounts)
+            for feature, cells in enumerate(sums.reshape(width, -1)):
+                bins = block.bins[feature].take(members)
+                bins = bins if fold is None else merged[fold][feature].take(bins)
+                np.add.at(cells, starts + bins, amounts)
 
     shapes = {i: (width, len(numbers), n_bins) for i, numbers in nodes.items()}
-    return rows.add_up(shapes, complex, add, lambda i, sums: _choose(sums, least_rows[i]))
+    found = rows.add_up(shapes, complex, add, lambda i, sums: _choose(sums, least_rows[i]))
+    for i, best in found.items():
+        if (fold := trees[i].left_out) is not None:
+            for place in np.flatnonzero(best[:, 2] > 0):
+                feature, cut = best[place, :2].astype(int)
+                best[place, 1] = rows.cuts_without[fold][feature][cut]
+    return found
+
+
+def _merged_bins(cuts: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """The bin that each bin falls into when only the ``kept`` cuts count."""
+    return np.searchsorted(kept, np.arange(len(cuts) + 1)).astype(np.min_scalar_type(len(kept)))
 
 
 def _choose(sums: np.ndarray, least_rows: float) -> np.ndarray:

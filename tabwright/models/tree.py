@@ -4,13 +4,23 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param
 from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
 from pyspark.sql import DataFrame
 
-from tabwright.functions.frames import number_at
+from tabwright.functions.frames import column, number_at
+from tabwright.models.binned import binned
+from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import FULL_DEPTH
+from tabwright.models.growth import Tree, grow, measure_spread
+from tabwright.models.splits import FOLD
 from tabwright.operators.projection import Drop
 from tabwright.operators.steps import Step
 
@@ -44,7 +54,8 @@ class LeafShareTree(Estimator, HasFeaturesCol, HasLabelCol):
         self._set(leafPermille=leaf_permille)
         self.n_bins, self.seed = n_bins, seed
 
-    def _fit(self, dataset: DataFrame) -> DecisionTreeRegressionModel:
+    def regressor(self) -> DecisionTreeRegressor:
+        """The same tree in MLlib's terms."""
         return DecisionTreeRegressor(
             featuresCol=self.getFeaturesCol(),
             labelCol=self.getLabelCol(),
@@ -52,7 +63,77 @@ class LeafShareTree(Estimator, HasFeaturesCol, HasLabelCol):
             maxDepth=FULL_DEPTH,
             maxBins=self.n_bins,
             seed=self.seed,
-        ).fit(dataset)
+        )
+
+    def _fit(self, dataset: DataFrame) -> DecisionTreeRegressionModel:
+        if can_grow_together(dataset, [self]):
+            return grow_together(dataset, [self])[0][0]
+        return self.regressor().fit(dataset)
+
+
+def can_grow_together(df: DataFrame, estimators: Sequence[Estimator]) -> bool:
+    """Whether these are unweighted squared-error trees that bin the same numeric features alike."""
+    kinds = DecisionTreeRegressor, ShareTree, LeafShareTree
+    if not all(type(estimator) in kinds for estimator in estimators):
+        return False
+    trees = _regressors(estimators)
+    inputs = {(t.getFeaturesCol(), t.getLabelCol(), t.getMaxBins(), t.getSeed()) for t in trees}
+    if len(inputs) != 1 or any(tree.isSet(tree.weightCol) for tree in trees):
+        return False
+    (vector,) = df.select(trees[0].getFeaturesCol()).schema
+    return "nominal" not in vector.metadata.get("ml_attr", {}).get("attrs", {})
+
+
+def grow_together(
+    df: DataFrame, estimators: Sequence[Estimator], key: str | None = None, n_folds: int = 0
+) -> list[list[DecisionTreeRegressionModel]]:
+    """For each estimator, the trees that leave out fold 0, 1, ..., or else one tree on all rows.
+
+    The rows are binned once, and all trees share each scan. See ``can_grow_together``.
+    """
+    regressors = _regressors(estimators)
+    sizes = dict(df.groupBy(FOLD).count().collect()) if n_folds else {}
+    n_rows = sum(sizes.values()) if n_folds else df.count()
+    folds = range(n_folds) or [None]
+
+    def limits(regressor: DecisionTreeRegressor, fold: int | None) -> tuple[float, float]:
+        by_share = regressor.getMinWeightFractionPerNode() * (n_rows - sizes.get(fold, 0))
+        return max(by_share, regressor.getMinInstancesPerNode()), regressor.getMinInfoGain()
+
+    # Of the trees that differ in depth alone, only the deepest is grown.
+    deepest = {
+        (limits(each, fold), fold): Tree(each.getMaxDepth(), *limits(each, fold), left_out=fold)
+        for fold in folds
+        for each in sorted(regressors, key=DecisionTreeRegressor.getMaxDepth)
+    }
+    first, grown = regressors[0], list(deepest.values())
+    with binned(
+        df,
+        vector_to_array(column(first.getFeaturesCol())),
+        first.getLabelCol(),
+        first.getMaxBins(),
+        first.getSeed(),
+        n_trees=len(grown),
+        key=key,
+        n_rows=n_rows,
+        n_folds=n_folds,
+    ) as rows:
+        grow(rows, grown)
+        measure_spread(rows, grown)
+    trees = [
+        deepest[limits(each, fold), fold].cut_back(each.getMaxDepth())
+        for each in regressors
+        for fold in folds
+    ]
+    models = iter(as_mllib(RandomForestRegressionModel, RandomForestRegressor(), rows, trees).trees)
+    return [
+        [each._copyValues(next(models), each.extractParamMap()) for _ in folds]
+        for each in regressors
+    ]
+
+
+def _regressors(estimators: Sequence[Estimator]) -> list[DecisionTreeRegressor]:
+    return [each.regressor() if isinstance(each, LeafShareTree) else each for each in estimators]
 
 
 @dataclass

@@ -23,6 +23,7 @@ from tabwright.functions.frames import column, small_table, stack
 from tabwright.models.linear import WeightedSum
 from tabwright.models.metrics import area_under_roc, classification_scores, regression_scores
 from tabwright.models.splits import FOLD, with_folds
+from tabwright.models.tree import can_grow_together, grow_together
 from tabwright.operators.steps import StepEstimator
 from tabwright.session import cached, concurrently
 
@@ -61,7 +62,7 @@ def cross_validate(
     """One row per ``metric`` with its ``mean_score`` over the held-out folds, weighted equally."""
     _check_known(metrics)
     with folds.assigned(df) as rows:
-        (models,) = _fit_per_fold(rows, estimator, [{}], folds.n_folds)
+        (models,) = _fit_per_fold(rows, estimator, [{}], folds)
         means = _mean_scores(held_out_predictions(rows, models, folds.label), [], metrics)
     report = [(metric, means[metric,]) for metric in metrics]
     return small_table(df.sparkSession, report, "metric string, mean_score double")
@@ -88,7 +89,7 @@ def try_values(
     """Cross-validate each value of an estimator's parameter, on rows that have their fold."""
     _check_known([metric])
     variants = [{estimator.getParam(parameter): value} for value in values]
-    fitted = _fit_per_fold(rows, estimator, variants, folds.n_folds)
+    fitted = _fit_per_fold(rows, estimator, variants, folds)
     scored = (
         _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
         for i, models in enumerate(fitted)
@@ -150,11 +151,12 @@ def held_out_predictions(
 
 
 def _fit_per_fold(
-    rows: DataFrame, estimator: Estimator, variants: Sequence[dict], n_folds: int
+    rows: DataFrame, estimator: Estimator, variants: Sequence[dict], folds: Folds
 ) -> list[list[Transformer]]:
     """For each variant of the estimator's parameters, the models that leave out fold 0, 1, ...
 
-    The library's own models fit all folds from shared scans. Others are fitted side by side.
+    Regression trees and the library's own models fit all folds from shared scans. Others are fitted
+    side by side.
     """
 
     def all_folds_of(variant: dict) -> list[Transformer]:
@@ -163,7 +165,9 @@ def _fit_per_fold(
     def all_variants_of(fold: int) -> dict[int, Transformer]:
         return dict(estimator.fitMultiple(rows.where(F.col(FOLD) != fold), variants))
 
-    spark = rows.sparkSession
+    spark, n_folds = rows.sparkSession, folds.n_folds
+    if can_grow_together(rows, copies := [estimator.copy(variant) for variant in variants]):
+        return grow_together(rows, copies, folds.key, n_folds)
     if isinstance(estimator, StepEstimator) and hasattr(estimator.step_type, "fit_folds"):
         return concurrently(spark, *(partial(all_folds_of, variant) for variant in variants))
     by_fold = concurrently(spark, *(partial(all_variants_of, fold) for fold in range(n_folds)))

@@ -14,6 +14,8 @@ from tabwright.models import binned
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.growth import ROOT, Tree, grow, measure_spread
+from tabwright.models.tree import LeafShareTree
+from tabwright.models.validation import Folds, try_values
 from tabwright.plans import forests
 from tests.support import read_pandas, records_read_by, table, values
 
@@ -77,3 +79,13 @@ def test_cuts_are_found_where_all_keys_are_null(spark):
 
 def test_importances_do_not_cost_a_read_of_every_row_per_level(spark, tables):
     assert reads_per_row(spark, forests.forest_feature_importance, tables, forest=SMALL_FOREST) < 10
+
+
+def test_all_folds_and_leaf_sizes_share_their_scans_and_give_mllibs_trees(spark, rows):
+    folds, trials = Folds("id", "label", n_folds=3, stratified=False), []
+    with folds.assigned(rows) as folded:
+        options = folded, LeafShareTree(), "leafPermille", [20, 100], folds, "mae"
+        assert records_read_by(spark, lambda: trials.extend(try_values(*options))) < 10 * 3000
+        for trial, fold in zip(trials, (0, 2)):
+            expected = LeafShareTree(trial.value).regressor().fit(folded.where(f"fold != {fold}"))
+            assert_same_predictions(trial.models[fold], expected, folded)
