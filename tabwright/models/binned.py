@@ -8,8 +8,8 @@ import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
-from typing import TypeVar
+from dataclasses import dataclass, field, replace
+from typing import Self, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +60,7 @@ class BinnedRows:
     sums, so there are no more slices than the cores need; spare cores go to further teams.
 
     For each fold and feature, ``cuts_without`` numbers those cuts that the other folds have placed.
+    ``target_of`` gives each block another target as it is read.
     """
 
     blocks: DataFrame
@@ -68,6 +69,20 @@ class BinnedRows:
     n_rows: int
     n_slices: int
     n_teams: int
+    target_of: Callable[[Block], np.ndarray] | None = None
+
+    @contextmanager
+    def cached(self) -> Iterator[Self]:
+        """The same rows with their other target computed once."""
+        target_of = self.target_of
+
+        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for team, block in _unpacked(batches, target_of):
+                packed = pickle.dumps((block.number, block.bins, block.target, block.folds))
+                yield pa.record_batch({"team": [team], "block": [packed]})
+
+        with cached(self.blocks.mapInArrow(store, "team bigint, block binary")) as kept:
+            yield replace(self, blocks=kept, target_of=None)
 
     def add_up(
         self,
@@ -81,6 +96,7 @@ class BinnedRows:
         Unless they are tiny, the arrays are merged and finished on the executors.
         """
         teams = [team.tolist() for team in np.array_split(list(shapes), self.n_teams)]
+        target_of = self.target_of
 
         def pack(results: Mapping[int, object]) -> Iterator[pa.RecordBatch]:
             for key, result in results.items():
@@ -94,7 +110,7 @@ class BinnedRows:
 
         def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals = {}
-            for team, block in _unpacked(batches):
+            for team, block in _unpacked(batches, target_of):
                 for key in teams[team]:
                     if key not in totals:
                         totals[key] = np.zeros(shapes[key], dtype)
@@ -243,7 +259,12 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(waiting)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Block]]:
+def _unpacked(
+    batches: Iterator[pa.RecordBatch], target_of: Callable[[Block], np.ndarray] | None
+) -> Iterator[tuple[int, Block]]:
     for batch in batches:
-        for team, block in zip(batch["team"], batch["block"]):
-            yield team.as_py(), Block(*pickle.loads(block.as_buffer()))
+        for team, packed in zip(batch["team"], batch["block"]):
+            block = Block(*pickle.loads(packed.as_buffer()))
+            if target_of:
+                block.target = target_of(block)
+            yield team.as_py(), block

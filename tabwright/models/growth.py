@@ -69,6 +69,13 @@ class Route(NamedTuple):
                 weights = sum((drawn >= least).view(np.uint8) for least in _DRAWS_FOR_COPIES)
             yield rows, numbers.take(rows) + np.intp(first - 1), weights
 
+    def subtract(self, values: np.ndarray, block: Block, amounts: np.ndarray) -> None:
+        """Lower the amount of each row of a block by the value of its node."""
+        for first in range(0, len(self.nodes), _NODES_PER_BYTE):
+            some = slice(first, first + _NODES_PER_BYTE)
+            numbers = self._numbers(block, np.ones(len(amounts), bool), self.nodes[some])
+            amounts -= np.append(0, values[some]).take(numbers)
+
     def _numbers(self, block: Block, members: np.ndarray, nodes: list[int]) -> np.ndarray:
         """For each row, which of the nodes it is in, from 1, or else 0. Rows move as bit masks."""
         reached = {ROOT: np.packbits(members)}
@@ -103,6 +110,10 @@ class Tree:
         """The nodes without a split."""
         return [number for number, node in self.nodes.items() if not node.split]
 
+    def leaf_means(self) -> np.ndarray:
+        """What the ``leaves`` predict."""
+        return np.array([self.nodes[leaf].mean for leaf in self.leaves()])
+
     def route_to(self, nodes: list[int]) -> Route:
         """The splits that lead to some of the nodes."""
         above = {node // 2 for node in _with_ancestors(nodes) - {ROOT}}
@@ -148,15 +159,21 @@ def grow(rows: BinnedRows, trees: Sequence[Tree], task_megabytes: int = 64) -> N
                 waiting += [(i, child) for child in _settle(trees[i], node, *best)]
 
 
-def measure_spread(rows: BinnedRows, trees: Sequence[Tree]) -> None:
-    """Fill in the ``squares`` of all nodes, from one scan."""
+def measure_spread(rows: BinnedRows, trees: Sequence[Tree], rates: Sequence[float] = ()) -> None:
+    """Fill in the ``squares`` of all nodes, from one scan.
+
+    With ``rates``, the trees were grown in turn by one team, each on what the earlier ones left.
+    """
     routes = [tree.route_to(tree.leaves()) for tree in trees]
-    means = [np.array([tree.nodes[leaf].mean for leaf in tree.leaves()]) for tree in trees]
+    means = [tree.leaf_means() for tree in trees]
 
     def add(block: Block, i: int, squares: np.ndarray) -> None:
         for members, places, weights in routes[i].rows(block):
             deviations = block.target.take(members) - means[i].take(places)
             np.add.at(squares, places, weights * deviations**2)
+        if rates:
+            block.target = block.target.copy()
+            routes[i].subtract(rates[i] * means[i], block, block.target)
 
     shapes = {i: of_leaves.shape for i, of_leaves in enumerate(means)}
     for i, squares in rows.add_up(shapes, float, add, lambda _, total: total.tolist()).items():
@@ -178,7 +195,8 @@ def _best_splits(
             amounts.real, amounts.imag = weights * block.target.take(members), weights
             starts = places * n_bins
             for feature, cells in enumerate(sums.reshape(width, -1)):
-                bins = block.bins[feature].take(members)
+                bins = block.bins[feature]
+                bins = bins if len(members) == len(bins) else bins.take(members)
                 bins = bins if fold is None else merged[fold][feature].take(bins)
                 np.add.at(cells, starts + bins, amounts)
 

@@ -1,10 +1,10 @@
 """Random forests for salary, and which features they and other tree models rely on."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabwright.models.boosting import BoostedTrees
 from tabwright.models.forest import ForestSettings, fit_forest, laid_out, node_table
 from tabwright.models.importances import importance_table
 from tabwright.models.metrics import regression_scores
@@ -95,8 +95,8 @@ def tree_model_importances(spark: SparkSession, data_dir: str, top: int | None =
         encoder = OneHotEncoder.fit(rows, leagues)
         names = [*COUNTS, *(indicator.name for indicator in encoder.indicators)]
         steps = [imputer, encoder, Assemble([*COUNTS, *encoder.indicator_columns(rows)], names)]
-        boosting = GBTRegressor(labelCol="salary", maxIter=100, maxDepth=3, stepSize=0.1, seed=42)
-        model = Pipeline(stages=[*steps, boosting]).fit(laid_out(rows, "record_id", "salary"))
+        boosting = BoostedTrees("record_id", "salary", n_trees=100, max_depth=3, rate=0.1, seed=42)
+        model = Pipeline(stages=[*steps, boosting]).fit(rows)
         return importance_table(spark, model, top)
 
     single, boosted = concurrently(spark, single_tree, boosted_trees)

@@ -5,12 +5,14 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
+    GBTRegressor,
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
 from pyspark.sql import functions as F
 
 from tabwright.models import binned
+from tabwright.models.boosting import BoostedTrees
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.growth import ROOT, Tree, grow, measure_spread
@@ -89,3 +91,11 @@ def test_all_folds_and_leaf_sizes_share_their_scans_and_give_mllibs_trees(spark,
         for trial, fold in zip(trials, (0, 2)):
             expected = LeafShareTree(trial.value).regressor().fit(folded.where(f"fold != {fold}"))
             assert_same_predictions(trial.models[fold], expected, folded)
+
+
+def test_boosting_reads_the_rows_a_few_times_and_gives_mllibs_model(spark, rows):
+    boosting, models = BoostedTrees("id", "label", n_trees=12, max_depth=2), []
+    assert records_read_by(spark, lambda: models.append(boosting.fit(rows))) < 10 * 3000
+    expected = GBTRegressor(maxIter=12, maxDepth=2).fit(rows)
+    assert_same_predictions(models[0], expected, rows)
+    np.testing.assert_allclose(*(m.featureImportances.toArray() for m in (*models, expected)))
