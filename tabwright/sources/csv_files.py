@@ -94,10 +94,7 @@ class CsvFiles:
     ) -> Self:
         """Parse the files at a path. Without ``multi_line`` fields, a large file can be split."""
         records = checkpointed(_parse(spark, path, separator, multi_line))
-        firsts = records.groupBy("file").agg(
-            F.min("place").alias("header_place"), F.min_by("fields", "place").alias("header")
-        )
-        headers = checkpointed(_header_columns(firsts))
+        headers = checkpointed(_header_columns(_first_records(records)))
         earliest = F.min(F.struct("file", "position", "name")).alias("first")
         in_order = headers.groupBy(F.lower("name")).agg(earliest).orderBy("first")
         names = [name for (name,) in in_order.select("first.name").collect()]
@@ -166,9 +163,10 @@ def _parse(spark: SparkSession, path: str, separator: str, multi_line: bool) ->
     pieces = F.regexp_extract_all(F.concat(record, F.lit(separator)), F.lit(pattern))
     only = F.regexp_replace(F.coalesce("only", F.lit("")), r"\r\z", "")
     fields = F.when(F.isnull("text"), F.array(only)).otherwise(F.transform(pieces, _unquoted))
+    start, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
     return rows.where(F.isnotnull("text") | only.rlike(r"[^ \t]")).select(
         F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.struct(start.alias("start"), row.alias("row")).alias("place"),
         fields.alias("fields"),
     )
 
@@ -178,6 +176,19 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
 
 
+def _first_records(records: DataFrame) -> DataFrame:
+    """Each ``file`` with its ``header`` and that record's ``header_place``.
+
+    To find a least struct or array, Spark sorts all rows of a task. The least number in each part
+    of a file needs no sort, and the header is then fetched by its place.
+    """
+    parts = records.groupBy("file", "place.start").agg(F.min("place.row").alias("row"))
+    places = checkpointed(parts.groupBy("file").agg(F.min(F.struct("start", "row")).alias("place")))
+    are_few = places.count() * _POSITIONS_PER_PATH <= _MOST_BROADCAST_POSITIONS
+    firsts = records.join(places.hint("broadcast" if are_few else "shuffle_hash"), places.columns)
+    return firsts.selectExpr("file", "place AS header_place", "fields AS header")
+
+
 def _header_columns(headers: DataFrame) -> DataFrame:
     """A row per file and ``position`` with a ``name`` that is unique within the file."""
     listed = headers.selectExpr("file", "header_place", "posexplode(header) AS (position, name)")

@@ -33,6 +33,11 @@ def published(spark: SparkSession, folder: Path, name: str) -> DataFrame:
 
 def records_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many records all tasks read from files while some work is done."""
+    return sum(stage_figures(spark, work, "inputRecords"))
+
+
+def stage_figures(spark: SparkSession, work: Callable[[], object], metric: str) -> list[int]:
+    """One of Spark's metrics for each stage that runs while some work is done."""
     context = spark.sparkContext._jsc.sc()
 
     def next_stage() -> int:
@@ -41,12 +46,12 @@ def records_read_by(spark: SparkSession, work: Callable[[], object]) -> int:
 
     first = next_stage()
     work()
-    total = 0
+    figures = []
     for stage in range(first, next_stage()):
         # A long session soon forgets skipped stages, which have read nothing.
         with suppress(Py4JJavaError):
-            total += context.statusStore().lastStageAttempt(stage).inputRecords()
-    return total
+            figures.append(getattr(context.statusStore().lastStageAttempt(stage), metric)())
+    return figures
 
 
 def least_squares(features, target, penalty: float = 0.0) -> tuple[np.ndarray, float]:

@@ -5,8 +5,8 @@ import pytest
 
 from tabwright import UnfitData
 from tabwright.plans import ingest
-from tabwright.sources.csv_files import read_csv
-from tests.support import published
+from tabwright.sources.csv_files import CsvFiles, read_csv
+from tests.support import published, stage_figures
 
 FILES = {
     "quotes": 'id,name,pay\n1,"Joe ""Bull"", Jr",100\n2,"two\nlines",\n3,"a\\",7\n4,"""",""\n',
@@ -59,3 +59,13 @@ def test_surplus_fields_are_refused_or_quarantined(spark, tmp_path):
     assert ingest.load_csv_files(spark, str(path), str(tmp_path / "out")).collect() == [(1, 100)]
     quarantine = published(spark, tmp_path / "out", "quarantine").collect()
     assert sorted(row.fields for row in quarantine) == [["2", "1", "500"], ["x", "7", ""]]
+
+
+def test_finding_the_header_takes_no_more_memory_in_a_longer_file(spark, tmp_path):
+    def peak_memory(n_records: int) -> int:
+        path = tmp_path / f"{n_records}.csv"
+        path.write_text("a,b\n" + f"1,{'x' * 300}\n" * n_records)
+        peaks = stage_figures(spark, lambda: CsvFiles.scan(spark, str(path)), "peakExecutionMemory")
+        return max(peaks)
+
+    assert peak_memory(150_000) < peak_memory(10) + 2**20
