@@ -19,7 +19,7 @@ from tabwright.models.growth import ROOT, Tree, grow, measure_spread
 from tabwright.models.tree import LeafShareTree
 from tabwright.models.validation import Folds, try_values
 from tabwright.plans import forests
-from tests.support import read_pandas, records_read_by, table, values
+from tests.support import read_pandas, records_read_by, stage_figures, table, values
 
 FEATURES = ["smooth", "skewed", "few", "constant"]
 SMALL_FOREST = ForestSettings(n_trees=4)
@@ -99,3 +99,11 @@ def test_boosting_reads_the_rows_a_few_times_and_gives_mllibs_model(spark, rows)
     expected = GBTRegressor(maxIter=12, maxDepth=2).fit(rows)
     assert_same_predictions(models[0], expected, rows)
     np.testing.assert_allclose(*(m.featureImportances.toArray() for m in (*models, expected)))
+
+
+def test_a_wide_forest_shuffles_one_set_of_sums_for_many_partitions(spark):
+    names = [f"x{i}" for i in range(30)]
+    wide = spark.range(40_000).select("id", *(F.rand(i).alias(x) for i, x in enumerate(names)))
+    options = wide.withColumn("y", F.expr("x0 + x1 * x2")), "id", names, "y", ForestSettings(8)
+    shuffled = stage_figures(spark, lambda: fit_forest(*options), "shuffleWriteBytes")
+    assert sum(shuffled) < 50 * 2**20
