@@ -18,7 +18,7 @@ from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.growth import ROOT, Tree, grow, measure_spread
 from tabwright.models.tree import LeafShareTree
 from tabwright.models.validation import Folds, try_values
-from tabwright.plans import forests
+from tabwright.plans import forests, validation
 from tests.support import read_pandas, records_read_by, stage_figures, table, values
 
 FEATURES = ["smooth", "skewed", "few", "constant"]
@@ -107,3 +107,7 @@ def test_a_wide_forest_shuffles_one_set_of_sums_for_many_partitions(spark):
     options = wide.withColumn("y", F.expr("x0 + x1 * x2")), "id", names, "y", ForestSettings(8)
     shuffled = stage_figures(spark, lambda: fit_forest(*options), "shuffleWriteBytes")
     assert sum(shuffled) < 50 * 2**20
+
+
+def test_the_depth_curve_does_not_read_every_row_per_fold_and_level(spark, tables):
+    assert reads_per_row(spark, validation.validation_curve_tree_depth, tables) < 10
