@@ -18,7 +18,7 @@ from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.growth import ROOT, Tree, grow, measure_spread
 from tabwright.models.tree import LeafShareTree
 from tabwright.models.validation import Folds, try_values
-from tabwright.plans import forests, validation
+from tabwright.plans import forests, recipes, study, validation
 from tests.support import read_pandas, records_read_by, stage_figures, table, values
 
 FEATURES = ["smooth", "skewed", "few", "constant"]
@@ -111,3 +111,41 @@ def test_a_wide_forest_shuffles_one_set_of_sums_for_many_partitions(spark):
 
 def test_the_depth_curve_does_not_read_every_row_per_fold_and_level(spark, tables):
     assert reads_per_row(spark, validation.validation_curve_tree_depth, tables) < 10
+
+
+def test_listed_nodes_add_up_and_cost_a_few_reads_of_the_rows(spark, tables):
+    assert reads_per_row(spark, forests.forest_fit, tables, forest=SMALL_FOREST) < 10
+    listed = forests.forest_fit(spark, tables, forest=ForestSettings(2, 0.1)).collect()
+    nodes = {(node.tree_no, node.node_no): node for node in listed}
+    for node in (node for node in listed if not node.is_leaf):
+        children = [nodes[node.tree_no, no] for no in (node.left_child, node.right_child)]
+        whole, *parts = (n.n_samples * (n.impurity + n.prediction**2) for n in (node, *children))
+        assert node.n_samples == sum(child.n_samples for child in children)
+        assert whole == pytest.approx(sum(parts))
+
+
+def test_training_both_models_reads_no_more_rows_for_deeper_trees(spark, tables):
+    shallow, deep = (
+        reads_per_row(spark, study.train_salary_models, tables, forest=ForestSettings(2, share))
+        for share in (0.4, 0.02)
+    )
+    assert deep < shallow + 1
+
+
+def test_held_out_predictions_cost_a_few_reads_of_the_rows(spark, tables):
+    job = forests.forest_holdout_predictions
+    assert reads_per_row(spark, job, tables, forest=SMALL_FOREST) < 10
+
+
+def test_a_forest_of_one_row_predicts_its_target(spark):
+    one = table(spark, x=[1.0], y=[500.0])
+    forest = fit_forest(one, "id", ["x"], "y", ForestSettings(n_trees=20))
+    assert values(forest.transform(one), "prediction") == [500]
+
+
+def test_the_studys_models_are_fitted_from_a_few_reads_of_the_prepared_rows(spark, tmp_path):
+    columns = [*recipes.MODEL_FEATURES, "salary"]
+    made = spark.range(5000).select("id", *(F.rand(i).alias(x) for i, x in enumerate(columns)))
+    made.write.parquet(str(tmp_path / "prepared"))
+    options = spark.read.parquet(str(tmp_path / "prepared")), "id", 5000, ForestSettings(2, 0.05)
+    assert records_read_by(spark, lambda: study.SalaryModels.fit(*options)) < 5 * 5000
