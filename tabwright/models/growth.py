@@ -1,7 +1,8 @@
 """Squared-error trees that grow side by side, by one aggregation over all rows per level.
 
 Tasks add up the rows and their targets per tree, open node, feature and bin. These sums are
-shuffled by tree, and only each node's best split comes back.
+shuffled by tree, and each node's best split comes back. So do the sums of the largest nodes: the
+rows of their larger child need no adding up, as its sums are what the smaller child leaves.
 """
 
 import math
@@ -20,6 +21,12 @@ _TIE = 1e-9
 
 _NODES_PER_BYTE = 255
 
+# Fewer rows than this are added up sooner than their sums are sent back and forth.
+_LEAST_ROWS_TO_KEEP_SUMS = 20_000
+
+# A split that is found in a difference of sums must move this share of the largest of them.
+_ABOVE_ROUNDING = 1e-6
+
 # A bootstrap sample holds a row once for each of these Poisson quantiles that its draw reaches.
 _DRAWS_FOR_COPIES = [
     round(2**16 * sum(1 / math.factorial(k) for k in range(n)) / math.e) for n in range(1, 9)
@@ -44,6 +51,13 @@ class Node:
     split: Split | None = None
 
 
+class Sums(NamedTuple):
+    """A node's ``cells`` by feature and bin, and the ``largest`` sum whose rounding they carry."""
+
+    cells: np.ndarray
+    largest: float
+
+
 class Route(NamedTuple):
     """What a task must know of a tree to find the rows of some of its ``nodes``."""
 
@@ -142,21 +156,33 @@ class Tree:
 def grow(rows: BinnedRows, trees: Sequence[Tree], task_megabytes: int = 64) -> None:
     """Split the trees' nodes for as long as that lowers the error within their limits.
 
-    A scan serves as many open nodes as ``task_megabytes`` of sums hold.
+    A scan serves as many open nodes as ``task_megabytes`` of sums hold. No more than that is kept
+    between scans, however many rows there are.
     """
     n_cuts = max(len(cuts) for own in rows.cuts_without or [rows.cuts] for cuts in own)
     shape = len(rows.cuts), max(1, n_cuts) + 1
     n_per_scan = max(1, task_megabytes * 2**20 // (math.prod(shape) * np.dtype(complex).itemsize))
+    keep_from = max(_LEAST_ROWS_TO_KEEP_SUMS, rows.n_rows * len(trees) / n_per_scan)
+    of_parent: dict[tuple[int, int], Sums] = {}
     waiting = [(i, ROOT) for i in range(len(trees))]
     while waiting:
         served, waiting = sorted(waiting[:n_per_scan]), waiting[n_per_scan:]
         nodes: dict[int, list[int]] = {}
         for i, node in served:
             nodes.setdefault(i, []).append(node)
-        found = _best_splits(rows, trees, nodes, *shape)
+        known = {each: of_parent.pop(each) for each in served if each in of_parent}
+        found = _best_splits(rows, trees, nodes, known, keep_from, *shape)
         for i, numbers in nodes.items():
-            for node, best in zip(numbers, found[i].tolist(), strict=True):
-                waiting += [(i, child) for child in _settle(trees[i], node, *best)]
+            splits, unsure, kept = found[i]
+            for node, best in zip(numbers, splits.tolist(), strict=True):
+                if node in unsure:
+                    waiting.append((i, node))
+                    continue
+                opened = _settle(trees[i], node, *best)
+                waiting += [(i, child) for child in opened]
+                if opened and node in kept:
+                    _, larger = max((trees[i].nodes[child].count, child) for child in opened)
+                    of_parent[i, larger] = Sums(*kept[node])
 
 
 def measure_spread(rows: BinnedRows, trees: Sequence[Tree], rates: Sequence[float] = ()) -> None:
@@ -181,9 +207,17 @@ def measure_spread(rows: BinnedRows, trees: Sequence[Tree], rates: Sequence[floa
 
 
 def _best_splits(
-    rows: BinnedRows, trees: Sequence[Tree], nodes: dict[int, list[int]], width: int, n_bins: int
-) -> dict[int, np.ndarray]:
-    routes = {i: trees[i].route_to(numbers) for i, numbers in nodes.items()}
+    rows: BinnedRows,
+    trees: Sequence[Tree],
+    nodes: dict[int, list[int]],
+    of_parent: dict[tuple[int, int], Sums],
+    keep_from: float,
+    width: int,
+    n_bins: int,
+) -> dict[int, tuple[np.ndarray, set[int], dict[int, tuple]]]:
+    """Per tree: its nodes' splits, the nodes that rounding leaves unsure, and large nodes' sums."""
+    sources = {i: [n ^ 1 if (i, n) in of_parent else n for n in nodes[i]] for i in nodes}
+    routes = {i: trees[i].route_to(sorted(set(sources[i]))) for i in nodes}
     least_rows = {i: max(1, trees[i].min_leaf_rows) for i in nodes}
     merged = [list(map(_merged_bins, rows.cuts, kept)) for kept in rows.cuts_without]
 
@@ -200,9 +234,26 @@ def _best_splits(
                 bins = bins if fold is None else merged[fold][feature].take(bins)
                 np.add.at(cells, starts + bins, amounts)
 
-    shapes = {i: (width, len(numbers), n_bins) for i, numbers in nodes.items()}
-    found = rows.add_up(shapes, complex, add, lambda i, sums: _choose(sums, least_rows[i]))
-    for i, best in found.items():
+    def finish(i: int, sums: np.ndarray) -> tuple[np.ndarray, set[int], dict[int, tuple]]:
+        sums = sums[:, np.unique(sources[i], return_inverse=True)[1]]
+        largest = np.abs(sums.real).max(axis=(0, 2))
+        for place, node in enumerate(nodes[i]):
+            if parent := of_parent.get((i, node)):
+                sums[:, place] = parent.cells - sums[:, place]
+                largest[place] = max(largest[place], parent.largest)
+        best, unsure, kept = _choose(sums, least_rows[i]), set(), {}
+        for place, node in enumerate(nodes[i]):
+            _, _, gain, n_left, _, n_right, _ = best[place]
+            is_clear = np.sqrt(gain) * min(n_left, n_right) > _ABOVE_ROUNDING * largest[place]
+            if (i, node) in of_parent and not is_clear:
+                unsure.add(node)
+            elif gain > 0 and n_left + n_right >= keep_from:
+                kept[node] = sums[:, place].copy(), largest[place]
+        return best, unsure, kept
+
+    shapes = {i: (width, len(route.nodes), n_bins) for i, route in routes.items()}
+    found = rows.add_up(shapes, complex, add, finish)
+    for i, (best, _, _) in found.items():
         if (fold := trees[i].left_out) is not None:
             for place in np.flatnonzero(best[:, 2] > 0):
                 feature, cut = best[place, :2].astype(int)

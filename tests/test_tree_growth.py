@@ -11,7 +11,7 @@ from pyspark.ml.regression import (
 )
 from pyspark.sql import functions as F
 
-from tabwright.models import binned
+from tabwright.models import binned, growth
 from tabwright.models.boosting import BoostedTrees
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import ForestSettings, fit_forest
@@ -72,6 +72,25 @@ def test_a_forest_is_the_same_for_any_scan_size_and_number_of_tasks(spark, rows,
     assert_same_predictions(fit(1), first, rows.drop("features"))
 
 
+@pytest.mark.parametrize("label", ["label", "IF(id = 7, 1e20, greatest(label, 2.1))"])
+def test_a_larger_child_is_not_added_up_and_the_tree_stays_the_same(rows, monkeypatch, label):
+    direct, subtracted = (Tree(max_depth=4, min_leaf_rows=30) for _ in range(2))
+    added, route_to = [], subtracted.route_to
+    subtracted.route_to = lambda nodes: added.extend(nodes) or route_to(nodes)
+    labelled = rows.withColumn("label", F.expr(label))
+    with binned.binned(labelled, F.array(FEATURES), "label", n_bins=32, seed=1) as blocks:
+        grow(blocks, [direct])
+        monkeypatch.setattr(growth, "_LEAST_ROWS_TO_KEEP_SUMS", 1)
+        grow(blocks, [subtracted])
+
+    assert subtracted.nodes.keys() == direct.nodes.keys()
+    for number, node in subtracted.nodes.items():
+        assert node.count == direct.nodes[number].count
+        assert node.mean == pytest.approx(direct.nodes[number].mean, rel=1e-9)
+    if label == "label":
+        assert sum(direct.nodes[number].count for number in added) <= 3000 + 3 * 1500
+
+
 def test_cuts_are_found_where_all_keys_are_null(spark):
     x = np.arange(15_000.0)
     made = table(spark, key=[None] * len(x), x=x, y=x)
