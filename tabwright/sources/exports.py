@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DoubleType, LongType, StringType
 
+from tabwright.session import unless_set
 from tabwright.sources.csv_files import FieldFormat
 from tabwright.sources.files import qualified
 from tabwright.sources.outputs import PART, Version
@@ -34,6 +35,13 @@ TABLES = {
     "quarantine": ("export", "file_id", "line_text", "reason"),
 }
 
+# Exports are many and small. By default Spark lists each folder in a task of its own, and reads
+# only 32 files in a task, which then writes tiny tables that slow down every later scan.
+_SMALL_FILE_SETTINGS = {
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    "spark.sql.files.openCostInBytes": "128k",
+}
+
 # The 7 of "export-7.csv" or "file_id=7". Only after "=" is a hyphen a minus.
 _FILE_NUMBER = "(?:(?<==)-)?[0-9]+"
 
@@ -92,7 +100,8 @@ def store(parsed_lines: DataFrame, version: Version) -> DataFrame:
 
 def load(input_dir: str, version: Version) -> DataFrame:
     """Publish both tables of a folder of exports, and return ``seasons``."""
-    store(parsed(read_lines(version.spark.read, input_dir)), version)
+    with unless_set(version.spark, _SMALL_FILE_SETTINGS):
+        store(parsed(read_lines(version.spark.read, input_dir)), version)
     return version.read("seasons")
 
 

@@ -17,6 +17,7 @@ from tests.support import (
     prepared_in_pandas,
     published,
     records_read_by,
+    stage_figures,
     to_pandas,
     well_formed_rows,
     write_exports,
@@ -112,6 +113,18 @@ def test_loading_reads_each_line_once(spark, tmp_path):
     assert records_read_by(spark, lambda: ingest.load_season_files(spark, str(tmp_path))) == 1000
 
 
+def test_many_small_exports_are_listed_and_read_by_few_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"export-{number}").mkdir()
+        (tmp_path / f"export-{number}" / "part-1.csv").write_text(GOOD_LINE)
+    loaded = []
+    n_tasks = stage_figures(
+        spark, lambda: loaded.append(ingest.load_season_files(spark, str(tmp_path))), "numTasks"
+    )
+    assert sum(n_tasks) < 50 and len(loaded[0].inputFiles()) < 8
+    assert sorted(row.file_id for row in loaded[0].collect()) == list(range(400))
+
+
 def test_the_study_does_not_depend_on_how_its_files_are_split(spark, tables, tmp_path):
     folder, splitting = write_exports(tables, tmp_path / "exports"), spark.newSession()
     splitting.conf.set("spark.sql.files.maxPartitionBytes", 6000)
