@@ -44,6 +44,7 @@ class Block:
     target: np.ndarray
     folds: np.ndarray | None = None
     _sides: dict = field(default_factory=dict, init=False)
+    _pairs: dict = field(default_factory=dict, init=False)
 
     def at_most(self, feature: int, cut: int) -> np.ndarray:
         """A bit per row, set if it lies left of a cut."""
@@ -51,6 +52,13 @@ class Block:
             self._sides[feature, cut] = np.packbits(self.bins[feature] <= cut)
         return self._sides[feature, cut]
 
+    def in_pairs(self, n_bins: int) -> np.ndarray:
+        """A line for features 0 and 1, for 2 and 3 and so on, with both bins as one number."""
+        if n_bins not in self._pairs:
+            firsts = self.bins[:-1:2].astype(np.min_scalar_type(n_bins**2))
+            self._pairs[n_bins] = firsts * n_bins + self.bins[1::2]
+        return self._pairs[n_bins]
+
 
 @dataclass(frozen=True)
 class BinnedRows:

@@ -6,7 +6,7 @@ rows of their larger child need no adding up, as its sums are what the smaller c
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple, Self
 
@@ -19,8 +19,6 @@ ROOT = 1
 # Sums round differently in another order. Figures this close, relative to their size, are equal.
 _TIE = 1e-9
 
-_NODES_PER_BYTE = 255
-
 # Fewer rows than this are added up sooner than their sums are sent back and forth.
 _LEAST_ROWS_TO_KEEP_SUMS = 20_000
 
@@ -66,43 +64,57 @@ class Route(NamedTuple):
     seed: tuple[int, ...] | None
     left_out: int | None
 
-    def rows(self, block: Block) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray | int]]:
+    def rows(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A block's rows in these nodes, their nodes' places in ``nodes``, and their weights."""
-        size = len(block.target)
+        size = block.bins.shape[1]
         members = np.ones(size, bool) if self.left_out is None else block.folds != self.left_out
         draws = None
         if self.seed is not None:
             bits = np.random.PCG64([*self.seed, *block.number]).random_raw(size // 4 + 1)
             draws = bits.view(np.uint16)[:size]
             members &= draws >= _DRAWS_FOR_COPIES[0]
-        for first in range(0, len(self.nodes), _NODES_PER_BYTE):
-            numbers = self._numbers(block, members, self.nodes[first : first + _NODES_PER_BYTE])
-            rows, weights = np.flatnonzero(numbers > 0), 1
-            if draws is not None:
-                drawn = draws.take(rows)
-                weights = sum((drawn >= least).view(np.uint8) for least in _DRAWS_FOR_COPIES)
-            yield rows, numbers.take(rows) + np.intp(first - 1), weights
+        numbers = self.numbers(block, members)
+        rows = np.flatnonzero(numbers > 0)
+        weights = np.ones(len(rows), np.uint8)
+        if draws is not None:
+            drawn = _pick(draws, rows)
+            for least in _DRAWS_FOR_COPIES[1:]:
+                weights += (drawn >= least).view(np.uint8)
+        return rows, _pick(numbers, rows) - 1, weights
+
+    def lookup(self, values: np.ndarray, block: Block) -> np.ndarray:
+        """For each row of a block, the value of its node, or 0 if it is in none."""
+        return np.append(0, values).take(self.numbers(block), mode="clip")
 
     def subtract(self, values: np.ndarray, block: Block, amounts: np.ndarray) -> None:
         """Lower the amount of each row of a block by the value of its node."""
-        for first in range(0, len(self.nodes), _NODES_PER_BYTE):
-            some = slice(first, first + _NODES_PER_BYTE)
-            numbers = self._numbers(block, np.ones(len(amounts), bool), self.nodes[some])
-            amounts -= np.append(0, values[some]).take(numbers)
-
-    def _numbers(self, block: Block, members: np.ndarray, nodes: list[int]) -> np.ndarray:
-        """For each row, which of the nodes it is in, from 1, or else 0. Rows move as bit masks."""
-        reached = {ROOT: np.packbits(members)}
-        for node in sorted(_with_ancestors(nodes) - {ROOT}):
-            left = block.at_most(*self.splits[node // 2])
-            reached[node] = reached[node // 2] & (~left if node % 2 else left)
-        numbers = np.zeros(len(members), np.uint8)
-        for digit in reversed(range(len(nodes).bit_length())):
-            has_digit = np.zeros_like(reached[ROOT])
-            for number, node in enumerate(nodes, start=1):
-                if number >> digit & 1:
-                    has_digit |= reached[node]
-            numbers += numbers + np.unpackbits(has_digit, count=len(members))
+        amounts -= self.lookup(values, block)
+
+    def numbers(self, block: Block, members: np.ndarray | None = None) -> np.ndarray:
+        """For each row, which of the nodes it is in, from 1, or else 0. No node may hold another.
+
+        Rows move as bit masks, depth first, so that the few masks in use stay in cache.
+        """
+        size = block.bins.shape[1]
+        number_of = {node: number for number, node in enumerate(self.nodes, start=1)}
+        everyone = np.packbits(np.ones(size, bool) if members is None else members)
+        digits = [np.zeros_like(everyone) for _ in range(len(self.nodes).bit_length())]
+        waiting = [(ROOT, everyone)]
+        while waiting:
+            node, reached = waiting.pop()
+            if split := self.splits.get(node):
+                left = reached & block.at_most(*split)
+                reached ^= left
+                waiting += (2 * node + 1, reached), (2 * node, left)
+            elif number := number_of.get(node):
+                for digit, has_digit in enumerate(digits):
+                    if number >> digit & 1:
+                        has_digit |= reached
+        numbers = np.zeros(size, np.uint8)
+        for n_digits, has_digit in enumerate(reversed(digits), start=1):
+            numbers = numbers.astype(np.min_scalar_type(2**n_digits - 1), copy=False)
+            numbers += numbers
+            numbers += np.unpackbits(has_digit, count=size)
         return numbers
 
 
@@ -167,6 +179,9 @@ def grow(rows: BinnedRows, trees: Sequence[Tree], task_megabytes: int = 64) -> N
     waiting = [(i, ROOT) for i in range(len(trees))]
     while waiting:
         served, waiting = sorted(waiting[:n_per_scan]), waiting[n_per_scan:]
+        if waiting:
+            # Its sibling may get split now, and no scan can add up both a node and its children.
+            of_parent.pop(waiting[0], None)
         nodes: dict[int, list[int]] = {}
         for i, node in served:
             nodes.setdefault(i, []).append(node)
@@ -194,9 +209,13 @@ def measure_spread(rows: BinnedRows, trees: Sequence[Tree], rates: Sequence[floa
     means = [tree.leaf_means() for tree in trees]
 
     def add(block: Block, i: int, squares: np.ndarray) -> None:
-        for members, places, weights in routes[i].rows(block):
-            deviations = block.target.take(members) - means[i].take(places)
-            np.add.at(squares, places, weights * deviations**2)
+        members, places, weights = routes[i].rows(block)
+        places = places.astype(np.intp)
+        deviations = means[i].take(places, mode="clip")
+        deviations -= _pick(block.target, members)
+        deviations *= deviations
+        deviations *= weights
+        squares += np.bincount(places, deviations, len(squares))
         if rates:
             block.target = block.target.copy()
             routes[i].subtract(rates[i] * means[i], block, block.target)
@@ -223,16 +242,20 @@ def _best_splits(
 
     def add(block: Block, i: int, sums: np.ndarray) -> None:
         fold = routes[i].left_out
-        for members, places, weights in routes[i].rows(block):
-            # As one complex number, a row's target and its count are added in a single step.
-            amounts = np.empty(len(members), complex)
-            amounts.real, amounts.imag = weights * block.target.take(members), weights
-            starts = places * n_bins
-            for feature, cells in enumerate(sums.reshape(width, -1)):
-                bins = block.bins[feature]
-                bins = bins if len(members) == len(bins) else bins.take(members)
-                bins = bins if fold is None else merged[fold][feature].take(bins)
-                np.add.at(cells, starts + bins, amounts)
+        members, places, weights = routes[i].rows(block)
+        # As one complex number, a row's target and its count are added in a single step.
+        amounts = np.empty(len(members), complex)
+        amounts.imag = weights
+        np.multiply(amounts.imag, _pick(block.target, members), out=amounts.real)
+        n_paired = 0
+        if fold is None and len(members) >= sums[0].size * n_bins:
+            n_paired = width - width % 2
+            _add_in_pairs(block, members, places, amounts, sums)
+        starts = places * np.min_scalar_type(sums[0].size).type(n_bins)
+        for feature in range(n_paired, width):
+            bins = _pick(block.bins[feature], members)
+            bins = bins if fold is None else merged[fold][feature].take(bins, mode="clip")
+            np.add.at(sums[feature].reshape(-1), (starts + bins).astype(np.intp), amounts)
 
     def finish(i: int, sums: np.ndarray) -> tuple[np.ndarray, set[int], dict[int, tuple]]:
         sums = sums[:, np.unique(sources[i], return_inverse=True)[1]]
@@ -261,6 +284,28 @@ def _best_splits(
     return found
 
 
+def _add_in_pairs(
+    block: Block, members: np.ndarray, places: np.ndarray, amounts: np.ndarray, sums: np.ndarray
+) -> None:
+    """Add each row once for two features, to a grid whose margins are the sums of both.
+
+    That pays where the rows outnumber the cells of the grid. An odd last feature is left out.
+    """
+    _, n_nodes, n_bins = sums.shape
+    grid = np.empty((n_nodes, n_bins, n_bins), complex)
+    starts = places * np.min_scalar_type(grid.size).type(n_bins**2)
+    for pair, cells in enumerate(block.in_pairs(n_bins)):
+        grid.fill(0)
+        np.add.at(grid.reshape(-1), (starts + _pick(cells, members)).astype(np.intp), amounts)
+        sums[2 * pair] += grid.sum(axis=2)
+        sums[2 * pair + 1] += grid.sum(axis=1)
+
+
+def _pick(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The values of some distinct, ascending rows. Clipping is faster than checking bounds."""
+    return values if len(rows) == len(values) else values.take(rows, mode="clip")
+
+
 def _merged_bins(cuts: np.ndarray, kept: np.ndarray) -> np.ndarray:
     """The bin that each bin falls into when only the ``kept`` cuts count."""
     return np.searchsorted(kept, np.arange(len(cuts) + 1)).astype(np.min_scalar_type(len(kept)))

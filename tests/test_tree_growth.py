@@ -1,5 +1,7 @@
 """Trees grown on binned blocks: the same models as MLlib's, for a few reads of the rows."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
@@ -91,6 +93,60 @@ def test_a_larger_child_is_not_added_up_and_the_tree_stays_the_same(rows, monkey
         assert sum(direct.nodes[number].count for number in added) <= 3000 + 3 * 1500
 
 
+def grown_in_place(block: binned.Block, n_bins: int, trees: list[Tree], **options) -> None:
+    """Grow trees on a single block in this process, where their work can be watched."""
+
+    def add_up(shapes, dtype, add, finish) -> dict:
+        totals = {key: np.zeros(shape, dtype) for key, shape in shapes.items()}
+        for key, total in totals.items():
+            add(block, key, total)
+        return {key: finish(key, total) for key, total in totals.items()}
+
+    cuts = [np.arange(n_bins - 1)] * len(block.bins)
+    rows = SimpleNamespace(cuts=cuts, cuts_without=[], n_rows=len(block.target), add_up=add_up)
+    grow(rows, trees, **options)
+
+
+def random_block(n_features: int, n_bins: int, n_rows: int) -> binned.Block:
+    random = np.random.default_rng(5)
+    bins = random.integers(0, n_bins, (n_features, n_rows), np.uint8)
+    return binned.Block((0, 0), bins, np.sqrt(bins, dtype=float).sum(0) + random.random(n_rows))
+
+
+def assert_nodes_hold_their_rows(tree: Tree, block: binned.Block) -> None:
+    reached = {ROOT: np.arange(len(block.target))}
+    for number, node in sorted(tree.nodes.items()):
+        own = reached[number]
+        assert (node.count, node.mean) == (len(own), pytest.approx(block.target[own].mean()))
+        if node.split:
+            left = block.bins[node.split.feature, own] <= node.split.cut
+            reached[2 * number], reached[2 * number + 1] = own[left], own[~left]
+
+
+def test_large_nodes_add_a_row_once_for_two_features(monkeypatch):
+    block, tree, n_added = random_block(5, 16, 20_000), Tree(max_depth=5), []
+
+    def add_at(cells, places, amounts) -> None:
+        n_added.append(len(places))
+        np.add.at(cells, places, amounts)
+
+    watched = SimpleNamespace(**{**vars(np), "add": SimpleNamespace(at=add_at)})
+    monkeypatch.setattr(growth, "np", watched)
+    grown_in_place(block, 16, [tree])
+
+    assert len(n_added) == 3 * tree.max_depth
+    assert {node.split.feature for node in tree.nodes.values() if node.split} == set(range(5))
+    assert_nodes_hold_their_rows(tree, block)
+
+
+@pytest.mark.parametrize("n_features", range(96, 160, 8))
+def test_siblings_may_be_served_by_different_scans(monkeypatch, n_features):
+    monkeypatch.setattr(growth, "_LEAST_ROWS_TO_KEEP_SUMS", 1)
+    block, tree = random_block(n_features, 64, 2000), Tree(max_depth=8, min_leaf_rows=80)
+    grown_in_place(block, 64, [tree], task_megabytes=1)
+    assert_nodes_hold_their_rows(tree, block)
+
+
 def test_cuts_are_found_where_all_keys_are_null(spark):
     x = np.arange(15_000.0)
     made = table(spark, key=[None] * len(x), x=x, y=x)
