@@ -32,6 +32,9 @@ _ROWS_PER_SLICE = 500_000
 _MOST_ROWS_PER_SLICE = 10_000_000
 _MOST_BYTES_TO_COLLECT = 2**20
 
+# Comparing all values with this many cuts is faster than a binary search for each value.
+_MOST_CUTS_TO_COMPARE = 64
+
 R = TypeVar("R")
 
 
@@ -174,13 +177,11 @@ def binned(
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
-        for index, rows in enumerate(_in_blocks(batches)):
+        for index, rows in enumerate(in_blocks(batches)):
             features, targets = _as_matrix(rows), rows["target"].to_numpy()
             if not (np.isfinite(features).all() and np.isfinite(targets).all()):
                 raise UnfitData("a tree cannot learn from rows with gaps")
-            bins = np.empty(features.shape, np.min_scalar_type(max(map(len, cuts))))
-            for line, edges, feature in zip(bins, cuts, features, strict=True):
-                line[:] = np.searchsorted(edges, feature)
+            bins = bin_numbers(features, cuts)
             folds = rows[FOLD].to_numpy().astype(np.min_scalar_type(n_folds)) if n_folds else None
             block = pickle.dumps(((partition, index), bins, targets, folds))
             yield pa.record_batch({"slice": [(partition + index) % n_slices], "block": [block]})
@@ -197,6 +198,19 @@ def binned(
         yield BinnedRows(kept, cuts, cuts_without, n_rows, n_slices, n_teams)
 
 
+def bin_numbers(features: Sequence[np.ndarray], cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """For each value of each feature, how many of that feature's cuts lie below it."""
+    bins = np.zeros((len(features), len(features[0])), np.min_scalar_type(max(map(len, cuts))))
+    for line, edges, feature in zip(bins, cuts, features, strict=True):
+        if len(edges) > _MOST_CUTS_TO_COMPARE:
+            line[:] = np.searchsorted(edges, feature)
+            continue
+        values = np.ascontiguousarray(feature)
+        for edge in edges:
+            line += (values > edge).view(np.uint8)
+    return bins
+
+
 def _tasks(n_rows: int, n_trees: int, n_cores: int) -> tuple[int, int]:
     """The numbers of slices and of teams that fill the cores in whole waves."""
     for n_teams in range(min(n_trees, n_cores), 1, -1):
@@ -254,7 +268,7 @@ def _as_matrix(rows: pa.Table) -> np.ndarray:
     return values.reshape(len(rows), -1).T
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Equally long runs of rows, whatever the size of the batches."""
     waiting = []
     for batch in batches:

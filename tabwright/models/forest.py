@@ -1,10 +1,12 @@
 """Random forests for regression, grown on binned rows and returned as MLlib models."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from tabwright.errors import UnfitData
 from tabwright.functions import sql
 from tabwright.functions.frames import column, select, text_at
-from tabwright.models.binned import binned
+from tabwright.models.binned import Block, bin_numbers, binned, in_blocks
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.growth import Tree, grow, measure_spread
 from tabwright.sources import files
@@ -46,6 +48,52 @@ class ForestSettings:
     task_megabytes: int = 64
 
 
+class Forest(PipelineModel):
+    """An assembler and an MLlib forest, which predict for a block of rows at a time.
+
+    MLlib takes each row down every tree on its own, which costs more than growing the trees. The
+    predictions here are the same. A copy, and the saved form, are a plain ``PipelineModel``.
+    """
+
+    def __init__(
+        self,
+        assembler: VectorAssembler,
+        model: RandomForestRegressionModel,
+        trees: Sequence[Tree],
+        cuts: Sequence[np.ndarray],
+    ) -> None:
+        super().__init__([assembler, model])
+        self._leaves = [(tree.route_to(tree.leaves()), tree.leaf_means()) for tree in trees]
+        self._cuts = cuts
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        (assembler, model), leaves, cuts = self.stages, self._leaves, self._cuts
+        output = model.getPredictionCol()
+        is_plain = assembler.getHandleInvalid() == "error" and not model.getLeafCol()
+        if not is_plain or not output or output in dataset.columns:
+            return super()._transform(dataset)
+
+        @F.arrow_udf("double")
+        def predict(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            names = [str(place) for place in range(len(cuts))]
+            # A single argument does not come in a tuple.
+            lists = ([batch] if len(cuts) == 1 else list(batch) for batch in batches)
+            for rows in in_blocks(pa.record_batch(arrays, names) for arrays in lists):
+                features = [values.to_numpy() for values in rows.columns]
+                if any(np.isnan(feature).any() for feature in features):
+                    raise UnfitData("a forest cannot predict for rows with gaps")
+                totals = np.zeros(len(rows))
+                block = Block((0, 0), bin_numbers(features, cuts), totals)
+                for route, means in leaves:
+                    totals += route.lookup(means, block)
+                yield pa.array(totals / len(leaves))
+
+        features = [F.expr(sql.as_double(name)) for name in assembler.getInputCols()]
+        predicted = dataset.withColumn(output, F.coalesce(predict(*features), F.lit(math.nan)))
+        added = [assembler.getOutputCol(), output]
+        return select(assembler.transform(predicted), [*dataset.columns, *added])
+
+
 def laid_out(rows: DataFrame, key: str, target: str, n_rows: int | None = None) -> DataFrame:
     """Partition and order training rows by their content alone; ``n_rows`` saves counting them.
 
@@ -103,7 +151,8 @@ def fit_forest(
     ) as rows:
         grow(rows, trees, settings.task_megabytes)
         measure_spread(rows, trees)
-    return PipelineModel([assembler, as_mllib(RandomForestRegressionModel, forest, rows, trees)])
+    model = as_mllib(RandomForestRegressionModel, forest, rows, trees)
+    return Forest(assembler, model, trees, rows.cuts)
 
 
 def node_table(spark: SparkSession, path: str, features: Sequence[str]) -> DataFrame:

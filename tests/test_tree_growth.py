@@ -4,6 +4,8 @@ from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
@@ -22,6 +24,7 @@ from tabwright.models.tree import LeafShareTree
 from tabwright.models.validation import Folds, try_values
 from tabwright.plans import forests, recipes, study, validation
 from tests.support import read_pandas, records_read_by, stage_figures, table, values
+from tests.test_plan_shapes import physical_plan
 
 FEATURES = ["smooth", "skewed", "few", "constant"]
 SMALL_FOREST = ForestSettings(n_trees=4)
@@ -212,6 +215,28 @@ def test_held_out_predictions_cost_a_few_reads_of_the_rows(spark, tables):
     assert reads_per_row(spark, job, tables, forest=SMALL_FOREST) < 10
 
 
+def test_a_forest_predicts_by_blocks_exactly_what_mllib_does_by_rows(rows, monkeypatch):
+    plain = rows.drop("features")
+    forest = fit_forest(plain, "id", FEATURES, "label", SMALL_FOREST)
+    # Halves fall on the cuts between whole numbers.
+    unseen = plain.withColumn("few", F.expr("few + 0.5D"))
+    unseen = unseen.withColumn("smooth", F.expr("IF(id % 9 = 0, double('inf'), 2) * smooth"))
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 301)
+    both = plain.union(unseen)
+    found, wanted = forest.transform(both), PipelineModel(forest.stages).transform(both)
+
+    assert found.dtypes == wanted.dtypes and found.collect() == wanted.collect()
+    assert "UDF(" not in physical_plan(found.select("prediction"))
+    assert forest.transform(plain.where("id < 0")).collect() == []
+
+
+def test_a_forest_refuses_to_predict_for_a_row_with_a_gap(rows):
+    plain = rows.drop("features")
+    forest = fit_forest(plain, "id", FEATURES, "label", ForestSettings(n_trees=1, max_depth=1))
+    with pytest.raises(PythonException, match="rows with gaps"):
+        values(forest.transform(plain.withColumn("few", F.expr("nullif(few, 2)"))), "prediction")
+
+
 def test_a_forest_of_one_row_predicts_its_target(spark):
     one = table(spark, x=[1.0], y=[500.0])
     forest = fit_forest(one, "id", ["x"], "y", ForestSettings(n_trees=20))
