@@ -35,6 +35,8 @@ _MOST_BYTES_TO_COLLECT = 2**20
 # Comparing all values with this many cuts is faster than a binary search for each value.
 _MOST_CUTS_TO_COMPARE = 64
 
+_BINS = "_bins"
+
 R = TypeVar("R")
 
 
@@ -164,7 +166,7 @@ def binned(
         n_trees: How many trees will share a scan.
         key: A column that tells rows apart. With one, the cuts don't depend on the rows' layout.
         n_rows: Saves counting the rows.
-        layout: Arranges the rows before they are cut into blocks.
+        layout: Arranges the binned rows, by key and target, before they are cut into blocks.
         n_folds: If the rows have a ``fold``, how many there are to leave out in turn.
     """
     n_rows = df.count() if n_rows is None else n_rows
@@ -174,21 +176,25 @@ def binned(
     size = max(n_bins**2, _ROWS_FOR_CUTS) * (n_folds / (n_folds - 1) if n_folds else 1)
     cuts, cuts_without = _cuts(_sample(df, columns, n_rows, size, seed, key), n_bins, n_folds)
     n_slices, n_teams = _tasks(n_rows, n_trees, df.sparkSession.sparkContext.defaultParallelism)
+    bin_type = np.min_scalar_type(max(map(len, cuts)))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for index, rows in enumerate(in_blocks(batches)):
-            features, targets = _as_matrix(rows), rows["target"].to_numpy()
-            if not (np.isfinite(features).all() and np.isfinite(targets).all()):
-                raise UnfitData("a tree cannot learn from rows with gaps")
-            bins = bin_numbers(features, cuts)
+            if pa.types.is_list(rows["values"].type):
+                bins = bin_numbers(_gapless(_as_matrix(rows)), cuts)
+            else:
+                bins = _from_bytes(rows["values"], len(cuts), bin_type)
+            targets = _gapless(rows["target"].to_numpy())
             folds = rows[FOLD].to_numpy().astype(np.min_scalar_type(n_folds)) if n_folds else None
             block = pickle.dumps(((partition, index), bins, targets, folds))
             yield pa.record_batch({"slice": [(partition + index) % n_slices], "block": [block]})
 
-    rows = (layout(df) if layout else df).select(
-        *columns, F.expr(sql.as_double(target)).alias("target")
-    )
+    if layout:
+        others = [target, *([] if key is None else [key]), *([FOLD] if n_folds else [])]
+        df = layout(_with_bins(df, values, cuts, others))
+        columns[0] = column(_BINS).alias("values")
+    rows = df.select(*columns, F.expr(sql.as_double(target)).alias("target"))
     blocks = (
         rows.mapInArrow(to_blocks, "slice bigint, block binary")
         .withColumn("team", F.expr(f"explode(sequence(0L, {n_teams - 1}L))"))
@@ -211,6 +217,41 @@ def bin_numbers(features: Sequence[np.ndarray], cuts: Sequence[np.ndarray]) -> n
     return bins
 
 
+def _with_bins(
+    df: DataFrame, values: Column, cuts: Sequence[np.ndarray], others: Sequence[str]
+) -> DataFrame:
+    """The ``others`` and each row's bins as bytes, far less to shuffle than its values."""
+
+    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            features = _as_matrix(pa.table({"values": batch[_BINS]}))
+            packed = _to_bytes(bin_numbers(_gapless(features), cuts))
+            yield pa.record_batch([*batch.columns[:-1], packed], batch.schema.names)
+
+    kept = [column(name) for name in dict.fromkeys(others)]
+    schema = df.select(*kept, F.lit(None).cast("binary").alias(_BINS)).schema
+    return df.select(*kept, values.alias(_BINS)).mapInArrow(to_bins, schema.toNullable())
+
+
+def _to_bytes(bins: np.ndarray) -> pa.Array:
+    by_row = np.ascontiguousarray(bins.T)
+    buffers = [None, pa.py_buffer(by_row)]
+    fixed = pa.Array.from_buffers(pa.binary(by_row[0].nbytes), len(by_row), buffers)
+    return fixed.cast(pa.binary())
+
+
+def _from_bytes(packed: pa.ChunkedArray, width: int, bin_type: np.dtype) -> np.ndarray:
+    fixed = pa.concat_arrays(packed.chunks).cast(pa.binary(width * bin_type.itemsize))
+    by_row = np.frombuffer(fixed.buffers()[1], bin_type, len(fixed) * width)
+    return by_row.reshape(-1, width).T.copy()
+
+
+def _gapless(values: np.ndarray) -> np.ndarray:
+    if not np.isfinite(values).all():
+        raise UnfitData("a tree cannot learn from rows with gaps")
+    return values
+
+
 def _tasks(n_rows: int, n_trees: int, n_cores: int) -> tuple[int, int]:
     """The numbers of slices and of teams that fill the cores in whole waves."""
     for n_teams in range(min(n_trees, n_cores), 1, -1):

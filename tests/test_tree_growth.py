@@ -187,6 +187,26 @@ def test_a_wide_forest_shuffles_one_set_of_sums_for_many_partitions(spark):
     assert sum(shuffled) < 50 * 2**20
 
 
+def test_a_wide_forest_shuffles_the_bins_of_its_rows_and_not_their_values(spark):
+    names = [f"x{i}" for i in range(30)]
+    wide = spark.range(40_000).select("id", *(F.rand(i).alias(x) for i, x in enumerate(names)))
+    options = wide.withColumn("y", F.col("x0")), "id", names, "y", ForestSettings(1, max_depth=1)
+    shuffled = stage_figures(spark, lambda: fit_forest(*options), "shuffleWriteBytes")
+    assert max(shuffled) < 3 * len(names) * 40_000
+
+
+@pytest.mark.parametrize("n_bins", [32, 300])
+def test_rows_keep_their_bins_through_a_layout(rows, monkeypatch, n_bins):
+    monkeypatch.setattr(binned, "_BLOCK_ROWS", 301)
+    found = []
+    for layout in (None, lambda df: df.repartition(3, "id")):
+        tree, options = Tree(max_depth=3), {"key": "id", "layout": layout}
+        with binned.binned(rows, F.array(FEATURES), "label", n_bins, 1, **options) as blocks:
+            grow(blocks, [tree])
+        found.append({n: (own.count, own.split and own.split[:2]) for n, own in tree.nodes.items()})
+    assert found[0] == found[1]
+
+
 def test_the_depth_curve_does_not_read_every_row_per_fold_and_level(spark, tables):
     assert reads_per_row(spark, validation.validation_curve_tree_depth, tables) < 10
 
