@@ -97,6 +97,18 @@ class BinnedRows:
         with cached(self.blocks.mapInArrow(store, "team bigint, block binary")) as kept:
             yield replace(self, blocks=kept, target_of=None)
 
+    def rows_from(
+        self, n_trees: int, read: Callable[[Block, int], pa.RecordBatch], schema: str
+    ) -> DataFrame:
+        """The rows that ``read`` makes of every block, for each of the trees 0, 1, ..."""
+        n_teams, target_of = self.n_teams, self.target_of
+
+        def from_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for team, block in _unpacked(batches, target_of):
+                yield from (read(block, i) for i in range(team, n_trees, n_teams))
+
+        return self.blocks.mapInArrow(from_blocks, schema)
+
     def add_up(
         self,
         shapes: Mapping[int, tuple[int, ...]],

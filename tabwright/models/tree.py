@@ -1,8 +1,11 @@
 """Single decision trees that lend themselves to tuning by depth or by leaf size."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml import Estimator, PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param
@@ -16,7 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 
 from tabwright.functions.frames import column, number_at
-from tabwright.models.binned import binned
+from tabwright.models.binned import BinnedRows, Block, binned
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import FULL_DEPTH
 from tabwright.models.growth import Tree, grow, measure_spread
@@ -25,6 +28,9 @@ from tabwright.operators.projection import Drop
 from tabwright.operators.steps import Step
 
 _LEAF = "_leaf"
+_PREDICTIONS = (
+    f"variant int, {FOLD} int, held_out boolean, actual double, prediction double, n_rows bigint"
+)
 
 
 class ShareTree(DecisionTreeRegressor):
@@ -67,7 +73,8 @@ class LeafShareTree(Estimator, HasFeaturesCol, HasLabelCol):
 
     def _fit(self, dataset: DataFrame) -> DecisionTreeRegressionModel:
         if can_grow_together(dataset, [self]):
-            return grow_together(dataset, [self])[0][0]
+            with grown_together(dataset, [self]) as grown:
+                return grown.models()[0][0]
         return self.regressor().fit(dataset)
 
 
@@ -84,9 +91,68 @@ def can_grow_together(df: DataFrame, estimators: Sequence[Estimator]) -> bool:
     return "nominal" not in vector.metadata.get("ml_attr", {}).get("attrs", {})
 
 
-def grow_together(
+@dataclass(frozen=True)
+class GrownTrees:
+    """For each of the ``regressors`` its ``trees`` by fold, and the ``rows`` that they grew on."""
+
+    rows: BinnedRows
+    regressors: list[DecisionTreeRegressor]
+    trees: list[list[Tree]]
+
+    def models(self) -> list[list[DecisionTreeRegressionModel]]:
+        """The ``trees`` as MLlib models."""
+        trees = [tree for own in self.trees for tree in own]
+        forest = as_mllib(RandomForestRegressionModel, RandomForestRegressor(), self.rows, trees)
+        models = iter(forest.trees)
+        return [
+            [each._copyValues(next(models), each.extractParamMap()) for _ in own]
+            for each, own in zip(self.regressors, self.trees, strict=True)
+        ]
+
+    def predictions(self) -> DataFrame:
+        """Every row as each fold's tree of each ``variant`` sees it, from a scan of the blocks.
+
+        ``held_out`` marks its own fold. Where a block's labels are all 0 or 1, its equal rows come
+        once, and ``n_rows`` counts them.
+        """
+        trees = [
+            (variant, tree.route_to(tree.leaves())._replace(left_out=None), tree.left_out)
+            for variant, own in enumerate(self.trees)
+            for tree in own
+        ]
+        means = [np.append(0, tree.leaf_means()) for own in self.trees for tree in own]
+
+        def read(block: Block, i: int) -> pa.RecordBatch:
+            variant, route, fold = trees[i]
+            leaves, held_out, actual = route.numbers(block), block.folds == fold, block.target
+            is_one = actual == 1
+            if (is_one | (actual == 0)).all():
+                cells = leaves * np.min_scalar_type(4 * len(means[i])).type(4)
+                cells += 2 * held_out.view(np.uint8) + is_one.view(np.uint8)
+                counts = np.bincount(cells)
+                cells = np.flatnonzero(counts)
+                leaves, held_out, actual = cells // 4, cells % 4 >= 2, cells % 2.0
+                n_rows = counts[cells]
+            else:
+                n_rows = np.ones(len(leaves), np.int64)
+            return pa.record_batch(
+                {
+                    "variant": np.full(len(leaves), variant, np.int32),
+                    FOLD: np.full(len(leaves), fold, np.int32),
+                    "held_out": held_out,
+                    "actual": actual,
+                    "prediction": means[i].take(leaves),
+                    "n_rows": n_rows,
+                }
+            )
+
+        return self.rows.rows_from(len(trees), read, _PREDICTIONS)
+
+
+@contextmanager
+def grown_together(
     df: DataFrame, estimators: Sequence[Estimator], key: str | None = None, n_folds: int = 0
-) -> list[list[DecisionTreeRegressionModel]]:
+) -> Iterator[GrownTrees]:
     """For each estimator, the trees that leave out fold 0, 1, ..., or else one tree on all rows.
 
     The rows are binned once, and all trees share each scan. See ``can_grow_together``.
@@ -120,16 +186,11 @@ def grow_together(
     ) as rows:
         grow(rows, grown)
         measure_spread(rows, grown)
-    trees = [
-        deepest[limits(each, fold), fold].cut_back(each.getMaxDepth())
-        for each in regressors
-        for fold in folds
-    ]
-    models = iter(as_mllib(RandomForestRegressionModel, RandomForestRegressor(), rows, trees).trees)
-    return [
-        [each._copyValues(next(models), each.extractParamMap()) for _ in folds]
-        for each in regressors
-    ]
+        trees = [
+            [deepest[limits(each, fold), fold].cut_back(each.getMaxDepth()) for fold in folds]
+            for each in regressors
+        ]
+        yield GrownTrees(rows, regressors, trees)
 
 
 def _regressors(estimators: Sequence[Estimator]) -> list[DecisionTreeRegressor]:

@@ -23,7 +23,7 @@ from tabwright.functions.frames import column, small_table, stack
 from tabwright.models.linear import WeightedSum
 from tabwright.models.metrics import area_under_roc, classification_scores, regression_scores
 from tabwright.models.splits import FOLD, with_folds
-from tabwright.models.tree import can_grow_together, grow_together
+from tabwright.models.tree import can_grow_together, grown_together
 from tabwright.operators.steps import StepEstimator
 from tabwright.session import cached, concurrently
 
@@ -89,12 +89,19 @@ def try_values(
     """Cross-validate each value of an estimator's parameter, on rows that have their fold."""
     _check_known([metric])
     variants = [{estimator.getParam(parameter): value} for value in values]
-    fitted = _fit_per_fold(rows, estimator, variants, folds)
-    scored = (
-        _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
-        for i, models in enumerate(fitted)
-    )
-    means = _mean_scores(reduce(DataFrame.union, scored), ["variant", "held_out"], [metric])
+    by = ["variant", "held_out"]
+    if can_grow_together(rows, copies := [estimator.copy(variant) for variant in variants]):
+        with grown_together(rows, copies, folds.key, folds.n_folds) as grown:
+            scored = grown.predictions().withColumn("score", F.col("prediction"))
+            scoring = partial(_mean_scores, scored, by, [metric], weight="n_rows")
+            fitted, means = concurrently(rows.sparkSession, grown.models, scoring)
+    else:
+        fitted = _fit_per_fold(rows, estimator, variants, folds)
+        parts = (
+            _predictions_of_all(rows, models, folds.label).withColumn("variant", F.lit(i))
+            for i, models in enumerate(fitted)
+        )
+        means = _mean_scores(reduce(DataFrame.union, parts), by, [metric])
     return [
         Trial(value, fitted[i], means[metric, i, False], means[metric, i, True])
         for i, value in enumerate(values)
@@ -167,7 +174,8 @@ def _fit_per_fold(
 
     spark, n_folds = rows.sparkSession, folds.n_folds
     if can_grow_together(rows, copies := [estimator.copy(variant) for variant in variants]):
-        return grow_together(rows, copies, folds.key, n_folds)
+        with grown_together(rows, copies, folds.key, n_folds) as grown:
+            return grown.models()
     if isinstance(estimator, StepEstimator) and hasattr(estimator.step_type, "fit_folds"):
         return concurrently(spark, *(partial(all_folds_of, variant) for variant in variants))
     by_fold = concurrently(spark, *(partial(all_variants_of, fold) for fold in range(n_folds)))
@@ -199,9 +207,12 @@ def _score(applied: DataFrame) -> Column:
 
 
 def _mean_scores(
-    scored: DataFrame, by: Sequence[str], metrics: Sequence[str]
+    scored: DataFrame, by: Sequence[str], metrics: Sequence[str], weight: str | None = None
 ) -> dict[tuple, float | None]:
-    """Means over the folds, keyed by metric and then ``by``; None if any fold has no score."""
+    """Means over the folds, keyed by metric and then ``by``; None if any fold has no score.
+
+    The column ``weight`` tells how many equal rows each stands for.
+    """
 
     def means_of(per_fold: DataFrame) -> dict[tuple, float | None]:
         wanted = [metric for metric in metrics if metric in per_fold.columns]
@@ -210,10 +221,11 @@ def _mean_scores(
         return {(metric, *row[: len(by)]): row[metric] for row in rows for metric in wanted}
 
     keys = [*by, FOLD]
+    singly = scored.selectExpr("*", f"explode(sequence(1, {weight}))") if weight else scored
     tables = [
-        classification_scores(scored, "actual", "prediction", keys),
-        regression_scores(scored, "actual", "prediction", keys, finite_r2=False),
-        area_under_roc(scored, "actual", "score", keys).withColumnRenamed("auc", "roc_auc"),
+        classification_scores(scored, "actual", "prediction", keys, weight),
+        regression_scores(singly, "actual", "prediction", keys, finite_r2=False),
+        area_under_roc(scored, "actual", "score", keys, weight).withColumnRenamed("auc", "roc_auc"),
     ]
     parts = concurrently(scored.sparkSession, *(partial(means_of, table) for table in tables))
     return {key: mean for part in parts for key, mean in part.items()}

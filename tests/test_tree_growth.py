@@ -8,6 +8,7 @@ from pyspark.errors import PythonException
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
     DecisionTreeRegressor,
     GBTRegressor,
     RandomForestRegressionModel,
@@ -20,8 +21,8 @@ from tabwright.models.boosting import BoostedTrees
 from tabwright.models.ensembles import as_mllib
 from tabwright.models.forest import ForestSettings, fit_forest
 from tabwright.models.growth import ROOT, Tree, grow, measure_spread
-from tabwright.models.tree import LeafShareTree
-from tabwright.models.validation import Folds, try_values
+from tabwright.models.tree import LeafShareTree, ShareTree
+from tabwright.models.validation import Folds, _mean_scores, _predictions_of_all, try_values
 from tabwright.plans import forests, recipes, study, validation
 from tests.support import read_pandas, records_read_by, stage_figures, table, values
 from tests.test_plan_shapes import physical_plan
@@ -211,6 +212,24 @@ def test_the_depth_curve_does_not_read_every_row_per_fold_and_level(spark, table
     assert reads_per_row(spark, validation.validation_curve_tree_depth, tables) < 10
 
 
+@pytest.mark.parametrize(
+    ("label", "metric"),
+    [("int(label > 2)", "roc_auc"), ("int(few > 1)", "f1"), ("IF(id < 999, few % 2, label)", "r2")],
+)
+def test_trees_are_scored_from_their_blocks_as_from_single_rows(rows, monkeypatch, label, metric):
+    folds = Folds("id", "label", n_folds=2, stratified=False)
+    with folds.assigned(rows.withColumn("label", F.expr(label))) as folded:
+        with monkeypatch.context() as patch:
+            patch.setattr(binned, "_BLOCK_ROWS", 301)
+            patch.setattr(DecisionTreeRegressionModel, "transform", None)
+            trials = try_values(folded, ShareTree(), "maxDepth", [2, 3], folds, metric)
+        for trial in trials:
+            scored = _predictions_of_all(folded, trial.models, "label")
+            expected = _mean_scores(scored, ["held_out"], [metric])
+            assert trial.train_score == pytest.approx(expected[metric, False], rel=1e-10)
+            assert trial.validation_score == pytest.approx(expected[metric, True], rel=1e-10)
+
+
 def test_listed_nodes_add_up_and_cost_a_few_reads_of_the_rows(spark, tables):
     assert reads_per_row(spark, forests.forest_fit, tables, forest=SMALL_FOREST) < 10
     listed = forests.forest_fit(spark, tables, forest=ForestSettings(2, 0.1)).collect()
