@@ -93,11 +93,17 @@ def _merged(members: DataFrame, groups: DataFrame, links: DataFrame) -> DataFram
 def _shingles(text: str) -> Column:
     """The distinct hashes of a text's shingles. A text with too few words has one."""
 
-    def hashes(words: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _WIDTH + 1, F.lit(1)))
-        return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _WIDTH)))
+    def widened(hashes: Column, by: int) -> Column:
+        """Hash each run of words with the one ``by`` words on, which covers a longer run."""
+        onward = F.slice(hashes, by + 1, F.size(hashes))
+        return F.zip_with(hashes, onward, lambda first, second: F.xxhash64(first, second))
+
+    def whole(hashes: Column) -> Column:
+        return F.slice(hashes, 1, F.greatest(F.size(hashes) - _WIDTH + 1, F.lit(1)))
 
     folded = F.translate(text, f"{_UPPER}\t\n\v\f\r", _UPPER.lower() + 5 * " ")
-    # Going through an array of one text splits it only once.
-    words = F.array(F.array_remove(F.split(folded, " "), ""))
-    return F.array_distinct(F.transform(words, hashes)[0])
+    # Going through an array of one text computes each step only once.
+    runs, width = F.array(F.array_remove(F.split(folded, " "), "")), 1
+    while by := min(width, _WIDTH - width):
+        runs, width = F.transform(runs, lambda hashes: widened(hashes, by)), width + by
+    return F.array_distinct(F.transform(runs, whole)[0])

@@ -63,11 +63,18 @@ class LineTemplates:
 
         numbers = F.col("cut.line_numbers")
         cleaned = F.when(numbers.isNull(), text).otherwise(_without_lines(text, numbers))
-        kept = joined.where(numbers.isNull() | cleaned.rlike(r"\S"))
-        columns = {name: F.col(f"docs.{sql.quote(name)}") for name in docs.columns}
+        # As the output of a generator, the text is cleaned once and not again for each use.
+        rows = joined.select(
+            F.struct("docs.*").alias("doc"),
+            numbers.isNull().alias("is_whole"),
+            F.explode(F.array(cleaned)).alias("cleaned"),
+        )
+        is_whole, cleaned = F.col("is_whole"), F.col("cleaned")
+        kept = rows.where(is_whole | cleaned.rlike(r"\S"))
+        columns = {name: F.col("doc")[name] for name in docs.columns}
         columns[self.text] = cleaned
         if length in columns:
-            columns[length] = F.when(numbers.isNull(), columns[length]).otherwise(F.length(cleaned))
+            columns[length] = F.when(is_whole, columns[length]).otherwise(F.length(cleaned))
         return kept.select(*(value.alias(name) for name, value in columns.items()))
 
     def templates(self, docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tabwright.llm import jobs
+from tabwright.llm.families import _shingles
 from tabwright.llm.line_templates import LineTemplates
 from tests.llm.corpus import (
     CLASHING,
@@ -131,6 +132,25 @@ def test_odd_rows_keep_their_columns(spark, line):
     assert rows_of(result.select("doc_id", "text")) == expected
 
 
+def test_a_text_is_cleaned_once_for_all_its_uses(spark, monkeypatch):
+    docs = spark.range(1).selectExpr("id doc_id", "concat(id, '\\nkept') text", "6 n_chars")
+    first_lines = docs.selectExpr("doc_id", "xxhash64(text) text_id", "0 line_no")
+    monkeypatch.setattr(LineTemplates, "_recurring", lambda *_: first_lines)
+    result = LineTemplates().drop_recurring(docs, "n_chars")
+    assert result.collect() == [(0, "kept", 4)]
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("zip_with(") == 1
+
+
+def test_shingles_are_equal_just_where_their_words_are(spark):
+    chance = random.Random(1)
+    texts = [" ".join(chance.choices("aAb", k=n)) for n in (1, 2, 3, 4, 4, 5, 5, 6, 9, 40, 80)]
+    hashed = dict(numbered(spark, texts).select("doc_id", _shingles("text")).collect())
+    words = [text.lower().split() for text in texts]
+    sets = [{tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} for own in words]
+    for a, b in itertools.product(range(len(texts)), repeat=2):
+        assert len(set(hashed[a]) & set(hashed[b])) == len(sets[a] & sets[b])
+
+
 def test_an_empty_table_stays_empty(spark):
     assert cleaned(spark, []) == {}
 
